@@ -21,6 +21,12 @@ def is_token(text: Column) -> Column:
     return text.rlike(rf"\A{TOKEN}\z")
 
 
+def require_token(text: Column) -> Column:
+    """``text`` itself, or an error if writing it to a line would corrupt the line."""
+    message = F.format_string("A line of text cannot carry the id '%s'", text)
+    return F.when(is_token(text), text).otherwise(F.raise_error(message))
+
+
 def finite_number(token: Column) -> Column:
     """The value of a finite decimal number, and null for any other token.
 
@@ -42,9 +48,9 @@ def edge_line(src: Column, dst: Column) -> Column:
 
 def state_line(node: Column, rank: Column, links: Column) -> Column:
     """``id<TAB>rank``, then a space and an id per link. The rank reads back without loss."""
-    return F.concat_ws("\t", node, F.concat_ws(" ", rank.cast("string"), links))
+    return F.concat_ws("\t", require_token(node), F.concat_ws(" ", rank.cast("string"), links))
 
 
 def ranking_line(rank: Column, node: Column) -> Column:
     """``rank<TAB>id``."""
-    return F.concat_ws("\t", rank.cast("string"), node)
+    return F.concat_ws("\t", rank.cast("string"), require_token(node))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import is_token
 from linkrank.operators.changes import deciding_changes, is_valid_change, newer_than, patch_state
 from linkrank.sources import folders, text
 from linkrank.sources.tables import write_table
@@ -104,8 +105,10 @@ def patch_state_folder(
     """Write a saved state with link ``changes`` applied, leaving ``source`` as it is.
 
     Malformed lines and invalid changes go to ``lines`` and ``changes`` inside ``quarantine``.
+    So do changes with an id that text cannot carry, which would corrupt the state.
     """
     folders.require_apart(spark, source, output, quarantine)
     state = text.read_state(spark, source, f"{quarantine}/lines")
-    write_table(changes.where(~is_valid_change()), f"{quarantine}/changes")
-    text.write_state(patch_state(state, changes), output)
+    is_usable = is_valid_change() & is_token(F.col("src")) & is_token(F.col("dst"))
+    write_table(changes.where(~is_usable), f"{quarantine}/changes")
+    text.write_state(patch_state(state, changes.where(is_usable)), output)

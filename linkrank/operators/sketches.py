@@ -69,16 +69,15 @@ def approx_top_targets(edges: DataFrame, min_share: float = 0.0004) -> DataFrame
             F.count("*").alias("edges"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no edges, where there would be nothing to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("edges").alias("total_edges"),
     )
     most_possible = F.lit(min(TRACKED_TARGETS, int(1 / min_share) + 1))
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_possible)
-    return (
-        merged.select(F.inline(leaders).alias("id", "in_degree"), "total_edges")
-        .where(F.col("in_degree") >= F.col("total_edges") * threshold)
-    )
+    counted = merged.select(F.inline(leaders).alias("id", "in_degree"), "total_edges")
+    return counted.where(F.col("in_degree") >= F.col("total_edges") * threshold)
 
 
 def approx_supporters(graph: Graph, max_hops: int = 3) -> DataFrame:

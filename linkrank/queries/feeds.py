@@ -6,7 +6,7 @@ once it has caught up, as a scheduled job would do it, so each continues from st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,9 +59,11 @@ def patch_saved_state(spark: SparkSession, data_dir: str, output: str | None = N
     return text.read_state(spark, f"{output}/state").withColumn("links", joined_ids("links"))
 
 
-PATCHED_STATE_SQL = f"""
+PATCHED_STATE_SQL = rf"""
 WITH {STATE_LINES}, {DECISIONS},
-adds AS (SELECT src, dst FROM decisions WHERE op = 'add'),
+adds AS (
+    SELECT src, dst FROM decisions
+    WHERE op = 'add' AND regexp_full_match(src || ' ' || dst, '[^ \t\n\r\f]+ [^ \t\n\r\f]+')),
 heads AS (
     SELECT id, coalesce(sum(rank), 0.0375) AS rank
     FROM (SELECT id, rank FROM state UNION ALL SELECT unnest([src, dst]), NULL FROM adds)
@@ -78,7 +80,7 @@ def stream_rank_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking published after the last of the edge files has arrived."""
     job = LiveRanking(spark, scratch_path(spark, "live-ranking"))
     files = replay.by_file(load_table(spark, data_dir, "edge_lines"))
-    return _follow(job, files, "text").select("id", "rank")
+    return _follow(job, files, replay.add_text).select("id", "rank")
 
 
 LIVE_RANKING_SQL = f"WITH RECURSIVE {EDGE_LINES}, {ranked(1)} SELECT id, rank FROM ranked"
@@ -147,10 +149,12 @@ def _feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _follow(
-    job: FolderStream, deliveries: Sequence[DataFrame], file_format: str = "parquet"
+    job: FolderStream,
+    deliveries: Sequence[DataFrame],
+    deliver: Callable[[DataFrame, str], None] = replay.add_parquet,
 ) -> DataFrame:
     inbox = scratch_path(job.spark, "inbox")
     for delivery in deliveries:
-        delivery.write.mode("append").format(file_format).save(inbox)
+        deliver(delivery, inbox)
         job.catch_up(inbox)
     return job.result()

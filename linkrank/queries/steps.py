@@ -7,17 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.functions.text import joined_ids
 from linkrank.operators import adjacency as lists
 from linkrank.operators import graph, state
-from linkrank.operators.archive import latest_scores
 from linkrank.plans.lineage import scratch_path
-from linkrank.queries.sql_parts import (
-    EDGE_LINES,
-    EDGE_TABLE,
-    PAST_RANKS,
-    POSITION,
-    STATE_LINES,
-    N,
-    ranked,
-)
+from linkrank.queries.sql_parts import EDGE_LINES, EDGE_TABLE, STATE_LINES, N, ranked
 from linkrank.sources import text
 from linkrank.sources.lines import with_tokens
 from linkrank.sources.replay import restore_folder
@@ -66,17 +57,13 @@ WITH {STATE_LINES} SELECT id, rank, coalesce(array_to_string(links, ' '), '') AS
 
 
 def write_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The newest published scores written as ranking files, and read back in line order."""
+    """The ranks of the saved state written as ranking files, and read back."""
     output = output or scratch_path(spark, "ranking")
-    scores = latest_scores(load_table(spark, data_dir, "past_ranks"))
-    text.write_ranking(scores.withColumnRenamed("score", "rank"), output)
-    return text.read_ranking(spark, output, positions=True)
+    text.write_ranking(_saved_state(spark, data_dir), output)
+    return text.read_ranking(spark, output)
 
 
-LATEST_RANKING_SQL = f"""
-WITH {PAST_RANKS}
-SELECT {POSITION} AS position, rank, id FROM (SELECT id, score AS rank FROM latest)
-"""
+SAVED_RANKS_SQL = f"WITH {STATE_LINES} SELECT rank, id FROM state ORDER BY rank DESC, id"
 
 
 def clean_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +141,6 @@ def sort_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.sort_by_rank(_saved_state(spark, data_dir))
 
 
-SAVED_RANKS_SQL = f"WITH {STATE_LINES} SELECT rank, id FROM state ORDER BY rank DESC, id"
-
-
 def iterate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved state after five updates, without saving those in between."""
     return _links_as_text(state.iterate(_saved_state(spark, data_dir), iterations=5))

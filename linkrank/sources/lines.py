@@ -10,6 +10,10 @@ from linkrank.plans.lineage import checkpoint
 from linkrank.plans.ordering import ROW_ID, number_blocks
 from linkrank.sources import folders
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# The bits of monotonically_increasing_id that count the rows of one task.
+_ROW_IN_TASK = 2**33 - 1
+
 
 def named_lines(text: DataFrame) -> DataFrame:
     """``file_name`` and ``line`` of a batch or streaming text source."""
@@ -62,7 +66,11 @@ def read_numbered_lines(
 
 def write_lines(rows: DataFrame, line: Column, path: str, mode: str = "overwrite") -> None:
     """Write one line of UTF-8 text per row, without quoting or escaping."""
-    folders.writer(rows.select(line), path, mode).text(path)
+    # Readers drop a byte order mark that opens a file, so an id that starts with one needs two.
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    lines = rows.select(line.alias("line")).select(F.concat_ws("", mark, "line"))
+    folders.writer(lines, path, mode).text(path)
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:

@@ -6,30 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.plans.lineage import scratch_path
+from linkrank.sources.lines import write_lines
 from linkrank.sources.tables import load_table
 
 DELIVERIES = 3
 
 
-def archived_text(lines: DataFrame) -> DataFrame:
-    """The one column to write for a table of lines to read back with the same tokens."""
-    # Text readers drop a byte order mark that opens a file; after a space it stays in its id.
-    line = F.col("line")
-    guarded = F.when(line.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit(" "), line))
-    return lines.select(guarded.otherwise(line).alias("line"))
-
-
 def restore_folder(spark: SparkSession, data_dir: str, table: str) -> str:
     """Write every ``line`` of a table to a new folder of text files, and return its path."""
     folder = scratch_path(spark, table)
-    archived_text(load_table(spark, data_dir, table)).write.text(folder)
+    add_text(load_table(spark, data_dir, table), folder)
     return folder
 
 
+def add_text(lines: DataFrame, folder: str) -> None:
+    """Add text files with every ``line`` of a table to ``folder``."""
+    write_lines(lines, F.col("line"), folder, mode="append")
+
+
+def add_parquet(rows: DataFrame, folder: str) -> None:
+    """Add Parquet files with ``rows`` to ``folder``."""
+    rows.write.mode("append").parquet(folder)
+
+
 def by_file(lines: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """Deal all the files of a table of lines into ``count`` deliveries of text."""
+    """Deal all the files of a table of lines into ``count`` deliveries."""
     delivery = F.pmod(F.crc32("file_name"), F.lit(count))
-    return [archived_text(lines.where(delivery == number)) for number in range(count)]
+    return [lines.where(delivery == number) for number in range(count)]
 
 
 def by_arrival(changes: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
