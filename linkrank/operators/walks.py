@@ -126,11 +126,14 @@ def _walk(links: LinkTable, crowd: DataFrame, by: Sequence[str], seed: int) -> D
     walkers, offset = F.col("walkers"), F.col("offset")
     draw = uniform_draw(seed, "step", *by, "id")
     taking = F.floor(walkers * F.col("high") + offset) - F.floor(walkers * F.col("low") + offset)
+    # The next step's join would add the null check by itself. Stating it keeps a step's plan the
+    # same wherever it occurs in the union below, so that Spark runs it only once.
+    is_taken = (taking > 0) & F.col("dst").isNotNull()
     arrivals = []
     for step in range(1, STEPS_PER_CHECKPOINT + 1):
         crowd = (
             links.along_links(crowd.withColumn("offset", draw))
-            .where(taking > 0)
+            .where(is_taken)
             .groupBy(*by, F.col("dst").alias("id"))
             .agg(F.sum(taking).alias("walkers"), (F.max("step") + 1).alias("step"))
         )

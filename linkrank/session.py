@@ -14,6 +14,7 @@ SESSION_SETTINGS = {
     # Jobs repeat the same few stages, so let them share generated code that is already hot.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
