@@ -12,7 +12,7 @@ stands for. It may also have ``tokens`` instead, one array per line of an edge l
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -103,6 +103,10 @@ def _copies(rows: DataFrame) -> Column:
     return (F.col("copies") if "copies" in rows.columns else F.lit(1)).cast("long")
 
 
+def _swap(rows: DataFrame, first: str, second: str) -> DataFrame:
+    return rows.withColumns({first: F.col(second), second: F.col(first)})
+
+
 @dataclass(frozen=True)
 class Graph:
     """A graph whose nodes have been counted, in one pass, so that loops can be sized and salted.
@@ -187,17 +191,22 @@ class Graph:
         degree = F.col("out_degree") + F.col("in_degree")
         return self._hot(degree, self.max_out_degree + self.max_in_degree)
 
+    def reversed(self) -> Graph:
+        """The same vertices with every edge turned around."""
+        return replace(
+            self,
+            edges=_swap(self.edges, "src", "dst"),
+            nodes=_swap(self.nodes, "out_degree", "in_degree"),
+            max_out_degree=self.max_in_degree,
+            max_in_degree=self.max_out_degree,
+        )
+
     def forward_links(self, **values: Column) -> AbstractContextManager[LinkTable]:
         """A link table along the edges, whose link values are ``values`` or else ``copies``."""
         columns = [value.alias(name) for name, value in values.items()] or ["copies"]
         links = self.edges.select("src", "dst", *columns)
         return self._link_table(links, self.edge_rows, self.hot_sources)
 
-    def backward_links(self) -> AbstractContextManager[LinkTable]:
-        """A link table against the edges, with the link value ``copies``."""
-        links = self.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "copies")
-        return self._link_table(links, self.edge_rows, self.hot_targets)
-
     def two_way_links(self) -> AbstractContextManager[LinkTable]:
         """A link table between neighbours, in both directions and without self-loops.
 

@@ -22,7 +22,7 @@ def hubs_and_authorities(graph: Graph, iterations: int = 10) -> DataFrame:
     to_authority = [_weighted_sum("hub").alias("authority")]
     to_hub = [_weighted_sum("authority").alias("hub"), own("authority").alias("authority")]
     scores = graph.vertices.select("id", F.lit(1.0).alias("hub"))
-    with graph.forward_links() as forward, graph.backward_links() as backward:
+    with graph.forward_links() as forward, graph.reversed().forward_links() as backward:
         for iteration in range(1, iterations + 1):
             scores = backward.send(forward.send(scores, to_authority), to_hub)
             if iteration % STEPS_PER_CHECKPOINT == 0 or iteration == iterations:

@@ -1,49 +1,53 @@
 """Waves through a graph: distances from trusted nodes, and the peeling of dead ends.
 
-In each step only the vertices that the previous one changed send anything.
+In each step only the vertices that the previous one changed send anything. A wave crosses
+most of a web graph in a few steps and then creeps along chains, so one that is still moving
+goes on in the part of the graph that is left, with shortcuts over its chains.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
-from linkrank.plans.lineage import checkpoint_measured
-from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, own
+from linkrank.plans.chains import chain_ends
+from linkrank.plans.lineage import checkpoint_measured, stage, stage_measured
+from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, link_table, own
 from linkrank.plans.ordering import with_position
 from linkrank.plans.skew import HotKeys, lookup
 
+_CHECKPOINTS_BEFORE_SHORTCUTS = 3
+
 
 def distances_from(graph: Graph, roots: DataFrame) -> DataFrame:
-    """``id``, the ``distance`` in edges from the closest of the ``roots``, and that ``nearest`` root.
+    """``id``, the ``distance`` in edges from the closest of the ``roots``, and that ``nearest``.
 
     Among equally close roots the smallest id wins. Both are null where no root leads.
     """
-    numbered, size = checkpoint_measured(with_position(roots, ["id"]), roots=F.count("*"))
-    numbered = numbered.select("id", (F.col("position") - 1).alias("root_number"))
+    numbered = with_position(roots, ["id"], "root_number")
     # One number, distance * stride + root_number, lets a plain minimum apply both rules.
-    stride = max(size["roots"], 1)
+    stride = roots.count() + 1
     reach = F.col("reach")
-    received = [
-        F.min(F.when(F.col("is_home"), reach).otherwise(reach + stride)).alias("reach"),
-        own("reach").isNull().alias("is_new"),
-    ]
-    state = numbered.select("id", F.col("root_number").alias("reach"), F.lit(True).alias("is_new"))
-    with graph.forward_links() as links:
-        state = _until_quiet(links, state, received)
 
-    reached = state.select(
+    def received(length: Column) -> list[Column]:
+        best = F.min(F.when(F.col("is_home"), reach).otherwise(reach + length * stride))
+        return [best.alias("reach"), (~best.eqNullSafe(own("reach"))).alias("is_new")]
+
+    state = graph.vertices.join(numbered, "id", "left").select(
+        "id", F.col("root_number").alias("reach"), F.col("root_number").isNotNull().alias("is_new")
+    )
+    reached = _run_wave(graph, state, received, is_ahead=reach.isNull()).select(
         "id",
         F.floor(reach / stride).cast("int").alias("distance"),
         F.pmod(reach, F.lit(stride)).alias("root_number"),
     )
-    names = numbered.withColumnRenamed("id", "nearest")
     hot = HotKeys.find(reached, ["root_number"], graph.vertex_count)
-    named = lookup(reached, names, ["root_number"], "inner", hot)
-    return graph.vertices.join(named, "id", "left").select("id", "distance", "nearest")
+    named = lookup(reached, numbered.withColumnRenamed("id", "nearest"), ["root_number"], hot=hot)
+    return named.select("id", "distance", "nearest")
 
 
 def peel_dead_ends(graph: Graph) -> DataFrame:
@@ -52,25 +56,28 @@ def peel_dead_ends(graph: Graph) -> DataFrame:
     Returns ``id``, ``removed_in_round`` (from 1, null for survivors) and
     ``remaining_out_degree``, the number of edges to survivors.
     """
-    is_new = F.col("is_new")
-    before = own("remaining_out_degree")
-    after = before - F.coalesce(F.sum(F.when(is_new, F.col("copies"))), F.lit(0))
-    goes_now = (before > 0) & (after == 0)
-    this_wave = F.max(F.when(is_new, F.col("removed_in_round"))) + 1
-    received = [
-        F.when(goes_now, this_wave).otherwise(own("removed_in_round")).alias("removed_in_round"),
-        after.alias("remaining_out_degree"),
-        goes_now.alias("is_new"),
-    ]
-    is_dead_end = F.col("out_degree") == 0
+    is_new, remaining = F.col("is_new"), F.col("remaining")
+
+    def received(length: Column) -> list[Column]:
+        lost = F.coalesce(F.sum(F.when(is_new, F.col("copies"))), F.lit(0))
+        latest = F.max(F.when(~F.col("is_home"), F.col("earliest_removal") + length))
+        return [
+            (own("remaining") - lost).alias("remaining"),
+            F.greatest(own("earliest_removal"), latest).alias("earliest_removal"),
+            ((lost > 0) & (lost == own("remaining"))).alias("is_new"),
+        ]
+
     state = graph.vertices.select(
         "id",
-        F.when(is_dead_end, 1).alias("removed_in_round"),
-        F.col("out_degree").alias("remaining_out_degree"),
-        is_dead_end.alias("is_new"),
+        F.col("out_degree").alias("remaining"),
+        F.lit(1).cast("long").alias("earliest_removal"),
+        (F.col("out_degree") == 0).alias("is_new"),
+    )
+    return _run_wave(graph.reversed(), state, received, is_ahead=remaining > 0).select(
+        "id",
+        F.when(remaining == 0, F.col("earliest_removal")).cast("int").alias("removed_in_round"),
+        remaining.alias("remaining_out_degree"),
     )
-    with graph.backward_links() as links:
-        return _until_quiet(links, state, received)
 
 
 def surviving_pairs(graph: Graph, peeled: DataFrame) -> DataFrame:
@@ -81,12 +88,57 @@ def surviving_pairs(graph: Graph, peeled: DataFrame) -> DataFrame:
     return kept.select("src", "dst", "copies")
 
 
-def _until_quiet(links: LinkTable, state: DataFrame, received: Sequence[Column]) -> DataFrame:
-    """Take steps until one leaves no vertex marked ``is_new``."""
+def _run_wave(
+    graph: Graph, state: DataFrame, received: Callable[[Column], list[Column]], is_ahead: Column
+) -> DataFrame:
+    """Send ``state`` along the edges until no vertex is marked ``is_new``.
+
+    Args:
+        received: The aggregates of a step, given a link's length: 1, or more for a shortcut.
+        is_ahead: Whether a wave that has taken no shortcut yet can still change a vertex.
+    """
+    with graph.forward_links() as links:
+        one_hop = received(F.lit(1))
+        state, is_quiet = _steps(links, state, one_hop, range(_CHECKPOINTS_BEFORE_SHORTCUTS))
+    if is_quiet:
+        return state
+
+    is_active = is_ahead | F.col("is_new")
+    active = state.where(is_active)
+    targets = state.where(is_ahead).select(F.col("id").alias("dst"))
+    left = lookup(graph.pairs, targets, ["dst"], "semi", graph.hot_targets)
+    left = lookup(left, active.select(F.col("id").alias("src")), ["src"], "semi", graph.hot_sources)
+    shortened, size = stage_measured(_with_shortcuts(stage(left), graph), rows=F.count("*"))
+    hot = HotKeys.find(shortened, ["src"], size["rows"])
+    with link_table(shortened, active, size["rows"] + active.count(), hot) as links:
+        finished, _ = _steps(links, active, received(F.col("length")), count())
+    return state.where(~is_active).unionByName(finished)
+
+
+def _steps(
+    links: LinkTable, state: DataFrame, received: Sequence[Column], checkpoints: Iterable[int]
+) -> tuple[DataFrame, bool]:
+    """The state after at most so many checkpoints, and whether the wave has died down."""
     is_new = F.col("is_new")
-    while True:
+    for _ in checkpoints:
         for _ in range(STEPS_PER_CHECKPOINT):
             state = links.send(state, received, senders=is_new)
         state, wave = checkpoint_measured(state, size=F.count_if(is_new))
         if not wave["size"]:
-            return state.drop("is_new")
+            return state, True
+    return state, False
+
+
+def _with_shortcuts(pairs: DataFrame, graph: Graph) -> DataFrame:
+    """Link each vertex that has a single source straight from the head of its chain."""
+    sources = pairs.groupBy(F.col("dst").alias("id")).agg(
+        F.count("*").alias("sources"), F.max("src").alias("target")
+    )
+    heads = chain_ends(sources.where(F.col("sources") == 1)).where(~F.col("is_endless"))
+    heads = heads.withColumnRenamed("id", "dst")
+    return lookup(pairs, heads, ["dst"], hot=graph.hot_targets).select(
+        F.coalesce("target", "src").alias("src"),
+        "dst",
+        "copies",
+        F.coalesce("hops", F.lit(1)).alias("length"),
+    )

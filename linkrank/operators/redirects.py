@@ -5,44 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.nodes import is_node
 from linkrank.operators.graph import edge_pairs
-from linkrank.plans.lineage import stage_measured
+from linkrank.plans.chains import chain_ends
 from linkrank.plans.skew import HotKeys, lookup
-from linkrank.settings import NO_NODE
 
 
 def redirect_ends(urls: DataFrame) -> DataFrame:
     """For each redirecting ``id``: its final ``target``, the ``hops`` to it, and a ``finding``.
 
-    The finding is ``loop`` or ``no_node`` if the chain ends nowhere, else null. Each pass
-    doubles the distance covered, so a chain of a million redirects takes about twenty.
+    The finding is ``loop`` or ``no_node`` if the chain ends nowhere, else null.
     """
-    is_open = F.col("is_open")
-    first_hops = urls.where(F.col("redirect_to").isNotNull()).select(
-        F.col("node_id").alias("id"),
-        F.col("redirect_to").alias("target"),
-        F.lit(1).cast("long").alias("hops"),
-        (F.col("redirect_to") != NO_NODE).alias("is_open"),
-    )
-    chains, size = stage_measured(first_hops, open=F.count_if(is_open))
-    previously_open = None
-    # A pass closes some chain as long as any can be closed; what then stays open is on a loop.
-    while size["open"] not in (0, previously_open):
-        previously_open = size["open"]
-        unfinished = chains.where(is_open)
-        onward = chains.toDF("target", "next_target", "next_hops", "next_is_open")
-        hot = HotKeys.find(unfinished, ["target"], previously_open)
-        extended = lookup(unfinished, onward, ["target"], hot=hot).select(
-            "id",
-            F.coalesce("next_target", "target").alias("target"),
-            (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-            F.coalesce("next_is_open", F.lit(False)).alias("is_open"),
-        )
-        chains, size = stage_measured(
-            chains.where(~is_open).unionByName(extended), open=F.count_if(is_open)
-        )
-    finding = F.when(is_open, "loop").when(F.col("target") == NO_NODE, "no_node")
-    return chains.select("id", "target", "hops", finding.alias("finding"))
+    redirecting = urls.where(F.col("redirect_to").isNotNull() & is_node(F.col("node_id")))
+    ends = chain_ends(redirecting.select("node_id", "redirect_to").toDF("id", "target"))
+    finding = F.when(F.col("is_endless"), "loop").when(~is_node(F.col("target")), "no_node")
+    return ends.select("id", "target", "hops", finding.alias("finding"))
 
 
 def follow_redirects(edges: DataFrame, urls: DataFrame) -> DataFrame:

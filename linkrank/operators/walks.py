@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.draws import uniform_draw
 from linkrank.operators.graph import Graph
-from linkrank.plans.lineage import checkpoint, checkpoint_measured
-from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, link_table
+from linkrank.plans.lineage import checkpoint_measured
+from linkrank.plans.link_table import link_table
 from linkrank.plans.ordering import running_totals, top_per_group
 from linkrank.settings import DAMPING
 
+# The share of the walks that may be cut short when ranks are estimated for all vertices.
+_UNFINISHED_SHARE = 0.02
+
 
 def random_walk_rank(
     graph: Graph, walks_per_vertex: int = 100, damping: float = DAMPING, seed: int = 0
@@ -30,10 +33,10 @@ def random_walk_rank(
 
     A walk ends with probability ``1 - damping`` at each vertex, and always at a dead end.
     """
-    starts = graph.vertices.select("id", F.lit(walks_per_vertex).alias("walkers"))
-    visits = _visits(graph, starts, [], damping, seed, _steps_until(0.02, damping), stragglers=0)
-    visits, total = checkpoint_measured(visits, visits=F.sum("visits"))
-    return visits.select("id", (F.col("visits") / (total["visits"] or 1)).alias("rank"))
+    starts = graph.vertices.select("id", F.lit(walks_per_vertex).cast("long").alias("walkers"))
+    max_steps = _steps_until(_UNFINISHED_SHARE, damping)
+    visits, total = _visits(graph, starts, graph.vertex_count, damping, seed, max_steps)
+    return visits.select("id", F.try_divide("visits", F.lit(total)).alias("rank"))
 
 
 def related_nodes(
@@ -44,17 +47,20 @@ def related_nodes(
     damping: float = DAMPING,
     seed: int = 0,
 ) -> DataFrame:
-    """``root``, ``id``, ``position`` and ``score`` of the vertices that walks from a root visit most.
+    """``root``, ``id``, ``position`` and ``score`` of the vertices that a root's walks visit most.
 
-    A score estimates the rank personalised to the root, to about ``tolerance``. What is
-    shuffled depends on the tolerance and the number of roots, not on the size of the graph.
+    A score estimates the rank personalised to the root, to within about ``tolerance``. What is
+    shuffled is bounded by the tolerance and the number of roots, whatever the graph's size.
     """
     walks = math.ceil(tolerance**-2)
-    starts = roots.select("id").distinct().withColumns({"root": F.col("id"), "walkers": F.lit(walks)})
+    starts = roots.select(
+        F.col("id").alias("root"), "id", F.lit(walks).cast("long").alias("walkers")
+    ).distinct()
+    crowd_rows = roots.count() * min(walks, graph.vertex_count)
     # Walkers that are still on their way could add at most their own share to any score.
     unfinished = tolerance / 2
     max_steps = _steps_until(unfinished, damping)
-    visits = _visits(graph, starts, ["root"], damping, seed, max_steps, int(unfinished * walks))
+    visits, _ = _visits(graph, starts, crowd_rows, damping, seed, max_steps, unfinished * walks)
     scores = visits.where(F.col("id") != F.col("root")).select(
         "root", "id", (F.col("visits") * ((1 - damping) / walks)).alias("score")
     )
@@ -71,41 +77,39 @@ def _steps_until(share: float, damping: float) -> int:
 
 def _visits(
     graph: Graph,
-    starts: DataFrame,
-    by: Sequence[str],
+    crowd: DataFrame,
+    crowd_rows: int,
     damping: float,
     seed: int,
     max_steps: int,
-    stragglers: int,
-) -> DataFrame:
-    """The ``visits`` per ``by`` and ``id`` of the ``walkers`` in ``starts``.
-
-    Walking stops once no ``by`` group has more than ``stragglers`` walkers left, or at the
-    first checkpoint from ``max_steps`` on.
+    stragglers: float = 0,
+) -> tuple[DataFrame, int]:
+    """The ``visits`` per vertex of a ``crowd`` of ``walkers``, and the sum of all visits.
+
+    Args:
+        crowd: Where the walkers start. Any further column splits them into separate tallies.
+        crowd_rows: How many rows the crowd can spread to.
+        stragglers: Walking stops before ``max_steps`` once no more walkers than this are left.
     """
-    crowd, size = checkpoint_measured(
-        starts.withColumns({"walkers": F.col("walkers").cast("long"), "step": F.lit(0)}),
-        rows=F.count("*"),
-        walkers=F.sum("walkers"),
-    )
-    groups = size["rows"] if by else 1
-    crowd_rows = min(size["walkers"] or 0, groups * graph.vertex_count)
-    tallies = [crowd.select(*by, "id", F.col("walkers").alias("visits"))]
-    with link_table(
-        _link_intervals(graph, damping),
-        graph.vertices,
-        graph.edge_rows + crowd_rows,
-        graph.hot_sources,
-    ) as links:
-        for _ in range(0, max_steps, STEPS_PER_CHECKPOINT):
-            tally = _walk(links, crowd, by, seed)
-            tallies.append(tally.select(*by, "id", "visits"))
-            crowd = tally.where(F.col("walkers") > 0).drop("visits")
-            left = crowd.groupBy(*by).agg(F.sum("walkers").alias("walkers"))
-            if left.where(F.col("walkers") > stragglers).isEmpty():
+    place = [name for name in crowd.columns if name != "walkers"]
+    arrival = [F.col("dst").alias("id") if name == "id" else name for name in place]
+    walkers, offset = F.col("walkers"), F.col("offset")
+    taking = F.floor(walkers * F.col("high") + offset) - F.floor(walkers * F.col("low") + offset)
+    intervals = _link_intervals(graph, damping)
+    crowds, total = [], 0
+    row_count = graph.edge_rows + crowd_rows
+    with link_table(intervals, graph.vertices, row_count, graph.hot_sources) as links:
+        for step in range(max_steps + 1):
+            crowd = crowd.withColumn("offset", uniform_draw(seed, F.lit(step), *place))
+            crowd, size = checkpoint_measured(crowd, walkers=F.coalesce(F.sum(walkers), F.lit(0)))
+            crowds.append(crowd)
+            total += size["walkers"]
+            if size["walkers"] <= stragglers:
                 break
-    all_tallies = reduce(DataFrame.unionByName, tallies)
-    return all_tallies.groupBy(*by, "id").agg(F.sum("visits").alias("visits"))
+            moves = links.along_links(crowd).where(taking > 0)
+            crowd = moves.groupBy(*arrival).agg(F.sum(taking).alias("walkers"))
+    tallies = reduce(DataFrame.unionByName, crowds).groupBy(*place)
+    return tallies.agg(F.sum(walkers).alias("visits")), total
 
 
 def _link_intervals(graph: Graph, damping: float) -> DataFrame:
@@ -119,31 +123,3 @@ def _link_intervals(graph: Graph, damping: float) -> DataFrame:
         ((through - copies) / total * damping).alias("low"),
         (through / total * damping).alias("high"),
     )
-
-
-def _walk(links: LinkTable, crowd: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
-    """Take a checkpoint's worth of steps: all their ``visits``, and the ``walkers`` at the end."""
-    walkers, offset = F.col("walkers"), F.col("offset")
-    draw = uniform_draw(seed, "step", *by, "id")
-    taking = F.floor(walkers * F.col("high") + offset) - F.floor(walkers * F.col("low") + offset)
-    # The next step's join would add the null check by itself. Stating it keeps a step's plan the
-    # same wherever it occurs in the union below, so that Spark runs it only once.
-    is_taken = (taking > 0) & F.col("dst").isNotNull()
-    arrivals = []
-    for step in range(1, STEPS_PER_CHECKPOINT + 1):
-        crowd = (
-            links.along_links(crowd.withColumn("offset", draw))
-            .where(is_taken)
-            .groupBy(*by, F.col("dst").alias("id"))
-            .agg(F.sum(taking).alias("walkers"), (F.max("step") + 1).alias("step"))
-        )
-        arrivals.append(crowd.withColumn("is_last", F.lit(step == STEPS_PER_CHECKPOINT)))
-    return checkpoint(
-        reduce(DataFrame.unionByName, arrivals)
-        .groupBy(*by, "id")
-        .agg(
-            F.sum(walkers).alias("visits"),
-            F.sum(F.when(F.col("is_last"), walkers)).alias("walkers"),
-            F.max("step").alias("step"),
-        )
-    )
