@@ -1,4 +1,4 @@
-"""The command line: one subcommand per file job.
+"""The command line: one subcommand per job.
 
 Wrong arguments print the usage and exit with code 2, before any session starts. A failed job
 raises, so the process exits with code 1 and no later stage runs.
@@ -7,6 +7,7 @@ raises, so the process exits with code 1 and no later stage runs.
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -15,8 +16,12 @@ from pyspark.sql import SparkSession
 
 from linkrank.jobs import convert, rank_run, stages, validate
 from linkrank.jobs.rank_table import rank_table
+from linkrank.queries.catalog import all_queries
 from linkrank.session import build_session
 from linkrank.settings import DAMPING, NO_NODE, TELEPORT_N, RankSettings
+from linkrank.sources import folders
+from linkrank.sources.tables import write_table
+from linkrank.streaming.ranking import LiveRanking
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
 
@@ -104,12 +109,29 @@ def _load_state(spark: SparkSession, args: argparse.Namespace) -> None:
     convert.load_state(spark, args.source, args.output, quarantine=args.quarantine)
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a ranking up to date as edge files arrive in a folder."""
+    job = LiveRanking(spark, args.output, args.settings)
+    job.start(args.source, interval=args.interval).awaitTermination()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of crawl tables; its rows go to OUTPUT/result."""
+    query = all_queries()[args.name]
+    folders.require_apart(spark, args.source, args.output)
+    keeps_files = "output" in inspect.signature(query).parameters
+    options = {"output": f"{args.output}/files"} if keeps_files else {}
+    write_table(query(spark, args.source, **options), f"{args.output}/result")
+
+
 def divisor(text: str) -> float | None:
     """A teleport divisor: a number, or ``n`` for the node count."""
     return None if text == "n" else float(text)
 
 
 _ARGUMENTS = {
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of the queries below"},
+    "source": {"help": "the file or folder to read"},
     "output": {"help": "the folder to write; an earlier job's output there is replaced"},
     "--iterations": {"type": int, "default": 1, "help": "the number of updates (default 1)"},
     "--damping": {"type": float, "default": DAMPING, "help": f"from 0 to 1 (default {DAMPING})"},
@@ -126,20 +148,24 @@ _ARGUMENTS = {
     },
     "--quarantine": {"metavar": "FOLDER", "help": "put malformed lines here instead of failing"},
     "--restart": {"action": "store_true", "help": "keep the states that a stopped run finished"},
+    "--interval": {"help": "how often to look, such as '5 minutes'; by default stop when done"},
 }
+_PATHS = ["source", "output"]
 _UPDATES = ["--iterations", "--damping", "--teleport-n"]
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
-    "rank": (_rank, ["output", *_UPDATES, "--n", "--sentinel", "--quarantine", "--restart"]),
-    "resume": (_resume, ["output", *_UPDATES, "--quarantine"]),
-    "rank-table": (_rank_table, ["output", *_UPDATES, "--n", "--sentinel"]),
-    "count": (_count, ["--sentinel"]),
-    "init": (_init, ["output", "--n", "--sentinel", "--quarantine"]),
-    "step": (_step, ["output", "--damping", "--teleport-n", "--quarantine"]),
-    "sort": (_sort, ["output", "--quarantine"]),
-    "check-edges": (_check_edges, ["output"]),
-    "check-state": (_check_state, ["output"]),
-    "load-edges": (_load_edges, ["output", "--sentinel", "--quarantine"]),
-    "load-state": (_load_state, ["output", "--quarantine"]),
+    "rank": (_rank, [*_PATHS, *_UPDATES, "--n", "--sentinel", "--quarantine", "--restart"]),
+    "resume": (_resume, [*_PATHS, *_UPDATES, "--quarantine"]),
+    "rank-table": (_rank_table, [*_PATHS, *_UPDATES, "--n", "--sentinel"]),
+    "watch": (_watch, [*_PATHS, *_UPDATES, "--interval"]),
+    "count": (_count, ["source", "--sentinel"]),
+    "init": (_init, [*_PATHS, "--n", "--sentinel", "--quarantine"]),
+    "step": (_step, [*_PATHS, "--damping", "--teleport-n", "--quarantine"]),
+    "sort": (_sort, [*_PATHS, "--quarantine"]),
+    "check-edges": (_check_edges, _PATHS),
+    "check-state": (_check_state, _PATHS),
+    "load-edges": (_load_edges, [*_PATHS, "--sentinel", "--quarantine"]),
+    "load-state": (_load_state, [*_PATHS, "--quarantine"]),
+    "query": (_query, ["name", *_PATHS]),
 }
 
 
@@ -150,9 +176,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     for name, (command, arguments) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command, fail=subparser.error)
-        subparser.add_argument("source", help="the file or folder to read")
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
+    _list_queries(commands.choices["query"])
     args = parser.parse_args(argv)
     given = {f.name: getattr(args, f.name) for f in fields(RankSettings) if f.name in args}
     try:
@@ -162,6 +188,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return args
 
 
+def _list_queries(parser: argparse.ArgumentParser) -> None:
+    entries = [f"  {name}\n      {query.__doc__}" for name, query in all_queries().items()]
+    parser.epilog = "\n".join(["queries:", *entries])
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names."""
     args = parse_arguments(argv)

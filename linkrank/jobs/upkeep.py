@@ -56,7 +56,7 @@ class LinkStore:
         return self._pairs.upsert(batch_number, winners.withColumns(carried))
 
     def live_pairs(self) -> DataFrame:
-        """``src``, ``dst``, ``copies`` and ``last_change_id``, which is null for untouched pairs."""
+        """``src``, ``dst``, ``copies`` and ``last_change_id``, null for an untouched pair."""
         live = self._pairs.read().where("is_live")
         return live.select("src", "dst", "copies", F.col("change_id").alias("last_change_id"))
 
@@ -80,7 +80,10 @@ class CurrentRanks:
             ValueError: If a later run has been merged and this one has not.
         """
         stored = self._nodes.read().select(
-            F.col("node_id").alias("id"), F.col("score").alias("previous_score"), "first_run", "runs"
+            F.col("node_id").alias("id"),
+            F.col("score").alias("previous_score"),
+            "first_run",
+            "runs",
         )
         merged = scores.join(stored, "id", "left").withColumns(
             {

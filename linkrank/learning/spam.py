@@ -27,7 +27,7 @@ _REGULARISATION = 0.01
 
 
 def latest_labels(reviews: DataFrame) -> DataFrame:
-    """``id``, ``is_spam`` and ``reviewed_at`` from each node's last verdict of ``spam`` or ``ok``."""
+    """``id``, ``is_spam`` and ``reviewed_at`` of each node's last ``spam`` or ``ok`` verdict."""
     verdict = F.struct("reviewed_at", "review_id", (F.col("verdict") == "spam").alias("is_spam"))
     return (
         reviews.where(F.col("verdict").isin("spam", "ok"))

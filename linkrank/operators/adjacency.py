@@ -41,26 +41,22 @@ def link_lists(links: DataFrame, hot_sources: HotKeys) -> DataFrame:
     """Gather ``src``, ``dst`` and ``copies`` into an adjacency table.
 
     A row whose ``copies`` is null adds no link but gives its source a list. ``hot_sources``
-    must be weighed by copies: its being empty is the proof that every list is short.
+    must be weighed by copies, as they are the proof that the other lists are short. Long lists
+    are sorted in pages by many tasks, and only then put together.
     """
     if not hot_sources:
-        lists = links.groupBy(F.col("src").alias("id"))
-        return whole_lists(lists.agg(_sorted_links(F.col("copies")).alias("links")))
-
+        return _short_lists(links)
     spark = links.sparkSession
     row_links = int(spark.conf.get(MAX_ROW_LINKS, str(DEFAULT_MAX_ROW_LINKS)))
     page_size = min(row_links, hot_key_rows(spark))
     pairs = links.groupBy("src", "dst").agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("copies"))
-    in_order = F.sort_array(F.collect_list(F.struct("page", "links")))
-    portion = F.try_divide(F.sum(F.size("links")), F.max("total_links"))
-    parts = [
-        pages.groupBy("id", _quotient(F.col("page"), row_links // page_size).alias("part")).agg(
-            F.flatten(in_order["links"]).alias("links"),
-            F.coalesce(portion, F.lit(1.0)).alias("portion"),
-        )
+    other_lists, hot_lists = (
+        _join_pages(pages, row_links // page_size)
         for pages in _link_pages(pairs, page_size, hot_sources)
-    ]
-    return reduce(DataFrame.unionByName, parts).select("id", "links", "part", "portion")
+    )
+    if hot_sources.is_complete:
+        other_lists = _short_lists(links.where(~hot_sources.holds(["src"])))
+    return other_lists.unionByName(hot_lists)
 
 
 def whole_lists(lists: DataFrame) -> DataFrame:
@@ -97,6 +93,21 @@ def backlink_pages(edges: DataFrame, page_size: int = 1000) -> DataFrame:
     )
 
 
+def _short_lists(links: DataFrame) -> DataFrame:
+    lists = links.groupBy(F.col("src").alias("id"))
+    return whole_lists(lists.agg(_sorted_links(F.col("copies")).alias("links")))
+
+
+def _join_pages(pages: DataFrame, pages_per_row: int) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("page", "links")))
+    portion = F.try_divide(F.sum(F.size("links")), F.max("total_links"))
+    rows = pages.groupBy("id", F.floor(F.col("page") / pages_per_row).alias("part")).agg(
+        F.flatten(in_order["links"]).alias("links"),
+        F.coalesce(portion, F.lit(1.0)).alias("portion"),
+    )
+    return rows.select("id", "links", "part", "portion")
+
+
 def _link_pages(pairs: DataFrame, page_size: int, hot_sources: HotKeys) -> list[DataFrame]:
     """Cut each source's sorted links into pages: ``id``, ``page``, ``links``, ``total_links``.
 
@@ -104,7 +115,7 @@ def _link_pages(pairs: DataFrame, page_size: int, hot_sources: HotKeys) -> list[
     """
     end = F.when(F.col("copies") > 0, F.col("running_links")).otherwise(0)
     start = end - F.col("copies")
-    pages = F.sequence(_quotient(start, page_size), _quotient(F.greatest(end - 1, start), page_size))
+    pages = F.sequence(F.floor(start / page_size), F.floor(F.greatest(end - 1, start) / page_size))
     page_start = F.col("page") * page_size
     on_page = F.least(end, page_start + page_size) - F.greatest(start, page_start)
     return [
@@ -119,7 +130,3 @@ def _link_pages(pairs: DataFrame, page_size: int, hot_sources: HotKeys) -> list[
 
 def _sorted_links(copies: Column) -> Column:
     return F.sort_array(F.flatten(F.collect_list(F.array_repeat("dst", copies.cast("int")))))
-
-
-def _quotient(value: Column, divisor: int) -> Column:
-    return F.floor(value / divisor)

@@ -145,7 +145,7 @@ def _score_levels(scores: DataFrame, row_count: int) -> DataFrame:
 
 
 def _rank_correlation(common: DataFrame) -> DataFrame:
-    """Per ``run_date``: ``common_nodes``, and the ``spearman`` of their ``old`` and ``new`` scores."""
+    """Per ``run_date``: ``common_nodes``, and the ``spearman`` of ``old`` and ``new`` scores."""
     common, size = stage_measured(common, rows=F.count("*"))
     # A tie's mean place, measured from the middle place, so that each side has a mean of zero.
     centred = F.col("running_nodes") - (F.col("nodes") + F.col("total_nodes")) / 2
@@ -153,7 +153,7 @@ def _rank_correlation(common: DataFrame) -> DataFrame:
     for side in ("old", "new"):
         key = ["run_date", side]
         levels = _score_levels(common.withColumn("score", F.col(side)), size["rows"])
-        places = levels.select("run_date", F.col("score").alias(side), centred.alias(f"{side}_place"))
+        places = levels.select("run_date", "score", centred).toDF(*key, f"{side}_place")
         placed = lookup(placed, places, key, "inner", HotKeys.find(common, key, size["rows"]))
     old, new = F.col("old_place"), F.col("new_place")
     spearman = F.try_divide(F.sum(old * new), F.sqrt(F.sum(old * old) * F.sum(new * new)))

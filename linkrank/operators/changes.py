@@ -26,7 +26,7 @@ def is_valid_change() -> Column:
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
-    """Each pair's last valid change: ``src``, ``dst``, ``changed_at``, ``change_id``, ``is_live``."""
+    """Per pair, the ``changed_at``, ``change_id`` and ``is_live`` of its last valid change."""
     change = F.struct("changed_at", "change_id", (F.col("op") == ADD).alias("is_live"))
     last = changes.where(is_valid_change()).groupBy("src", "dst").agg(F.max(change).alias("last"))
     return last.select("src", "dst", "last.*")
@@ -70,7 +70,10 @@ def patch_state(
     links = (
         saved.unionByName(decisions, allowMissingColumns=True)
         .groupBy("src", "dst")
-        .agg(F.count_if(F.col("is_live").isNull()).alias("saved"), F.max("is_live").alias("is_live"))
+        .agg(
+            F.count_if(F.col("is_live").isNull()).alias("saved"),
+            F.max("is_live").alias("is_live"),
+        )
         .where(F.coalesce("is_live", F.lit(True)))
         .select("src", "dst", F.greatest("saved", F.lit(1)).alias("copies"))
         .unionByName(heads.select(F.col("id").alias("src")), allowMissingColumns=True)

@@ -8,7 +8,6 @@ A component gets its name, its smallest id, only at the end.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ def weak_components(graph: Graph) -> DataFrame:
 
 
 def strong_components(graph: Graph) -> DataFrame:
-    """``id``, ``component``, ``component_size`` and ``is_trap``, for vertices that reach each other.
+    """``id``, ``component``, ``component_size`` and ``is_trap``; members all reach each other.
 
     A trap has edges and none of them leaves it, so it keeps all the rank that enters.
     """
@@ -54,7 +53,7 @@ def _random_label() -> Column:
 def _name_components(
     labels: DataFrame, graph: Graph, members: DataFrame | None = None, *facts: Column
 ) -> DataFrame:
-    """Replace each label by its smallest id, its size and further ``facts`` about its ``members``."""
+    """Replace each label by its smallest id, its size and ``facts`` about its ``members``."""
     components = (labels if members is None else members).groupBy("label")
     named = components.agg(
         F.min("id").alias("component"), F.count("*").alias("component_size"), *facts
@@ -72,8 +71,7 @@ def _weak_labels(graph: Graph) -> DataFrame:
     lowest = [F.min("label").alias("label"), (F.min("label") < own("label")).alias("moved")]
     labels = graph.vertices.select("id", _random_label().alias("label"))
     with graph.two_way_links() as links:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            labels = links.send(labels, lowest)
+        labels = links.send(labels, lowest, steps=STEPS_PER_CHECKPOINT)
         labels, progress = checkpoint_measured(labels, moved=F.count_if("moved"))
         labels = labels.drop("moved")
         if not progress["moved"]:
@@ -108,66 +106,81 @@ def _strong_labels(graph: Graph) -> DataFrame:
     # The best-linked vertex most likely lies in the giant component, so it gets the lowest label.
     hub = graph.vertices.agg(F.max_by("id", F.least("in_degree", "out_degree"))).first()[0]
     label = F.when(F.col("id") == F.lit(hub), _LOWEST_LABEL).otherwise(_random_label())
-    labels = graph.vertices.select("id", label.alias("label"))
+    labelled = graph.vertices.withColumn("label", label)
     in_lowest = F.col("upstream") == F.col("downstream")
-    is_settled = in_lowest | ~F.col("may_cycle")
+    is_settled = in_lowest | (F.least("in_degree", "out_degree") == 0)
     final_label = F.when(in_lowest, F.col("upstream")).otherwise(F.col("label"))
     settled = []
     while True:
         with graph.two_way_links() as links:
-            state, still_open = _spread_both_ways(links, labels, graph, ~is_settled)
+            state, still_open = _spread_both_ways(links, labelled, graph, ~is_settled)
             settled.append(state.where(is_settled).select("id", final_label.alias("label")))
             if not still_open:
                 return reduce(DataFrame.unionByName, settled)
             rest = stage(_open_links(links, state.where(~is_settled), graph))
         graph = Graph.from_edges(rest, sentinel=None, label=F.max("label"))
-        labels = graph.vertices.select("id", "label")
+        labelled = graph.vertices
 
 
 def _spread_both_ways(
-    links: LinkTable, labels: DataFrame, graph: Graph, is_open: Column
+    links: LinkTable, labelled: DataFrame, graph: Graph, is_open: Column
 ) -> tuple[DataFrame, int]:
     """Find each vertex's ``upstream`` and ``downstream`` label, and count those left open.
 
-    Along the way, ``may_cycle`` is cleared for vertices that cannot be on a cycle because
-    all their predecessors or all their successors cannot.
+    The same steps trim chains: a vertex whose in-degree or out-degree is 0 is on no cycle, so
+    its neighbours stop counting their edges with it.
     """
-    is_home, may_cycle = F.col("is_home"), F.col("may_cycle")
-    along = ~is_home & (F.col("forward") > 0)
-    against = ~is_home & (F.col("backward") > 0)
-    upstream = F.min(F.when(is_home | along, F.col("upstream")))
-    downstream = F.min(F.when(is_home | against, F.col("downstream")))
+    is_home, just_trimmed = F.col("is_home"), F.col("just_trimmed")
+
+    def lowest(side: str, edges: str) -> Column:
+        return F.min(F.when(is_home | (F.col(edges) > 0), F.col(side)))
+
+    def untrimmed(degree: str, edges: str) -> Column:
+        return own(degree) - F.sum(F.when(just_trimmed & ~is_home, F.col(edges)).otherwise(0))
+
+    upstream, downstream = lowest("upstream", "forward"), lowest("downstream", "backward")
+    in_degree, out_degree = untrimmed("in_degree", "forward"), untrimmed("out_degree", "backward")
+    was_whole = F.least(own("in_degree"), own("out_degree")) > 0
     received = [
         own("label").alias("label"),
         upstream.alias("upstream"),
         downstream.alias("downstream"),
-        (F.bool_or(along & may_cycle) & F.bool_or(against & may_cycle)).alias("may_cycle"),
+        in_degree.alias("in_degree"),
+        out_degree.alias("out_degree"),
+        (was_whole & (F.least(in_degree, out_degree) == 0)).alias("just_trimmed"),
         ((upstream < own("upstream")) | (downstream < own("downstream"))).alias("moved"),
     ]
-    state = labels.withColumns(
-        {"upstream": F.col("label"), "downstream": F.col("label"), "may_cycle": F.lit(True)}
+    state = labelled.withColumns(
+        {
+            "upstream": F.col("label"),
+            "downstream": F.col("label"),
+            "just_trimmed": F.least("in_degree", "out_degree") == 0,
+            "moved": F.lit(True),
+        }
     )
-    for step in count(1):
-        state = links.send(state, received)
-        if step % STEPS_PER_CHECKPOINT == 0:
-            state, progress = checkpoint_measured(
-                state, moved=F.count_if("moved"), open=F.count_if(is_open)
-            )
-            if not progress["moved"]:
-                return state, progress["open"]
-            if step >= _STEPS_BEFORE_JUMPS:
-                state = _jump(state, graph)
+    has_news = F.col("moved") | just_trimmed
+    steps = 0
+    while True:
+        state = links.send(state, received, senders=has_news, steps=STEPS_PER_CHECKPOINT)
+        state, progress = checkpoint_measured(
+            state, moved=F.count_if("moved"), open=F.count_if(is_open)
+        )
+        if not progress["moved"]:
+            return state, progress["open"]
+        steps += STEPS_PER_CHECKPOINT
+        if steps >= _STEPS_BEFORE_JUMPS:
+            state = _jump(_jump(state, graph), graph)
 
 
 def _jump(state: DataFrame, graph: Graph) -> DataFrame:
-    """Let each vertex take over what the owner of its label has found, skipping the path between."""
+    """Let each vertex take over what its label's owner has found, skipping the path between."""
     jumped = state
     for side in ("upstream", "downstream"):
         owners = state.select(F.col("label").alias(side), F.col(side).alias("further"))
         hot = HotKeys.find(state, [side], graph.vertex_count)
         jumped = lookup(jumped, owners, [side], "inner", hot)
         jumped = jumped.withColumn(side, F.col("further")).drop("further")
-    return stage(jumped)
+    return stage(jumped.withColumn("moved", F.lit(True)))
 
 
 def _open_links(links: LinkTable, open_vertices: DataFrame, graph: Graph) -> DataFrame:

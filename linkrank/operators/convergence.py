@@ -18,7 +18,9 @@ from linkrank.settings import RankSettings
 log = logging.getLogger(__name__)
 
 
-def rank_until_converged(graph: Graph, settings: RankSettings, tolerance: float = 0.001) -> DataFrame:
+def rank_until_converged(
+    graph: Graph, settings: RankSettings, tolerance: float = 0.001
+) -> DataFrame:
     """Update until a step's change is below ``tolerance``, at most ``settings.iterations`` times.
 
     The change is the sum of absolute differences over the sum of the new ranks; each one is

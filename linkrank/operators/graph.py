@@ -11,6 +11,7 @@ stands for. It may also have ``tokens`` instead, one array per line of an edge l
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.nodes import is_node, node_or_null
 from linkrank.plans.lineage import checkpoint_measured
-from linkrank.plans.link_table import LinkTable, link_table
+from linkrank.plans.link_table import LinkTable, LoopSize, link_table
 from linkrank.plans.skew import HotKeys, hot_key_rows
 from linkrank.settings import NO_NODE
 
@@ -73,7 +74,7 @@ def link_rows(rows: DataFrame, sentinel: str | None = NO_NODE) -> DataFrame:
 
 
 def link_ends(rows: DataFrame) -> DataFrame:
-    """A row per non-null end: its ``id``, which ``end`` it is, ``is_edge`` and the other columns."""
+    """A row per non-null end: its ``id``, which ``end`` it is, ``is_edge`` and other columns."""
     marked = rows.withColumn("is_edge", F.col("src").isNotNull() & F.col("dst").isNotNull())
     others = [name for name in marked.columns if name not in ("src", "dst", "id", "end")]
     return marked.unpivot(others, ["src", "dst"], "end", "id").where(F.col("id").isNotNull())
@@ -201,11 +202,14 @@ class Graph:
             max_in_degree=self.max_out_degree,
         )
 
-    def forward_links(self, **values: Column) -> AbstractContextManager[LinkTable]:
+    def forward_links(
+        self, values: Mapping[str, Column] | None = None, *, single_use: bool = False
+    ) -> AbstractContextManager[LinkTable]:
         """A link table along the edges, whose link values are ``values`` or else ``copies``."""
-        columns = [value.alias(name) for name, value in values.items()] or ["copies"]
-        links = self.edges.select("src", "dst", *columns)
-        return self._link_table(links, self.edge_rows, self.hot_sources)
+        values = values or {"copies": F.col("copies")}
+        links = self.edges.withColumns(values).select("src", "dst", *values)
+        size = LoopSize(self.edge_rows, self.vertex_count)
+        return link_table(links, self.vertices, size, self.hot_sources, single_use=single_use)
 
     def two_way_links(self) -> AbstractContextManager[LinkTable]:
         """A link table between neighbours, in both directions and without self-loops.
@@ -215,12 +219,8 @@ class Graph:
         both_ways = self.edges.where(F.col("src") != F.col("dst")).selectExpr(
             "stack(2, src, dst, copies, 0L, dst, src, 0L, copies) AS (src, dst, forward, backward)"
         )
-        return self._link_table(both_ways, 2 * self.edge_rows, self.hot_vertices)
-
-    def _link_table(
-        self, links: DataFrame, link_count: int, hot: HotKeys
-    ) -> AbstractContextManager[LinkTable]:
-        return link_table(links, self.vertices, link_count + self.vertex_count, hot)
+        size = LoopSize(2 * self.edge_rows, self.vertex_count)
+        return link_table(both_ways, self.vertices, size, self.hot_vertices)
 
     def _hot(self, degree: Column, upper_bound: int) -> HotKeys:
         if upper_bound <= hot_key_rows(self.nodes.sparkSession):

@@ -105,7 +105,7 @@ def power_iteration(
     """
     if vertices is None:
         vertices = graph.vertices.select("id", "out_degree")
-    with graph.forward_links(**link_values) as links:
+    with graph.forward_links(link_values, single_use=steps <= 1) as links:
         return advance(links, start_state(vertices, vectors), vectors, steps)
 
 

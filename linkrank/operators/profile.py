@@ -9,7 +9,7 @@ from linkrank.operators.graph import in_sum, link_ends, link_rows, makes_vertex,
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
-    """Per vertex ``id``: ``out_degree``, ``in_degree``, ``distinct_targets``, ``distinct_sources``."""
+    """``id``, ``out_degree``, ``in_degree``, ``distinct_targets`` and ``distinct_sources``."""
     pairs = link_rows(edges).groupBy("src", "dst").agg(F.sum("copies").alias("copies"))
     return _degrees(pairs).where("is_vertex").drop("is_vertex")
 

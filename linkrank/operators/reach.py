@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.graph import Graph
 from linkrank.plans.chains import chain_ends
 from linkrank.plans.lineage import checkpoint_measured, stage, stage_measured
-from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, link_table, own
+from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, LoopSize, link_table, own
 from linkrank.plans.ordering import with_position
 from linkrank.plans.skew import HotKeys, lookup
 
@@ -110,7 +110,7 @@ def _run_wave(
     left = lookup(left, active.select(F.col("id").alias("src")), ["src"], "semi", graph.hot_sources)
     shortened, size = stage_measured(_with_shortcuts(stage(left), graph), rows=F.count("*"))
     hot = HotKeys.find(shortened, ["src"], size["rows"])
-    with link_table(shortened, active, size["rows"] + active.count(), hot) as links:
+    with link_table(shortened, active, LoopSize(size["rows"], active.count()), hot) as links:
         finished, _ = _steps(links, active, received(F.col("length")), count())
     return state.where(~is_active).unionByName(finished)
 
@@ -121,8 +121,7 @@ def _steps(
     """The state after at most so many checkpoints, and whether the wave has died down."""
     is_new = F.col("is_new")
     for _ in checkpoints:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            state = links.send(state, received, senders=is_new)
+        state = links.send(state, received, senders=is_new, steps=STEPS_PER_CHECKPOINT)
         state, wave = checkpoint_measured(state, size=F.count_if(is_new))
         if not wave["size"]:
             return state, True

@@ -40,7 +40,7 @@ def approx_node_counts(lines: DataFrame) -> DataFrame:
 
 
 def approx_referrers(edges: DataFrame, urls: DataFrame) -> DataFrame:
-    """About how many ``referring_nodes`` and ``referring_hosts`` link to each ``host`` from outside."""
+    """About how many outside ``referring_nodes`` and ``referring_hosts`` each ``host`` has."""
     return (
         cross_host_pairs(edges, urls)
         .groupBy(F.col("dst_host").alias("host"))

@@ -34,7 +34,7 @@ def init_state(edges: DataFrame, n: int, sentinel: str | None = NO_NODE) -> Data
 
 
 def rank_shares(state: DataFrame) -> DataFrame:
-    """One row per link: its target ``id``, its source ``src`` and the ``share`` of rank it carries."""
+    """One row per link: its target ``id``, its ``src`` and the ``share`` of rank it carries."""
     return _with_share(state).select(F.explode("links").alias("id"), "src", "share")
 
 

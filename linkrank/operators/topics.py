@@ -63,7 +63,7 @@ def rank_by_topic(
 def trust_ratio(
     graph: Graph, trusted: DataFrame, iterations: int, damping: float = DAMPING
 ) -> DataFrame:
-    """``id``, ``rank``, the ``trust`` that flows from the ``trusted`` vertices, and their ``ratio``.
+    """``id``, ``rank``, the ``trust`` that flows from ``trusted`` vertices, and their ``ratio``.
 
     Rank that trust does not back suggests link spam (Gyongyi et al., 2004).
     """

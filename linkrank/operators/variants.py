@@ -93,7 +93,7 @@ def teleport_divisor_effect(graph: Graph, settings: RankSettings) -> DataFrame:
 
 
 def spam_removal_effect(graph: Graph, labels: DataFrame, settings: RankSettings) -> DataFrame:
-    """``rank``, ``clean_rank`` and ``kept_share`` once nodes labelled ``is_spam`` pass nothing on."""
+    """``rank``, and ``clean_rank`` and ``kept_share`` once ``is_spam`` nodes pass nothing on."""
     is_spam = F.coalesce("is_spam", F.lit(False))
     vertices = graph.vertices.join(labels, "id", "left").select(
         "id",

@@ -9,7 +9,6 @@ independent draws, and since counts are integers a seed always gives the very sa
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.draws import uniform_draw
 from linkrank.operators.graph import Graph
 from linkrank.plans.lineage import checkpoint_measured
-from linkrank.plans.link_table import link_table
+from linkrank.plans.link_table import LoopSize, link_table
 from linkrank.plans.ordering import running_totals, top_per_group
 from linkrank.settings import DAMPING
 
@@ -97,8 +96,8 @@ def _visits(
     taking = F.floor(walkers * F.col("high") + offset) - F.floor(walkers * F.col("low") + offset)
     intervals = _link_intervals(graph, damping)
     crowds, total = [], 0
-    row_count = graph.edge_rows + crowd_rows
-    with link_table(intervals, graph.vertices, row_count, graph.hot_sources) as links:
+    loop_size = LoopSize(graph.edge_rows, crowd_rows)
+    with link_table(intervals, graph.vertices, loop_size, graph.hot_sources) as links:
         for step in range(max_steps + 1):
             crowd = crowd.withColumn("offset", uniform_draw(seed, F.lit(step), *place))
             crowd, size = checkpoint_measured(crowd, walkers=F.coalesce(F.sum(walkers), F.lit(0)))

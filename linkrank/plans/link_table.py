@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,34 @@ from linkrank.plans.skew import SALT, HotKeys
 # Steps chained into one job. It bounds both the plan's depth and the work to redo after a loss.
 STEPS_PER_CHECKPOINT = 5
 
-_MIN_PARTITION_ROWS = 20_000
-_MAX_PARTITION_ROWS = 2_000_000
+_MIN_TASK_ROWS = 20_000
+_USUAL_TASK_ROWS = 2_000_000
+_MAX_TASK_ROWS = 40_000_000
+_MAX_TASK_STATE_ROWS = 2_000_000
+_TASKS_PER_CORE = 4
+
+
+@dataclass(frozen=True)
+class LoopSize:
+    """About how many rows of links and of state each step of a loop handles."""
+
+    link_rows: int
+    state_rows: int
+
+    def partitions(self, cores: int) -> int:
+        """The number of partitions to run the loop in.
+
+        A shuffle has a block for every two partitions, so once the cores are busy, tasks grow
+        instead of multiplying. Links only stream through a task, but its state must fit in memory.
+        """
+        rows = self.link_rows + self.state_rows
+        return max(
+            2,
+            min(cores, rows // _MIN_TASK_ROWS),
+            cores * min(_TASKS_PER_CORE, rows // (cores * _USUAL_TASK_ROWS)),
+            math.ceil(rows / _MAX_TASK_ROWS),
+            math.ceil(self.state_rows / _MAX_TASK_STATE_ROWS),
+        )
 
 
 class LinkTable:
@@ -46,17 +73,24 @@ class LinkTable:
         return self.rows.join(senders.hint("shuffle_hash"), ["src", SALT])
 
     def send(
-        self, state: DataFrame, received: Sequence[Column], senders: Column | None = None
+        self,
+        state: DataFrame,
+        received: Sequence[Column],
+        senders: Column | None = None,
+        steps: int = 1,
     ) -> DataFrame:
-        """One step: per target ``id``, the ``received`` aggregates over its incoming links.
+        """The next state: per target ``id``, the ``received`` aggregates over its incoming links.
 
         The aggregates see the link values and the source's columns of ``state``. If ``senders``
-        is given, the other vertices send only to themselves.
+        is given, the other vertices send only to themselves. Further ``steps`` chain lazily.
         """
-        messages = self.along_links(state)
-        if senders is not None:
-            messages = messages.where(F.col("is_home") | senders)
-        return messages.groupBy(F.col("dst").alias("id")).agg(*received)
+        target = F.col("dst").alias("id")
+        for _ in range(steps):
+            messages = self.along_links(state)
+            if senders is not None:
+                messages = messages.where(F.col("is_home") | senders)
+            state = messages.groupBy(target).agg(*received)
+        return state
 
 
 def own(name: str) -> Column:
@@ -66,15 +100,20 @@ def own(name: str) -> Column:
 
 @contextmanager
 def link_table(
-    links: DataFrame, vertices: DataFrame, row_count: int, hot_sources: HotKeys
+    links: DataFrame,
+    vertices: DataFrame,
+    size: LoopSize,
+    hot_sources: HotKeys,
+    *,
+    single_use: bool = False,
 ) -> Iterator[LinkTable]:
     """Cache ``links`` for the length of a loop. Checkpoint what is needed after it.
 
     Args:
         links: ``src``, ``dst`` and numeric link values, which are summed over repeated pairs.
         vertices: One row per vertex ``id``.
-        row_count: About how many rows a step handles, to size the partitions.
         hot_sources: Sources whose links must be spread over several partitions.
+        single_use: Neither merge repeated pairs nor cache, which one step would not repay.
     """
     sums = [F.sum(name).alias(name) for name in links.columns if name not in ("src", "dst")]
     homes = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"))
@@ -87,10 +126,14 @@ def link_table(
         rows = rows.where(~is_hot).unionByName(merged)
         rows = rows.withColumn(SALT, hot_sources.one_salt(key, ["dst"]))
         key = ["src", SALT]
-    with _loop_settings(links.sparkSession, row_count):
-        rows = rows.repartition(*key).groupBy(*key, "dst").agg(*sums)
-        with cached(rows.withColumn("is_home", F.col("src") == F.col("dst"))) as rows:
-            yield LinkTable(rows, hot_sources)
+    is_home = F.col("src") == F.col("dst")
+    with _loop_settings(links.sparkSession, size):
+        if single_use:
+            yield LinkTable(rows.withColumn("is_home", is_home), hot_sources)
+        else:
+            pairs = rows.repartition(*key).groupBy(*key, "dst").agg(*sums)
+            with cached(pairs.withColumn("is_home", is_home)) as kept:
+                yield LinkTable(kept, hot_sources)
 
 
 @contextmanager
@@ -103,14 +146,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def partition_count(spark: SparkSession, row_count: int) -> int:
-    """Enough partitions to use the cores, and as many more as keep each one small."""
-    worth_using = min(spark.sparkContext.defaultParallelism, row_count // _MIN_PARTITION_ROWS)
-    return max(2, worth_using, math.ceil(row_count / _MAX_PARTITION_ROWS))
-
-
 @contextmanager
-def _loop_settings(spark: SparkSession, row_count: int) -> Iterator[None]:
+def _loop_settings(spark: SparkSession, size: LoopSize) -> Iterator[None]:
     """Pin the plan of a step while a loop runs, then restore the session's settings.
 
     Every shuffle must match the partitioning of the cached links, so adaptive execution could
@@ -118,7 +155,7 @@ def _loop_settings(spark: SparkSession, row_count: int) -> Iterator[None]:
     all steps share one compiled class instead of warming up a new one each.
     """
     settings = {
-        "spark.sql.shuffle.partitions": str(partition_count(spark, row_count)),
+        "spark.sql.shuffle.partitions": str(size.partitions(spark.sparkContext.defaultParallelism)),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }

@@ -63,7 +63,7 @@ def running_totals(
     values: Mapping[str, Column],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add two sums per named value: ``running_<name>`` up to the row, ``total_<name>`` per group."""
+    """Add two sums per value: ``running_<name>`` up to the row, ``total_<name>`` per group."""
     return reduce(DataFrame.unionByName, running_total_parts(rows, group, order, values, hot))
 
 

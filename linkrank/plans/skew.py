@@ -52,6 +52,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.salts)
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether no key above the threshold had to be left out."""
+        return len(self.salts) < MAX_HOT_KEYS
+
     @classmethod
     def from_sizes(cls, sizes: DataFrame, key: Sequence[str], size: Column) -> HotKeys:
         """Pick the hot keys from a table that has one row per key."""

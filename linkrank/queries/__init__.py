@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of crawl tables.
 
 Each takes a session and the folder, whose tables are listed in ``linkrank.sources.tables``,
-and returns a DataFrame. One that publishes files also takes an ``output`` folder; without it,
-the files go to scratch space that lasts as long as the application.
+and returns a DataFrame. Files that a query writes go to scratch space that lasts as long as
+the application, or to its ``output`` folder if it takes one and is given one.
 
 Where SQL can say what a query returns, a DuckDB statement of it stands beside the query. It
 documents the result, and the tests compare the two.

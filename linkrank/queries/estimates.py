@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import archive, sketches, topics, walks
-from linkrank.queries.rankings import crawl_graph
+from linkrank.queries.inputs import crawl_graph
 from linkrank.sources.tables import load_table
 
 TIERS_PER_MILLE = (250, 500, 750, 900, 990, 999)

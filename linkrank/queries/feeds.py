@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.functions.text import joined_ids
 from linkrank.jobs.upkeep import LinkStore, patch_state_folder
-from linkrank.operators.archive import latest_scores
 from linkrank.operators.graph import edge_pairs
 from linkrank.plans.lineage import scratch_path
+from linkrank.queries.inputs import published_scores
 from linkrank.queries.sql_parts import (
     DECISIONS,
     EDGE_LINES,
@@ -131,7 +131,7 @@ GROUP BY dst, hour_start HAVING sources >= 10
 
 def stream_lost_backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that each node has lost, weighted by the published rank of their sources."""
-    scores = latest_scores(load_table(spark, data_dir, "past_ranks"))
+    scores = published_scores(spark, data_dir)
     job = LostBacklinks(spark, scratch_path(spark, "lost-links"), scores)
     return _follow(job, _feed(spark, data_dir))
 

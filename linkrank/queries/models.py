@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.learning import embeddings, provisional, spam, suggestions
 from linkrank.plans.lineage import scratch_path
-from linkrank.queries.rankings import crawl_graph
+from linkrank.queries.inputs import crawl_graph
 from linkrank.sources.tables import load_table
 
 # Verdicts from this instant on are held out to test the spam model.

@@ -6,22 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.jobs.rank_table import rank_table
 from linkrank.operators import convergence, hosts, hubs, monthly, topics, variants
-from linkrank.operators.archive import latest_scores
-from linkrank.operators.graph import Graph
 from linkrank.operators.power import rank_vertices
 from linkrank.plans.lineage import scratch_path
+from linkrank.queries.inputs import FIVE_STEPS, TEN_STEPS, crawl_graph, published_scores
 from linkrank.queries.sql_parts import EDGE_TABLE, PAST_RANKS, POSITION, N, ranked
 from linkrank.settings import RankSettings
 from linkrank.sources.tables import load_table, replace_partitions, table_path
 
-FIVE_STEPS = RankSettings(iterations=5)
-TEN_STEPS = RankSettings(iterations=10)
-
-
-def crawl_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The graph of ``link_edges``."""
-    return Graph.from_edges(load_table(spark, data_dir, "link_edges"))
-
 
 def rank_edge_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A ranking table after ten updates whose teleport term is divided by the node count."""
@@ -100,7 +91,7 @@ WITH RECURSIVE {EDGE_TABLE}, {ranked(10, weight=_USABLE_WEIGHT)} SELECT id, rank
 
 def rank_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five updates that start from the newest published scores."""
-    scores = latest_scores(load_table(spark, data_dir, "past_ranks"))
+    scores = published_scores(spark, data_dir)
     return variants.rank_from_scores(crawl_graph(spark, data_dir), scores, FIVE_STEPS)
 
 

@@ -1,4 +1,4 @@
-"""The ranking run and its stages, on the text folders archived in ``edge_lines`` and ``state_lines``.
+"""The ranking run and its stages, on the text archived in ``edge_lines`` and ``state_lines``.
 
 Each query restores the folder, runs the file job on it with malformed lines quarantined, and
 returns what the job wrote.

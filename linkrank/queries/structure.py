@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.jobs import clean
 from linkrank.operators import components, profile
 from linkrank.plans.lineage import scratch_path
-from linkrank.queries.rankings import crawl_graph
+from linkrank.queries.inputs import crawl_graph
 from linkrank.queries.sql_parts import EDGE_TABLE, N
 from linkrank.sources.tables import load_table
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.learning.spam import latest_labels
 from linkrank.operators import topics, variants
 from linkrank.operators.reach import distances_from
-from linkrank.queries.rankings import TEN_STEPS, crawl_graph
+from linkrank.queries.inputs import TEN_STEPS, crawl_graph
 from linkrank.queries.sql_parts import EDGE_TABLE, N, ranked
 from linkrank.sources.tables import load_table
 

@@ -30,15 +30,18 @@ def add_parquet(rows: DataFrame, folder: str) -> None:
 
 
 def by_file(lines: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """Deal all the files of a table of lines into ``count`` deliveries."""
-    delivery = F.pmod(F.crc32("file_name"), F.lit(count))
-    return [lines.where(delivery == number) for number in range(count)]
+    """Cut a whole table of lines into ``count`` deliveries of whole files."""
+    return _cut(lines, F.crc32("file_name"), count)
 
 
 def by_arrival(changes: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """Cut a whole feed into ``count`` deliveries of similar size, in order of ``received_at``."""
-    arrival = F.unix_micros("received_at")
+    """Cut a whole feed into ``count`` deliveries, in order of ``received_at``."""
+    return _cut(changes, F.unix_micros("received_at"), count)
+
+
+def _cut(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
+    """Consecutive ranges of ``order`` that are similar in size and together hold every row."""
     quantiles = [number / count for number in range(1, count + 1)]
-    cuts = changes.select(F.percentile_approx(arrival, quantiles)).first()[0] or []
-    delivery = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-    return [changes.where(delivery == number) for number in range(count)]
+    ends = rows.select(F.percentile_approx(order, quantiles)).first()[0] or []
+    delivery = sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
+    return [rows.where(delivery == number) for number in range(count)]

@@ -41,12 +41,13 @@ class InlinkBursts(FolderStream):
         )
 
     def process(self, batch: DataFrame, batch_number: int) -> None:
-        adds = batch.where(is_valid_change() & (F.col("op") == ADD) & (F.col("src") != F.col("dst")))
+        adds = batch.where(is_valid_change() & (F.col("op") == ADD)).where("src != dst")
         delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
         is_late = delay > self.late_hours * MICROS_PER_HOUR
         self._late.upsert(batch_number, adds.where(is_late).distinct())
 
-        gains = adds.where(~is_late).select("dst", utc_hour("changed_at").alias("hour_start"), "src")
+        hour = utc_hour("changed_at").alias("hour_start")
+        gains = adds.where(~is_late).select("dst", hour, "src")
         gains = self._gains.upsert(batch_number, gains.distinct())
         # Only the hours from this batch's earliest on can have changed; the scan skips the rest.
         earliest = gains.agg(F.min(F.unix_micros("hour_start"))).first()[0]

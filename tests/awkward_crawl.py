@@ -77,7 +77,7 @@ def _state_lines(rng: random.Random) -> list[str]:
 def _link_edges(rng: random.Random) -> list[tuple]:
     weights = [1.0, 0.1, 7.5, 0.0, -2.0, None, float("nan"), float("inf")]
     # Just before and at the start of twenty months, so that they take more than one batch.
-    starts = [NEW_YEAR.replace(year=2024 + month // 12, month=month % 12 + 1) for month in range(20)]
+    starts = [NEW_YEAR.replace(year=2024 + n // 12, month=n % 12 + 1) for n in range(20)]
     times = [None, *starts, *(start - timedelta(microseconds=1) for start in starts)]
     pairs = [_pair(rng, [*IDS, *NO_NODES]) for _ in range(200)]
     pairs += [("counted", "0"), (None, "orphan"), (None, None), ("1", "trap"), ("trap", "trap")]
@@ -94,7 +94,8 @@ def _link_changes(rng: random.Random) -> list[tuple]:
     for change_id in range(300):
         changed_at = JULY + timedelta(minutes=rng.choice([0, 0, 29, 31, 59, 60, 61]))
         pair = _pair(rng, [*IDS, *NO_NODES, "fresh", "fresher"])
-        rows.append((change_id, *pair, rng.choice(ops), changed_at, changed_at + rng.choice(delays)))
+        op, delay = rng.choice(ops), rng.choice(delays)
+        rows.append((change_id, *pair, op, changed_at, changed_at + delay))
     return rows + rows[::15]
 
 
@@ -120,7 +121,8 @@ def _past_ranks(rng: random.Random) -> list[tuple]:
 def _node_reviews(rng: random.Random) -> list[tuple]:
     verdicts = ["spam", "ok", "ok", "SPAM", "unsure", None]
     times = [NEW_YEAR, NEW_YEAR, NEW_YEAR.replace(month=3), NEW_YEAR.replace(month=5, day=15)]
-    return [(i, rng.choice([*IDS, "0"]), rng.choice(verdicts), rng.choice(times)) for i in range(70)]
+    nodes = [*IDS, "0"]
+    return [(i, rng.choice(nodes), rng.choice(verdicts), rng.choice(times)) for i in range(70)]
 
 
 def _topic_nodes(rng: random.Random) -> list[tuple]:

@@ -48,7 +48,7 @@ class SmallGraph:
     def nearest(self, roots: Iterable[str | None]) -> dict[str, tuple[int | None, str | None]]:
         reach = {root: distances(root, self.targets) for root in set(roots) & set(self.vertices)}
         return {
-            v: min(((far[v], root) for root, far in reach.items() if v in far), default=(None, None))
+            v: min(((far[v], r) for r, far in reach.items() if v in far), default=(None, None))
             for v in self.vertices
         }
 

@@ -16,7 +16,7 @@ from linkrank.learning import provisional, spam
 from linkrank.learning.embeddings import node_embeddings
 from linkrank.learning.linear import LinearModel
 from linkrank.queries import models, sites
-from linkrank.queries.rankings import crawl_graph
+from linkrank.queries.inputs import crawl_graph
 from linkrank.sources.tables import load_table
 from tests.awkward_crawl import awkward_tables
 from tests.brute_force import SmallGraph
@@ -132,7 +132,8 @@ def checked_suggestions(suggestions, graph: SmallGraph) -> set[tuple[str, str]]:
 
 def test_suggestions_beat_the_most_linked_nodes(spark, medium_crawl, tmp_path):
     graph = SmallGraph.of_crawl(medium_crawl)
-    suggested = checked_suggestions(models.link_prediction(spark, medium_crawl, str(tmp_path)), graph)
+    suggestions = models.link_prediction(spark, medium_crawl, str(tmp_path))
+    suggested = checked_suggestions(suggestions, graph)
 
     changes = table_rows(medium_crawl, "link_changes", "src", "dst", "op")
     added = {(src, dst) for src, dst, op in changes if op == "add" and graph.targets[src]}
@@ -153,7 +154,8 @@ def test_suggestions_run_out_only_when_candidates_do(strained, tmp_path):
     others = SmallGraph(row[:2] for row in tables["link_edges"]).vertices
     tables["link_edges"] += [("greedy", target) for target in others[3:]]
     folder = write_tables(tmp_path, **tables)
-    found = checked_suggestions(models.link_prediction(strained, folder), SmallGraph.of_crawl(folder))
+    suggestions = models.link_prediction(strained, folder)
+    found = checked_suggestions(suggestions, SmallGraph.of_crawl(folder))
     assert {dst for src, dst in found if src == "greedy"} == set(others[:3])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkrank import Graph, RankSettings
 from linkrank.operators.power import RankVector, advance, rank_update, start_state
 from linkrank.plans.lineage import shared_folder
-from linkrank.plans.link_table import partition_count
+from linkrank.plans.link_table import LoopSize
 from linkrank.plans.ordering import running_totals, top_per_group, with_group_position
 from linkrank.plans.skew import HotKeys, lookup, matching, repeat_rows
 from linkrank.queries import structure
@@ -76,9 +76,11 @@ def test_the_links_of_a_hot_source_are_spread(strained):
         assert largest_share(links.rows.where(F.col("src") == "hub")) < 0.65
 
 
-def test_partitions_grow_with_the_data(spark):
-    assert partition_count(spark, 0) == 2
-    assert partition_count(spark, 10**11) == 50_000
+def test_partitions_grow_with_the_data():
+    assert LoopSize(0, 0).partitions(cores=8) == 2
+    assert LoopSize(10**6, 10**5).partitions(cores=8) == 8
+    assert LoopSize(10**11, 10**9).partitions(cores=4000) == 16_000
+    assert LoopSize(10**11, 10**11).partitions(cores=4000) == 50_000
 
 
 def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(strained):
@@ -87,7 +89,7 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(strained):
     joined = lookup(rows, names, ["key"])
     assert len(HotKeys.find(rows, ["key"]).salts) == 1
     assert largest_share(joined) < 0.5
-    expected = [(key, value, {"hot": "H", "a": "A"}.get(key)) for key, value in [*SKEWED, (None, 0)]]
+    expected = [(*row, {"hot": "H", "a": "A"}.get(row[0])) for row in [*SKEWED, (None, 0)]]
     assert sorted(rows_of(joined), key=str) == sorted(expected, key=str)
 
 
@@ -111,7 +113,8 @@ def test_positions_and_running_totals_are_exact_across_ranges(either):
 
 
 def test_a_hot_group_is_numbered_by_several_tasks(strained):
-    assert largest_share(with_group_position(frame(strained, SKEWED, KEYED), ["key"], ["value"])) < 0.5
+    numbered = with_group_position(frame(strained, SKEWED, KEYED), ["key"], ["value"])
+    assert largest_share(numbered) < 0.5
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, plan_of):

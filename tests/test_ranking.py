@@ -110,6 +110,13 @@ def test_a_list_too_long_for_a_row_is_split_without_changing_the_next_update(spa
     assert by_id(stepped, "rank") == pytest.approx(by_id(whole, "rank"))
 
 
+def test_hot_keys_beyond_the_limit_still_get_whole_lists(strained, monkeypatch):
+    monkeypatch.setattr("linkrank.plans.skew.MAX_HOT_KEYS", 1)
+    pairs = [(src, dst) for src in "ab" for dst in "abcdefghi"]
+    lists = by_id(linkrank.adjacency(edge_frame(strained, pairs)), "links")
+    assert lists == {node: list("abcdefghi") if node in "ab" else [] for node in "abcdefghi"}
+
+
 def test_backlinks_are_paged_in_order(either):
     pairs = [(source, "hub") for source in ["9", "10", "8", "7", "hub", "9"]] + [("7", "8")]
     assert sorted(rows_of(backlink_pages(edge_frame(either, pairs), page_size=2))) == [
@@ -137,7 +144,7 @@ def test_a_step_keeps_the_graph_and_accounts_for_all_rank(spark, pairs, partitio
     after = by_id(linkrank.rank_step(start), "rank", "links")
 
     assert {node: links for node, (_, links) in after.items()} == {
-        vertex: sorted(dst for src, dst in graph.edges if src == vertex) for vertex in graph.vertices
+        v: sorted(dst for src, dst in graph.edges if src == v) for v in graph.vertices
     }
     ranks = [rank for rank, _ in after.values()]
     passed_on = len({src for src, _ in graph.edges}) / 7

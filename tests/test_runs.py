@@ -108,9 +108,21 @@ def test_a_loaded_table_ranks_like_its_text(spark, source, tmp_path):
     assert by_id(spark.read.parquet(ranks), "rank") == by_hand(7, teleport=0.15 / 6)
 
 
+def test_a_watched_folder_is_ranked(spark, source, tmp_path):
+    main(["watch", source, str(tmp_path / "live"), "--iterations", "2"])
+    assert published(tmp_path / "live/ranking") == by_hand(2)
+
+
+def test_a_query_keeps_its_result_and_its_files(spark, awkward_crawl, tmp_path):
+    main(["query", "validate_edge_files", awkward_crawl, str(tmp_path)])
+    failed = spark.read.parquet(str(tmp_path / "result")).where("NOT passed")
+    assert rows_of(failed.select("file_name")) == [("edges-0.txt",)]
+    assert spark.read.parquet(str(tmp_path / "files/quarantine")).count() == 2
+
+
 @pytest.mark.parametrize(
     "argv",
-    [[], ["rank"], ["rank", "in"], ["rank", "in", "out", "more"], ["rank", "in", "out", "--n", "0"]],
+    [[], ["rank"], ["rank", "a"], ["rank", "a", "b", "c"], ["rank", "a", "b", "--n", "0"]],
 )
 def test_wrong_arguments_print_the_usage_and_exit_with_2(argv, capsys):
     with pytest.raises(SystemExit) as stopped:

@@ -21,7 +21,7 @@ def path(prefix: str, length: int) -> list[tuple[str, str]]:
 
 
 def long_paths() -> list[tuple[str, str]]:
-    """A long ring that leaks into a long chain, a second chain with a shortcut, and small cycles."""
+    """A long ring that leaks into a long chain, a chain with a shortcut, and small cycles."""
     rng = random.Random(3)
     tangle = [(f"t{rng.randrange(60)}", f"t{rng.randrange(60)}") for _ in range(80)]
     joints = [("r300", "r0"), ("r7", "c0"), ("s10", "s150"), ("s100", "c5"), ("t1", "r0")]

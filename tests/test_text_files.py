@@ -31,7 +31,8 @@ def test_a_ranking_is_sorted_by_number_and_then_by_text(spark, tmp_path):
 
 def test_a_ranking_is_sorted_across_its_files_and_replaces_the_old_one(strained, tmp_path):
     ranks = [(float(number % 7), str(number)) for number in range(300)]
-    linkrank.write_ranking(frame(strained, [(99.0, "old")], "rank DOUBLE, id STRING"), str(tmp_path))
+    old = frame(strained, [(99.0, "old")], "rank DOUBLE, id STRING")
+    linkrank.write_ranking(old, str(tmp_path))
     linkrank.write_ranking(frame(strained, ranks, "rank DOUBLE, id STRING"), str(tmp_path))
 
     ranks.sort(key=lambda row: (-row[0], row[1]))

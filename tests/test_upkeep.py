@@ -39,7 +39,8 @@ def changes(spark, *rows):
 def test_the_newest_row_wins_before_and_after_rollups(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COUNTS, ["id"], rollup_every=2)
     table.load(frame(spark, [("base", 0), ("a", 0)], COUNTS))
-    for version, rows in enumerate([[("a", 1), ("b", 1)], [("c", 2)], [("b", None)], [], [("c", 5)]]):
+    versions = [[("a", 1), ("b", 1)], [("c", 2)], [("b", None)], [], [("c", 5)]]
+    for version, rows in enumerate(versions):
         table.upsert(version, frame(spark, rows, COUNTS))
 
     assert {path.name for path in (tmp_path / "rollups").iterdir()} == {"version=1", "version=3"}
@@ -67,8 +68,9 @@ def test_a_late_addition_does_not_undo_a_removal(spark, tmp_path):
     store.load(edge_pairs(edge_frame(spark, [("a", "b"), ("a", "c"), ("a", "c")])))
     removals = changes(spark, (5, "a", "b", "remove", 2, 0), (6, "a", "c", "remove", 2, 0))
     store.merge(0, removals)
-    late_and_new = [(9, "a", "b", "add", 1, 5), (7, "a", "c", "add", 2, 0), (8, "a", "0", "add", 3, 0)]
-    store.merge(1, changes(spark, *late_and_new))
+    late_and_new = [(9, "a", "b", "add", 1, 5), (7, "a", "c", "add", 2, 0)]
+    invalid = (8, "a", "0", "add", 3, 0)
+    store.merge(1, changes(spark, *late_and_new, invalid))
     store.merge(2, removals)
 
     assert rows_of(store.live_pairs()) == [("a", "c", 2, 7)]
