@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 # How many links' worth of evidence the web-wide habit of linking inward counts for in a site.
 _PRIOR_LINKS = 20
+_BROADCAST_SLOTS = 10_000
 
 
 class LinkSuggester:
@@ -42,6 +43,7 @@ class LinkSuggester:
             "src",
             "dst",
             F.col("src_host").alias("host"),
+            "dst_host",
             F.when(~is_loop & is_inward, F.col("copies")).otherwise(0).alias("inward"),
             F.when(~is_loop & ~is_inward, F.col("copies")).otherwise(0).alias("outward"),
         )
@@ -62,19 +64,17 @@ class LinkSuggester:
         # leaves the scores of the web's list the same for every source.
         site_scales = sites.agg(F.try_divide(habit / (1 - habit), inward).alias("scale"))
 
-        popularity = self._pairs.groupBy("dst").agg(
-            F.max(F.when(F.col("inward") > 0, F.col("host"))).alias("host"),
-            inward.alias("inward"),
-            (outward / self._outward).alias("score"),
+        targets = self._pairs.groupBy("dst", F.col("dst_host").alias("host"))
+        popularity = stage(
+            targets.agg(inward.alias("inward"), (outward / self._outward).alias("score"))
         )
-        popularity = stage(popularity)
-        in_sites = popularity.where(F.col("host").isNotNull())
+        in_sites = popularity.where(F.col("inward") > 0)
         hot = HotKeys.find(in_sites, ["host"], self.graph.vertex_count)
         site_scores = lookup(in_sites, site_scales, ["host"], "inner", hot).select(
             "host", "dst", (F.col("score") + F.col("inward") * F.col("scale")).alias("score")
         )
         site_lists = with_group_position(site_scores, ["host"], _best_first(), "slot", hot)
-        from_site = lookup(self._slots(), site_lists, ["host", "slot"], "inner")
+        from_site = _entries(self._slots(), site_lists, ["host", "slot"])
         return self._best_unlinked(self._from_web(popularity).unionByName(from_site))
 
     def suggest_most_linked(self) -> DataFrame:
@@ -107,8 +107,12 @@ class LinkSuggester:
         everyone = self.graph.vertices.select(F.col("id").alias("dst"))
         scores = everyone.join(popularity.select("dst", "score"), "dst", "left").fillna(0.0)
         web_list = with_position(scores, _best_first(), "slot")
-        reachable = web_list.where(F.col("slot") <= self.graph.max_out_degree + self.count + 1)
-        return lookup(self._slots(), reachable, ["slot"], "inner")
+        # Every source reads the head of the list; only those with very many links get past it.
+        is_head = F.col("slot") <= _BROADCAST_SLOTS
+        from_head = self._slots().join(F.broadcast(web_list.where(is_head)), "slot")
+        if self.graph.max_out_degree + self.count + 1 <= _BROADCAST_SLOTS:
+            return from_head
+        return from_head.unionByName(_entries(self._slots().where(~is_head), web_list, ["slot"]))
 
     def _best_unlinked(self, candidates: DataFrame) -> DataFrame:
         offered = candidates.select("src", "dst", "score").where(F.col("src") != F.col("dst"))
@@ -138,5 +142,10 @@ def suggest_and_test(graph: Graph, urls: DataFrame, changes: DataFrame, output:
     return suggestions
 
 
+def _entries(slots: DataFrame, lists: DataFrame, key: list[str]) -> DataFrame:
+    # Spark underestimates exploded rows, and without the hint might broadcast the slots.
+    return lookup(slots, lists.hint("merge"), key, "inner")
+
+
 def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("dst")]

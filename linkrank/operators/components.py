@@ -17,14 +17,16 @@ from linkrank.plans.lineage import checkpoint, checkpoint_measured, stage
 from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, own
 from linkrank.plans.skew import HotKeys, lookup
 
-# Labels that are still moving after this many steps are on long paths, and start to jump.
-_STEPS_BEFORE_JUMPS = 20
+# Labels that still move after this many steps are on long paths, and start to jump. Later
+# passes jump sooner, as their graphs are small enough for a jump to be cheap.
+_STEPS_BEFORE_JUMPS = 15
 _LOWEST_LABEL = -(2**63)
 
 
 def weak_components(graph: Graph) -> DataFrame:
     """``id``, ``component`` and ``component_size``, ignoring the direction of edges."""
-    return _name_components(_weak_labels(graph), graph)
+    labels = _weak_labels(graph)
+    return _by_label(labels, _summaries(labels), graph).drop("label")
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -41,8 +43,9 @@ def strong_components(graph: Graph) -> DataFrame:
     )
     label = F.col("label")
     stays_inside = label.eqNullSafe(F.col("lowest")) & label.eqNullSafe(F.col("highest"))
-    members = labels.join(linked, "id", "left")
-    return _name_components(labels, graph, members, F.bool_and(stays_inside).alias("is_trap"))
+    is_trap = F.bool_and(stays_inside).alias("is_trap")
+    components = _summaries(labels.join(linked, "id", "left"), is_trap)
+    return _by_label(labels, components, graph).drop("label")
 
 
 def _random_label() -> Column:
@@ -50,16 +53,15 @@ def _random_label() -> Column:
     return F.xxhash64(F.monotonically_increasing_id())
 
 
-def _name_components(
-    labels: DataFrame, graph: Graph, members: DataFrame | None = None, *facts: Column
-) -> DataFrame:
-    """Replace each label by its smallest id, its size and ``facts`` about its ``members``."""
-    components = (labels if members is None else members).groupBy("label")
-    named = components.agg(
-        F.min("id").alias("component"), F.count("*").alias("component_size"), *facts
-    )
-    hot = HotKeys.find(labels, ["label"], graph.vertex_count)
-    return lookup(labels, named, ["label"], "inner", hot).drop("label")
+def _summaries(members: DataFrame, *more: Column) -> DataFrame:
+    """Per ``label``: the component's name, its size and ``more`` aggregates of its members."""
+    size = F.count("*").alias("component_size")
+    return members.groupBy("label").agg(F.min("id").alias("component"), size, *more)
+
+
+def _by_label(labels: DataFrame, table: DataFrame, graph: Graph) -> DataFrame:
+    """Look up each vertex's ``label`` in ``table``. The giant component's label is a hot key."""
+    return lookup(labels, table, ["label"], hot=HotKeys.find(labels, ["label"], graph.vertex_count))
 
 
 def _weak_labels(graph: Graph) -> DataFrame:
@@ -89,10 +91,7 @@ def _weak_labels(graph: Graph) -> DataFrame:
     contracted = Graph.from_link_rows(bridges)
     if not contracted.vertex_count:
         return labels
-    merged = _weak_labels(contracted).toDF("label", "merged")
-    relabelled = lookup(
-        labels, merged, ["label"], hot=HotKeys.find(labels, ["label"], graph.vertex_count)
-    )
+    relabelled = _by_label(labels, _weak_labels(contracted).toDF("label", "merged"), graph)
     return checkpoint(relabelled.select("id", F.coalesce("merged", "label").alias("label")))
 
 
@@ -110,22 +109,23 @@ def _strong_labels(graph: Graph) -> DataFrame:
     in_lowest = F.col("upstream") == F.col("downstream")
     is_settled = in_lowest | (F.least("in_degree", "out_degree") == 0)
     final_label = F.when(in_lowest, F.col("upstream")).otherwise(F.col("label"))
-    settled = []
+    settled, plain_steps = [], _STEPS_BEFORE_JUMPS
     while True:
         with graph.two_way_links() as links:
-            state, still_open = _spread_both_ways(links, labelled, graph, ~is_settled)
+            state = _spread_both_ways(links, labelled, graph, plain_steps)
             settled.append(state.where(is_settled).select("id", final_label.alias("label")))
-            if not still_open:
+            unsettled = state.where(~is_settled)
+            if unsettled.isEmpty():
                 return reduce(DataFrame.unionByName, settled)
-            rest = stage(_open_links(links, state.where(~is_settled), graph))
+            rest = stage(_open_links(links, unsettled, graph))
         graph = Graph.from_edges(rest, sentinel=None, label=F.max("label"))
-        labelled = graph.vertices
+        labelled, plain_steps = graph.vertices, STEPS_PER_CHECKPOINT
 
 
 def _spread_both_ways(
-    links: LinkTable, labelled: DataFrame, graph: Graph, is_open: Column
-) -> tuple[DataFrame, int]:
-    """Find each vertex's ``upstream`` and ``downstream`` label, and count those left open.
+    links: LinkTable, labelled: DataFrame, graph: Graph, plain_steps: int
+) -> DataFrame:
+    """Find each vertex's ``upstream`` and ``downstream`` label, jumping after ``plain_steps``.
 
     The same steps trim chains: a vertex whose in-degree or out-degree is 0 is on no cycle, so
     its neighbours stop counting their edges with it.
@@ -162,13 +162,11 @@ def _spread_both_ways(
     steps = 0
     while True:
         state = links.send(state, received, senders=has_news, steps=STEPS_PER_CHECKPOINT)
-        state, progress = checkpoint_measured(
-            state, moved=F.count_if("moved"), open=F.count_if(is_open)
-        )
+        state, progress = checkpoint_measured(state, moved=F.count_if("moved"))
         if not progress["moved"]:
-            return state, progress["open"]
+            return state
         steps += STEPS_PER_CHECKPOINT
-        if steps >= _STEPS_BEFORE_JUMPS:
+        if steps > plain_steps:
             state = _jump(_jump(state, graph), graph)
 
 

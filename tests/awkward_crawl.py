@@ -1,9 +1,10 @@
-"""A small crawl, made up for the tests, in which nearly every row is odd or corrupt on purpose."""
+"""Small crawls, made up for the tests, in which nearly every row is odd or corrupt on purpose."""
 
 from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta, timezone
+from itertools import pairwise
 
 # Ids that text can carry. The last two sort one way in UTF-8 and the other way in UTF-16.
 TOKENS = [
@@ -42,6 +43,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def long_path_tables() -> dict[str, list[tuple]]:
+    """A long ring that leaks into a long chain, a chain with a shortcut, and small cycles."""
+    rng = random.Random(3)
+    tangle = [(f"t{rng.randrange(60)}", f"t{rng.randrange(60)}") for _ in range(80)]
+    joints = [("r300", "r0"), ("r7", "c0"), ("s10", "s150"), ("s100", "c5"), ("t1", "r0")]
+    return {
+        "link_edges": path("r", 300) + path("c", 200) + path("s", 200) + tangle + joints,
+        "topic_nodes": [("trusted", root) for root in ("r20", "s0", "s99")],
+    }
+
+
+def path(prefix: str, length: int) -> list[tuple[str, str]]:
+    return list(pairwise(f"{prefix}{number}" for number in range(length + 1)))
+
+
 def _pair(rng: random.Random, ids: list) -> tuple:
     """A link that has a one in three chance each of the hot source and the hot target."""
     src = "2" if rng.random() < 1 / 3 else rng.choice(ids)

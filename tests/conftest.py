@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from linkrank import build_session
-from tests.awkward_crawl import awkward_tables
+from tests.awkward_crawl import awkward_tables, long_path_tables
 from tests.helpers import strained_session, write_tables
 
 
@@ -61,6 +63,45 @@ def awkward_crawl(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def long_crawl(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("long"), **long_path_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_crawl(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
+    """Starts the query of every selected test that uses ``result``, a few at a time.
+
+    One small query leaves most cores idle, so running them in turn would take far longer.
+    """
+    pool = ThreadPoolExecutor(max_workers=4)
+    futures = {}
+    for item in request.session.items:
+        if "result" in item.fixturenames:
+            query, crawl = item.callspec.params["query"], item.callspec.params["crawl"]
+            spark, folder = request.getfixturevalue("spark"), request.getfixturevalue(crawl)
+            session = strained_session(spark) if crawl == "awkward_crawl" else spark.newSession()
+            futures[query, crawl] = pool.submit(_run, query, session, folder)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+def _run(query, session: SparkSession, folder: str) -> pa.Table:
+    return query(session, folder).toArrow()
+
+
+@pytest.fixture
+def data_dir(request: pytest.FixtureRequest, crawl: str) -> str:
+    """The folder of the test's ``crawl``."""
+    return request.getfixturevalue(crawl)
+
+
+@pytest.fixture
+def result(running_queries: dict[tuple, Future], query, crawl: str) -> pa.Table:
+    """What the test's ``query`` returns for its ``crawl``. Awkward rows take the hot-key paths."""
+    return running_queries[query, crawl].result()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -41,6 +41,11 @@ def strained_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def run_on(query: Callable, *crawls: str) -> pytest.MarkDecorator:
+    """Give a test the ``result`` of ``query`` for each of the named crawl fixtures."""
+    return pytest.mark.parametrize(("query", "crawl"), [(query, crawl) for crawl in crawls])
+
+
 def arrow_table(rows: Iterable[Sequence[Any]], schema: str) -> pa.Table:
     fields = [column.split() for column in schema.split(",")]
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
@@ -65,7 +70,7 @@ def write_tables(folder: Path, **tables: Iterable[Sequence[Any]]) -> str:
 
 
 def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return _tuples(pq.read_table(table_path(data_dir, name), columns=list(columns) or None))
+    return rows_of(pq.read_table(table_path(data_dir, name), columns=list(columns) or None))
 
 
 def text_folder(folder: Path, *contents: str) -> str:
@@ -81,13 +86,14 @@ def folder_text(folder: Path | str) -> str:
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
 
 
-def rows_of(rows: DataFrame) -> list[tuple]:
-    return _tuples(rows.toArrow())
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def by_id(rows: DataFrame, *columns: str) -> dict[str, Any]:
+def by_id(rows: DataFrame | pa.Table, *columns: str) -> dict[str, Any]:
     """For each ``id``, the value of one column or a tuple of several. No id may repeat."""
-    found = rows_of(rows.select("id", *columns))
+    found = rows_of(rows.select(["id", *columns]))
     keyed = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
     assert len(keyed) == len(found)
     return keyed
@@ -101,14 +107,14 @@ def sql_result(data_dir: str, statement: str) -> pa.Table:
 
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
-    return _tuples(sql_result(data_dir, statement))
+    return rows_of(sql_result(data_dir, statement))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same bag of rows, with floats equal to nine digits."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(*(sorted(_tuples(t), key=_exact_first) for t in (actual, expected))):
+    for got, wanted in zip(*(sorted(rows_of(t), key=_exact_first) for t in (actual, expected))):
         assert got == tuple(
             pytest.approx(value, rel=1e-9, abs=0) if isinstance(value, float) else value
             for value in wanted
@@ -118,7 +124,3 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def _exact_first(row: tuple) -> tuple:
     exact = [(v is None, v) for v in row if not isinstance(v, float)]
     return exact, [v for v in row if isinstance(v, float)]
-
-
-def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -11,26 +11,24 @@ import pytest
 from linkrank.queries import estimates
 from linkrank.queries.sql_parts import EDGE_LINES, EDGE_TABLE, HOSTED_EDGES
 from tests.brute_force import SmallGraph
-from tests.helpers import by_id, rows_of, sql_rows, table_rows, write_tables
+from tests.helpers import by_id, rows_of, run_on, sql_rows, table_rows, write_tables
 
-
-@pytest.fixture(params=["medium_crawl", "awkward_crawl"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+CRAWLS = ("medium_crawl", "awkward_crawl")
 
 
 def near(truth: float, share: float):
     return pytest.approx(truth, rel=share, abs=2)
 
 
-def test_node_counts(spark, data_dir):
+@run_on(estimates.approx_node_count, *CRAWLS)
+def test_node_counts(data_dir, result):
     exact = sql_rows(
         data_dir,
         f"""WITH {EDGE_LINES}
         SELECT coalesce(file_name, ''), count(DISTINCT nullif(id, '0'))
         FROM (SELECT file_name, unnest(tokens) AS id FROM tokenised) GROUP BY ROLLUP (file_name)""",
     )
-    assert sorted(rows_of(estimates.approx_node_count(spark, data_dir))) == [
+    assert sorted(rows_of(result)) == [
         ("file" if name else "all", name, near(nodes, 0.05)) for name, nodes in sorted(exact)
     ]
 
@@ -42,23 +40,25 @@ def test_files_without_nodes_count_zero(spark, empty_crawl, tmp_path):
     assert rows_of(estimates.approx_node_count(spark, empty_crawl)) == [("all", "", 0)]
 
 
-def test_referrers(spark, data_dir):
+@run_on(estimates.approx_referring_hosts, *CRAWLS)
+def test_referrers(data_dir, result):
     exact = sql_rows(
         data_dir,
         f"""WITH {EDGE_TABLE}, {HOSTED_EDGES}
         SELECT dst_host, count(DISTINCT src), count(DISTINCT src_host)
         FROM hosted WHERE src_host <> dst_host GROUP BY dst_host""",
     )
-    assert sorted(rows_of(estimates.approx_referring_hosts(spark, data_dir))) == [
+    assert sorted(rows_of(result)) == [
         (host, near(nodes, 0.05), near(hosts, 0.05)) for host, nodes, hosts in sorted(exact)
     ]
 
 
-def test_quantiles(spark, data_dir):
+@run_on(estimates.approx_rank_quantiles, *CRAWLS)
+def test_quantiles(data_dir, result):
     runs = defaultdict(list)
     for run_date, _, score in set(table_rows(data_dir, "past_ranks")):
         runs[run_date].append(score)
-    found = rows_of(estimates.approx_rank_quantiles(spark, data_dir))
+    found = rows_of(result)
     assert len(found) == 6 * len(runs)
     for run_date, per_mille, nodes, score in found:
         scores = sorted(runs[run_date])
@@ -69,19 +69,21 @@ def test_quantiles(spark, data_dir):
         assert first - slack <= per_mille / 1000 * nodes <= last + slack
 
 
-def test_top_targets(spark, data_dir):
+@run_on(estimates.approx_top_targets, *CRAWLS)
+def test_top_targets(data_dir, result):
     degrees = Counter(dst for _, dst in SmallGraph.of_crawl(data_dir).edges)
     total = degrees.total()
-    found = by_id(estimates.approx_top_targets(spark, data_dir), "in_degree", "total_edges")
+    found = by_id(result, "in_degree", "total_edges")
     assert {node for node, degree in degrees.items() if degree >= 0.0005 * total} <= found.keys()
     for node, reported in found.items():
         assert degrees[node] >= 0.0004 * total
         assert reported == (pytest.approx(degrees[node], abs=0.0001 * total), total)
 
 
-def test_supporters(spark, data_dir):
+@run_on(estimates.approx_supporters, *CRAWLS)
+def test_supporters(data_dir, result):
     graph = SmallGraph.of_crawl(data_dir)
-    found = {row[:2]: row[2] for row in rows_of(estimates.approx_supporters(spark, data_dir))}
+    found = {row[:2]: row[2] for row in rows_of(result)}
     assert len(found) == 3 * len(graph.vertices)
     assert all(1 <= found[v, 1] <= found[v, 2] <= found[v, 3] for v in graph.vertices)
     for hops in (1, 2, 3):
@@ -89,12 +91,13 @@ def test_supporters(spark, data_dir):
         assert mean(close) >= 0.99
 
 
-def test_walks_estimate_the_settled_ranks(spark, data_dir):
+@run_on(estimates.random_walk_rank, *CRAWLS)
+def test_walks_estimate_the_settled_ranks(data_dir, result):
     graph = SmallGraph.of_crawl(data_dir)
     settled = graph.settled_ranks(dict.fromkeys(graph.vertices, 1.0))
     total = sum(settled.values())
     truth = {vertex: rank / total for vertex, rank in settled.items()}
-    found = by_id(estimates.random_walk_rank(spark, data_dir), "rank")
+    found = by_id(result, "rank")
 
     assert found.keys() == truth.keys()
     assert sum(found.values()) == pytest.approx(1)
@@ -111,11 +114,12 @@ def test_a_seed_gives_the_same_walks_under_any_partitioning(spark, strained, awk
     assert first == again != other
 
 
-def test_related_nodes(spark, data_dir):
+@run_on(estimates.approx_related_nodes, *CRAWLS)
+def test_related_nodes(data_dir, result):
     graph = SmallGraph.of_crawl(data_dir)
     roots = {node for _, node in table_rows(data_dir, "topic_nodes")} & set(graph.vertices)
     lists = defaultdict(list)
-    for root, node, position, score in rows_of(estimates.approx_related_nodes(spark, data_dir)):
+    for root, node, position, score in rows_of(result):
         lists[root].append((position, node, score))
     assert lists.keys() <= roots
 

@@ -149,7 +149,8 @@ def test_suggestions_beat_the_most_linked_nodes(spark, medium_crawl, tmp_path):
     assert report["baseline_hits"] == len(baseline & added)
 
 
-def test_suggestions_run_out_only_when_candidates_do(strained, tmp_path):
+def test_suggestions_run_out_only_when_candidates_do(strained, tmp_path, monkeypatch):
+    monkeypatch.setattr("linkrank.learning.suggestions._BROADCAST_SLOTS", 15)
     tables = awkward_tables()
     others = SmallGraph(row[:2] for row in tables["link_edges"]).vertices
     tables["link_edges"] += [("greedy", target) for target in others[3:]]

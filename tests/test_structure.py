@@ -2,86 +2,46 @@
 
 from __future__ import annotations
 
-import random
-from itertools import pairwise
-
-import pytest
-
-from linkrank import Graph
-from linkrank.operators.components import strong_components, weak_components
-from linkrank.operators.reach import distances_from, peel_dead_ends
 from linkrank.operators.redirects import redirect_ends
 from linkrank.queries import structure, trust
+from tests.awkward_crawl import path
 from tests.brute_force import SmallGraph
-from tests.helpers import by_id, edge_frame, frame, rows_of, table_rows
-
-
-def path(prefix: str, length: int) -> list[tuple[str, str]]:
-    return list(pairwise(f"{prefix}{number}" for number in range(length + 1)))
-
-
-def long_paths() -> list[tuple[str, str]]:
-    """A long ring that leaks into a long chain, a chain with a shortcut, and small cycles."""
-    rng = random.Random(3)
-    tangle = [(f"t{rng.randrange(60)}", f"t{rng.randrange(60)}") for _ in range(80)]
-    joints = [("r300", "r0"), ("r7", "c0"), ("s10", "s150"), ("s100", "c5"), ("t1", "r0")]
-    return path("r", 300) + path("c", 200) + path("s", 200) + tangle + joints
-
-
-@pytest.fixture(params=["small", "awkward"])
-def crawl(request):
-    """A session and a folder of tables."""
-    session = request.getfixturevalue("spark" if request.param == "small" else "strained")
-    return session, request.getfixturevalue(f"{request.param}_crawl")
-
-
-def test_weak_components(crawl):
-    found = by_id(structure.weak_components(*crawl), "component", "component_size")
-    assert found == SmallGraph.of_crawl(crawl[1]).weak_components()
-
-
-def test_strong_components_and_traps(crawl):
-    found = by_id(structure.rank_traps(*crawl), "component", "component_size", "is_trap")
-    assert found == SmallGraph.of_crawl(crawl[1]).strong_components()
-
+from tests.helpers import by_id, frame, rows_of, run_on, table_rows
 
-def test_distance_from_trusted_nodes(crawl):
-    trusted = [node for topic, node in table_rows(crawl[1], "topic_nodes") if topic == "trusted"]
-    found = by_id(trust.trusted_distance(*crawl), "distance", "nearest_trusted")
-    assert found == SmallGraph.of_crawl(crawl[1]).nearest(trusted)
+CRAWLS = ("small_crawl", "awkward_crawl", "long_crawl")
 
 
-def test_pruning_writes_the_edges_between_survivors(crawl, tmp_path):
-    graph = SmallGraph.of_crawl(crawl[1])
-    expected = graph.peeled()
-    peeled = structure.prune_dead_ends(*crawl, str(tmp_path))
-    assert by_id(peeled, "removed_in_round", "remaining_out_degree") == expected
-    kept = [edge for edge in graph.edges if all(expected[end][0] is None for end in edge)]
-    assert sorted(rows_of(crawl[0].read.parquet(str(tmp_path)))) == sorted(kept)
+@run_on(structure.weak_components, *CRAWLS)
+def test_weak_components(data_dir, result):
+    found = by_id(result, "component", "component_size")
+    assert found == SmallGraph.of_crawl(data_dir).weak_components()
 
 
-def test_weak_components_along_long_paths(spark):
-    found = weak_components(Graph.from_edges(edge_frame(spark, long_paths())))
-    assert by_id(found, "component", "component_size") == SmallGraph(long_paths()).weak_components()
+@run_on(structure.rank_traps, *CRAWLS)
+def test_strong_components_and_traps(data_dir, result):
+    found = by_id(result, "component", "component_size", "is_trap")
+    assert found == SmallGraph.of_crawl(data_dir).strong_components()
 
 
-def test_strong_components_along_long_paths(spark):
-    found = strong_components(Graph.from_edges(edge_frame(spark, long_paths())))
-    expected = SmallGraph(long_paths()).strong_components()
-    assert by_id(found, "component", "component_size", "is_trap") == expected
+@run_on(trust.trusted_distance, *CRAWLS)
+def test_distance_from_trusted_nodes(data_dir, result):
+    trusted = [node for topic, node in table_rows(data_dir, "topic_nodes") if topic == "trusted"]
+    found = by_id(result, "distance", "nearest_trusted")
+    assert found == SmallGraph.of_crawl(data_dir).nearest(trusted)
 
 
-def test_distances_along_long_paths(spark):
-    roots = ["r20", "s0", "s99"]
-    graph = Graph.from_edges(edge_frame(spark, long_paths()))
-    found = distances_from(graph, frame(spark, zip(roots), "id STRING"))
-    assert by_id(found, "distance", "nearest") == SmallGraph(long_paths()).nearest(roots)
+@run_on(structure.prune_dead_ends, *CRAWLS)
+def test_dead_ends_are_peeled_wave_by_wave(data_dir, result):
+    found = by_id(result, "removed_in_round", "remaining_out_degree")
+    assert found == SmallGraph.of_crawl(data_dir).peeled()
 
 
-def test_peeling_along_long_paths(spark):
-    found = peel_dead_ends(Graph.from_edges(edge_frame(spark, long_paths())))
-    expected = SmallGraph(long_paths()).peeled()
-    assert by_id(found, "removed_in_round", "remaining_out_degree") == expected
+def test_pruning_writes_the_edges_between_survivors(either, awkward_crawl, tmp_path):
+    graph = SmallGraph.of_crawl(awkward_crawl)
+    survivors = {vertex for vertex, (wave, _) in graph.peeled().items() if wave is None}
+    structure.prune_dead_ends(either, awkward_crawl, str(tmp_path))
+    kept = [edge for edge in graph.edges if survivors.issuperset(edge)]
+    assert sorted(rows_of(either.read.parquet(str(tmp_path)))) == sorted(kept)
 
 
 def test_long_redirect_chains_end_and_loops_are_found(spark):
