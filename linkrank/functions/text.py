@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Only space, tab, LF, CR and form feed separate tokens. A vertical tab or a no-break space
 # is part of an id, which is why the pattern cannot be \S+.
-TOKEN = r"[^ \t\n\r\f]+"
+SEPARATOR = r"[ \t\n\r\f]"
+TOKEN = r"[^ \t\n\r\f]++"
 DECIMAL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
@@ -16,6 +17,17 @@ def split_tokens(line: Column | str) -> Column:
     return F.regexp_extract_all(line, F.lit(TOKEN), 0)
 
 
+def token_at(line: Column | str, place: int) -> Column:
+    """One token, counting from 0, or empty text if there is none. The rest is not looked at."""
+    pattern = rf"\A{SEPARATOR}*+(?:{TOKEN}{SEPARATOR}++){{{place}}}({TOKEN})"
+    return F.regexp_extract(line, pattern, 1)
+
+
+def has_one_token(line: Column) -> Column:
+    """Whether a line is a single token, with any padding. Far cheaper than splitting it."""
+    return line.rlike(rf"\A{SEPARATOR}*+{TOKEN}{SEPARATOR}*+\z")
+
+
 def is_token(text: Column) -> Column:
     """Whether ``text`` would be read back from a line as exactly one token."""
     return text.rlike(rf"\A{TOKEN}\z")

@@ -67,4 +67,4 @@ def sort_folder(
 ) -> None:
     """Write the lines of a saved state as a ranking."""
     folders.require_apart(spark, source, output, quarantine)
-    text.write_ranking(text.read_state(spark, source, quarantine), output)
+    text.write_ranking(text.read_state_ranks(spark, source, quarantine), output)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import split_tokens
+from linkrank.functions.text import has_one_token
 from linkrank.operators.validation import edge_file_report, state_findings
 from linkrank.plans.lineage import stage
 from linkrank.sources import folders
@@ -27,7 +27,7 @@ def validate_edge_lines(lines: DataFrame, output: str) -> DataFrame:
 def validate_edge_folder(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Check a folder of edge lists."""
     folders.require_apart(spark, source, output)
-    one_token = F.size(split_tokens("line")) == 1
+    one_token = has_one_token(F.col("line"))
     _set_aside(parse_edge_lines(read_numbered_lines(spark, source, only=one_token)), output)
     return write_table(edge_file_report(read_lines(spark, source)), f"{output}/report")
 

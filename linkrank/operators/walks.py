@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.draws import uniform_draw
 from linkrank.operators.graph import Graph
-from linkrank.plans.lineage import checkpoint_measured
+from linkrank.plans.lineage import checkpoint, checkpoint_measured
 from linkrank.plans.link_table import LoopSize, link_table
 from linkrank.plans.ordering import running_totals, top_per_group
 from linkrank.settings import DAMPING
@@ -94,21 +94,24 @@ def _visits(
     arrival = [F.col("dst").alias("id") if name == "id" else name for name in place]
     walkers, offset = F.col("walkers"), F.col("offset")
     taking = F.floor(walkers * F.col("high") + offset) - F.floor(walkers * F.col("low") + offset)
-    intervals = _link_intervals(graph, damping)
-    crowds, total = [], 0
-    loop_size = LoopSize(graph.edge_rows, crowd_rows)
+    # The step number travels as a column: as a literal, it would make each step compile anew.
+    arrived = [F.sum(taking).alias("walkers"), (F.max("step") + 1).alias("step")]
+    draw = uniform_draw(seed, "step", *place)
+    walking = F.coalesce(F.sum(walkers), F.lit(0))
+
+    crowd, crowds, total = crowd.withColumn("step", F.lit(0)), [], 0
+    intervals, loop_size = _link_intervals(graph, damping), LoopSize(graph.edge_rows, crowd_rows)
     with link_table(intervals, graph.vertices, loop_size, graph.hot_sources) as links:
-        for step in range(max_steps + 1):
-            crowd = crowd.withColumn("offset", uniform_draw(seed, F.lit(step), *place))
-            crowd, size = checkpoint_measured(crowd, walkers=F.coalesce(F.sum(walkers), F.lit(0)))
+        for _ in range(max_steps + 1):
+            crowd, size = checkpoint_measured(crowd, walkers=walking)
             crowds.append(crowd)
             total += size["walkers"]
             if size["walkers"] <= stragglers:
                 break
-            moves = links.along_links(crowd).where(taking > 0)
-            crowd = moves.groupBy(*arrival).agg(F.sum(taking).alias("walkers"))
-    tallies = reduce(DataFrame.unionByName, crowds).groupBy(*place)
-    return tallies.agg(F.sum(walkers).alias("visits")), total
+            moves = links.along_links(crowd.withColumn("offset", draw)).where(taking > 0)
+            crowd = moves.groupBy(*arrival).agg(*arrived)
+        tallies = reduce(DataFrame.unionByName, crowds).groupBy(*place)
+        return checkpoint(tallies.agg(F.sum(walkers).alias("visits"))), total
 
 
 def _link_intervals(graph: Graph, damping: float) -> DataFrame:

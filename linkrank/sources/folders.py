@@ -33,6 +33,11 @@ def complete_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The data files that a job wrote directly into ``folder``."""
+    return [status.getPath().toString() for status in _glob(spark, f"{folder}/part-*")]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in absolute form, with its scheme and without a trailing slash."""
     file_system, location = _resolve(spark, path)

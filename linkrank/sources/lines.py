@@ -75,6 +75,12 @@ def write_lines(rows: DataFrame, line: Column, path: str, mode: str = "overwrite
 
 def with_tokens(lines: DataFrame) -> DataFrame:
     """Add the ``tokens`` of each ``line``."""
-    # As a generator's output the tokens are computed once. As a plain column, the pattern
-    # would be copied into every filter that is pushed below it.
-    return lines.withColumn("tokens", F.explode(F.array(split_tokens("line"))))
+    return computed_once(lines, "tokens", split_tokens("line"))
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column as the output of a one-row generator.
+
+    The expression of a plain column would be copied into every filter that is pushed below it.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -59,4 +59,4 @@ def write_record(spark: SparkSession, path: str, record: Mapping[str, Any]) -> N
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read what ``write_record`` stored, whatever subfolders were added since."""
-    return json.loads(spark.read.text(f"{path}/part-*").first()["value"])
+    return json.loads(spark.read.text(folders.part_files(spark, path)).first()["value"])

@@ -17,29 +17,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import edge_line, finite_number, ranking_line, state_line
-from linkrank.sources.lines import read_lines, read_numbered_lines, with_tokens, write_lines
+from linkrank.functions.text import (
+    edge_line,
+    finite_number,
+    has_one_token,
+    ranking_line,
+    state_line,
+    token_at,
+)
+from linkrank.sources.lines import (
+    computed_once,
+    read_lines,
+    read_numbered_lines,
+    with_tokens,
+    write_lines,
+)
 from linkrank.sources.tables import write_table
 
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
     """Add ``tokens``, and a ``finding`` that is ``one_token`` for a malformed line, else null."""
-    return with_tokens(lines).withColumn("finding", F.when(F.size("tokens") == 1, "one_token"))
+    finding = F.when(has_one_token(F.col("line")), "one_token")
+    return with_tokens(lines).withColumn("finding", finding)
 
 
-def parse_state_lines(lines: DataFrame) -> DataFrame:
-    """The non-blank lines with their ``id``, ``rank`` and ``links``.
+def parse_state_heads(lines: DataFrame) -> DataFrame:
+    """The non-blank lines with their ``id`` and ``rank``, leaving their links unread.
 
     ``finding`` is ``no_rank`` or ``bad_rank`` for a malformed line, else null.
     """
-    size = F.size("tokens")
-    fields = {
-        "id": F.get("tokens", 0),
-        "rank": finite_number(F.get("tokens", 1)),
-        "links": F.slice("tokens", 3, size),
-    }
-    finding = F.when(size == 1, "no_rank").when(F.col("rank").isNull(), "bad_rank")
-    return with_tokens(lines).where(size > 0).withColumns(fields).withColumn("finding", finding)
+    head = F.struct(token_at("line", 0).alias("id"), token_at("line", 1).alias("rank"))
+    heads = computed_once(lines, "head", head).where(F.col("head.id") != "")
+    heads = computed_once(heads, "rank", finite_number(F.col("head.rank")))
+    finding = F.when(F.col("head.rank") == "", "no_rank").when(F.col("rank").isNull(), "bad_rank")
+    return heads.withColumns({"id": F.col("head.id"), "finding": finding}).drop("head")
+
+
+def parse_state_lines(lines: DataFrame) -> DataFrame:
+    """``parse_state_heads``, with the ``links`` too."""
+    links = F.slice("tokens", 3, F.size("tokens"))
+    return with_tokens(parse_state_heads(lines)).withColumn("links", links)
 
 
 def valid_state(lines: DataFrame) -> DataFrame:
@@ -96,6 +113,12 @@ def read_state(spark: SparkSession, path: str, quarantine: str | None = None) ->
     return accept_lines(parsed, quarantine).select("id", "rank", "links")
 
 
+def read_state_ranks(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """``read_state`` without the ``links``, which are most of the work."""
+    parsed = parse_state_heads(read_lines(spark, path))
+    return accept_lines(parsed, quarantine).select("id", "rank")
+
+
 def write_state(state: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Save a state as text from which a run can continue."""
     write_lines(state, state_line(F.col("id"), F.col("rank"), F.col("links")), path, mode)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkrank.plans.skew import matching
 from linkrank.sources import folders
@@ -98,10 +99,11 @@ class UpsertTable:
         return reader.parquet(*[self._folder(kind, version) for version in versions])
 
     def _no_rows(self, schema: str) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+        # The filter tells the optimiser that this is empty, so it drops the joins and unions.
+        return self.spark.createDataFrame([], schema).where(F.lit(False))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._no_rows(self.schema).schema)
+        return rows.to(StructType.fromDDL(self.schema))
 
     def _versions(self, kind: str) -> list[int]:
         return folders.complete_numbers(self.spark, f"{self.path}/{kind}", f"{_VERSION}=")

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from linkrank.sources import folders
 from linkrank.sources.tables import SCHEMAS
 
 
@@ -39,6 +40,7 @@ class FolderStream(ABC):
         self, inbox: str, *, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Watch ``inbox`` every ``interval``, such as ``"5 minutes"``, or else until caught up."""
+        folders.require_apart(self.spark, inbox, self.output)
         reader = self.spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
