@@ -189,7 +189,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 
 def _list_queries(parser: argparse.ArgumentParser) -> None:
-    entries = [f"  {name}\n      {query.__doc__}" for name, query in all_queries().items()]
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+    entries = [f"  {name}\n      {summary}" for name, summary in summaries.items()]
     parser.epilog = "\n".join(["queries:", *entries])
     parser.formatter_class = argparse.RawDescriptionHelpFormatter
 

@@ -18,7 +18,7 @@ from linkrank.operators.graph import Graph, in_sum
 from linkrank.operators.power import RankVector, advance, rank_vertices
 from linkrank.plans.lineage import stage
 from linkrank.plans.link_table import LinkTable
-from linkrank.plans.ordering import top_per_group
+from linkrank.plans.ordering import sorted_evenly, top_per_group
 from linkrank.plans.skew import HotKeys, lookup
 from linkrank.settings import DAMPING, NO_NODE, TELEPORT_N, RankSettings
 
@@ -170,7 +170,7 @@ def select_ranks(state: DataFrame) -> DataFrame:
 
 def sort_by_rank(state: DataFrame) -> DataFrame:
     """``rank`` and ``id`` of every row, highest rank first, ties in byte order of the id."""
-    return select_ranks(state).orderBy(F.desc("rank"), "id")
+    return sorted_evenly(select_ranks(state), [F.desc("rank"), "id"])
 
 
 def rank_graph(

@@ -21,10 +21,17 @@ from linkrank.plans.skew import HotKeys
 Order = Sequence[Column | str]
 
 ROW_ID = "_row_id"
+_ORIGIN = "_origin"
 _RANGE = "_range"
 _WHOLE = "_whole"
 
 
+def sorted_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort ``rows`` so that even a mass of identical ones is shared among several tasks."""
+    # Ranges cannot cut through equal keys, so the task that a row came from breaks the tie.
+    return rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*order, _ORIGIN).drop(_ORIGIN)
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` from 1.
 

@@ -114,8 +114,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``table`` that has one row per key.
 
-    The rows of a hot key are spread by their other columns, so identical rows stay together:
-    merge repeats into a count first.
+    The rows of a hot key are spread by their other columns, apart from floats. Identical rows
+    stay together, so merge repeats into a count first.
 
     Args:
         how: ``left``, ``inner``, ``semi`` or ``anti``.
@@ -127,7 +127,9 @@ def lookup(
         hot = HotKeys.find(rows, key)
     if not hot:
         return rows.join(table, list(key), how)
-    salted = rows.withColumn(SALT, hot.one_salt(key, rows.columns))
+    # A sum of floats can come out differently in a retried task, which must not move its row.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    salted = rows.withColumn(SALT, hot.one_salt(key, exact or key))
     return salted.join(table.withColumn(SALT, hot.every_salt(key)), [*key, SALT], how).drop(SALT)
 
 

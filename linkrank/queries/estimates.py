@@ -12,38 +12,59 @@ TIERS_PER_MILLE = (250, 500, 750, 900, 990, 999)
 
 
 def approx_node_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many nodes each edge file and the whole folder have, to size a run."""
+    """Sketch the number of ids per edge file and overall, to within about 1%.
+
+    It shuffles a few kilobytes per file, which makes it the way to size a cluster for a run.
+    """
     return sketches.approx_node_counts(load_table(spark, data_dir, "edge_lines"))
 
 
 def approx_referring_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many outside nodes and sites link to each site."""
+    """Sketch how many different pages and sites cite each site from outside.
+
+    Breadth of support is harder to fake than a count of links.
+    """
     edges = load_table(spark, data_dir, "link_edges")
     return sketches.approx_referrers(edges, load_table(spark, data_dir, "node_urls"))
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores that split each published ranking into tiers."""
+    """Sketch six quantiles of each published run's scores.
+
+    They serve as cut-offs, for example between the tiers of a search index.
+    """
     return archive.score_quantiles(load_table(spark, data_dir, "past_ranks"), TIERS_PER_MILLE)
 
 
 def approx_top_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few nodes that draw about one link in two thousand, or more."""
+    """Sketch the heavy hitters: targets with about one edge in two thousand, or more.
+
+    These are the keys that skew a join on ``dst``.
+    """
     return sketches.approx_top_targets(load_table(spark, data_dir, "link_edges"))
 
 
 def approx_supporters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many vertices lie within one, two and three links upstream of each vertex."""
+    """Sketch how many vertices can reach each vertex in one, two and three links.
+
+    Real popularity has a wide base, while a farm's stops growing after a hop or two.
+    """
     return sketches.approx_supporters(crawl_graph(spark, data_dir))
 
 
 def random_walk_rank(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The settled ranks, summing to 1, as estimated from random walks."""
+    """Approximate the converged ranks, scaled to sum to 1, by counting walkers' visits.
+
+    The crowd thins out at each step, so later steps shuffle almost nothing.
+    """
     return walks.random_walk_rank(crawl_graph(spark, data_dir), seed=seed)
 
 
 def approx_related_nodes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The ten vertices most related to each node on a topic list."""
+    """Suggest ten related vertices for every node in ``topic_nodes``.
+
+    They are where walks from it tend to pass, and so candidates for the same lists.
+    """
     graph = crawl_graph(spark, data_dir)
     roots = topics.topic_roots(graph, load_table(spark, data_dir, "topic_nodes"))
     return walks.related_nodes(graph, roots, seed=seed)

@@ -34,7 +34,10 @@ from linkrank.streaming.ranking import LiveRanking
 
 
 def merge_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edge table after the feed has been merged into it, batch by batch."""
+    """Bring the stored edges up to date with the feed, without rewriting them.
+
+    Returns the live pairs, with ``copies`` and the ``last_change_id`` that touched each.
+    """
     store = LinkStore(spark, scratch_path(spark, "links"))
     store.load(edge_pairs(load_table(spark, data_dir, "link_edges")))
     for number, batch in enumerate(_feed(spark, data_dir)):
@@ -51,7 +54,10 @@ FULL JOIN decisions USING (src, dst) WHERE op IS DISTINCT FROM 'remove'
 
 
 def patch_saved_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The saved state with the feed's changes applied to its links and its ranks kept."""
+    """Edit the links of the saved state as the feed says, leaving its ranks alone.
+
+    A run can then go on from nearly settled ranks instead of starting again.
+    """
     output = output or scratch_path(spark, "patched")
     source = replay.restore_folder(spark, data_dir, "state_lines")
     changes = load_table(spark, data_dir, "link_changes")
@@ -77,7 +83,10 @@ FROM heads LEFT JOIN patched ON src = id GROUP BY id, rank
 
 
 def stream_rank_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking published after the last of the edge files has arrived."""
+    """Republish the ranking whenever edge files land, and return the last one.
+
+    It ends equal to a batch run over the same files.
+    """
     job = LiveRanking(spark, scratch_path(spark, "live-ranking"))
     files = replay.by_file(load_table(spark, data_dir, "edge_lines"))
     return _follow(job, files, replay.add_text).select("id", "rank")
@@ -87,7 +96,10 @@ LIVE_RANKING_SQL = f"WITH RECURSIVE {EDGE_LINES}, {ranked(1)} SELECT id, rank FR
 
 
 def stream_new_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes in added links that the crawler's dictionary lacks."""
+    """Collect the ids in newly added links that ``node_urls`` has never heard of.
+
+    They are what the crawler has yet to discover; ``adds`` tells how much demand there is.
+    """
     urls = load_table(spark, data_dir, "node_urls")
     return _follow(NewNodes(spark, scratch_path(spark, "new-nodes"), urls), _feed(spark, data_dir))
 
@@ -101,7 +113,10 @@ WHERE id <> '0' AND id NOT IN (SELECT node_id FROM node_urls) GROUP BY id
 
 
 def stream_live_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's numbers of live out-links and in-links at the end of the feed."""
+    """Follow the feed with a running ``out_degree`` and ``in_degree`` per node.
+
+    The counts are always fresh, without ever recounting the graph.
+    """
     job = LiveDegrees(spark, scratch_path(spark, "live-degrees"))
     job.load(load_table(spark, data_dir, "link_edges"))
     return _follow(job, _feed(spark, data_dir))
@@ -115,7 +130,10 @@ GROUP BY id
 
 
 def stream_inlink_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a node gained links from ten sources or more."""
+    """Flag each node and hour in which ten or more different nodes began to link to it.
+
+    Such a rush is breaking news or a spam campaign, and either deserves a look.
+    """
     return _follow(InlinkBursts(spark, scratch_path(spark, "bursts")), _feed(spark, data_dir))
 
 
@@ -130,7 +148,10 @@ GROUP BY dst, hour_start HAVING sources >= 10
 
 
 def stream_lost_backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links that each node has lost, weighted by the published rank of their sources."""
+    """Follow the feed with each node's count and score of withdrawn links.
+
+    A large ``lost_score`` warns of a fall in rank before the next run shows it.
+    """
     scores = published_scores(spark, data_dir)
     job = LostBacklinks(spark, scratch_path(spark, "lost-links"), scores)
     return _follow(job, _feed(spark, data_dir))

@@ -18,7 +18,10 @@ from linkrank.sources.text import valid_state
 
 
 def validate_edge_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each edge file's kinds of lines, and whether a run would accept it."""
+    """Tally the blank, broken and usable lines of each edge file.
+
+    A file that has not ``passed`` would fail a run, so this is the gate for a delivery.
+    """
     lines = load_table(spark, data_dir, "edge_lines")
     return validate.validate_edge_lines(lines, output or scratch_path(spark, "check"))
 
@@ -40,7 +43,11 @@ FROM tokenised GROUP BY file_name
 def validate_state_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The lines of the saved state that would stop or distort a resumed run."""
+    """List what is wrong with the saved state, by file and line.
+
+    A missing or unreadable rank fails an update. A repeated id or a link without a line passes
+    silently, and usually means that files were doubled or lost.
+    """
     lines = load_table(spark, data_dir, "state_lines")
     return validate.validate_state_lines(lines, output or scratch_path(spark, "check"))
 
@@ -58,7 +65,10 @@ FROM (SELECT *, unnest(links) AS link FROM state) WHERE link NOT IN (SELECT id F
 
 
 def load_edge_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The edge lists as a compact table of distinct pairs with their copies."""
+    """Convert the edge lists to a table of ``src``, ``dst`` and ``copies``.
+
+    Text is parsed once, and every later analysis reads the much smaller table.
+    """
     output = output or scratch_path(spark, "load")
     source = restore_folder(spark, data_dir, "edge_lines")
     return convert.load_edges(spark, source, f"{output}/edges", quarantine=f"{output}/quarantine")
@@ -70,7 +80,10 @@ WITH {EDGE_LINES} SELECT src, dst, count(*) AS copies FROM edges GROUP BY ALL
 
 
 def load_state_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The saved state as a typed table from which the next update would be the same."""
+    """Convert the saved state to a table of ``id``, ``rank``, ``links`` and ``out_degree``.
+
+    It can be queried with SQL, and updating it gives the same ranks as updating the text.
+    """
     output = output or scratch_path(spark, "load")
     source = restore_folder(spark, data_dir, "state_lines")
     return convert.load_state(spark, source, f"{output}/state", quarantine=f"{output}/quarantine")
@@ -82,7 +95,10 @@ WITH {STATE_LINES} SELECT id, rank, list_sort(links) AS links, len(links) AS out
 
 
 def export_edge_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The edge table written as edge lists; returns each distinct line with its copies."""
+    """Convert the edge table to edge lists, for tools that read only text.
+
+    Returns each distinct written ``line`` with its ``copies``.
+    """
     output = output or scratch_path(spark, "export")
     edges = load_table(spark, data_dir, "link_edges")
     convert.export_edges(edges, f"{output}/edges", f"{output}/quarantine")
@@ -96,7 +112,10 @@ FROM link_edges WHERE regexp_full_match(line, '[^ \t\n\r\f]+ [^ \t\n\r\f]+') GRO
 
 
 def node_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each counted node occurs in the edge lists, and whether that makes it a vertex."""
+    """Count how often each id stands first, second or later on a line.
+
+    The rows whose ``is_vertex`` is false dilute the starting rank without being ranked.
+    """
     return mention_counts(with_tokens(load_table(spark, data_dir, "edge_lines")))
 
 
@@ -110,7 +129,10 @@ WHERE id <> '0' GROUP BY id
 
 
 def rank_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links of the saved state, each with the rank that it passes on."""
+    """Show what each link of the saved state will carry in the next update.
+
+    Returns ``src``, ``dst``, ``copies`` and the undamped ``share``.
+    """
     return pair_shares(valid_state(load_table(spark, data_dir, "state_lines")))
 
 
@@ -120,7 +142,10 @@ WITH {STATE_LINES} SELECT src, dst, count(*) AS copies, sum(share) AS share FROM
 
 
 def top_rank_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three sources in the saved state that send each node most."""
+    """Answer "why does this node rank so high?" with its three main sources.
+
+    Each ``share`` stands beside the node's whole ``inbound_mass``.
+    """
     return top_contributors(valid_state(load_table(spark, data_dir, "state_lines")))
 
 
@@ -132,7 +157,10 @@ FROM ({RANK_SHARES_SQL}) QUALIFY position <= 3
 
 
 def backlink_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All the nodes that link to each node, in pages of a thousand."""
+    """Store an index that answers "who links here?" for any node.
+
+    Sources come in pages of a thousand, so that no row grows with a node's popularity.
+    """
     pages = backlink_pages(load_table(spark, data_dir, "link_edges"))
     return write_table(pages, output or scratch_path(spark, "backlinks"))
 
@@ -148,7 +176,11 @@ FROM paged GROUP BY id, page
 
 
 def renumber_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The edge table with dense numbers for ids, and 0 for no node."""
+    """Replace text ids by consecutive integers, keeping a dictionary to go back.
+
+    Short ids make every later shuffle smaller. Returns ``src_number``, ``dst_number`` and
+    ``copies``, with 0 for a missing end.
+    """
     edges = load_table(spark, data_dir, "link_edges")
     pairs = convert.renumber_edges(edges, output or scratch_path(spark, "numbered"))
     return pairs.toDF("src_number", "dst_number", "copies")

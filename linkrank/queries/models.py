@@ -16,7 +16,10 @@ SPAM_TEST_FROM = datetime(2025, 5, 15, tzinfo=timezone.utc)
 
 
 def spam_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A link-spam score for every vertex, learned from ``node_reviews``."""
+    """Extend the verdicts in ``node_reviews`` to a ``spam_score`` for all vertices.
+
+    People can judge only a few nodes. ``split`` tells which were used to train and to test.
+    """
     return spam.train_and_score(
         crawl_graph(spark, data_dir),
         load_table(spark, data_dir, "node_urls"),
@@ -27,7 +30,10 @@ def spam_classifier(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def link_prediction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ten likely new targets for each source, tested against ``link_changes``."""
+    """Propose ten targets that each source does not link to yet, likeliest first.
+
+    The quality report counts how many of them later turned up in ``link_changes``.
+    """
     return suggestions.suggest_and_test(
         crawl_graph(spark, data_dir),
         load_table(spark, data_dir, "node_urls"),
@@ -39,7 +45,10 @@ def link_prediction(spark: SparkSession, data_dir: str, output: str | None = Non
 def estimate_new_node_rank(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A provisional score for each vertex that no earlier run in ``past_ranks`` lists."""
+    """Predict a score from links alone for the vertices that earlier runs never saw.
+
+    New pages can then be placed without waiting for the next run.
+    """
     return provisional.train_and_estimate(
         crawl_graph(spark, data_dir),
         load_table(spark, data_dir, "past_ranks"),
@@ -48,5 +57,8 @@ def estimate_new_node_rank(
 
 
 def node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short vector for each vertex, for finding similar nodes and as features."""
+    """Describe each vertex's place in the graph by a ``vector`` of 32 numbers.
+
+    Similar vertices get similar vectors, which suits both search and models.
+    """
     return embeddings.node_embeddings(crawl_graph(spark, data_dir))

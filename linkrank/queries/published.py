@@ -12,7 +12,10 @@ from linkrank.sources.tables import load_table
 
 
 def rank_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each score as a position, a percentile and a cumulative share of its run."""
+    """Restate every score as ``position``, ``percentile`` and ``cumulative_share``.
+
+    Unlike raw scores, these can be compared between runs of different size.
+    """
     return archive.rank_percentiles(load_table(spark, data_dir, "past_ranks"))
 
 
@@ -26,7 +29,10 @@ FROM runs WINDOW run AS (PARTITION BY run_date)
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which nodes rose, fell, entered or left between the two newest runs."""
+    """Track each node's position from the second newest run to the newest.
+
+    Returns both positions, ``places_gained`` and the kind of ``movement``.
+    """
     return archive.rank_movers(load_table(spark, data_dir, "past_ranks"))
 
 
@@ -46,7 +52,10 @@ FROM placed WHERE age <= 2 GROUP BY node_id
 
 
 def ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each run agrees with the one before it."""
+    """Correlate each run with its predecessor, and compare their top hundreds.
+
+    Healthy runs change little, so a sudden drop points at a bad crawl or a bad job.
+    """
     return archive.ranking_agreement(load_table(spark, data_dir, "past_ranks"))
 
 
@@ -76,7 +85,10 @@ FROM successions LEFT JOIN common USING (run_date) GROUP BY ALL
 def upsert_current_ranks(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The lookup table of newest scores, after merging in each run from the oldest on."""
+    """Fold the runs, oldest first, into one row per node with its latest score.
+
+    Readers then need a single lookup instead of a search through the archive.
+    """
     past_ranks = load_table(spark, data_dir, "past_ranks")
     table = CurrentRanks(spark, output or scratch_path(spark, "current-ranks"))
     for run_date in archive.run_dates(past_ranks):

@@ -15,7 +15,10 @@ from linkrank.sources.tables import load_table, replace_partitions, table_path
 
 
 def rank_edge_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A ranking table after ten updates whose teleport term is divided by the node count."""
+    """Store ``id`` and ``rank`` after ten updates with a teleport term of ``0.15 / n``.
+
+    This is the textbook scale, on which ranks add up to at most 1.
+    """
     output = output or scratch_path(spark, "ranking")
     settings = RankSettings(iterations=10, teleport_n=None)
     return rank_table(spark, table_path(data_dir, "link_edges"), output, settings)
@@ -27,7 +30,11 @@ WITH RECURSIVE {EDGE_TABLE}, {ranked(10, teleport=f"0.15 / {N}")} SELECT id, ran
 
 
 def rank_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranks after the first update that changes them by under 0.1%, or after a hundred."""
+    """Keep updating until the ranks move by under 0.1%, a hundred times at most.
+
+    Use it when the right number of updates is not known. ``steps_run`` and ``converged`` tell
+    how it ended.
+    """
     graph = crawl_graph(spark, data_dir)
     return convergence.rank_until_converged(graph, RankSettings(iterations=100))
 
@@ -44,7 +51,10 @@ FROM ranked_steps r JOIN settled s ON r.step = coalesce(s.step, 100)
 
 
 def rank_mass_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total rank, rank at dead ends and change in each of ten updates."""
+    """Keep the books of a ten-update run: where the rank is and how much of it moved.
+
+    The totals show when more updates stop paying, and how much leaks out at dead ends.
+    """
     return convergence.mass_audit(crawl_graph(spark, data_dir), TEN_STEPS)
 
 
@@ -59,7 +69,10 @@ JOIN lists ON lists.id = a.id GROUP BY a.step
 
 
 def rank_with_dead_end_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranks that sum to 1, because dead ends share theirs among all vertices."""
+    """Rank with ten updates that hand what dead ends hold back to all vertices.
+
+    Nothing leaks, so a ``rank`` can be read as the chance of finding a surfer there.
+    """
     return variants.rank_with_dead_end_spread(crawl_graph(spark, data_dir), iterations=10)
 
 
@@ -79,7 +92,10 @@ SELECT id, rank FROM steps WHERE step = 10
 
 
 def rank_weighted_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranks when each source divides its rank by the prominence of its links."""
+    """Rank with ten updates in which a link carries rank in proportion to its ``weight``.
+
+    A headline link then counts for more than one in a footer.
+    """
     return variants.rank_weighted(load_table(spark, data_dir, "link_edges"), TEN_STEPS)
 
 
@@ -90,7 +106,11 @@ WITH RECURSIVE {EDGE_TABLE}, {ranked(10, weight=_USABLE_WEIGHT)} SELECT id, rank
 
 
 def rank_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five updates that start from the newest published scores."""
+    """Rank with five updates that begin where the newest published run ended.
+
+    The web changes slowly, so old scores are a far better start than equal ones. ``had_score``
+    tells which vertices had one.
+    """
     scores = published_scores(spark, data_dir)
     return variants.rank_from_scores(crawl_graph(spark, data_dir), scores, FIVE_STEPS)
 
@@ -103,7 +123,11 @@ SELECT id, rank, id IN (SELECT id FROM latest) AS had_score FROM ranked
 
 
 def rank_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One personalised ranking for each list in ``topic_nodes``."""
+    """Rank the graph once per list in ``topic_nodes``, as seen from that list's nodes.
+
+    It tells what matters to a subject instead of to the web at large. Returns ``topic``, ``id``
+    and ``rank``.
+    """
     graph = crawl_graph(spark, data_dir)
     roots = topics.topic_roots(graph, load_table(spark, data_dir, "topic_nodes"))
     return topics.rank_by_topic(graph, roots, iterations=10)
@@ -128,7 +152,10 @@ SELECT topic, id, rank FROM steps WHERE step = 10 AND rank > 0
 
 
 def rank_by_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A ranking per month from the links known by its end, stored one partition per month."""
+    """Reconstruct what five updates would have given at the end of each month.
+
+    The table is partitioned by ``month_start``, so one month can be redone alone.
+    """
     ranks = monthly.rank_by_month(load_table(spark, data_dir, "link_edges"), FIVE_STEPS)
     return replace_partitions(ranks, output or scratch_path(spark, "monthly"), "month_start")
 
@@ -161,7 +188,10 @@ SELECT month_start, id, rank FROM steps WHERE step = 5
 
 
 def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranks under dampings of 0.5, 0.85 and 0.95."""
+    """Rank with ten updates under dampings of 0.5, 0.85 and 0.95, in one loop.
+
+    A node that stands out only under high damping owes its rank to long paths or loops.
+    """
     return variants.damping_sweep(crawl_graph(spark, data_dir), [50, 85, 95], TEN_STEPS)
 
 
@@ -176,7 +206,10 @@ UNION ALL SELECT 85, * FROM usual UNION ALL SELECT 95, * FROM high
 
 
 def teleport_divisor_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranks and positions with the constant teleport divisor and with the node count."""
+    """Set the ranking with ``teleport_n=4`` beside the one with ``teleport_n=None``.
+
+    Run it before changing that setting, to see whose position would move after five updates.
+    """
     return variants.teleport_divisor_effect(crawl_graph(spark, data_dir), FIVE_STEPS)
 
 
@@ -190,7 +223,10 @@ FROM c JOIN m USING (id)
 
 
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vertex scored as a pointer to good nodes and as a node that good pointers cite."""
+    """Give each vertex a ``hub`` score for what it links to and an ``authority`` score.
+
+    Rank rewards only being linked; this also finds the directories worth crawling often.
+    """
     return hubs.hubs_and_authorities(crawl_graph(spark, data_dir), iterations=10)
 
 
@@ -209,7 +245,10 @@ FROM halves GROUP BY id
 
 
 def top_ranked_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most important nodes, with their addresses."""
+    """Show the top hundred of a ten-update ranking, with ``url`` and ``host``.
+
+    It is the quickest check that a crawl's ranking looks sane.
+    """
     ranks = rank_vertices(crawl_graph(spark, data_dir), TEN_STEPS)
     return hosts.top_ranked(ranks, load_table(spark, data_dir, "node_urls"))
 

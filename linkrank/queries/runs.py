@@ -20,7 +20,11 @@ from linkrank.sources.replay import restore_folder
 
 
 def rank_edge_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The whole run: count the nodes, build the state, update it once and write the ranking."""
+    """Rank the edge lists from text to text, with the default single update.
+
+    This is the everyday run. It returns the published files as ``position``, ``rank`` and
+    ``id``, where a position is the place of the line in them.
+    """
     run = _rank_edge_lines(spark, data_dir, output, RankSettings())
     return text.read_ranking(spark, run.ranking, positions=True)
 
@@ -32,7 +36,10 @@ SELECT {POSITION} AS position, rank, id FROM ranked
 
 
 def count_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of distinct nodes in the edge lists, which sets the starting rank."""
+    """Count the different ids in the edge lists, as one row with ``n``.
+
+    The count is exact, because ``1 / n`` enters every rank.
+    """
     n = stages.count_folder(spark, restore_folder(spark, data_dir, "edge_lines"))
     return spark.range(1, numPartitions=1).select(F.lit(n).cast("long").alias("n"))
 
@@ -41,7 +48,11 @@ COUNT_NODES_SQL = f"WITH {EDGE_LINES} SELECT n FROM counted"
 
 
 def init_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The starting state of the edge lists: each vertex with its links and the rank ``1 / n``."""
+    """Save the state that a run on the edge lists starts from.
+
+    From then on the edge lists are no longer needed. Returns the saved ``id``, ``rank`` and
+    ``links``.
+    """
     output = output or scratch_path(spark, "start")
     source = restore_folder(spark, data_dir, "edge_lines")
     stages.init_folder(spark, source, f"{output}/state", quarantine=f"{output}/quarantine")
@@ -52,7 +63,11 @@ INIT_STATE_SQL = f"WITH {EDGE_LINES} SELECT id, 1 / {N} AS rank, links FROM list
 
 
 def rank_step(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The saved state after one more update."""
+    """Advance the saved state by one update and save it again.
+
+    It lets a scheduler drive a run one job at a time. Returns the new ``id``, ``rank`` and
+    ``links``.
+    """
     output = output or scratch_path(spark, "step")
     source = restore_folder(spark, data_dir, "state_lines")
     stages.step_folder(spark, source, f"{output}/state", quarantine=f"{output}/quarantine")
@@ -66,7 +81,10 @@ SELECT id, 0.15 / 4 + 0.85 * mass AS rank, links FROM lists JOIN masses USING (i
 
 
 def sort_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The lines of the saved state as a ranking, sorted across all its files."""
+    """Publish the saved state's ranks as they stand, best first.
+
+    Returns ``position``, ``rank`` and ``id`` for each line of the published files.
+    """
     output = output or scratch_path(spark, "sorted")
     source = restore_folder(spark, data_dir, "state_lines")
     stages.sort_folder(spark, source, f"{output}/ranking", quarantine=f"{output}/quarantine")
@@ -77,7 +95,11 @@ SORT_RANKING_SQL = f"WITH {STATE_LINES} SELECT {POSITION} AS position, rank, id
 
 
 def resume_from_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The ranking after five more updates of the saved state, without its edge list."""
+    """Take the saved state five updates further and publish the result.
+
+    Use it when a finished run turns out to have been too short. Returns ``position``, ``rank``
+    and ``id``.
+    """
     output = output or scratch_path(spark, "run")
     source = restore_folder(spark, data_dir, "state_lines")
     settings = RankSettings(iterations=5)
@@ -92,7 +114,10 @@ SELECT {POSITION} AS position, rank, id FROM ranked
 
 
 def rank_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored state at the start and after each of three updates."""
+    """Return every state of a three-update run, the starting one included.
+
+    With ``iteration``, ``id``, ``rank`` and ``links``, one can trace how a rank came about.
+    """
     run = _rank_edge_lines(spark, data_dir, output, RankSettings(iterations=3))
     return run.history(spark).withColumn("links", joined_ids("links"))
 
@@ -106,7 +131,11 @@ SELECT step AS iteration, id, rank, links FROM ranked_steps JOIN lists USING (id
 def rank_with_given_count(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Two updates from a node count of a million that is given instead of measured."""
+    """Run two updates on the assumption that the graph has a million nodes.
+
+    A fixed count keeps the starting rank the same from crawl to crawl, and needs no measuring.
+    Returns ``id`` and ``rank``.
+    """
     run = _rank_edge_lines(spark, data_dir, output, RankSettings(iterations=2, n=1_000_000))
     return text.read_ranking(spark, run.ranking).select("id", "rank")
 

@@ -13,7 +13,10 @@ from linkrank.sources.tables import load_table
 
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vertex with its link counts in both directions."""
+    """Count each vertex's edges and distinct neighbours, outgoing and incoming.
+
+    No outgoing edge means that its rank is lost; no incoming one, that it stays at the minimum.
+    """
     return profile.node_degrees(load_table(spark, data_dir, "link_edges"))
 
 
@@ -29,7 +32,10 @@ NODE_DEGREES_SQL = f"WITH {EDGE_TABLE}, {_DEGREES} SELECT * FROM degrees"
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many vertices have each in-degree and each out-degree."""
+    """Make histograms of the in-degrees and out-degrees, with their upper tails.
+
+    Natural links fall off smoothly, so a peak suggests generated pages.
+    """
     return profile.degree_distribution(load_table(spark, data_dir, "link_edges"))
 
 
@@ -46,7 +52,10 @@ GROUP BY direction, degree
 
 
 def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph's size and oddities, in one row."""
+    """Describe the edge table in one row of counts.
+
+    It is a cheap look before a long run: how big the graph is, how repetitive, how skewed.
+    """
     return profile.graph_profile(load_table(spark, data_dir, "link_edges"))
 
 
@@ -64,23 +73,36 @@ FROM degrees
 
 
 def prune_dead_ends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """When each vertex goes if dead ends are removed again and again; writes the edges left."""
+    """Cut the graph down to the vertices from which a walk can go on for ever.
+
+    Ranking the written edges loses no rank. Returns every vertex with the wave that removed it,
+    if any.
+    """
     edges = load_table(spark, data_dir, "link_edges")
     return clean.write_without_dead_ends(edges, output or scratch_path(spark, "pruned"))
 
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The islands of the graph, between which no rank flows."""
+    """Label each vertex with the connected part of the graph that it lies in.
+
+    Parts cannot affect each other's ranks, and a small one is often a gap in the crawl.
+    """
     return components.weak_components(crawl_graph(spark, data_dir))
 
 
 def rank_traps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strongly connected groups, marking those that take in rank and pass none out."""
+    """Label each vertex with its strongly connected component, and mark the closed ones.
+
+    Rank piles up in a component that no edge leaves, so its members are overrated.
+    """
     return components.strong_components(crawl_graph(spark, data_dir))
 
 
 def resolve_redirects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The edges with each target replaced by the end of its redirect chain."""
+    """Rewrite the edges so that each ends at the page that a browser would arrive at.
+
+    Otherwise the rank meant for a page is scattered over its old addresses.
+    """
     output = output or scratch_path(spark, "resolved")
     return clean.write_resolved_edges(
         load_table(spark, data_dir, "link_edges"),

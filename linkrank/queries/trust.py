@@ -13,14 +13,20 @@ from linkrank.sources.tables import load_table
 
 
 def trusted_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links separate each vertex from the nearest trusted node."""
+    """Measure the shortest path from the trusted list to each vertex.
+
+    Honest pages seldom link to spam, so confidence fades with ``distance``.
+    """
     graph = crawl_graph(spark, data_dir)
     trusted = topics.trusted_roots(graph, load_table(spark, data_dir, "topic_nodes"))
     return distances_from(graph, trusted).withColumnRenamed("nearest", "nearest_trusted")
 
 
 def trust_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vertex's rank beside the rank that it gets from trusted nodes alone."""
+    """Set each vertex's ``rank`` against the ``trust`` that reaches it from trusted nodes.
+
+    A high rank with a ``ratio`` near 0 was earned somewhere that trusted nodes do not link.
+    """
     graph = crawl_graph(spark, data_dir)
     trusted = topics.trusted_roots(graph, load_table(spark, data_dir, "topic_nodes"))
     return topics.trust_ratio(graph, trusted, iterations=10)
@@ -39,7 +45,10 @@ SELECT id, r.rank, t.rank AS trust, t.rank / r.rank AS ratio FROM r JOIN t USING
 
 
 def spam_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much rank each vertex keeps once links from nodes judged spam are discounted."""
+    """Rank twice, with and without the votes of the nodes that were judged spam.
+
+    A low ``kept_share`` exposes the pages that the spam was built to promote.
+    """
     labels = latest_labels(load_table(spark, data_dir, "node_reviews"))
     return variants.spam_removal_effect(crawl_graph(spark, data_dir), labels, TEN_STEPS)
 

@@ -25,6 +25,7 @@ from linkrank.functions.text import (
     state_line,
     token_at,
 )
+from linkrank.plans.ordering import sorted_evenly
 from linkrank.sources.lines import (
     computed_once,
     read_lines,
@@ -126,7 +127,7 @@ def write_state(state: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_ranking(ranks: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``rank`` and ``id`` so that the files, in name order, go from best to worst."""
-    ranking = ranks.select("rank", "id").orderBy(F.desc("rank"), "id")
+    ranking = sorted_evenly(ranks.select("rank", "id"), [F.desc("rank"), "id"])
     write_lines(ranking, ranking_line(F.col("rank"), F.col("id")), path, mode)
 
 

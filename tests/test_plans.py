@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -13,7 +14,12 @@ from linkrank import Graph, RankSettings
 from linkrank.operators.power import RankVector, advance, rank_update, start_state
 from linkrank.plans.lineage import shared_folder
 from linkrank.plans.link_table import LoopSize
-from linkrank.plans.ordering import running_totals, top_per_group, with_group_position
+from linkrank.plans.ordering import (
+    running_totals,
+    sorted_evenly,
+    top_per_group,
+    with_group_position,
+)
 from linkrank.plans.skew import HotKeys, lookup, matching, repeat_rows
 from linkrank.queries import structure
 from tests.helpers import edge_frame, frame, rows_of
@@ -93,6 +99,22 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(strained):
     assert sorted(rows_of(joined), key=str) == sorted(expected, key=str)
 
 
+def test_rounding_never_moves_a_salted_row(strained):
+    def tasks(total: float) -> list[tuple]:
+        rows = frame(strained, SKEWED, KEYED).withColumn("total", F.lit(total))
+        joined = lookup(rows, frame(strained, [("hot", "H")], "key STRING, name STRING"), ["key"])
+        return sorted(rows_of(joined.select("key", "value", F.spark_partition_id())))
+
+    assert tasks(0.1 + 0.2) == tasks(0.3)
+
+
+def test_a_mass_of_identical_rows_is_sorted_by_several_tasks(strained):
+    copies = strained.range(600, numPartitions=6).select(F.floor(F.col("id") / 599).alias("value"))
+    placed = rows_of(sorted_evenly(copies, ["value"]).select("value", F.spark_partition_id()))
+    assert [value for value, _ in placed] == [0] * 599 + [1]
+    assert max(Counter(task for _, task in placed).values()) <= 300
+
+
 def test_keys_are_broadcast_only_when_they_are_measured_small(spark, strained, plan_of):
     for session, is_broadcast in ((spark, True), (strained, False)):
         found = matching(frame(session, SKEWED, KEYED), frame(session, ["a", "a"], "key STRING"))
