@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,10 @@ def is_node(value: Column, sentinel: str | None = NO_NODE) -> Column:
 def node_or_null(value: Column, sentinel: str | None = NO_NODE) -> Column:
     """``value`` as a text id, or null where it names no node."""
     return F.when(is_node(value, sentinel), value.cast("string"))
+
+
+def number_or_null(value: Column, sentinel: str | None = NO_NODE) -> Column:
+    """``node_or_null`` for an integer column, keeping its values as numbers."""
+    number = value.cast("long")
+    can_occur = sentinel is not None and re.fullmatch(r"0|-?[1-9][0-9]*", sentinel)
+    return F.nullif(number, F.lit(sentinel).try_cast("long")) if can_occur else number

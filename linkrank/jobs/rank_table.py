@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators.graph import Graph
-from linkrank.operators.power import rank_vertices
+from linkrank.operators.power import rank_edges
 from linkrank.settings import NO_NODE, RankSettings
 from linkrank.sources import folders
 from linkrank.sources.tables import write_table
@@ -21,5 +20,4 @@ def rank_table(
 ) -> DataFrame:
     """Rank a Parquet edge table and replace ``output`` with its ``id`` and ``rank``."""
     folders.require_apart(spark, source, output)
-    graph = Graph.from_edges(spark.read.parquet(source), sentinel)
-    return write_table(rank_vertices(graph, settings), output)
+    return write_table(rank_edges(spark.read.parquet(source), settings, sentinel), output)

@@ -20,21 +20,24 @@ log = logging.getLogger(__name__)
 
 def rank_until_converged(
     graph: Graph, settings: RankSettings, tolerance: float = 0.001
-) -> DataFrame:
+) -> tuple[DataFrame, list[float]]:
     """Update until a step's change is below ``tolerance``, at most ``settings.iterations`` times.
 
-    The change is the sum of absolute differences over the sum of the new ranks; each one is
-    logged. Returns ``id``, ``rank``, ``steps_run`` and ``converged``.
+    The change is the sum of absolute differences over the sum of the new ranks.
+
+    Returns:
+        ``id``, ``rank``, ``steps_run`` and ``converged``; and the change of each step.
     """
+    changes = []
     with graph.forward_links() as links:
         for step, state, change in _measured_steps(graph, links, settings):
             log.info("step %d changed the ranks by %.6g", step, change)
-            converged = change < tolerance
-            outcome = {"steps_run": F.lit(step), "converged": F.lit(converged)}
-            ranks = state.select("id", "rank").withColumns(outcome)
-            if converged:
+            changes.append(change)
+            ranks = state
+            if change < tolerance:
                 break
-    return ranks
+    outcome = {"steps_run": F.lit(len(changes)), "converged": F.lit(changes[-1] < tolerance)}
+    return ranks.select("id", "rank").withColumns(outcome), changes
 
 
 def mass_audit(graph: Graph, settings: RankSettings) -> DataFrame:

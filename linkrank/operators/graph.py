@@ -18,8 +18,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from linkrank.functions.nodes import is_node, node_or_null
+from linkrank.functions.nodes import is_node, node_or_null, number_or_null
 from linkrank.plans.lineage import checkpoint_measured
 from linkrank.plans.link_table import LinkTable, LoopSize, link_table
 from linkrank.plans.skew import HotKeys, hot_key_rows
@@ -56,11 +57,13 @@ def vertices(edges: DataFrame, sentinel: str | None = NO_NODE) -> DataFrame:
     return ends.where(makes_vertex()).select("id").distinct()
 
 
-def link_rows(rows: DataFrame, sentinel: str | None = NO_NODE) -> DataFrame:
+def link_rows(
+    rows: DataFrame, sentinel: str | None = NO_NODE, *, keep_numbers: bool = False
+) -> DataFrame:
     """Any input in one shape: ``src``, ``dst`` and ``copies``, with null for "no node".
 
     A token after the second becomes a row without a target, which counts it as a node and
-    nothing more.
+    nothing more. Ids become text, unless both ends are integers and ``keep_numbers`` is set.
     """
     if "tokens" in rows.columns:
         rows = (
@@ -69,7 +72,9 @@ def link_rows(rows: DataFrame, sentinel: str | None = NO_NODE) -> DataFrame:
             .where(F.col("place") != 1)
             .select("src", F.when(F.col("place") == 0, F.col("second")).alias("dst"))
         )
-    ends = {end: node_or_null(F.col(end), sentinel) for end in ("src", "dst")}
+    are_numbers = all(isinstance(rows.schema[end].dataType, IntegralType) for end in ("src", "dst"))
+    as_id = number_or_null if keep_numbers and are_numbers else node_or_null
+    ends = {end: as_id(F.col(end), sentinel) for end in ("src", "dst")}
     return rows.withColumns({**ends, "copies": _copies(rows)})
 
 

@@ -13,10 +13,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import Graph
+from linkrank.operators.graph import Graph, link_rows
 from linkrank.plans.lineage import checkpoint
 from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, own
-from linkrank.settings import DAMPING, RankSettings
+from linkrank.settings import DAMPING, NO_NODE, RankSettings
 
 # Rankings computed side by side. More would widen every shuffled row for little further gain.
 MAX_VECTORS = 16
@@ -115,6 +115,17 @@ def rank_vertices(graph: Graph, settings: RankSettings) -> DataFrame:
     return power_iteration(graph, [vector], settings.iterations).select("id", "rank")
 
 
+def rank_edges(
+    rows: DataFrame, settings: RankSettings, sentinel: str | None = NO_NODE
+) -> DataFrame:
+    """``rank_vertices`` straight from an edge table or the tokens of an edge list.
+
+    Integer ids are cheaper to join and shuffle, so they become text only in the result.
+    """
+    graph = Graph.from_link_rows(link_rows(rows, sentinel, keep_numbers=True))
+    return rank_vertices(graph, settings).withColumn("id", F.col("id").cast("string"))
+
+
 def stack_vectors(
     state: DataFrame, labels: Mapping[str, Any], label_column: str, keep: Sequence[str] = ("id",)
 ) -> DataFrame:

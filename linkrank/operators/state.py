@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import adjacency, as_state, link_lists, whole_lists, with_ranks
 from linkrank.operators.graph import Graph, in_sum
-from linkrank.operators.power import RankVector, advance, rank_vertices
+from linkrank.operators.power import RankVector, advance, rank_edges
 from linkrank.plans.lineage import stage
 from linkrank.plans.link_table import LinkTable
 from linkrank.plans.ordering import sorted_evenly, top_per_group
@@ -186,7 +186,7 @@ def rank_graph(
     The parameters are those of ``RankSettings``; ``sentinel`` is the id that means "no node".
     """
     settings = RankSettings(iterations, damping, teleport_n, n)
-    return sort_by_rank(rank_vertices(Graph.from_edges(rows, sentinel), settings))
+    return sort_by_rank(rank_edges(rows, settings, sentinel))
 
 
 def _with_share(state: DataFrame) -> DataFrame:

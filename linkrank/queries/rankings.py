@@ -11,7 +11,7 @@ from linkrank.plans.lineage import scratch_path
 from linkrank.queries.inputs import FIVE_STEPS, TEN_STEPS, crawl_graph, published_scores
 from linkrank.queries.sql_parts import EDGE_TABLE, PAST_RANKS, POSITION, N, ranked
 from linkrank.settings import RankSettings
-from linkrank.sources.tables import load_table, replace_partitions, table_path
+from linkrank.sources.tables import load_table, replace_partitions, table_path, write_record
 
 
 def rank_edge_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -29,14 +29,18 @@ WITH RECURSIVE {EDGE_TABLE}, {ranked(10, teleport=f"0.15 / {N}")} SELECT id, ran
 """
 
 
-def rank_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_until_converged(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep updating until the ranks move by under 0.1%, a hundred times at most.
 
     Use it when the right number of updates is not known. ``steps_run`` and ``converged`` tell
-    how it ended.
+    how it ended, and ``output`` gets the change of each step.
     """
     graph = crawl_graph(spark, data_dir)
-    return convergence.rank_until_converged(graph, RankSettings(iterations=100))
+    ranks, changes = convergence.rank_until_converged(graph, RankSettings(iterations=100))
+    write_record(spark, output or scratch_path(spark, "convergence"), {"changes": changes})
+    return ranks
 
 
 RANK_UNTIL_CONVERGED_SQL = f"""

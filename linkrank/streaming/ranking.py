@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from linkrank.operators.graph import Graph, link_rows
-from linkrank.operators.power import rank_vertices
+from linkrank.operators.graph import link_rows
+from linkrank.operators.power import rank_edges
 from linkrank.settings import RankSettings
 from linkrank.sources import text
 from linkrank.sources.lines import named_lines
@@ -39,8 +39,7 @@ class LiveRanking(FolderStream):
         write_table(pairs, f"{self.output}/links/batch={batch_number}")
 
         so_far = batch.sparkSession.read.schema(pairs.schema).parquet(f"{self.output}/links")
-        ranks = rank_vertices(Graph.from_edges(so_far), self.settings)
-        text.write_ranking(ranks, f"{self.output}/ranking")
+        text.write_ranking(rank_edges(so_far, self.settings), f"{self.output}/ranking")
 
     def result(self) -> DataFrame:
         """``rank`` and ``id``, as published."""

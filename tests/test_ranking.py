@@ -61,6 +61,17 @@ def test_zero_is_a_node_when_there_is_no_sentinel(spark):
     assert ranks == pytest.approx({"0": 1 / 8 + 1 / 6, "1": 1 / 8 + 1 / 6, "2": 1 / 8})
 
 
+@pytest.mark.parametrize("sentinel", ["0", "00", "-1"])
+def test_integer_ids_rank_like_their_text(strained, sentinel):
+    pairs = [(9, target) for target in range(-1, 8)] + [(10, 9), (0, 10), (-1, 3), (11, 0)]
+    numbers = frame(strained, pairs, "src BIGINT, dst BIGINT")
+    texts = edge_frame(strained, [(str(src), str(dst)) for src, dst in pairs])
+    from_numbers, from_texts = (
+        by_id(linkrank.rank_graph(edges, sentinel=sentinel), "rank") for edges in (numbers, texts)
+    )
+    assert from_numbers == pytest.approx(from_texts)
+
+
 def test_a_row_with_copies_counts_as_that_many_rows(spark):
     rows = [("a", "b", 2), ("a", "c", 1), ("b", "b", 1), ("c", "a", 1)]
     ranking = linkrank.rank_graph(frame(spark, rows, "src STRING, dst STRING, copies BIGINT"))
@@ -129,7 +140,8 @@ def test_backlinks_are_paged_in_order(either):
 
 def test_a_run_that_hits_its_step_limit_has_not_converged(spark):
     graph = linkrank.Graph.from_edges(edge_frame(spark, [("a", "b"), ("b", "a")]))
-    ranks = rank_until_converged(graph, linkrank.RankSettings(iterations=2))
+    ranks, changes = rank_until_converged(graph, linkrank.RankSettings(iterations=2))
+    assert changes == pytest.approx([0.0375 / 0.4625, 0.031875 / 0.430625])
     assert set(by_id(ranks, "steps_run", "converged").values()) == {(2, False)}
 
 
