@@ -25,7 +25,7 @@ _LOWEST_LABEL = -(2**63)
 
 def weak_components(graph: Graph) -> DataFrame:
     """``id``, ``component`` and ``component_size``, ignoring the direction of edges."""
-    labels = _weak_labels(graph)
+    labels = checkpoint(graph.codes.decode(_weak_labels(graph.coded)))
     return _by_label(labels, _summaries(labels), graph).drop("label")
 
 
@@ -34,18 +34,19 @@ def strong_components(graph: Graph) -> DataFrame:
 
     A trap has edges and none of them leaves it, so it keeps all the rank that enters.
     """
-    labels = _strong_labels(graph)
+    labels = _strong_labels(graph.coded)
     targets = labels.withColumnRenamed("id", "dst")
     linked = (
-        lookup(graph.pairs, targets, ["dst"], "inner", graph.hot_targets)
+        lookup(graph.coded.pairs, targets, ["dst"], "inner", graph.coded.hot_targets)
         .groupBy(F.col("src").alias("id"))
         .agg(F.min("label").alias("lowest"), F.max("label").alias("highest"))
     )
     label = F.col("label")
     stays_inside = label.eqNullSafe(F.col("lowest")) & label.eqNullSafe(F.col("highest"))
-    is_trap = F.bool_and(stays_inside).alias("is_trap")
-    components = _summaries(labels.join(linked, "id", "left"), is_trap)
-    return _by_label(labels, components, graph).drop("label")
+    members = labels.join(linked, "id", "left").select("id", label, stays_inside.alias("stays"))
+    members = checkpoint(graph.codes.decode(members))
+    components = _summaries(members, F.bool_and("stays").alias("is_trap"))
+    return _by_label(members, components, graph).drop("label", "stays")
 
 
 def _random_label() -> Column:
@@ -118,7 +119,7 @@ def _strong_labels(graph: Graph) -> DataFrame:
             if unsettled.isEmpty():
                 return reduce(DataFrame.unionByName, settled)
             rest = stage(_open_links(links, unsettled, graph))
-        graph = Graph.from_edges(rest, sentinel=None, label=F.max("label"))
+        graph = Graph.from_link_rows(rest, label=F.max("label"))
         labelled, plain_steps = graph.vertices, STEPS_PER_CHECKPOINT
 
 
@@ -187,12 +188,12 @@ def _open_links(links: LinkTable, open_vertices: DataFrame, graph: Graph) -> Dat
     leaving = links.along_links(open_vertices).where(F.col("forward") > 0)
     targets = open_vertices.select(F.col("id").alias("dst"), sides.alias("dst_sides"))
     edges = lookup(
-        leaving.select("src", "dst", sides.alias("src_sides")),
+        leaving.select("src", "dst", F.col("forward").alias("copies"), sides.alias("src_sides")),
         targets,
         ["dst"],
         "inner",
         graph.hot_targets,
     )
-    kept = edges.where(F.col("src_sides") == F.col("dst_sides")).select("src", "dst")
+    kept = edges.where(F.col("src_sides") == F.col("dst_sides")).select("src", "dst", "copies")
     labels = open_vertices.select(F.col("id").alias("dst"), "label")
     return kept.unionByName(labels, allowMissingColumns=True)

@@ -29,15 +29,15 @@ def rank_until_converged(
         ``id``, ``rank``, ``steps_run`` and ``converged``; and the change of each step.
     """
     changes = []
-    with graph.forward_links() as links:
-        for step, state, change in _measured_steps(graph, links, settings):
+    with graph.coded.forward_links() as links:
+        for step, state, change in _measured_steps(graph.coded, links, settings):
             log.info("step %d changed the ranks by %.6g", step, change)
             changes.append(change)
             ranks = state
             if change < tolerance:
                 break
     outcome = {"steps_run": F.lit(len(changes)), "converged": F.lit(changes[-1] < tolerance)}
-    return ranks.select("id", "rank").withColumns(outcome), changes
+    return graph.codes.decode(ranks.select("id", "rank")).withColumns(outcome), changes
 
 
 def mass_audit(graph: Graph, settings: RankSettings) -> DataFrame:
@@ -45,10 +45,10 @@ def mass_audit(graph: Graph, settings: RankSettings) -> DataFrame:
 
     The rank at dead ends is what the next update loses.
     """
-    with graph.forward_links() as links:
+    with graph.coded.forward_links() as links:
         states = [
             state.withColumn("iteration", F.lit(step))
-            for step, state, _ in _measured_steps(graph, links, settings)
+            for step, state, _ in _measured_steps(graph.coded, links, settings)
         ]
     at_dead_end = F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(0.0)
     return (

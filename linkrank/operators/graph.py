@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from linkrank.functions.nodes import is_node, node_or_null, number_or_null
+from linkrank.plans.id_codes import IdCodes
 from linkrank.plans.lineage import checkpoint_measured
 from linkrank.plans.link_table import LinkTable, LoopSize, link_table
 from linkrank.plans.skew import HotKeys, hot_key_rows
@@ -181,6 +182,17 @@ class Graph:
         """One row per distinct edge: ``src``, ``dst`` and ``copies``."""
         return self.edges.groupBy("src", "dst").agg(F.sum("copies").alias("copies"))
 
+    @cached_property
+    def codes(self) -> IdCodes:
+        """The mapping between the ids of the vertices and those of ``coded``."""
+        return IdCodes(self.vertices)
+
+    @cached_property
+    def coded(self) -> Graph:
+        """The same graph with 64-bit ids, for loops of many steps."""
+        edges = self.codes.encode(self.edges, "src", "dst")
+        return replace(self, edges=edges, nodes=self.codes.encode(self.nodes))
+
     @cached_property
     def hot_sources(self) -> HotKeys:
         """The vertices with too many outgoing edges for one task."""

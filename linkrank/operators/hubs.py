@@ -21,8 +21,9 @@ def hubs_and_authorities(graph: Graph, iterations: int = 10) -> DataFrame:
         raise ValueError(f"iterations must be positive, got {iterations}")
     to_authority = [_weighted_sum("hub").alias("authority")]
     to_hub = [_weighted_sum("authority").alias("hub"), own("authority").alias("authority")]
-    scores = graph.vertices.select("id", F.lit(1.0).alias("hub"))
-    with graph.forward_links() as forward, graph.reversed().forward_links() as backward:
+    coded = graph.coded
+    scores = coded.vertices.select("id", F.lit(1.0).alias("hub"))
+    with coded.forward_links() as forward, coded.reversed().forward_links() as backward:
         for iteration in range(1, iterations + 1):
             scores = backward.send(forward.send(scores, to_authority), to_hub)
             if iteration % STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
@@ -31,7 +32,7 @@ def hubs_and_authorities(graph: Graph, iterations: int = 10) -> DataFrame:
                 )
                 scaled = {name: F.col(name) / (total or 1.0) for name, total in totals.items()}
                 scores = scores.withColumns(scaled)
-    return scores
+    return graph.codes.decode(scores)
 
 
 def _weighted_sum(score: str) -> Column:

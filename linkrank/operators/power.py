@@ -105,8 +105,12 @@ def power_iteration(
     """
     if vertices is None:
         vertices = graph.vertices.select("id", "out_degree")
-    with graph.forward_links(link_values, single_use=steps <= 1) as links:
-        return advance(links, start_state(vertices, vectors), vectors, steps)
+    state = start_state(vertices, vectors)
+    if steps <= 1:
+        with graph.forward_links(link_values, single_use=True) as links:
+            return advance(links, state, vectors, steps)
+    with graph.coded.forward_links(link_values) as links:
+        return graph.codes.decode(advance(links, graph.codes.encode(state), vectors, steps))
 
 
 def rank_vertices(graph: Graph, settings: RankSettings) -> DataFrame:

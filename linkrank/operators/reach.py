@@ -40,12 +40,11 @@ def distances_from(graph: Graph, roots: DataFrame) -> DataFrame:
     state = graph.vertices.join(numbered, "id", "left").select(
         "id", F.col("root_number").alias("reach"), F.col("root_number").isNotNull().alias("is_new")
     )
-    reached = _run_wave(graph, state, received, is_ahead=reach.isNull()).select(
-        "id",
-        F.floor(reach / stride).cast("int").alias("distance"),
-        F.pmod(reach, F.lit(stride)).alias("root_number"),
-    )
-    hot = HotKeys.find(reached, ["root_number"], graph.vertex_count)
+    state = _run_wave(graph.coded, graph.codes.encode(state), received, is_ahead=reach.isNull())
+    distance = F.floor(reach / stride).cast("int").alias("distance")
+    root_number = F.pmod(reach, F.lit(stride)).alias("root_number")
+    reached = graph.codes.decode(state).select("id", distance, root_number)
+    hot = HotKeys.find(state.select(root_number), ["root_number"], graph.vertex_count)
     named = lookup(reached, numbered.withColumnRenamed("id", "nearest"), ["root_number"], hot=hot)
     return named.select("id", "distance", "nearest")
 
@@ -67,13 +66,14 @@ def peel_dead_ends(graph: Graph) -> DataFrame:
             ((lost > 0) & (lost == own("remaining"))).alias("is_new"),
         ]
 
-    state = graph.vertices.select(
+    state = graph.coded.vertices.select(
         "id",
         F.col("out_degree").alias("remaining"),
         F.lit(1).cast("long").alias("earliest_removal"),
         (F.col("out_degree") == 0).alias("is_new"),
     )
-    return _run_wave(graph.reversed(), state, received, is_ahead=remaining > 0).select(
+    state = _run_wave(graph.coded.reversed(), state, received, is_ahead=remaining > 0)
+    return graph.codes.decode(state).select(
         "id",
         F.when(remaining == 0, F.col("earliest_removal")).cast("int").alias("removed_in_round"),
         remaining.alias("remaining_out_degree"),

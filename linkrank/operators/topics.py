@@ -40,7 +40,7 @@ def rank_by_topic(
     """``topic``, ``id`` and ``rank`` for each vertex that a topic's rank has reached."""
     settings = RankSettings(iterations, damping)
     rankings = [roots.select("topic", "id", F.lit(0.0).alias("rank")).where(F.lit(False))]
-    with graph.forward_links() as links:
+    with graph.coded.forward_links() as links:
         for batch in _topic_batches(roots):
             # One bit per topic tells a vertex where it is a root, in a single column.
             bit = F.array_position(F.lit([row["topic"] for row in batch]), F.col("topic")) - 1
@@ -54,7 +54,8 @@ def rank_by_topic(
                 _rooted(f"rank_{i}", F.bit_get("root_of", F.lit(i)) == 1, row["count"], settings)
                 for i, row in enumerate(batch)
             ]
-            ranks = advance(links, start_state(vertices, vectors), vectors, iterations)
+            start = graph.codes.encode(start_state(vertices, vectors))
+            ranks = graph.codes.decode(advance(links, start, vectors, iterations))
             labels = {vector.name: row["topic"] for vector, row in zip(vectors, batch)}
             rankings.append(stack_vectors(ranks, labels, "topic").where(F.col("rank") > 0))
     return reduce(DataFrame.unionByName, rankings)

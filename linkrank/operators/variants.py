@@ -26,15 +26,15 @@ def rank_with_dead_end_spread(graph: Graph, iterations: int, damping: float = DA
     settings = RankSettings(iterations, damping, teleport_n=None)
     vector = RankVector.uniform(settings, graph.vertex_count)
     at_dead_ends = F.sum(F.when(F.col("out_degree") == 0, F.col("rank")))
-    with graph.forward_links() as links:
-        state = start_state(graph.vertices.select("id", "out_degree"), [vector])
+    with graph.coded.forward_links() as links:
+        state = start_state(graph.coded.vertices.select("id", "out_degree"), [vector])
         state, held = checkpoint_measured(state, rank=at_dead_ends)
         for _ in range(iterations):
             spread = damping * (held["rank"] or 0.0) / max(graph.vertex_count, 1)
             boosted = replace(vector, teleport=vector.teleport + spread)
             update = rank_update(links, [boosted], state.columns)
             state, held = checkpoint_measured(update(state), rank=at_dead_ends)
-    return state.select("id", "rank")
+    return graph.codes.decode(state.select("id", "rank"))
 
 
 def rank_weighted(edges: DataFrame, settings: RankSettings) -> DataFrame:

@@ -32,10 +32,11 @@ def random_walk_rank(
 
     A walk ends with probability ``1 - damping`` at each vertex, and always at a dead end.
     """
-    starts = graph.vertices.select("id", F.lit(walks_per_vertex).cast("long").alias("walkers"))
+    starts = graph.coded.vertices.select("id", F.lit(walks_per_vertex).alias("walkers"))
     max_steps = _steps_until(_UNFINISHED_SHARE, damping)
-    visits, total = _visits(graph, starts, graph.vertex_count, damping, seed, max_steps)
-    return visits.select("id", F.try_divide("visits", F.lit(total)).alias("rank"))
+    visits, total = _visits(graph.coded, starts, graph.vertex_count, damping, seed, max_steps)
+    rank = F.try_divide("visits", F.lit(total))
+    return graph.codes.decode(visits).select("id", rank.alias("rank"))
 
 
 def related_nodes(
@@ -52,19 +53,19 @@ def related_nodes(
     shuffled is bounded by the tolerance and the number of roots, whatever the graph's size.
     """
     walks = math.ceil(tolerance**-2)
-    starts = roots.select(
-        F.col("id").alias("root"), "id", F.lit(walks).cast("long").alias("walkers")
-    ).distinct()
+    starts = graph.codes.encode(roots.select("id").distinct())
+    starts = starts.select(F.col("id").alias("root"), "id", F.lit(walks).alias("walkers"))
     crowd_rows = roots.count() * min(walks, graph.vertex_count)
     # Walkers that are still on their way could add at most their own share to any score.
     unfinished = tolerance / 2
-    max_steps = _steps_until(unfinished, damping)
-    visits, _ = _visits(graph, starts, crowd_rows, damping, seed, max_steps, unfinished * walks)
+    max_steps, stragglers = _steps_until(unfinished, damping), unfinished * walks
+    visits, _ = _visits(graph.coded, starts, crowd_rows, damping, seed, max_steps, stragglers)
     scores = visits.where(F.col("id") != F.col("root")).select(
         "root", "id", (F.col("visits") * ((1 - damping) / walks)).alias("score")
     )
     best = top_per_group(scores, ["root"], [F.desc("score"), "id"], count)
-    return best.select("root", "id", "position", "score")
+    named = graph.codes.decode(graph.codes.decode(best), "root")
+    return named.select("root", "id", "position", "score")
 
 
 def _steps_until(share: float, damping: float) -> int:
@@ -99,7 +100,8 @@ def _visits(
     draw = uniform_draw(seed, "step", *place)
     walking = F.coalesce(F.sum(walkers), F.lit(0))
 
-    crowd, crowds, total = crowd.withColumn("step", F.lit(0)), [], 0
+    crowd = crowd.withColumns({"walkers": walkers.cast("long"), "step": F.lit(0)})
+    crowds, total = [], 0
     intervals, loop_size = _link_intervals(graph, damping), LoopSize(graph.edge_rows, crowd_rows)
     with link_table(intervals, graph.vertices, loop_size, graph.hot_sources) as links:
         for _ in range(max_steps + 1):

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank import Graph, RankSettings
-from linkrank.operators.power import RankVector, advance, rank_update, start_state
+from linkrank.operators.power import RankVector, advance, rank_update, rank_vertices, start_state
+from linkrank.plans import id_codes
 from linkrank.plans.lineage import shared_folder
 from linkrank.plans.link_table import LoopSize
 from linkrank.plans.ordering import (
@@ -22,7 +23,7 @@ from linkrank.plans.ordering import (
 )
 from linkrank.plans.skew import HotKeys, lookup, matching, repeat_rows
 from linkrank.queries import structure
-from tests.helpers import edge_frame, frame, rows_of
+from tests.helpers import by_id, edge_frame, frame, rows_of
 
 SKEWED = [("hot", number) for number in range(600)] + [("a", 2), ("a", 1), ("b", 7)]
 KEYED = "key STRING, value BIGINT"
@@ -82,6 +83,17 @@ def test_the_links_of_a_hot_source_are_spread(strained):
         assert largest_share(links.rows.where(F.col("src") == "hub")) < 0.65
 
 
+@pytest.mark.parametrize(("max_clashes", "id_type"), [(10, "bigint"), (1, "string")])
+def test_clashing_hashes_never_merge_vertices(spark, monkeypatch, max_clashes, id_type):
+    edges = edge_frame(spark, [(str(n), str(n * n % 23)) for n in range(1, 23)] + [("100", "1")])
+    expected = by_id(rank_vertices(Graph.from_edges(edges), RankSettings(2)), "rank")
+    monkeypatch.setattr(id_codes, "_first_hash", lambda name: F.length(name).cast("long"))
+    monkeypatch.setattr(id_codes, "MAX_CLASHES", max_clashes)
+    graph = Graph.from_edges(edges)
+    assert dict(graph.coded.vertices.dtypes)["id"] == id_type
+    assert by_id(rank_vertices(graph, RankSettings(2)), "rank") == pytest.approx(expected)
+
+
 def test_partitions_grow_with_the_data():
     assert LoopSize(0, 0).partitions(cores=8) == 2
     assert LoopSize(10**6, 10**5).partitions(cores=8) == 8
