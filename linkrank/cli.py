@@ -185,6 +185,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         args.settings = RankSettings(**given)
     except ValueError as error:
         args.fail(str(error))
+    if args.command is _step and args.teleport_n is None:
+        args.fail("a single step does not count nodes, so --teleport-n must be a number")
     return args
 
 

@@ -21,7 +21,7 @@ def node_embeddings(graph: Graph, dimensions: int = 32, steps: int = 3, seed: in
     """
     names = [f"x{dimension}" for dimension in range(dimensions)]
     length = F.sqrt(sum((F.col(name) * F.col(name) for name in names), F.lit(0.0)))
-    state = graph.vertices.select(
+    state = graph.coded.vertices.select(
         "id",
         F.pow(F.col("in_degree") + F.col("out_degree") + 1, -0.5).alias("voice"),
         *[(uniform_draw(seed, "id", F.lit(name)) - 0.5).alias(name) for name in names],
@@ -31,9 +31,10 @@ def node_embeddings(graph: Graph, dimensions: int = 32, steps: int = 3, seed: in
     received = [F.sum(F.col(name) * weight).alias(name) for name in names]
     received.append(own("voice").alias("voice"))
     scale = F.coalesce(F.try_divide("voice", length), F.lit(0.0))
-    with graph.two_way_links() as links:
+    with graph.coded.two_way_links() as links:
         for _ in range(steps):
             state = links.send(state.withColumn("scale", scale), received)
         state = checkpoint(state.withColumn("length", length))
     unit = [F.coalesce(F.try_divide(name, "length"), F.lit(0.0)) for name in names]
-    return state.select("id", F.array(*unit).cast("array<float>").alias("vector"))
+    vectors = state.select("id", F.array(*unit).cast("array<float>").alias("vector"))
+    return graph.codes.decode(vectors)

@@ -59,10 +59,11 @@ class LinkSuggester:
         """``src``, ``position`` from 1 and ``dst``, likeliest first."""
         sites = self._pairs.where(F.col("host").isNotNull()).groupBy("host")
         inward, outward = F.sum("inward"), F.sum("outward")
-        habit = (inward + self._inward_habit * _PRIOR_LINKS) / (inward + outward + _PRIOR_LINKS)
+        prior = self._inward_habit * _PRIOR_LINKS
+        inward_odds = (inward + prior) / (outward + (_PRIOR_LINKS - prior))
         # Dividing a source's scores by its chance of linking outward keeps their order, and
         # leaves the scores of the web's list the same for every source.
-        site_scales = sites.agg(F.try_divide(habit / (1 - habit), inward).alias("scale"))
+        site_scales = sites.agg(F.try_divide(inward_odds, inward).alias("scale"))
 
         targets = self._pairs.groupBy("dst", F.col("dst_host").alias("host"))
         popularity = stage(

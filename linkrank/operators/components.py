@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
+from linkrank.operators.reach import peel_dead_ends, surviving_pairs
 from linkrank.plans.lineage import checkpoint, checkpoint_measured, stage
 from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, own
 from linkrank.plans.skew import HotKeys, lookup
@@ -113,23 +114,27 @@ def _strong_labels(graph: Graph) -> DataFrame:
     settled, plain_steps = [], _STEPS_BEFORE_JUMPS
     while True:
         with graph.two_way_links() as links:
-            state = _spread_both_ways(links, labelled, graph, plain_steps)
+            state, steps = _spread_both_ways(links, labelled, graph, plain_steps)
             settled.append(state.where(is_settled).select("id", final_label.alias("label")))
             unsettled = state.where(~is_settled)
             if unsettled.isEmpty():
                 return reduce(DataFrame.unionByName, settled)
             rest = stage(_open_links(links, unsettled, graph))
-        graph = Graph.from_link_rows(rest, label=F.max("label"))
+        graph = _labelled_graph(rest)
+        if steps > _STEPS_BEFORE_JUMPS + STEPS_PER_CHECKPOINT:
+            # A pass only cuts a long chain into pieces, whereas peeling removes them at once.
+            loners, graph = _peel(graph)
+            settled.append(loners)
         labelled, plain_steps = graph.vertices, STEPS_PER_CHECKPOINT
 
 
 def _spread_both_ways(
     links: LinkTable, labelled: DataFrame, graph: Graph, plain_steps: int
-) -> DataFrame:
-    """Find each vertex's ``upstream`` and ``downstream`` label, jumping after ``plain_steps``.
+) -> tuple[DataFrame, int]:
+    """Each vertex's ``upstream`` and ``downstream`` label, and the steps that finding them took.
 
-    The same steps trim chains: a vertex whose in-degree or out-degree is 0 is on no cycle, so
-    its neighbours stop counting their edges with it.
+    Labels start to jump after ``plain_steps``. The same steps trim chains: a vertex whose
+    in-degree or out-degree is 0 is on no cycle, so its neighbours stop counting edges with it.
     """
     is_home, just_trimmed = F.col("is_home"), F.col("just_trimmed")
 
@@ -164,9 +169,9 @@ def _spread_both_ways(
     while True:
         state = links.send(state, received, senders=has_news, steps=STEPS_PER_CHECKPOINT)
         state, progress = checkpoint_measured(state, moved=F.count_if("moved"))
-        if not progress["moved"]:
-            return state
         steps += STEPS_PER_CHECKPOINT
+        if not progress["moved"]:
+            return state, steps
         if steps > plain_steps:
             state = _jump(_jump(state, graph), graph)
 
@@ -182,8 +187,17 @@ def _jump(state: DataFrame, graph: Graph) -> DataFrame:
     return stage(jumped.withColumn("moved", F.lit(True)))
 
 
+def _peel(graph: Graph) -> tuple[DataFrame, Graph]:
+    """``id`` and ``label`` of the vertices that lead to no cycle, and the graph of the others."""
+    peeled = peel_dead_ends(graph)
+    labels = peeled.join(graph.vertices.select("id", "label"), "id")
+    survives = F.col("remaining_out_degree") > 0
+    rest = _with_labels(surviving_pairs(graph, peeled), labels.where(survives))
+    return labels.where(~survives).select("id", "label"), _labelled_graph(stage(rest))
+
+
 def _open_links(links: LinkTable, open_vertices: DataFrame, graph: Graph) -> DataFrame:
-    """The edges that may lie inside a component, and a row with the ``label`` of each vertex."""
+    """The edges that may lie inside a component, with the labels of the open vertices."""
     sides = F.struct("upstream", "downstream")
     leaving = links.along_links(open_vertices).where(F.col("forward") > 0)
     targets = open_vertices.select(F.col("id").alias("dst"), sides.alias("dst_sides"))
@@ -195,5 +209,14 @@ def _open_links(links: LinkTable, open_vertices: DataFrame, graph: Graph) -> Dat
         graph.hot_targets,
     )
     kept = edges.where(F.col("src_sides") == F.col("dst_sides")).select("src", "dst", "copies")
-    labels = open_vertices.select(F.col("id").alias("dst"), "label")
-    return kept.unionByName(labels, allowMissingColumns=True)
+    return _with_labels(kept, open_vertices)
+
+
+def _with_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``pairs``, and a link from nowhere that carries the ``label`` of each vertex."""
+    carriers = labels.select(F.col("id").alias("dst"), "label")
+    return pairs.unionByName(carriers, allowMissingColumns=True)
+
+
+def _labelled_graph(rows: DataFrame) -> Graph:
+    return Graph.from_link_rows(rows, label=F.max("label"))

@@ -87,15 +87,15 @@ def approx_supporters(graph: Graph, max_hops: int = 3) -> DataFrame:
     """
     names = [str(hops) for hops in range(1, max_hops + 1)]
     estimate = F.hll_sketch_estimate("sketch")
-    with graph.forward_links() as links:
+    with graph.coded.forward_links() as links:
         direct = [_sketch("src", SUPPORTER_PRECISION).alias("sketch")]
-        state = links.send(graph.vertices.select("id"), direct).withColumn(names[0], estimate)
+        state = links.send(graph.coded.vertices.select("id"), direct).withColumn(names[0], estimate)
         for done, name in enumerate(names[1:], start=1):
             kept = [own(earlier).alias(earlier) for earlier in names[:done]]
             state = links.send(state, [F.hll_union_agg("sketch").alias("sketch"), *kept])
             state = state.withColumn(name, F.greatest(estimate, names[done - 1]))
         state = checkpoint(state.drop("sketch"))
-    counts = state.unpivot("id", names, "hops", "supporters")
+    counts = graph.codes.decode(state).unpivot("id", names, "hops", "supporters")
     return counts.withColumn("hops", F.col("hops").cast("int"))
 
 

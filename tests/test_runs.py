@@ -122,10 +122,10 @@ def test_a_query_keeps_its_result_and_its_files(spark, awkward_crawl, tmp_path):
 
 @pytest.mark.parametrize(
     "argv",
-    [[], ["rank"], ["rank", "a"], ["rank", "a", "b", "c"], ["rank", "a", "b", "--n", "0"]],
+    ["", "rank", "rank in", "rank in out more", "rank in out --n 0", "step in out --teleport-n n"],
 )
 def test_wrong_arguments_print_the_usage_and_exit_with_2(argv, capsys):
     with pytest.raises(SystemExit) as stopped:
-        main(argv)
+        main(argv.split())
     assert stopped.value.code == 2
     assert "usage: linkrank" in capsys.readouterr().err
