@@ -7,9 +7,10 @@ executor costs a re-read and never the job.
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 from typing import Any
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,6 +18,8 @@ from linkrank.sources import folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_DISCARDS: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, made ready for ``checkpoint()``.
@@ -36,13 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _scratch_root(spark: SparkSession, parent: str) -> str:
-    return folders.make_temporary(spark, parent)
+def _scratch_folder(spark: SparkSession, parent: str) -> folders.ScratchFolder:
+    return folders.ScratchFolder(spark, parent)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there goes when the application ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    return _scratch_folder(spark, shared_folder(spark)).new_path(label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -64,9 +67,19 @@ def stage(rows: DataFrame) -> DataFrame:
     itself: the table is compact, columns can be pruned, and its size is known, not estimated.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    scratch = _scratch_folder(spark, shared_folder(spark))
+    path = scratch.new_path("stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _DISCARDS[staged] = partial(scratch.discard, path)
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables from ``stage`` that nothing will read again. Others are ignored."""
+    for table in tables:
+        if discard := _DISCARDS.pop(table, None):
+            discard()
 
 
 def stage_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

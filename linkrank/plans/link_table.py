@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.plans.skew import SALT, HotKeys
+from linkrank.session import temporary_settings
 
 # Steps chained into one job. It bounds both the plan's depth and the work to redo after a loss.
 STEPS_PER_CHECKPOINT = 5
@@ -146,8 +147,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _loop_settings(spark: SparkSession, size: LoopSize) -> Iterator[None]:
+def _loop_settings(spark: SparkSession, size: LoopSize) -> AbstractContextManager[None]:
     """Pin the plan of a step while a loop runs, then restore the session's settings.
 
     Every shuffle must match the partitioning of the cached links, so adaptive execution could
@@ -159,11 +159,4 @@ def _loop_settings(spark: SparkSession, size: LoopSize) -> Iterator[None]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    previous = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
+    return temporary_settings(spark, settings)

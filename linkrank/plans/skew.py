@@ -31,6 +31,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether a table of this measured size is small enough to send to every executor."""
+    return size_in_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _key_hash(key: Sequence[str]) -> Column:
     # Hashed as text, so that the two sides of a join agree even if their integer widths differ.
     return F.xxhash64(*[F.col(name).cast("string") for name in key])
@@ -141,8 +146,7 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BROADCAST_BYTES_PER_ROW
     keys, size = checkpoint_measured(keys.distinct(), bytes=F.sum(row_bytes))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-    if (size["bytes"] or 0) <= limit:
+    if may_broadcast(rows.sparkSession, size["bytes"] or 0):
         return rows.join(F.broadcast(keys), keys.columns, "semi")
     return lookup(rows, keys, keys.columns, "semi")
 

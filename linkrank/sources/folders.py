@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
@@ -68,10 +69,32 @@ def writer(rows: DataFrame, folder: str, mode: str = "overwrite") -> DataFrameWr
     return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def make_temporary(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent`` that is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/linkrank-{uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+class ScratchFolder:
+    """A new folder inside ``parent`` that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self._root = f"{parent.rstrip('/')}/linkrank-{uuid4().hex}"
+        self._handed_out: set[str] = set()
+        file_system, location = _resolve(spark, self._root)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def new_path(self, label: str) -> str:
+        """An unused path inside the folder."""
+        path = f"{self._root}/{label}-{uuid4().hex}"
+        self._handed_out.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove what lies at a path from ``new_path``. Any other path is a ``KeyError``."""
+        self._handed_out.remove(path)
+        file_system, location = _resolve(self._spark, path)
+        file_system.delete(location, True)
