@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import bpe
 from linkrank.llm.exact_dedup import exact_groups
+from linkrank.llm.minhash import MinHash
+from linkrank.llm.near_dedup import near_groups
 from linkrank.llm.plans import text_or_empty
+from linkrank.llm.repeats import remove_repeats
 from linkrank.llm.token_counts import count_tokens
 from linkrank.sources.tables import table_path
 
@@ -66,3 +69,20 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
     return exact_groups(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing 80% of their four-word shingles."""
+    return near_groups(load_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select(
+        "doc_id",
+        _n_bytes(),
+        (_n_bytes() - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

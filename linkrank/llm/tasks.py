@@ -43,7 +43,7 @@ def column_function(
     result_type: str,
     portion: int = PORTION_BYTES,
 ) -> Callable[[Column], Column]:
-    """An Arrow UDF over a column of texts or lists, none of them null.
+    """An Arrow UDF over texts, lists, or structs that begin with one. None of them may be null.
 
     ``model`` is broadcast, so its size must not depend on the data. ``compute`` gets it together
     with about ``portion`` bytes or list elements at a time, and returns one value per row.
@@ -117,6 +117,8 @@ def map_groups(
 
 
 def _sizes(column: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(column.type):
+        return _sizes(column.field(0))
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return measure(column).fill_null(0).to_numpy()
 
