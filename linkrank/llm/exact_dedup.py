@@ -83,7 +83,8 @@ class HashIndex:
         is_heavy = F.col("bytes") > capacity * _HEAVY_SHARE
         pages = F.ceil(F.col("bytes") / (capacity * _HEAVY_SHARE)).alias("pages")
         heavy, found = settle_measured(loads.where(is_heavy).select("key", pages), keys=F.count("*"))
-        grown, depth = _grow_directory(loads.where(~is_heavy), capacity, tasks.bit_length() - 1)
+        first_depth = max(1, tasks.bit_length() - 1)
+        grown, depth = _grow_directory(loads.where(~is_heavy), capacity, first_depth)
         directory = _store(grown, f"{path}/directory")
         placed = (
             keyed.withColumn("slot", _slot(depth))
@@ -141,7 +142,7 @@ def _text() -> Column:
 
 
 def _slot(depth: int) -> Column:
-    return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned("key", 64 - depth)
 
 
 def _grow_directory(loads: DataFrame, capacity: int, depth: int) -> tuple[DataFrame, int]:
