@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import bpe
 from linkrank.llm.exact_dedup import exact_groups
+from linkrank.llm.main_text import extract_main_text
 from linkrank.llm.minhash import MinHash
 from linkrank.llm.near_dedup import near_groups
+from linkrank.llm.packing import pack_sequences
+from linkrank.llm.pii import find_personal_data
+from linkrank.llm.pii_rules import RULE_KINDS
 from linkrank.llm.plans import text_or_empty
+from linkrank.llm.pu_learning import PuClassifier
+from linkrank.llm.quality import PASS_MARK, score_quality, train_quality_model
 from linkrank.llm.repeats import remove_repeats
 from linkrank.llm.token_counts import count_tokens
+from linkrank.llm.top_k import quantised, top_inner_products
 from linkrank.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -86,3 +93,84 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def _is_held_out() -> Column:
+    """A quarter of the documents, whose labels are kept for judging the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> PuClassifier:
+    """A model that trusts the documents which all their labels call good, unless held out."""
+    labels = load_table(docs.sparkSession, data_dir, "labels").where(~_is_held_out())
+    worst = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return train_quality_model(docs, worst.where(F.col("quality") == 1))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out."""
+    docs = load_table(spark, data_dir, "documents")
+    return score_quality(docs, quality_model(docs, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= PASS_MARK).cast("int").alias("predicted"),
+    )
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` in sequences of one context. Identical texts count as one cluster."""
+    counted = count_tokens(docs, tokenizer_path(PIECE_TOKENIZER))
+    return pack_sequences(counted.withColumn("cluster", F.xxhash64("text")), CONTEXT_TOKENS)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences that mix their sources."""
+    return pack_documents(load_table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(load_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND c.vec_id <> q.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products, over all embeddings, of those whose id 50 divides."""
+    vectors = load_table(spark, data_dir, "embeddings").withColumn("vector", quantised("embedding"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the rules find, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        items = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop))
+        return F.concat_ws(",", items)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_personal_data(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULE_KINDS],
+        F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
