@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegralType
 from linkrank.functions.nodes import is_node, node_or_null, number_or_null
 from linkrank.plans.id_codes import IdCodes
 from linkrank.plans.lineage import checkpoint_measured
-from linkrank.plans.link_table import LinkTable, LoopSize, link_table
+from linkrank.plans.link_table import STATE_ROW_BYTES, LinkTable, LoopSize, link_table
 from linkrank.plans.skew import HotKeys, hot_key_rows
 from linkrank.settings import NO_NODE
 
@@ -220,12 +220,16 @@ class Graph:
         )
 
     def forward_links(
-        self, values: Mapping[str, Column] | None = None, *, single_use: bool = False
+        self,
+        values: Mapping[str, Column] | None = None,
+        state_row_bytes: int = STATE_ROW_BYTES,
+        *,
+        single_use: bool = False,
     ) -> AbstractContextManager[LinkTable]:
         """A link table along the edges, whose link values are ``values`` or else ``copies``."""
         values = values or {"copies": F.col("copies")}
         links = self.edges.withColumns(values).select("src", "dst", *values)
-        size = LoopSize(self.edge_rows, self.vertex_count)
+        size = LoopSize(self.edge_rows, self.vertex_count, state_row_bytes)
         return link_table(links, self.vertices, size, self.hot_sources, single_use=single_use)
 
     def two_way_links(self) -> AbstractContextManager[LinkTable]:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph, link_rows
-from linkrank.plans.lineage import checkpoint
-from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, own
+from linkrank.plans.lineage import checkpoint, release, stage_if_shuffled
+from linkrank.plans.link_table import STATE_ROW_BYTES, STEPS_PER_CHECKPOINT, LinkTable, own
 from linkrank.settings import DAMPING, NO_NODE, RankSettings
 
 # Rankings computed side by side. More would widen every shuffled row for little further gain.
@@ -106,10 +106,11 @@ def power_iteration(
     if vertices is None:
         vertices = graph.vertices.select("id", "out_degree")
     state = start_state(vertices, vectors)
+    row_bytes = STATE_ROW_BYTES + 8 * (len(vectors) - 1)
     if steps <= 1:
-        with graph.forward_links(link_values, single_use=True) as links:
+        with graph.forward_links(link_values, row_bytes, single_use=True) as links:
             return advance(links, state, vectors, steps)
-    with graph.coded.forward_links(link_values) as links:
+    with graph.coded.forward_links(link_values, row_bytes) as links:
         return graph.codes.decode(advance(links, graph.codes.encode(state), vectors, steps))
 
 
@@ -126,8 +127,12 @@ def rank_edges(
 
     Integer ids are cheaper to join and shuffle, so they become text only in the result.
     """
-    graph = Graph.from_link_rows(link_rows(rows, sentinel, keep_numbers=True))
-    return rank_vertices(graph, settings).withColumn("id", F.col("id").cast("string"))
+    # The loop reads the edges again, and without adaptive execution to even out their joins.
+    links = link_rows(rows, sentinel, keep_numbers=True).select("src", "dst", "copies")
+    links = stage_if_shuffled(links)
+    ranks = rank_vertices(Graph.from_link_rows(links), settings)
+    release(links)
+    return ranks.withColumn("id", F.col("id").cast("string"))
 
 
 def stack_vectors(

@@ -10,7 +10,7 @@ from linkrank.functions.text import split_tokens
 from linkrank.operators.graph import Graph, clean_edges
 from linkrank.operators.hosts import cross_host_pairs
 from linkrank.plans.lineage import checkpoint
-from linkrank.plans.link_table import own
+from linkrank.plans.link_table import STATE_ROW_BYTES, own
 
 # A sketch of 2**p registers has a standard error of 1.04 / sqrt(2**p): 0.8% and 4.6% here.
 COUNT_PRECISION = 14
@@ -87,7 +87,8 @@ def approx_supporters(graph: Graph, max_hops: int = 3) -> DataFrame:
     """
     names = [str(hops) for hops in range(1, max_hops + 1)]
     estimate = F.hll_sketch_estimate("sketch")
-    with graph.coded.forward_links() as links:
+    row_bytes = STATE_ROW_BYTES + 2**SUPPORTER_PRECISION
+    with graph.coded.forward_links(state_row_bytes=row_bytes) as links:
         direct = [_sketch("src", SUPPORTER_PRECISION).alias("sketch")]
         state = links.send(graph.coded.vertices.select("id"), direct).withColumn(names[0], estimate)
         for done, name in enumerate(names[1:], start=1):

@@ -6,8 +6,11 @@ executor costs a re-read and never the job.
 
 from __future__ import annotations
 
+import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -19,6 +22,8 @@ from linkrank.sources import folders
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _DISCARDS: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("staged tables")
+_SHUFFLING_NODE = re.compile(r"^[ :+-]*(?:Join|Aggregate|Window|Sort) ", re.MULTILINE)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,9 +77,16 @@ def stage(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     staged = spark.read.schema(rows.schema).parquet(path)
     _DISCARDS[staged] = partial(scratch.discard, path)
+    _SCOPE.get([]).append(staged)
     return staged
 
 
+def stage_if_shuffled(rows: DataFrame) -> DataFrame:
+    """``stage`` rows that it takes a shuffle to compute. A mere scan is cheaper to repeat."""
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    return stage(rows) if _SHUFFLING_NODE.search(plan) else rows
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables from ``stage`` that nothing will read again. Others are ignored."""
     for table in tables:
@@ -82,6 +94,18 @@ def release(*tables: DataFrame) -> None:
             discard()
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """``release`` all tables staged in a block or a function that stores its results elsewhere."""
+    tables: list[DataFrame] = []
+    token = _SCOPE.set(tables)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        release(*tables)
+
+
 def stage_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``stage``, also returning aggregates of the rows that are taken in the same pass."""
     observed, observation = _observe(rows, metrics)

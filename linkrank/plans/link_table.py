@@ -20,11 +20,13 @@ from linkrank.session import temporary_settings
 
 # Steps chained into one job. It bounds both the plan's depth and the work to redo after a loss.
 STEPS_PER_CHECKPOINT = 5
+# An id and a few numbers in the hash table of a join.
+STATE_ROW_BYTES = 64
 
 _MIN_TASK_ROWS = 20_000
 _USUAL_TASK_ROWS = 2_000_000
 _MAX_TASK_ROWS = 40_000_000
-_MAX_TASK_STATE_ROWS = 2_000_000
+_MAX_TASK_STATE_BYTES = 128_000_000
 _TASKS_PER_CORE = 4
 
 
@@ -34,6 +36,7 @@ class LoopSize:
 
     link_rows: int
     state_rows: int
+    state_row_bytes: int = STATE_ROW_BYTES
 
     def partitions(self, cores: int) -> int:
         """The number of partitions to run the loop in.
@@ -47,7 +50,7 @@ class LoopSize:
             min(cores, rows // _MIN_TASK_ROWS),
             cores * min(_TASKS_PER_CORE, rows // (cores * _USUAL_TASK_ROWS)),
             math.ceil(rows / _MAX_TASK_ROWS),
-            math.ceil(self.state_rows / _MAX_TASK_STATE_ROWS),
+            math.ceil(self.state_rows * self.state_row_bytes / _MAX_TASK_STATE_BYTES),
         )
 
 

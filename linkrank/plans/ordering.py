@@ -55,12 +55,8 @@ def with_group_position(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1, without gaps."""
-    small, large = _split_groups(rows, group, hot)
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    numbered = small.withColumn(name, position.cast("long"))
-    if large is None:
-        return numbered
-    return numbered.unionByName(_ranged_position(large, group, order, name))
+    counted = running_totals(rows, group, order, {ROW_ID: F.lit(1)}, hot)
+    return counted.withColumnRenamed(f"running_{ROW_ID}", name).drop(f"total_{ROW_ID}")
 
 
 def running_totals(
@@ -161,16 +157,18 @@ def _ranged_totals(
     )
     block = [*group, _RANGE]
     block_sums = {name: F.col(f"_block_{name}") for name in values}
-    # One row per range, and one more for each of the few hot groups: safe to broadcast.
-    blocks = (
+    # At most one group runs on from each range into the next, so these are safe to broadcast.
+    straddling = (
         ranged.groupBy(*block)
         .agg(*[F.sum(value).alias(f"_block_{name}") for name, value in values.items()])
-        .withColumns(_window_sums(group, [_RANGE], block_sums))
+        .withColumns(_window_sums(group, [_RANGE], {**block_sums, _RANGE: F.lit(1)}))
+        .where(F.col(f"total_{_RANGE}") > 1)
     )
     within_block = _window_sums(block, order, values)
     sums = []
     for name, block_sum in block_sums.items():
-        running = f"running_{name}"
-        sums.append((F.col(running) - block_sum + within_block[running]).alias(running))
-        sums.append(F.col(f"total_{name}"))
-    return ranged.join(F.broadcast(blocks), block).select(*rows.columns, *sums)
+        running, total = f"running_{name}", f"total_{name}"
+        before = F.coalesce(F.col(running) - block_sum, F.lit(0))
+        sums.append((before + within_block[running]).alias(running))
+        sums.append(F.coalesce(total, within_block[total]).alias(total))
+    return ranged.join(F.broadcast(straddling), block, "left").select(*rows.columns, *sums)

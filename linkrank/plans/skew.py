@@ -9,21 +9,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.plans.lineage import checkpoint_measured
+from linkrank.plans.lineage import stage_measured
 
 HOT_KEY_ROWS = "spark.linkrank.hotKeyRows"
 BROADCAST_BYTES = "spark.linkrank.broadcastBytes"
 DEFAULT_HOT_KEY_ROWS = 100_000
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
-# Only the heaviest keys are split. Any other holds under 1 / MAX_HOT_KEYS of the rows and
-# takes the ordinary path, which gives the same result.
+# The heaviest keys are listed one by one, and any further ones in a table of bounded size.
 MAX_HOT_KEYS = 2_000
+MAX_TAIL_SLOTS = 2**20
 
 SALT = "_salt"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BROADCAST_BYTES_PER_ROW = 64
+_TAIL_SLOTS_PER_PIECE = 8
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -49,30 +50,28 @@ class HotKeys:
     an ordinary key take the salted path.
 
     Attributes:
-        salts: For each hot key's hash, the number of pieces to split it into.
+        salts: For the hash of each of the heaviest keys, the number of pieces to split it into.
+        tail: A byte per slot, for the other hot keys. If the slot that a key hashes to holds ``b``,
+            the key is split into ``2**b`` pieces, and it is not hot if that is 1.
     """
 
     salts: Mapping[int, int] = field(default_factory=dict)
+    tail: bytes = b""
 
     def __bool__(self) -> bool:
         return bool(self.salts)
 
-    @property
-    def is_complete(self) -> bool:
-        """Whether no key above the threshold had to be left out."""
-        return len(self.salts) < MAX_HOT_KEYS
-
     @classmethod
     def from_sizes(cls, sizes: DataFrame, key: Sequence[str], size: Column) -> HotKeys:
-        """Pick the hot keys from a table that has one row per key."""
+        """Pick all the hot keys from a table that has one row per key."""
         limit = hot_key_rows(sizes.sparkSession)
-        heaviest = (
-            sizes.select(_key_hash(key).alias("hash"), size.alias("size"))
-            .where(F.col("size") > limit)
-            .orderBy(F.desc("size"))
-            .limit(MAX_HOT_KEYS)
-        )
-        return cls({row["hash"]: math.ceil(2 * row["size"] / limit) for row in heaviest.collect()})
+        pieces = F.ceil(2 * size / limit).alias("pieces")
+        hot = sizes.where(size > limit).select(_key_hash(key).alias("hash"), pieces)
+        heaviest = hot.orderBy(F.desc("pieces"), "hash").take(MAX_HOT_KEYS + 1)
+        salts = dict(heaviest[:MAX_HOT_KEYS])
+        if len(heaviest) <= MAX_HOT_KEYS:
+            return cls(salts)
+        return cls(salts, _tail_slots(hot.where(~F.col("hash").isin(list(salts)))))
 
     @classmethod
     def weighed(cls, rows: DataFrame, key: Sequence[str], weight: Column) -> HotKeys:
@@ -95,7 +94,7 @@ class HotKeys:
 
     def holds(self, key: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
-        return _key_hash(key).isin(list(self.salts))
+        return self._is_listed(key) | (self._tail_pieces(key) > 1)
 
     def one_salt(self, key: Sequence[str], spread_by: Sequence[str]) -> Column:
         """The piece of its key that a row belongs to. It is stable across task retries."""
@@ -107,7 +106,32 @@ class HotKeys:
 
     def _pieces(self, key: Sequence[str]) -> Column:
         entries = ", ".join(f"{hashed}L, {pieces}L" for hashed, pieces in self.salts.items())
-        return F.when(self.holds(key), F.expr(f"map({entries})")[_key_hash(key)]).otherwise(1)
+        listed = F.when(self._is_listed(key), F.expr(f"map({entries})")[_key_hash(key)])
+        return listed.otherwise(self._tail_pieces(key))
+
+    def _is_listed(self, key: Sequence[str]) -> Column:
+        return _key_hash(key).isin(list(self.salts))
+
+    def _tail_pieces(self, key: Sequence[str]) -> Column:
+        if not self.tail:
+            return F.lit(1)
+        slot = F.pmod(_key_hash(key), F.lit(len(self.tail))).cast("int")
+        bits = F.ascii(F.substring(F.lit(self.tail), slot + 1, 1).cast("string"))
+        return F.call_function("shiftleft", F.lit(1), bits)
+
+
+def _tail_slots(hot: DataFrame) -> bytes:
+    """``HotKeys.tail`` for keys with a ``hash`` and a wanted number of ``pieces``.
+
+    An ordinary key that shares a slot is split as well, so there are several slots per piece. If
+    that would be too many slots, the pieces grow instead.
+    """
+    wanted = _TAIL_SLOTS_PER_PIECE * (hot.agg(F.sum("pieces")).first()[0] or 1)
+    tail = bytearray(min(wanted, MAX_TAIL_SLOTS))
+    slots = hot.groupBy(F.pmod("hash", F.lit(len(tail)))).agg(F.max("pieces"))
+    for slot, pieces in slots.collect():
+        tail[slot] = max(1, math.ceil(math.log2(pieces * len(tail) / wanted)))
+    return bytes(tail)
 
 
 def lookup(
@@ -145,7 +169,7 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     scanned; otherwise both sides are shuffled.
     """
     row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BROADCAST_BYTES_PER_ROW
-    keys, size = checkpoint_measured(keys.distinct(), bytes=F.sum(row_bytes))
+    keys, size = stage_measured(keys.distinct(), bytes=F.sum(row_bytes))
     if may_broadcast(rows.sparkSession, size["bytes"] or 0):
         return rows.join(F.broadcast(keys), keys.columns, "semi")
     return lookup(rows, keys, keys.columns, "semi")
