@@ -7,6 +7,7 @@ The names here cover a ranking from end to end. The other analyses are in ``link
 from linkrank.jobs.rank_run import rank_edge_folder, restart_run, resume_state_folder
 from linkrank.operators.adjacency import adjacency, out_degree
 from linkrank.operators.graph import Graph, clean_edges, count_nodes, node_mentions, vertices
+from linkrank.operators.paged import PagedState
 from linkrank.operators.power import rank_vertices
 from linkrank.operators.state import (
     attach_links,
@@ -37,6 +38,7 @@ from linkrank.sources.text import (
 
 __all__ = [
     "Graph",
+    "PagedState",
     "RankSettings",
     "adjacency",
     "attach_links",

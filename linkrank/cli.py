@@ -66,6 +66,7 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
         n=args.n,
         sentinel=args.sentinel,
         quarantine=args.quarantine,
+        paged=args.paged,
     )
     print(f"n = {n}")
 
@@ -79,12 +80,15 @@ def _step(spark: SparkSession, args: argparse.Namespace) -> None:
         damping=args.damping,
         teleport_n=args.teleport_n,
         quarantine=args.quarantine,
+        paged=args.paged,
     )
 
 
 def _sort(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a saved state into a sorted ranking."""
-    stages.sort_folder(spark, args.source, args.output, quarantine=args.quarantine)
+    stages.sort_folder(
+        spark, args.source, args.output, quarantine=args.quarantine, paged=args.paged
+    )
 
 
 def _check_edges(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +151,7 @@ _ARGUMENTS = {
         "help": f"the id that means no node; empty for none (default {NO_NODE})",
     },
     "--quarantine": {"metavar": "FOLDER", "help": "put malformed lines here instead of failing"},
+    "--paged": {"action": "store_true", "help": "keep states as tables, for lists of any length"},
     "--restart": {"action": "store_true", "help": "keep the states that a stopped run finished"},
     "--interval": {"help": "how often to look, such as '5 minutes'; by default stop when done"},
 }
@@ -158,9 +163,9 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "rank-table": (_rank_table, [*_PATHS, *_UPDATES, "--n", "--sentinel"]),
     "watch": (_watch, [*_PATHS, *_UPDATES, "--interval"]),
     "count": (_count, ["source", "--sentinel"]),
-    "init": (_init, [*_PATHS, "--n", "--sentinel", "--quarantine"]),
-    "step": (_step, [*_PATHS, "--damping", "--teleport-n", "--quarantine"]),
-    "sort": (_sort, [*_PATHS, "--quarantine"]),
+    "init": (_init, [*_PATHS, "--n", "--sentinel", "--quarantine", "--paged"]),
+    "step": (_step, [*_PATHS, "--damping", "--teleport-n", "--quarantine", "--paged"]),
+    "sort": (_sort, [*_PATHS, "--quarantine", "--paged"]),
     "check-edges": (_check_edges, _PATHS),
     "check-state": (_check_state, _PATHS),
     "load-edges": (_load_edges, [*_PATHS, "--sentinel", "--quarantine"]),

@@ -60,7 +60,8 @@ def edge_line(src: Column, dst: Column) -> Column:
 
 def state_line(node: Column, rank: Column, links: Column) -> Column:
     """``id<TAB>rank``, then a space and an id per link. The rank reads back without loss."""
-    return F.concat_ws("\t", require_token(node), F.concat_ws(" ", rank.cast("string"), links))
+    values = F.concat_ws(" ", rank.cast("string"), F.transform(links, require_token))
+    return F.concat_ws("\t", require_token(node), values)
 
 
 def ranking_line(rank: Column, node: Column) -> Column:

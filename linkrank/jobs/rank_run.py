@@ -18,12 +18,12 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import link_lists, with_ranks
 from linkrank.operators.graph import Graph
 from linkrank.operators.power import RankVector, start_state
 from linkrank.operators.state import each_update, first_update
+from linkrank.plans.lineage import staging_scope
 from linkrank.plans.link_table import cached
 from linkrank.settings import NO_NODE, RankSettings
 from linkrank.sources import folders, text
@@ -81,6 +81,7 @@ class RunReport:
     resumed_after: int | None = None
 
 
+@staging_scope()
 def rank_edge_folder(
     spark: SparkSession,
     source: str,
@@ -94,7 +95,7 @@ def rank_edge_folder(
     run = _run_folder(spark, source, output, quarantine)
     # Tokens after the second matter only to the count, which a given n makes needless.
     read = text.read_edge_tokens if settings.n is None else text.read_edges
-    graph = Graph.from_edges(read(spark, source, quarantine), sentinel)
+    graph = Graph.from_edges(read(spark, source, quarantine, staged=True), sentinel)
     node_count = _begin(spark, run, _identity(spark, source, settings, sentinel), graph)
     vector = RankVector.uniform(settings, node_count)
     ranks = start_state(graph.vertices.select("id", "out_degree"), [vector])
@@ -102,6 +103,7 @@ def rank_edge_folder(
     return RunReport(run, node_count)
 
 
+@staging_scope()
 def resume_state_folder(
     spark: SparkSession,
     source: str,
@@ -112,7 +114,7 @@ def resume_state_folder(
 ) -> RunReport:
     """Apply further updates to the saved state in ``source``, which is left as it is."""
     run = _run_folder(spark, source, output, quarantine)
-    state = text.read_state(spark, source, quarantine)
+    state = text.read_state(spark, source, quarantine, staged=True)
     graph, ranks = first_update(state, settings)
     node_count = _begin(spark, run, _identity(spark, source, settings, None), graph)
     if settings.iterations == 0:
@@ -122,6 +124,7 @@ def resume_state_folder(
     return RunReport(run, node_count)
 
 
+@staging_scope()
 def restart_run(
     spark: SparkSession,
     source: str,
@@ -152,13 +155,12 @@ def restart_run(
 
     done = usable[-1]
     log.info("resuming after iteration %d", done)
-    state = text.read_state(spark, run.state(done))
     if done == settings.iterations:
-        text.write_ranking(state.groupBy("id").agg(F.sum("rank").alias("rank")), run.ranking)
+        text.write_ranking(text.read_state_ranks(spark, run.state(done), staged=True), run.ranking)
     else:
         # A state does not list the nodes that were only counted, so n comes from the record.
         settings = replace(settings, n=node_count or None)
-        graph, ranks = first_update(state, settings)
+        graph, ranks = first_update(text.read_state(spark, run.state(done), staged=True), settings)
         vector = RankVector.uniform(settings, node_count)
         _finish(run, graph, ranks, vector, done + 1, settings.iterations)
     return RunReport(run, node_count, resumed_after=done)
@@ -198,7 +200,7 @@ def _finish(
     hot = graph.hot_sources
     with graph.forward_links() as links, cached(link_lists(links.rows, hot)) as lists:
         for iteration, latest in each_update(links, ranks, vector, first, last):
-            state = with_ranks(lists, latest.hint("shuffle_hash"), hot)
+            state = with_ranks(lists, latest.hint("shuffle_hash"))
             text.write_state(state, run.state(iteration))
             log.info("saved iteration %d", iteration)
     text.write_ranking(latest, run.ranking)

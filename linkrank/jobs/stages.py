@@ -1,6 +1,7 @@
-"""The stages of a ranking run as jobs of their own, each from one text folder to the next.
+"""The stages of a ranking run as jobs of their own, each from one folder to the next.
 
-A malformed line fails the job unless ``quarantine`` names a table for such lines.
+A malformed line fails the job unless ``quarantine`` names a table for such lines. With ``paged``,
+states are read and written as ``PagedState`` tables instead of as text.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import link_lists
 from linkrank.operators.graph import Graph, count_nodes
+from linkrank.operators.paged import PagedState
 from linkrank.operators.state import rank_step, uniform_rank
+from linkrank.plans.lineage import staging_scope
 from linkrank.settings import DAMPING, NO_NODE, TELEPORT_N, RankSettings
 from linkrank.sources import folders, text
 
@@ -26,6 +29,7 @@ def count_folder(spark: SparkSession, source: str, *, sentinel: str | None = NO_
     return n
 
 
+@staging_scope()
 def init_folder(
     spark: SparkSession,
     source: str,
@@ -34,19 +38,25 @@ def init_folder(
     n: int | None = None,
     sentinel: str | None = NO_NODE,
     quarantine: str | None = None,
+    paged: bool = False,
 ) -> int:
     """Write the starting state of a folder of edge lists, and return the node count used."""
     settings = RankSettings(n=n)
     folders.require_apart(spark, source, output, quarantine)
-    graph = Graph.from_edges(text.read_edge_tokens(spark, source, quarantine), sentinel)
+    tokens = text.read_edge_tokens(spark, source, quarantine, staged=True)
+    graph = Graph.from_edges(tokens, sentinel)
     n = settings.n or graph.node_count
     log.info("n = %d", n)
-    heads = graph.vertices.select(F.col("id").alias("src"))
-    lists = link_lists(graph.edges.unionByName(heads, allowMissingColumns=True), graph.hot_sources)
-    text.write_state(uniform_rank(lists, n), output)
+    if paged:
+        PagedState.start(graph, n).write(output)
+    else:
+        heads = graph.vertices.select(F.col("id").alias("src"))
+        links = graph.edges.unionByName(heads, allowMissingColumns=True)
+        text.write_state(uniform_rank(link_lists(links, graph.hot_sources), n), output)
     return n
 
 
+@staging_scope()
 def step_folder(
     spark: SparkSession,
     source: str,
@@ -55,16 +65,30 @@ def step_folder(
     damping: float = DAMPING,
     teleport_n: float = TELEPORT_N,
     quarantine: str | None = None,
+    paged: bool = False,
 ) -> None:
     """Write the state that follows a saved state after one update."""
     folders.require_apart(spark, source, output, quarantine)
-    state = text.read_state(spark, source, quarantine)
-    text.write_state(rank_step(state, damping, teleport_n), output)
+    if paged:
+        PagedState.read(spark, source).step(damping, teleport_n).write(output)
+    else:
+        state = text.read_state(spark, source, quarantine, staged=True)
+        text.write_state(rank_step(state, damping, teleport_n), output)
 
 
+@staging_scope()
 def sort_folder(
-    spark: SparkSession, source: str, output: str, *, quarantine: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    quarantine: str | None = None,
+    paged: bool = False,
 ) -> None:
     """Write the lines of a saved state as a ranking."""
     folders.require_apart(spark, source, output, quarantine)
-    text.write_ranking(text.read_state_ranks(spark, source, quarantine), output)
+    if paged:
+        ranks = PagedState.read(spark, source).ranks
+    else:
+        ranks = text.read_state_ranks(spark, source, quarantine, staged=True)
+    text.write_ranking(ranks, output)

@@ -7,8 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import is_token
-from linkrank.operators.changes import deciding_changes, is_valid_change, newer_than, patch_state
+from linkrank.operators.changes import (
+    deciding_changes,
+    has_writable_ends,
+    is_valid_change,
+    newer_than,
+    patch_state,
+)
+from linkrank.plans.lineage import stage, staging_scope
 from linkrank.sources import folders, text
 from linkrank.sources.tables import write_table
 from linkrank.sources.upserts import UpsertTable
@@ -102,16 +108,20 @@ class CurrentRanks:
         return nodes.withColumn("is_current", F.col("last_run") == newest)
 
 
+@staging_scope()
 def patch_state_folder(
     spark: SparkSession, source: str, changes: DataFrame, output: str, quarantine: str
 ) -> None:
     """Write a saved state with link ``changes`` applied, leaving ``source`` as it is.
 
     Malformed lines and invalid changes go to ``lines`` and ``changes`` inside ``quarantine``.
-    So do changes with an id that text cannot carry, which would corrupt the state.
+    Links that were to be added but have an end that text cannot carry go to ``links`` there, with
+    the finding ``unwritable_end``.
     """
     folders.require_apart(spark, source, output, quarantine)
-    state = text.read_state(spark, source, f"{quarantine}/lines")
-    is_usable = is_valid_change() & is_token(F.col("src")) & is_token(F.col("dst"))
-    write_table(changes.where(~is_usable), f"{quarantine}/changes")
-    text.write_state(patch_state(state, changes.where(is_usable)), output)
+    state = text.read_state(spark, source, f"{quarantine}/lines", staged=True)
+    write_table(changes.where(~is_valid_change()), f"{quarantine}/changes")
+    decisions = stage(deciding_changes(changes))
+    left_out = decisions.where(F.col("is_live") & ~has_writable_ends()).drop("is_live")
+    write_table(left_out.withColumn("finding", F.lit("unwritable_end")), f"{quarantine}/links")
+    text.write_state(patch_state(state, decisions), output)

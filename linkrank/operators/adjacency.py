@@ -1,9 +1,7 @@
-"""Sorted link lists per vertex, built without ever holding an unbounded list.
+"""Sorted link lists per vertex, whole or in pages.
 
-An adjacency table has ``id``, ``links``, ``part`` and ``portion``. A vertex has a single row,
-with part 0 and portion 1, unless its links outgrow what a line of text can hold. Then it
-continues in further rows, and ``portion`` is each row's share of its links. A state gives
-such a row the same share of the rank, which leaves the next update unchanged.
+An adjacency table has one row per vertex: its ``id`` and all its ``links``. A Spark row holds
+2 GB at most, so a graph with a longer list needs pages instead (see ``operators.paged``).
 """
 
 from __future__ import annotations
@@ -14,13 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import joined_ids
-from linkrank.operators.graph import edge_pairs, link_rows
+from linkrank.operators.graph import edge_pairs, link_ends, link_rows, makes_vertex, out_sum
 from linkrank.plans.ordering import running_total_parts
-from linkrank.plans.skew import HotKeys, hot_key_rows, lookup
+from linkrank.plans.skew import HotKeys, hot_key_rows
 from linkrank.settings import NO_NODE
 
-MAX_ROW_LINKS = "spark.linkrank.maxRowLinks"
-DEFAULT_MAX_ROW_LINKS = 20_000_000
+MAX_ROW_BYTES = 2**31 - 2**20
+
+_ROW_BYTES_PER_LINK = 16
+_TOO_LONG = (
+    "The %s links of '%s' do not fit into one row or line."
+    " Use the paged state format: PagedState, or --paged for init, step and sort."
+)
 
 
 def adjacency(edges: DataFrame, sentinel: str | None = NO_NODE) -> DataFrame:
@@ -32,9 +35,12 @@ def adjacency(edges: DataFrame, sentinel: str | None = NO_NODE) -> DataFrame:
     return link_lists(links.unionByName(targets, allowMissingColumns=True), hot)
 
 
-def out_degree(lists: DataFrame) -> DataFrame:
-    """``id`` and ``out_degree``, the number of its links; 0 marks a dead end."""
-    return lists.groupBy("id").agg(F.sum(F.size("links")).alias("out_degree"))
+def out_degree(rows: DataFrame, sentinel: str | None = NO_NODE) -> DataFrame:
+    """``id`` and ``out_degree`` of each vertex of an edge or adjacency table; 0 is a dead end."""
+    if "links" in rows.columns:
+        return rows.groupBy("id").agg(F.sum(F.size("links")).alias("out_degree"))
+    ends = link_ends(link_rows(rows, sentinel)).where(makes_vertex())
+    return ends.groupBy("id").agg(out_sum(F.col("copies")).alias("out_degree"))
 
 
 def link_lists(links: DataFrame, hot_sources: HotKeys) -> DataFrame:
@@ -42,38 +48,37 @@ def link_lists(links: DataFrame, hot_sources: HotKeys) -> DataFrame:
 
     A row whose ``copies`` is null adds no link but gives its source a list. ``hot_sources``
     must be weighed by copies, as they are the proof that the other lists are short. Long lists
-    are sorted in pages by many tasks, and only then put together.
+    are sorted in pages by many tasks, and put together only once they are known to fit a row.
+    One that does not is an error.
     """
     if not hot_sources:
         return _short_lists(links)
-    spark = links.sparkSession
-    row_links = int(spark.conf.get(MAX_ROW_LINKS, str(DEFAULT_MAX_ROW_LINKS)))
-    page_size = min(row_links, hot_key_rows(spark))
-    pairs = links.groupBy("src", "dst").agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("copies"))
-    other_lists, hot_lists = (
-        _join_pages(pages, row_links // page_size)
-        for pages in _link_pages(pairs, page_size, hot_sources)
+    is_hot, page_size = hot_sources.holds(["src"]), hot_key_rows(links.sparkSession)
+    _, pages = _link_pages(_pairs(links.where(is_hot)), page_size, hot_sources)
+    too_long = F.raise_error(F.format_string(_TOO_LONG, "total_links", "id"))
+    in_order = F.sort_array(F.collect_list(F.struct("page", "links")))
+    long_lists = (
+        pages.where(F.when(F.col("total_bytes") <= MAX_ROW_BYTES, True).otherwise(too_long))
+        .groupBy("id")
+        .agg(F.flatten(in_order["links"]).alias("links"))
     )
-    if hot_sources.is_complete:
-        other_lists = _short_lists(links.where(~hot_sources.holds(["src"])))
-    return other_lists.unionByName(hot_lists)
+    return _short_lists(links.where(~is_hot)).unionByName(long_lists)
 
 
-def whole_lists(lists: DataFrame) -> DataFrame:
-    """Mark rows that each hold all the links of their vertex."""
-    return lists.withColumns({"part": F.lit(0).cast("long"), "portion": F.lit(1.0)})
+def link_pages(links: DataFrame, hot_sources: HotKeys, page_size: int) -> DataFrame:
+    """Each source's sorted links, ``page_size`` to a row: ``id``, ``page`` from 0, ``links``."""
+    pages = reduce(DataFrame.unionByName, _link_pages(_pairs(links), page_size, hot_sources))
+    return pages.select("id", "page", "links")
 
 
 def as_state(lists: DataFrame, rank: Column) -> DataFrame:
-    """``id``, ``rank`` and ``links``, given each vertex's whole ``rank``."""
-    if "portion" in lists.columns:
-        rank = rank * F.col("portion")
+    """``id``, ``rank`` and ``links``."""
     return lists.select("id", rank.alias("rank"), "links")
 
 
-def with_ranks(lists: DataFrame, ranks: DataFrame, hot_sources: HotKeys) -> DataFrame:
+def with_ranks(lists: DataFrame, ranks: DataFrame) -> DataFrame:
     """The state made of an adjacency table and one ``rank`` per ``id``."""
-    return as_state(lookup(lists, ranks, ["id"], "inner", hot_sources), F.col("rank"))
+    return as_state(lists.join(ranks, "id"), F.col("rank"))
 
 
 def backlink_pages(edges: DataFrame, page_size: int = 1000) -> DataFrame:
@@ -95,21 +100,15 @@ def backlink_pages(edges: DataFrame, page_size: int = 1000) -> DataFrame:
 
 def _short_lists(links: DataFrame) -> DataFrame:
     lists = links.groupBy(F.col("src").alias("id"))
-    return whole_lists(lists.agg(_sorted_links(F.col("copies")).alias("links")))
+    return lists.agg(_sorted_links(F.col("copies")).alias("links"))
 
 
-def _join_pages(pages: DataFrame, pages_per_row: int) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("page", "links")))
-    portion = F.try_divide(F.sum(F.size("links")), F.max("total_links"))
-    rows = pages.groupBy("id", F.floor(F.col("page") / pages_per_row).alias("part")).agg(
-        F.flatten(in_order["links"]).alias("links"),
-        F.coalesce(portion, F.lit(1.0)).alias("portion"),
-    )
-    return rows.select("id", "links", "part", "portion")
+def _pairs(links: DataFrame) -> DataFrame:
+    return links.groupBy("src", "dst").agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("copies"))
 
 
 def _link_pages(pairs: DataFrame, page_size: int, hot_sources: HotKeys) -> list[DataFrame]:
-    """Cut each source's sorted links into pages: ``id``, ``page``, ``links``, ``total_links``.
+    """Cut each source's sorted links into pages: ``id``, ``page``, ``links`` and its totals.
 
     A much-repeated link can run over several pages. A pair without copies lands on page 0.
     """
@@ -118,13 +117,14 @@ def _link_pages(pairs: DataFrame, page_size: int, hot_sources: HotKeys) -> list[
     pages = F.sequence(F.floor(start / page_size), F.floor(F.greatest(end - 1, start) / page_size))
     page_start = F.col("page") * page_size
     on_page = F.least(end, page_start + page_size) - F.greatest(start, page_start)
+    row_bytes = F.col("copies") * (F.octet_length("dst") + _ROW_BYTES_PER_LINK)
+    sizes = {"links": F.col("copies"), "bytes": F.coalesce(row_bytes, F.lit(0))}
+    totals = [F.max(f"total_{name}").alias(f"total_{name}") for name in sizes]
     return [
         part.withColumn("page", F.explode(pages))
         .groupBy(F.col("src").alias("id"), "page")
-        .agg(_sorted_links(on_page).alias("links"), F.max("total_links").alias("total_links"))
-        for part in running_total_parts(
-            pairs, ["src"], ["dst"], {"links": F.col("copies")}, hot_sources
-        )
+        .agg(_sorted_links(on_page).alias("links"), *totals)
+        for part in running_total_parts(pairs, ["src"], ["dst"], sizes, hot_sources)
     ]
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.nodes import is_node
+from linkrank.functions.text import is_token
 from linkrank.operators.adjacency import link_lists, with_ranks
-from linkrank.plans.lineage import checkpoint, stage
+from linkrank.plans.lineage import checkpoint
 from linkrank.plans.skew import HotKeys
 from linkrank.settings import RankSettings
 
@@ -25,6 +26,11 @@ def is_valid_change() -> Column:
     return known_op & is_node(F.col("src")) & is_node(F.col("dst"))
 
 
+def has_writable_ends() -> Column:
+    """Whether a line of text can carry both ends of a link."""
+    return is_token(F.col("src")) & is_token(F.col("dst"))
+
+
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Per pair, the ``changed_at``, ``change_id`` and ``is_live`` of its last valid change."""
     change = F.struct("changed_at", "change_id", (F.col("op") == ADD).alias("is_live"))
@@ -45,16 +51,18 @@ def newer_than(decisions: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def patch_state(
-    state: DataFrame, changes: DataFrame, new_rank: float = RankSettings().teleport(0)
+    state: DataFrame, decisions: DataFrame, new_rank: float = RankSettings().teleport(0)
 ) -> DataFrame:
-    """A state with its links changed and its ranks kept.
+    """A state with its ranks kept and its links changed by a stored table of ``deciding_changes``.
 
     Rows that share an id are merged. A removal deletes every copy of a link. An addition adds
     the link if it is absent, and a row with ``new_rank`` for each end that has none; by default
-    that is the rank of a vertex that nothing links to.
+    that is the rank of a vertex that nothing links to. An id that text cannot carry gets neither
+    a row nor a link, but the other end still gets its row.
     """
-    decisions = stage(deciding_changes(changes).select("src", "dst", "is_live"))
+    decisions = decisions.select("src", "dst", "is_live")
     added_ends = decisions.where("is_live").unpivot([], ["src", "dst"], "end", "id")
+    added_ends = added_ends.where(is_token(F.col("id")))
     heads = checkpoint(
         state.select("id", "rank", F.size("links").alias("size"))
         .unionByName(
@@ -68,7 +76,7 @@ def patch_state(
 
     saved = state.select(F.col("id").alias("src"), F.explode("links").alias("dst"))
     links = (
-        saved.unionByName(decisions, allowMissingColumns=True)
+        saved.unionByName(decisions.where(has_writable_ends()), allowMissingColumns=True)
         .groupBy("src", "dst")
         .agg(
             F.count_if(F.col("is_live").isNull()).alias("saved"),
@@ -78,4 +86,4 @@ def patch_state(
         .select("src", "dst", F.greatest("saved", F.lit(1)).alias("copies"))
         .unionByName(heads.select(F.col("id").alias("src")), allowMissingColumns=True)
     )
-    return with_ranks(link_lists(links, hot), heads, hot)
+    return with_ranks(link_lists(links, hot), heads)

@@ -13,13 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.adjacency import adjacency, as_state, link_lists, whole_lists, with_ranks
+from linkrank.operators.adjacency import adjacency, as_state, link_lists, with_ranks
 from linkrank.operators.graph import Graph, in_sum
 from linkrank.operators.power import RankVector, advance, rank_edges
 from linkrank.plans.lineage import stage
 from linkrank.plans.link_table import LinkTable
 from linkrank.plans.ordering import sorted_evenly, top_per_group
-from linkrank.plans.skew import HotKeys, lookup
+from linkrank.plans.skew import HotKeys
 from linkrank.settings import DAMPING, NO_NODE, TELEPORT_N, RankSettings
 
 
@@ -69,22 +69,24 @@ def attach_links(lists: DataFrame, mass: DataFrame) -> DataFrame:
     hot = HotKeys.weighed(lists, ["id"], F.size("links") + 1)
     if hot:
         links = lists.select(F.col("id").alias("src"), F.explode_outer("links").alias("dst"))
-        links = links.unionByName(mass.select(F.col("id").alias("src")), allowMissingColumns=True)
         pooled = link_lists(links.withColumn("copies", F.when(F.col("dst").isNotNull(), 1)), hot)
-        joined = lookup(pooled, mass, ["id"], hot=hot)
     else:
-        pooled = lists.groupBy("id").agg(F.flatten(F.collect_list("links")).alias("links"))
-        links = F.coalesce(F.sort_array("links"), F.array())
-        joined = whole_lists(pooled.join(mass, "id", "full").withColumn("links", links))
-    return joined.withColumn("mass", F.coalesce("mass", F.lit(0.0)))
+        links = F.sort_array(F.flatten(F.collect_list("links")))
+        pooled = lists.groupBy("id").agg(links.alias("links"))
+    filled = {"links": F.coalesce("links", F.array()), "mass": F.coalesce("mass", F.lit(0.0))}
+    return pooled.join(mass, "id", "full").withColumns(filled)
 
 
 def damp(joined: DataFrame, damping: float = DAMPING, teleport_n: float = TELEPORT_N) -> DataFrame:
     """The state whose ranks are ``damping * mass + (1 - damping) / teleport_n``."""
+    return as_state(joined, damped_rank(F.col("mass"), damping, teleport_n))
+
+
+def damped_rank(mass: Column, damping: float, teleport_n: float) -> Column:
+    """The rank that an update gives a vertex with this inbound ``mass``."""
     if teleport_n is None:
         raise ValueError("a single update does not count nodes, so it needs teleport_n")
-    teleport = RankSettings(damping=damping, teleport_n=teleport_n).teleport(measured_n=0)
-    return as_state(joined, F.col("mass") * damping + teleport)
+    return mass * damping + RankSettings(damping=damping, teleport_n=teleport_n).teleport(0)
 
 
 def rank_step(
@@ -137,7 +139,7 @@ def iterate(
     with graph.forward_links() as links:
         ranks = advance(links, ranks, [vector], iterations - 1)
         lists = link_lists(links.rows, graph.hot_sources)
-        return stage(with_ranks(lists, ranks, graph.hot_sources))
+        return stage(with_ranks(lists, ranks))
 
 
 def rank_history(
@@ -155,7 +157,7 @@ def rank_history(
         with graph.forward_links() as links:
             lists = stage(link_lists(links.rows, graph.hot_sources))
             for iteration, ranks in each_update(links, first, vector, 1, iterations):
-                states[iteration] = with_ranks(lists, ranks, graph.hot_sources)
+                states[iteration] = with_ranks(lists, ranks)
     tagged = [
         rows.select(F.lit(iteration).alias("iteration"), "id", "rank", "links")
         for iteration, rows in states.items()
@@ -180,12 +182,18 @@ def rank_graph(
     teleport_n: float | None = TELEPORT_N,
     sentinel: str | None = NO_NODE,
     n: int | None = None,
+    *,
+    count_lone_tokens: bool = False,
 ) -> DataFrame:
     """Rank an edge table, or the tokens of an edge list: ``rank`` and ``id``, best first.
 
     The parameters are those of ``RankSettings``; ``sentinel`` is the id that means "no node".
+    A row of a single token is an error, unless ``count_lone_tokens`` lets it count as a node.
     """
     settings = RankSettings(iterations, damping, teleport_n, n)
+    if "tokens" in rows.columns and not count_lone_tokens:
+        error = F.raise_error(F.format_string("Malformed line (one_token): %s", F.get("tokens", 0)))
+        rows = rows.where(F.when(F.size("tokens") == 1, error).otherwise(True))
     return sort_by_rank(rank_edges(rows, settings, sentinel))
 
 

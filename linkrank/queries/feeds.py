@@ -67,16 +67,15 @@ def patch_saved_state(spark: SparkSession, data_dir: str, output: str | None = N
 
 PATCHED_STATE_SQL = rf"""
 WITH {STATE_LINES}, {DECISIONS},
-adds AS (
-    SELECT src, dst FROM decisions
-    WHERE op = 'add' AND regexp_full_match(src || ' ' || dst, '[^ \t\n\r\f]+ [^ \t\n\r\f]+')),
+adds AS (SELECT src, dst FROM decisions WHERE op = 'add'),
 heads AS (
     SELECT id, coalesce(sum(rank), 0.0375) AS rank
     FROM (SELECT id, rank FROM state UNION ALL SELECT unnest([src, dst]), NULL FROM adds)
-    GROUP BY id),
+    WHERE regexp_full_match(id, '[^ \t\n\r\f]+') GROUP BY id),
 patched AS (
     SELECT src, dst FROM edges ANTI JOIN (FROM decisions WHERE op = 'remove') USING (src, dst)
-    UNION ALL SELECT src, dst FROM adds ANTI JOIN edges USING (src, dst))
+    UNION ALL SELECT src, dst FROM adds ANTI JOIN edges USING (src, dst)
+    WHERE dst IN (SELECT id FROM heads))
 SELECT id, rank, coalesce(string_agg(dst, ' ' ORDER BY dst), '') AS links
 FROM heads LEFT JOIN patched ON src = id GROUP BY id, rank
 """

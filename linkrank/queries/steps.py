@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.functions.text import joined_ids
 from linkrank.operators import adjacency as lists
 from linkrank.operators import graph, state
-from linkrank.plans.lineage import scratch_path
+from linkrank.plans.lineage import scratch_path, stage
 from linkrank.queries.sql_parts import EDGE_LINES, EDGE_TABLE, STATE_LINES, N, ranked
 from linkrank.sources import text
 from linkrank.sources.lines import with_tokens
@@ -84,7 +84,7 @@ VERTICES_SQL = f"WITH {EDGE_TABLE} SELECT id FROM vertices"
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex of the edge table with its sorted links."""
-    return _links_as_text(_adjacency(spark, data_dir).select("id", "links"))
+    return _links_as_text(lists.adjacency(load_table(spark, data_dir, "link_edges")))
 
 
 ADJACENCY_SQL = f"WITH {EDGE_TABLE} SELECT id, links FROM lists"
@@ -92,7 +92,7 @@ ADJACENCY_SQL = f"WITH {EDGE_TABLE} SELECT id, links FROM lists"
 
 def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of links among which each vertex of the edge table divides its rank."""
-    return lists.out_degree(_adjacency(spark, data_dir))
+    return lists.out_degree(load_table(spark, data_dir, "link_edges"))
 
 
 OUT_DEGREE_SQL = f"WITH {EDGE_TABLE} SELECT id, out_degree FROM lists"
@@ -143,7 +143,7 @@ def sort_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iterate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved state after five updates, without saving those in between."""
-    return _links_as_text(state.iterate(_saved_state(spark, data_dir), iterations=5))
+    return _links_as_text(state.iterate(stage(_saved_state(spark, data_dir)), iterations=5))
 
 
 ITERATED_STATE_SQL = f"""
@@ -154,7 +154,7 @@ SELECT id, rank, links FROM ranked JOIN lists USING (id)
 
 def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranks of the saved state as it is and after each of three updates."""
-    return state.rank_history(_saved_state(spark, data_dir), iterations=3).drop("links")
+    return state.rank_history(stage(_saved_state(spark, data_dir)), iterations=3).drop("links")
 
 
 STATE_HISTORY_SQL = f"""
@@ -182,7 +182,7 @@ STARTING_RANKS_SQL = f"WITH {EDGE_TABLE} SELECT 1 / {N} AS rank, id FROM vertice
 def rank_graph_measured_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge lists after ten updates whose teleport term is divided by the node count."""
     tokens = with_tokens(load_table(spark, data_dir, "edge_lines"))
-    return state.rank_graph(tokens, iterations=10, teleport_n=None)
+    return state.rank_graph(tokens, iterations=10, teleport_n=None, count_lone_tokens=True)
 
 
 RANK_GRAPH_MEASURED_N_SQL = f"""
@@ -194,12 +194,9 @@ def _saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.valid_state(load_table(spark, data_dir, "state_lines"))
 
 
-def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lists.adjacency(load_table(spark, data_dir, "link_edges"))
-
-
 def _attached(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state.attach_links(_saved_state(spark, data_dir), inbound_mass(spark, data_dir))
+    saved = stage(_saved_state(spark, data_dir))
+    return state.attach_links(saved, state.inbound_mass(state.rank_shares(saved)))
 
 
 def _links_as_text(rows: DataFrame) -> DataFrame:

@@ -10,10 +10,15 @@ Ranking     ``rank<TAB>id``, highest first    ``rank`` and ``id``
 
 Blank lines are skipped and no line is a comment. A malformed line fails the job that reads
 it, unless the reader is given a ``quarantine`` path at which to set such lines aside.
+
+Readers are lazy. With ``staged``, they parse the text at once into a table in the shared folder,
+so that a job which uses the rows several times still reads the text only once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +30,7 @@ from linkrank.functions.text import (
     state_line,
     token_at,
 )
+from linkrank.plans.lineage import stage
 from linkrank.plans.ordering import sorted_evenly
 from linkrank.sources.lines import (
     computed_once,
@@ -77,6 +83,20 @@ def accept_lines(parsed: DataFrame, quarantine: str | None) -> DataFrame:
     return parsed.where(F.when(is_sound, True).otherwise(F.raise_error(message)))
 
 
+def _parse(
+    spark: SparkSession,
+    path: str,
+    parser: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
+    staged: bool,
+) -> DataFrame:
+    """The ``columns`` and ``finding`` of each line, and the file and text of malformed ones."""
+    is_malformed = F.col("finding").isNotNull()
+    origin = [F.when(is_malformed, F.col(name)).alias(name) for name in ("file_name", "line")]
+    parsed = parser(read_lines(spark, path)).select(*columns, "finding", *origin)
+    return stage(parsed) if staged else parsed
+
+
 def token_edges(tokens: DataFrame) -> DataFrame:
     """``src`` and ``dst`` from the first two ``tokens`` of each row."""
     return tokens.select(F.get("tokens", 0).alias("src"), F.get("tokens", 1).alias("dst"))
@@ -87,20 +107,25 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return with_tokens(read_lines(spark, path)).where(F.size("tokens") > 0).select("tokens")
 
 
-def read_edge_tokens(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def read_edge_tokens(
+    spark: SparkSession, path: str, quarantine: str | None = None, *, staged: bool = False
+) -> DataFrame:
     """``read_tokens`` for an edge list, which is checked for one-token lines.
 
     A quarantined line makes no edge, but its token is still returned: it counts as a node.
     """
-    parsed = parse_edge_lines(read_lines(spark, path))
+    parsed = _parse(spark, path, parse_edge_lines, ["tokens"], staged)
     accepted = accept_lines(parsed, quarantine)
     counted = accepted if quarantine is None else parsed
     return counted.where(F.size("tokens") > 0).select("tokens")
 
 
-def read_edges(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def read_edges(
+    spark: SparkSession, path: str, quarantine: str | None = None, *, staged: bool = False
+) -> DataFrame:
     """``src`` and ``dst`` for each line of an edge list. Further tokens are ignored."""
-    return token_edges(read_edge_tokens(spark, path, quarantine).where(F.size("tokens") > 1))
+    tokens = read_edge_tokens(spark, path, quarantine, staged=staged)
+    return token_edges(tokens.where(F.size("tokens") > 1))
 
 
 def write_edges(edges: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -108,15 +133,19 @@ def write_edges(edges: DataFrame, path: str, mode: str = "overwrite") -> None:
     write_lines(edges, edge_line(F.col("src"), F.col("dst")), path, mode)
 
 
-def read_state(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def read_state(
+    spark: SparkSession, path: str, quarantine: str | None = None, *, staged: bool = False
+) -> DataFrame:
     """``id``, ``rank`` and ``links`` for each line of a saved state."""
-    parsed = parse_state_lines(read_lines(spark, path))
+    parsed = _parse(spark, path, parse_state_lines, ["id", "rank", "links"], staged)
     return accept_lines(parsed, quarantine).select("id", "rank", "links")
 
 
-def read_state_ranks(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def read_state_ranks(
+    spark: SparkSession, path: str, quarantine: str | None = None, *, staged: bool = False
+) -> DataFrame:
     """``read_state`` without the ``links``, which are most of the work."""
-    parsed = parse_state_heads(read_lines(spark, path))
+    parsed = _parse(spark, path, parse_state_heads, ["id", "rank"], staged)
     return accept_lines(parsed, quarantine).select("id", "rank")
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from linkrank import Graph, RankSettings
 from linkrank.operators.power import RankVector, advance, rank_update, rank_vertices, start_state
 from linkrank.plans import id_codes
-from linkrank.plans.lineage import shared_folder
+from linkrank.plans.lineage import release, shared_folder, stage
 from linkrank.plans.link_table import LoopSize
 from linkrank.plans.ordering import (
     running_totals,
@@ -22,7 +23,8 @@ from linkrank.plans.ordering import (
     with_group_position,
 )
 from linkrank.plans.skew import HotKeys, lookup, matching, repeat_rows
-from linkrank.queries import structure
+from linkrank.queries import steps, structure
+from linkrank.sources.tables import write_table
 from tests.helpers import by_id, edge_frame, frame, rows_of
 
 SKEWED = [("hot", number) for number in range(600)] + [("a", 2), ("a", 1), ("b", 7)]
@@ -99,6 +101,7 @@ def test_partitions_grow_with_the_data():
     assert LoopSize(10**6, 10**5).partitions(cores=8) == 8
     assert LoopSize(10**11, 10**9).partitions(cores=4000) == 16_000
     assert LoopSize(10**11, 10**11).partitions(cores=4000) == 50_000
+    assert LoopSize(10**11, 10**11, state_row_bytes=640).partitions(cores=4000) == 500_000
 
 
 def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(strained):
@@ -111,6 +114,34 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(strained):
     assert sorted(rows_of(joined), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("slots", [2**20, 2**10])
+def test_more_hot_keys_than_can_be_listed_are_all_spread(strained, monkeypatch, slots):
+    monkeypatch.setattr("linkrank.plans.skew.MAX_HOT_KEYS", 2)
+    monkeypatch.setattr("linkrank.plans.skew.MAX_TAIL_SLOTS", slots)
+    rows = frame(strained, [*product("abcdefgh", range(200)), ("cold", 0)], KEYED)
+    joined = lookup(rows, frame(strained, [("h", "H")], "key STRING, name STRING"), ["key"])
+    loads = Counter(rows_of(joined.select("key", "name", F.spark_partition_id())))
+    assert loads.total() == 1601 and max(loads.values()) < 140
+    assert sum(count for (_, name, _), count in loads.items() if name == "H") == 200
+    numbered = rows_of(with_group_position(rows, ["key"], ["value"]))
+    assert len(numbered) == 1601 and all(place == value + 1 for _, value, place in numbered)
+
+
+def test_out_degrees_take_one_scan_and_build_no_lists(spark, small_crawl, plan_of):
+    plan = plan_of(steps.out_degree(spark, small_crawl))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert "collect_list" not in plan
+
+
+def test_only_staged_tables_are_released(spark, tmp_path):
+    stored = write_table(frame(spark, SKEWED, KEYED), str(tmp_path))
+    staged = stage(stored)
+    files = [Path(name.removeprefix("file:")) for name in staged.inputFiles()]
+    release(stored, staged, staged)
+    assert files and not any(file.exists() for file in files)
+    assert stored.count() == len(SKEWED)
+
+
 def test_rounding_never_moves_a_salted_row(strained):
     def tasks(total: float) -> list[tuple]:
         rows = frame(strained, SKEWED, KEYED).withColumn("total", F.lit(total))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 import linkrank
-from linkrank.operators.adjacency import MAX_ROW_LINKS, backlink_pages
+from linkrank.operators.adjacency import backlink_pages
 from linkrank.operators.convergence import rank_until_converged
 from tests.brute_force import SmallGraph
-from tests.helpers import by_id, edge_frame, frame, rows_of, strained_session, text_folder
+from tests.helpers import by_id, edge_frame, frame, rows_of, text_folder
 
 STATE = "id STRING, rank DOUBLE, links ARRAY<STRING>"
 
@@ -104,21 +106,23 @@ def test_a_step_merges_repeated_ids_and_adds_missing_targets(either):
     }
 
 
-def test_a_list_too_long_for_a_row_is_split_without_changing_the_next_update(spark):
-    session = strained_session(spark)
-    session.conf.set(MAX_ROW_LINKS, "8")
+def test_a_list_of_many_pages_is_one_row_with_the_whole_rank(strained):
     targets = ["a"] * 11 + list("bcdefghi")
-    pairs = [("hub", target) for target in targets] + [("a", "hub")]
-    split = linkrank.init_state(edge_frame(session, pairs), n=10)
-
-    hub_rows = sorted((links, rank) for node, rank, links in rows_of(split) if node == "hub")
-    assert hub_rows == [
-        (targets[start : start + 8], pytest.approx(0.1 * size / 19))
-        for start, size in ((0, 8), (8, 8), (16, 3))
-    ]
-    stepped = linkrank.rank_step(split).groupBy("id").sum("rank").toDF("id", "rank")
-    whole = linkrank.rank_graph(edge_frame(spark, pairs))
-    assert by_id(stepped, "rank") == pytest.approx(by_id(whole, "rank"))
+    start = linkrank.init_state(edge_frame(strained, [*product(["hub"], targets), ("a", "hub")]), 10)
+    attached = linkrank.attach_links(start, linkrank.inbound_mass(linkrank.rank_shares(start)))
+    assert by_id(start, "rank", "links")["hub"] == (0.1, targets)
+    assert by_id(attached, "mass", "links")["hub"] == (0.1, targets)
+    history = linkrank.rank_history(start, 1).where("iteration = 1")
+    for stepped in (linkrank.rank_step(start), linkrank.iterate(start), history):
+        assert by_id(stepped, "rank", "links")["hub"] == (pytest.approx(0.1225), targets)
+
+
+def test_a_lone_token_is_an_error_unless_it_may_count(spark, tmp_path):
+    tokens = linkrank.read_tokens(spark, text_folder(tmp_path, "a b\nlone\n"))
+    with pytest.raises(PySparkException, match="one_token.*lone"):
+        linkrank.rank_graph(tokens)
+    counted = linkrank.rank_graph(tokens, iterations=0, count_lone_tokens=True)
+    assert by_id(counted, "rank") == {"a": 1 / 3, "b": 1 / 3}
 
 
 def test_hot_keys_beyond_the_limit_still_get_whole_lists(strained, monkeypatch):

@@ -6,10 +6,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from linkrank import RankSettings, rank_edge_folder, restart_run, resume_state_folder
+from linkrank import PagedState, RankSettings, rank_edge_folder, restart_run, resume_state_folder
 from linkrank.cli import main
+from linkrank.jobs import stages, validate
 from linkrank.jobs.rank_run import RunFolder
+from linkrank.plans.lineage import scratch_path
+from linkrank.sources import text
 from tests.helpers import by_id, folder_text, rows_of, text_folder
 
 EDGES = "a b\na b\na c extra\nb b\nc a\nc d\ncounted 0\n"
@@ -101,6 +105,59 @@ def test_the_stages_one_by_one_equal_the_whole_run(spark, source, tmp_path, caps
     assert published(RunFolder(run).ranking) == by_hand(1)
 
 
+@pytest.mark.parametrize("paged", [False, True])
+def test_the_stages_equal_the_whole_run_with_a_hot_source(strained, tmp_path, paged):
+    lines = [f"hub n{number % 13}\nn{number % 5} hub\n" for number in range(30)]
+    source = text_folder(tmp_path / "edges", "".join(lines))
+    start, stepped, ranking, run = (str(tmp_path / name) for name in ("0", "1", "sorted", "run"))
+    stages.init_folder(strained, source, start, paged=paged)
+    stages.step_folder(strained, start, stepped, paged=paged)
+    stages.sort_folder(strained, stepped, ranking, paged=paged)
+    whole = published(rank_edge_folder(strained, source, run).folder.ranking)
+    assert len(folder_text(ranking).splitlines()) == 14
+    assert published(ranking) == pytest.approx(whole)
+    assert whole["hub"] == pytest.approx(0.0375 + 0.85 * 5 / 14)
+    if not paged:
+        assert validate.validate_state_folder(strained, stepped, str(tmp_path / "report")).isEmpty()
+
+
+def test_a_list_too_long_for_a_line_asks_for_pages(strained, tmp_path, monkeypatch):
+    monkeypatch.setattr("linkrank.operators.adjacency.MAX_ROW_BYTES", 100_000)
+    source = text_folder(tmp_path / "edges", "hub a\n" * 25_000 + "hub b\n")
+    with pytest.raises(Exception, match="25001 links of 'hub'.*--paged"):
+        stages.init_folder(strained, source, str(tmp_path / "text"))
+    stages.init_folder(strained, source, str(tmp_path / "paged"), paged=True)
+    state = PagedState.read(strained, str(tmp_path / "paged"))
+    assert sorted(len(links) for _, _, links in rows_of(state.pages)) == [5_001, 10_000, 10_000]
+    assert by_id(state.step().ranks, "rank")["b"] == pytest.approx(0.0375 + 0.85 / 3 / 25_001)
+
+
+@pytest.mark.parametrize(
+    ("job", "line"),
+    [
+        (rank_edge_folder, "hub {}"),
+        (stages.init_folder, "hub {}"),
+        (stages.step_folder, "hub 0.5 {}"),
+        (stages.sort_folder, "hub 0.5 {}"),
+    ],
+)
+def test_a_job_parses_its_text_once_and_leaves_no_stage(either, tmp_path, monkeypatch, job, line):
+    source = text_folder(tmp_path / "in", "\n".join([*map(line.format, range(1, 10)), "lone"]))
+    lines_read, read_lines = either.sparkContext.accumulator(0), text.read_lines
+    tally = F.udf(lambda value: lines_read.add(1) or value).asNondeterministic()
+
+    def counted_lines(spark, path):
+        lines = read_lines(spark, path)
+        return lines.withColumn("line", tally("line")) if path == source else lines
+
+    monkeypatch.setattr(text, "read_lines", counted_lines)
+    scratch = Path(scratch_path(either, "probe").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    job(either, source, str(tmp_path / "out"), quarantine=str(tmp_path / "quarantine"))
+    assert lines_read.value == 10
+    assert set(scratch.iterdir()) == before
+
+
 def test_a_loaded_table_ranks_like_its_text(spark, source, tmp_path):
     table, ranks = str(tmp_path / "table"), str(tmp_path / "ranks")
     main(["load-edges", source, table])

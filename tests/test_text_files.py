@@ -61,9 +61,12 @@ def test_a_bad_rank_is_noticed_even_where_it_is_not_used(spark, tmp_path, conten
         linkrank.rank_step(state).count()
 
 
-def test_an_id_that_would_corrupt_its_line_is_refused(spark, tmp_path):
-    with pytest.raises(Exception, match="cannot carry the id 'two words'"):
-        linkrank.write_state(frame(spark, [("two words", 0.5, [])], STATE), str(tmp_path))
+@pytest.mark.parametrize(
+    ("node", "link", "culprit"), [("x y", "b", "x y"), ("a", "x y", "x y"), ("a", "", ""), ("a", None, "null")]
+)
+def test_an_id_that_would_corrupt_its_line_is_refused(spark, tmp_path, node, link, culprit):
+    with pytest.raises(Exception, match=f"cannot carry the id '{culprit}'"):
+        linkrank.write_state(frame(spark, [(node, 0.5, ["b", link])], STATE), str(tmp_path))
 
 
 def test_lines_are_numbered_right_when_files_are_split(spark, tmp_path):

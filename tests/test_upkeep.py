@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkrank import RankSettings
-from linkrank.jobs.upkeep import CurrentRanks, LinkStore
+from linkrank.jobs.upkeep import CurrentRanks, LinkStore, patch_state_folder
 from linkrank.operators.archive import latest_scores
 from linkrank.operators.graph import edge_pairs
 from linkrank.operators.monthly import rank_by_month
@@ -22,7 +22,16 @@ from linkrank.streaming.lost_links import LostBacklinks
 from linkrank.streaming.new_nodes import NewNodes
 from linkrank.streaming.ranking import LiveRanking
 from tests.awkward_crawl import JULY, NEW_YEAR
-from tests.helpers import assert_same_table, by_id, edge_frame, frame, rows_of, sql_result
+from tests.helpers import (
+    assert_same_table,
+    by_id,
+    edge_frame,
+    folder_text,
+    frame,
+    rows_of,
+    sql_result,
+    text_folder,
+)
 
 COUNTS = "id STRING, count BIGINT"
 
@@ -77,6 +86,18 @@ def test_a_late_addition_does_not_undo_a_removal(spark, tmp_path):
     assert rows_of(spark.read.parquet(store.quarantine).select("change_id")) == [(8,)]
 
 
+def test_a_patch_applies_all_that_text_can_carry_and_reports_the_rest(spark, tmp_path):
+    source = text_folder(tmp_path / "state", "a\t0.5 b b c\n")
+    links = [("new", "x ", "add"), ("", "end", "add"), ("a", "b", "remove"), ("a", "y z", "remove")]
+    feed = changes(spark, *[(number, *link, 0, 0) for number, link in enumerate(links)])
+    patch_state_folder(spark, source, feed, str(tmp_path / "out"), str(tmp_path / "held"))
+    lines = sorted(folder_text(tmp_path / "out").splitlines())
+    assert lines == ["a\t0.5 c", "end\t0.037500000000000006", "new\t0.037500000000000006"]
+    reported = spark.read.parquet(str(tmp_path / "held/links")).select("src", "dst", "finding")
+    assert set(rows_of(reported)) == {(*link[:2], "unwritable_end") for link in links[:2]}
+    assert spark.read.parquet(str(tmp_path / "held/changes")).isEmpty()
+
+
 def test_runs_merge_once_and_only_in_order(spark, tmp_path):
     table = CurrentRanks(spark, str(tmp_path))
     may, june, july = (date(2024, month, 1) for month in (5, 6, 7))
