@@ -23,8 +23,8 @@ from linkrank.sources.upserts import UpsertTable
 class LinkStore:
     """An edge table into which batches of link changes are merged.
 
-    A batch writes only the pairs that it changes. A removed pair keeps its row, marked as not
-    live, so that an older addition that arrives late cannot bring it back.
+    A batch reads only the buckets that it touches and writes only the pairs that it changes. A
+    removed pair keeps its row, marked as not live, so that a late addition cannot bring it back.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -47,13 +47,14 @@ class LinkStore:
         }
         self._pairs.load(pairs.withColumns(untouched))
 
+    @staging_scope()
     def merge(self, batch_number: int, changes: DataFrame) -> DataFrame:
         """Merge a batch, quarantining its invalid rows. Merging it again changes nothing.
 
         Returns the pairs that the batch decided, with ``was_live`` and ``is_live``.
         """
         write_table(changes.where(~is_valid_change()), f"{self.quarantine}/batch={batch_number}")
-        decisions = deciding_changes(changes)
+        decisions = stage(deciding_changes(changes))
         winners = newer_than(decisions, self._pairs.rows_for(decisions.select("src", "dst")))
         carried = {
             "copies": F.coalesce("stored.copies", F.lit(1)),

@@ -11,7 +11,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache, partial
+from functools import partial
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -21,6 +21,7 @@ from linkrank.sources import folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCRATCH_FOLDERS: dict[tuple[str, str], folders.ScratchFolder] = {}
 _DISCARDS: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 _SCOPE: ContextVar[list[DataFrame]] = ContextVar("staged tables")
 _SHUFFLING_NODE = re.compile(r"^[ :+-]*(?:Join|Aggregate|Window|Sort) ", re.MULTILINE)
@@ -43,14 +44,28 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _scratch_folder(spark: SparkSession, parent: str) -> folders.ScratchFolder:
-    return folders.ScratchFolder(spark, parent)
+def _scratch(spark: SparkSession) -> folders.ScratchFolder:
+    """The one scratch folder that all sessions of an application share."""
+    place = spark.sparkContext.applicationId, shared_folder(spark)
+    if place not in _SCRATCH_FOLDERS:
+        _SCRATCH_FOLDERS.setdefault(place, folders.ScratchFolder(spark, place[1]))
+    return _SCRATCH_FOLDERS[place]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there goes when the application ends."""
-    return _scratch_folder(spark, shared_folder(spark)).new_path(label)
+    return _scratch(spark).new_path(label)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``scratch_path`` that is cleared at the end of the block."""
+    scratch = _scratch(spark)
+    path = scratch.new_path(label)
+    try:
+        yield path
+    finally:
+        scratch.discard(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -72,7 +87,7 @@ def stage(rows: DataFrame) -> DataFrame:
     itself: the table is compact, columns can be pruned, and its size is known, not estimated.
     """
     spark = rows.sparkSession
-    scratch = _scratch_folder(spark, shared_folder(spark))
+    scratch = _scratch(spark)
     path = scratch.new_path("stage")
     rows.write.parquet(path)
     staged = spark.read.schema(rows.schema).parquet(path)

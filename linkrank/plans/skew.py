@@ -168,9 +168,19 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are measured first. If they are small they are broadcast, and ``rows`` is only
     scanned; otherwise both sides are shuffled.
     """
+    keys, size = stage_measured(keys.distinct(), bytes=broadcast_bytes(keys))
+    return matching_measured(rows, keys, size["bytes"])
+
+
+def broadcast_bytes(keys: DataFrame) -> Column:
+    """An aggregate over ``keys``: about how large they would be as a broadcast."""
     row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BROADCAST_BYTES_PER_ROW
-    keys, size = stage_measured(keys.distinct(), bytes=F.sum(row_bytes))
-    if may_broadcast(rows.sparkSession, size["bytes"] or 0):
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def matching_measured(rows: DataFrame, keys: DataFrame, size_in_bytes: int) -> DataFrame:
+    """``matching`` for distinct, stored ``keys`` whose ``broadcast_bytes`` are known."""
+    if may_broadcast(rows.sparkSession, size_in_bytes):
         return rows.join(F.broadcast(keys), keys.columns, "semi")
     return lookup(rows, keys, keys.columns, "semi")
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_JOB_OUTPUT = f"{{{SUCCESS_MARKER},_temporary,part-*,bucket=*}}"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,6 +36,17 @@ def complete_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 
+def numbered_children(spark: SparkSession, parent: str, prefix: str) -> list[int]:
+    """Each ``n`` for which ``<parent>/<prefix><n>`` exists."""
+    names = [child.getPath().getName() for child in _glob(spark, f"{parent}/{prefix}*")]
+    return sorted(int(name.removeprefix(prefix)) for name in names)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make an empty folder that counts as complete. Its name is all that it says."""
+    write_bytes(spark, f"{folder}/{SUCCESS_MARKER}", b"")
+
+
 def part_files(spark: SparkSession, folder: str) -> list[str]:
     """The data files that a job wrote directly into ``folder``."""
     return [status.getPath().toString() for status in _glob(spark, f"{folder}/part-*")]
@@ -64,7 +77,7 @@ def writer(rows: DataFrame, folder: str, mode: str = "overwrite") -> DataFrameWr
     if mode == "overwrite":
         file_system, location = _resolve(spark, folder)
         is_occupied = file_system.exists(location) and len(file_system.listStatus(location)) > 0
-        if is_occupied and not _glob(spark, f"{folder}/{{{SUCCESS_MARKER},_temporary,part-*}}"):
+        if is_occupied and not _glob(spark, f"{folder}/{_JOB_OUTPUT}"):
             raise FileExistsError(f"{folder} is not the output of a job and will not be replaced")
     return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 

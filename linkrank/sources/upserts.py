@@ -1,19 +1,32 @@
-"""A Parquet table that is kept current by writing only the rows that change."""
+"""A Parquet table in which a batch reads and writes only the buckets of keys that it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from itertools import count, takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.plans.skew import matching
-from linkrank.sources import folders
-from linkrank.sources.tables import write_table
+from linkrank.functions.instants import MICROS_PER_HOUR
+from linkrank.plans.lineage import stage_measured
+from linkrank.plans.skew import broadcast_bytes, matching_measured
+from linkrank.sources import buckets, folders
 
-_VERSION = "version"
+_VERSION = "_version"
+_BASE_VERSION = -1
+
+
+class _Run(NamedTuple):
+    """A folder with changes to one bucket. Level 0 is a single version, and the rest rollups."""
+
+    level: int
+    version: int
+    folder: str
 
 
 @dataclass(frozen=True)
@@ -24,29 +37,42 @@ class UpsertTable:
     that. So readers never see half a version, a stopped writer leaves the table as it was, and
     writing a version again does nothing. There may be one writer at a time. ::
 
-        base/                  the starting rows, if any; never rewritten
-        changes/version=7/     the rows that version 7 added or replaced
-        rollups/version=15/    all changes up to 15 in one folder, to keep reads short
+        base/bucket=3/                    the starting rows, if any; never rewritten
+        changes/version=7/bucket=3/       the rows that version 7 added or replaced
+        rollups-1/version=15/bucket=3/    several versions of that bucket, up to 15, in one
+        rollups-2/version=90/bucket=3/    several of those rollups in one, and so on
 
-    Nothing is deleted here. Changes and rollups older than the newest rollup are not read again,
-    and can be left to the storage's retention rules.
+    Each bucket is rolled up on its own, when it has gathered enough folders of one level, so a
+    row is rewritten a logarithmic number of times. Nothing is deleted here. A bucket's folders that
+    a rollup covers are not read again.
 
     Attributes:
         schema: The columns, in DDL.
         key: The columns that identify a row. They must not be null.
-        rollup_every: The number of versions between rollups.
+        bucket_by: The part of the key that is hashed into buckets; by default all of it.
+        by_day: A timestamp in the key whose UTC day is the bucket instead.
+        expected_rows: Decides the number of buckets, unless the starting rows are more.
+        rollup_every: The number of folders that a rollup merges.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    rollup_every: int = 16
+    bucket_by: Sequence[str] = ()
+    by_day: str | None = None
+    expected_rows: int = 0
+    rollup_every: int = 8
+    _listings: dict[str, dict[int, str]] = field(default_factory=dict, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.rollup_every < 2:
+            raise ValueError("a rollup must merge at least two folders")
 
     def load(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table already has them."""
-        if not folders.is_complete(self.spark, f"{self.path}/base"):
-            write_table(self._conform(rows), f"{self.path}/base")
+        if not folders.is_complete(self.spark, self._base_path):
+            self._write(self._versioned(rows, _BASE_VERSION), self._base_path, rows.count())
 
     def upsert(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows``, one per key, as ``version``, and return that version's rows as stored.
@@ -54,59 +80,96 @@ class UpsertTable:
         Raises:
             ValueError: If a higher version is already stored and this one is not.
         """
-        stored = self._versions("changes")
+        stored, path = self._versions(0), self._path(0, version)
         if version not in stored:
             if stored and version < stored[-1]:
                 raise ValueError(f"version {version} comes after version {stored[-1]}")
-            write_table(self._conform(rows), self._folder("changes", version))
-            last_rollup = max(self._versions("rollups"), default=-1)
-            if sum(found > last_rollup for found in stored) + 1 >= self.rollup_every:
-                write_table(self._newest(self._changes()), self._folder("rollups", version))
-        return self._scan("changes", [version]).drop(_VERSION)
+            self._write(self._versioned(rows, version), path)
+            self._roll_up(version)
+        return self._scan(self._listing(path).values()).drop(_VERSION)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        changes = self._changes()
-        untouched = self._base().join(changes, list(self.key), "anti")
-        return self._conform(untouched.unionByName(self._newest(changes)))
+        changes = self._scan(run.folder for runs in self._runs().values() for run in runs)
+        untouched = self._scan(self._base().values()).join(changes, list(self.key), "anti")
+        return self._conform(untouched).unionByName(self._conform(self._newest(changes)))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys``, which has some or all of the key columns."""
-        every_version = self._base().withColumn(_VERSION, F.lit(-1)).unionByName(self._changes())
-        return self._newest(matching(every_version, keys))
-
-    def _base(self) -> DataFrame:
-        if not folders.is_complete(self.spark, f"{self.path}/base"):
-            return self._no_rows(self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/base")
-
-    def _changes(self) -> DataFrame:
-        rollup = self._versions("rollups")[-1:]
-        since = [found for found in self._versions("changes") if found > max(rollup, default=-1)]
-        return self._scan("rollups", rollup).unionByName(self._scan("changes", since))
+        """The current rows that match ``keys``: all key columns, or those that are bucketed."""
+        keys, measured = stage_measured(
+            keys.distinct(), bytes=broadcast_bytes(keys), buckets=F.collect_set(self._bucket())
+        )
+        base, runs, touched = self._base(), self._runs(), measured["buckets"]
+        paths = [base[bucket] for bucket in touched if bucket in base]
+        paths += [run.folder for bucket in touched for run in runs[bucket]]
+        found = matching_measured(self._scan(paths), keys, measured["bytes"])
+        return self._conform(self._newest(found))
+
+    def _roll_up(self, version: int) -> None:
+        for level in count():
+            peers = [[r.folder for r in runs if r.level == level] for runs in self._runs().values()]
+            full = [path for group in peers if len(group) >= self.rollup_every for path in group]
+            if not full:
+                return
+            self._write(self._newest(self._scan(full)), self._path(level + 1, version))
+
+    def _runs(self) -> dict[int, list[_Run]]:
+        """For each bucket, the folders of changes that no rollup covers."""
+        runs = defaultdict(list)
+        levels = enumerate(takewhile(bool, map(self._versions, count())))
+        for level, versions in reversed(list(levels)):
+            for version in versions:
+                for bucket, folder in self._listing(self._path(level, version)).items():
+                    if not runs[bucket] or runs[bucket][-1].version < version:
+                        runs[bucket].append(_Run(level, version, folder))
+        return runs
+
+    def _bucket(self) -> Column:
+        if self.by_day:
+            return F.floor(F.unix_micros(self.by_day) / (24 * MICROS_PER_HOUR))
+        return buckets.hash_bucket(self.bucket_by or self.key, self._bucket_count() or 1)
+
+    def _bucket_count(self) -> int | None:
+        return min(folders.complete_numbers(self.spark, self.path, "buckets="), default=None)
+
+    def _write(self, rows: DataFrame, path: str, row_count: int = 0) -> None:
+        if not self.by_day and not self._bucket_count():
+            chosen = buckets.bucket_count(self.spark, max(row_count, self.expected_rows))
+            folders.mark_complete(self.spark, f"{self.path}/buckets={chosen}")
+        buckets.write_buckets(rows, path, self._bucket(), self.key)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*self.key, _VERSION)]
-        if not values:
-            return rows.select(*self.key).distinct()
+        values = [name for name in rows.columns if name not in self.key]
         return rows.groupBy(*self.key).agg(*[F.max_by(v, _VERSION).alias(v) for v in values])
 
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, {_VERSION} BIGINT"
-        if not versions:
-            return self._no_rows(schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[self._folder(kind, version) for version in versions])
-
-    def _no_rows(self, schema: str) -> DataFrame:
-        # The filter tells the optimiser that this is empty, so it drops the joins and unions.
-        return self.spark.createDataFrame([], schema).where(F.lit(False))
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        return buckets.read_folders(self.spark, list(paths), f"{self.schema}, {_VERSION} BIGINT")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _versions(self, kind: str) -> list[int]:
-        return folders.complete_numbers(self.spark, f"{self.path}/{kind}", f"{_VERSION}=")
+    def _versioned(self, rows: DataFrame, version: int) -> DataFrame:
+        return self._conform(rows).withColumn(_VERSION, F.lit(version).cast("long"))
+
+    def _base(self) -> dict[int, str]:
+        is_loaded = folders.is_complete(self.spark, self._base_path)
+        return self._listing(self._base_path) if is_loaded else {}
+
+    def _listing(self, path: str) -> dict[int, str]:
+        """The buckets of a complete folder, which never change."""
+        if path not in self._listings:
+            self._listings[path] = buckets.bucket_folders(self.spark, path)
+        return self._listings[path]
+
+    def _versions(self, level: int) -> list[int]:
+        return folders.complete_numbers(self.spark, self._level_path(level), "version=")
+
+    @property
+    def _base_path(self) -> str:
+        return f"{self.path}/base"
+
+    def _level_path(self, level: int) -> str:
+        return f"{self.path}/rollups-{level}" if level else f"{self.path}/changes"
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/{_VERSION}={version}"
+    def _path(self, level: int, version: int) -> str:
+        return f"{self._level_path(level)}/version={version}"

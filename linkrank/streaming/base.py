@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from linkrank.plans.lineage import staging_scope
 from linkrank.sources import folders
 from linkrank.sources.tables import SCHEMAS
 
@@ -47,7 +48,7 @@ class FolderStream(ABC):
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
             self.read(reader, inbox)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(staging_scope()(self.process))
             .option("checkpointLocation", f"{self.output}/progress")
             .trigger(**trigger)
             .start()

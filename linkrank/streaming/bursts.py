@@ -11,6 +11,8 @@ from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.upserts import UpsertTable
 from linkrank.streaming.base import FolderStream
 
+_HOUR = ["dst", "hour_start"]
+
 
 class InlinkBursts(FolderStream):
     """Stores an alert for each target and UTC hour with ``min_sources`` distinct new sources.
@@ -18,6 +20,7 @@ class InlinkBursts(FolderStream):
     An alert is raised as soon as the count is reached and is raised higher as more sources
     arrive. A row received over ``late_hours`` after it happened never counts, and goes to
     ``late_rows``. That depends on the row alone, not on how the feed was cut into batches.
+    Sources and counts are stored by day, so a batch never reads or rewrites the days before it.
     """
 
     def __init__(
@@ -27,18 +30,13 @@ class InlinkBursts(FolderStream):
         self.min_sources = min_sources
         self.late_hours = late_hours
         self._late = UpsertTable(spark, f"{output}/late", SCHEMAS["link_changes"], ["change_id"])
-        self._gains = UpsertTable(
-            spark,
-            f"{output}/gains",
-            "dst STRING, hour_start TIMESTAMP, src STRING",
-            ["dst", "hour_start", "src"],
-        )
-        self._alerts = UpsertTable(
-            spark,
-            f"{output}/alerts",
-            "dst STRING, hour_start TIMESTAMP, sources BIGINT",
-            ["dst", "hour_start"],
-        )
+        self._gains = self._daily_table("gains", "src STRING", [*_HOUR, "src"])
+        self._counts = self._daily_table("counts", "sources BIGINT", _HOUR)
+        self._alerts = self._daily_table("alerts", "sources BIGINT", _HOUR)
+
+    def _daily_table(self, name: str, column: str, key: list[str]) -> UpsertTable:
+        schema = f"dst STRING, hour_start TIMESTAMP, {column}"
+        return UpsertTable(self.spark, f"{self.output}/{name}", schema, key, by_day="hour_start")
 
     def process(self, batch: DataFrame, batch_number: int) -> None:
         adds = batch.where(is_valid_change() & (F.col("op") == ADD)).where("src != dst")
@@ -47,18 +45,17 @@ class InlinkBursts(FolderStream):
         self._late.upsert(batch_number, adds.where(is_late).distinct())
 
         hour = utc_hour("changed_at").alias("hour_start")
-        gains = adds.where(~is_late).select("dst", hour, "src")
-        gains = self._gains.upsert(batch_number, gains.distinct())
-        # Only the hours from this batch's earliest on can have changed; the scan skips the rest.
-        earliest = gains.agg(F.min(F.unix_micros("hour_start"))).first()[0]
-        alerts = (
-            self._gains.read()
-            .where(F.col("hour_start") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-            .groupBy("dst", "hour_start")
-            .agg(F.count("*").alias("sources"))
-            .where(F.col("sources") >= self.min_sources)
+        gains = adds.where(~is_late).select("dst", hour, "src").distinct()
+        fresh = gains.join(self._gains.rows_for(gains), gains.columns, "anti")
+        added = self._gains.upsert(batch_number, fresh).select(*_HOUR, F.lit(1).alias("sources"))
+        counts = (
+            self._counts.rows_for(added.select(_HOUR))
+            .unionByName(added)
+            .groupBy(_HOUR)
+            .agg(F.sum("sources").alias("sources"))
         )
-        self._alerts.upsert(batch_number, alerts)
+        counts = self._counts.upsert(batch_number, counts)
+        self._alerts.upsert(batch_number, counts.where(F.col("sources") >= self.min_sources))
 
     def result(self) -> DataFrame:
         """``dst``, ``hour_start`` and the number of distinct ``sources``."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.changes import deciding_changes, newer_than
 from linkrank.plans.lineage import stage
-from linkrank.plans.skew import HotKeys, lookup, matching
+from linkrank.plans.skew import HotKeys, lookup
 from linkrank.sources.upserts import UpsertTable
 from linkrank.streaming.base import FolderStream
 
@@ -15,20 +15,24 @@ from linkrank.streaming.base import FolderStream
 class LostBacklinks(FolderStream):
     """Totals, per target, the pairs whose last change is a removal.
 
-    ``scores`` has the ``id`` and ``score`` of a published ranking. A link that comes back is
-    withdrawn: each batch recomputes the totals of the targets that it touches.
+    ``scores`` has the ``id`` and ``score`` of a published ranking. It is stored by key when the
+    job first runs, and later runs keep that copy. A batch adds its losses to the stored totals
+    and subtracts the links that came back. Only a target for which that cannot be exact is
+    counted again from its own losses.
     """
 
     def __init__(self, spark: SparkSession, output: str, scores: DataFrame) -> None:
         super().__init__(spark, output)
-        self._scores = stage(scores.select(F.col("id").alias("src"), "score"))
+        self._scores = UpsertTable(spark, f"{output}/scores", "src STRING, score DOUBLE", ["src"])
+        self._scores.load(scores.select(F.col("id").alias("src"), "score"))
+        loss = "src STRING, dst STRING, score DOUBLE, lost_at TIMESTAMP"
         self._pairs = UpsertTable(
             spark,
             f"{output}/pairs",
-            "src STRING, dst STRING, is_live BOOLEAN, changed_at TIMESTAMP, change_id BIGINT,"
-            " score DOUBLE",
+            f"{loss}, was_lost_at TIMESTAMP, changed_at TIMESTAMP, change_id BIGINT",
             ["src", "dst"],
         )
+        self._by_target = UpsertTable(spark, f"{output}/by_target", loss, ["dst", "src"], ["dst"])
         self._losses = UpsertTable(
             spark,
             f"{output}/losses",
@@ -37,24 +41,49 @@ class LostBacklinks(FolderStream):
         )
 
     def process(self, batch: DataFrame, batch_number: int) -> None:
-        decisions = deciding_changes(batch)
-        winners = newer_than(decisions, self._pairs.rows_for(batch.select("src", "dst")))
-        scores = matching(self._scores, batch.select("src"))
-        scored = lookup(winners.drop("stored"), scores, ["src"], hot=HotKeys.find(batch, ["src"]))
+        decisions = stage(deciding_changes(batch))
+        winners = newer_than(decisions, self._pairs.rows_for(decisions.select("src", "dst")))
+        times = {
+            "lost_at": F.when(~F.col("is_live"), F.col("changed_at")),
+            "was_lost_at": F.col("stored.lost_at"),
+        }
+        scores = self._scores.rows_for(decisions.select("src"))
+        hot = HotKeys.find(decisions, ["src"])
+        scored = lookup(winners.withColumns(times).drop("stored"), scores, ["src"], hot=hot)
         decided = self._pairs.upsert(batch_number, scored)
+        moved = decided.where(~F.col("lost_at").eqNullSafe(F.col("was_lost_at")))
+        self._by_target.upsert(batch_number, moved)
+        self._losses.upsert(batch_number, self._totals_after(moved))
 
-        is_lost = ~F.col("is_live")
-        losses = (
-            self._pairs.rows_for(decided.select("dst"))
-            .groupBy("dst")
+    def _totals_after(self, moved: DataFrame) -> DataFrame:
+        gained = _totals(moved, "lost_at").unionByName(self._losses.rows_for(moved.select("dst")))
+        totals = stage(
+            gained.groupBy("dst")
             .agg(
-                F.count_if(is_lost).alias("lost_links"),
-                F.coalesce(F.sum(F.when(is_lost, F.col("score"))), F.lit(0.0)).alias("lost_score"),
-                F.max(F.when(is_lost, F.col("changed_at"))).alias("last_lost_at"),
+                F.sum("lost_links").alias("links"),
+                F.sum("lost_score").alias("score"),
+                F.max("last_lost_at").alias("last_lost_at"),
             )
+            .join(_totals(moved, "was_lost_at").toDF("dst", "back", "back_score", "back_at"), "dst")
+            .withColumn("lost_links", F.col("links") - F.col("back"))
+            .withColumn("lost_score", F.col("score") - F.col("back_score"))
         )
-        self._losses.upsert(batch_number, losses)
+        # A maximum cannot be subtracted from, and a small rest of a large sum is mostly rounding.
+        is_doubtful = F.expr("back > 0 AND (back_at >= last_lost_at OR back_score > lost_score)")
+        own_losses = self._by_target.rows_for(totals.where(is_doubtful).select("dst"))
+        recounted = _totals(own_losses, "lost_at")
+        return totals.where(~is_doubtful).select(recounted.columns).unionByName(recounted)
 
     def result(self) -> DataFrame:
         """``dst``, ``lost_links``, ``lost_score`` and ``last_lost_at``."""
         return self._losses.read().where(F.col("lost_links") > 0)
+
+
+def _totals(pairs: DataFrame, lost_at: str) -> DataFrame:
+    """Per target, the totals of the pairs that have a time in the column ``lost_at``."""
+    score = F.sum(F.when(F.col(lost_at).isNotNull(), F.col("score")))
+    return pairs.groupBy("dst").agg(
+        F.count(lost_at).alias("lost_links"),
+        F.coalesce(score, F.lit(0.0)).alias("lost_score"),
+        F.max(lost_at).alias("last_lost_at"),
+    )

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.nodes import is_node
 from linkrank.operators.changes import ADD
-from linkrank.plans.skew import HotKeys, lookup, matching
+from linkrank.plans.lineage import stage
+from linkrank.plans.skew import HotKeys, lookup
 from linkrank.sources.upserts import UpsertTable
 from linkrank.streaming.base import FolderStream
 
 
 class NewNodes(FolderStream):
-    """Tracks the ends of added links that are missing from the crawler's dictionary ``urls``."""
+    """Tracks the ends of added links that are missing from the crawler's dictionary ``urls``.
+
+    The dictionary is stored by key when the job first runs, and later runs keep that copy.
+    """
 
     def __init__(self, spark: SparkSession, output: str, urls: DataFrame) -> None:
         super().__init__(spark, output)
-        self._known = urls.select(F.col("node_id").alias("id"))
+        self._known = UpsertTable(spark, f"{output}/known", "id STRING", ["id"])
+        self._known.load(urls.select(F.col("node_id").alias("id")).dropna())
         self._sightings = UpsertTable(
             spark,
             f"{output}/sightings",
@@ -37,17 +42,22 @@ class NewNodes(FolderStream):
             .select(F.explode(F.array("src", "dst")).alias("id"), "change_id", "changed_at")
             .where(is_node(F.col("id")))
         )
-        known = matching(self._known, mentions.select("id"))
-        unknown = lookup(mentions.distinct(), known, ["id"], "anti", HotKeys.find(mentions, ["id"]))
-        # Sightings are keyed by change, so one that is delivered again replaces itself.
-        sighted = self._sightings.upsert(batch_number, unknown)
+        known, hot = self._known.rows_for(mentions.select("id")), HotKeys.find(mentions, ["id"])
+        unknown = stage(lookup(mentions.distinct(), known, ["id"], "anti", hot))
+        # Sightings are keyed by change, so one that is delivered again adds nothing.
+        key = list(self._sightings.key)
+        fresh = unknown.join(self._sightings.rows_for(unknown.select(key)), key, "anti")
+        added = self._sightings.upsert(batch_number, fresh).selectExpr(
+            "id", "changed_at AS first_seen", "changed_at AS last_seen", "1 AS adds"
+        )
         totals = (
-            self._sightings.rows_for(sighted.select("id"))
+            self._nodes.rows_for(added.select("id"))
+            .unionByName(added)
             .groupBy("id")
             .agg(
-                F.min("changed_at").alias("first_seen"),
-                F.max("changed_at").alias("last_seen"),
-                F.count("*").alias("adds"),
+                F.min("first_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"),
+                F.sum("adds").alias("adds"),
             )
         )
         self._nodes.upsert(batch_number, totals)

@@ -9,18 +9,24 @@ from pyspark.sql.streaming import DataStreamReader
 from linkrank.operators.graph import link_rows
 from linkrank.operators.power import rank_edges
 from linkrank.settings import RankSettings
-from linkrank.sources import text
+from linkrank.sources import folders, text
 from linkrank.sources.lines import named_lines
 from linkrank.sources.tables import write_table
 from linkrank.streaming.base import FolderStream
 
+_TURNS = 3
+
 
 class LiveRanking(FolderStream):
-    """Replaces the text folder ``ranking`` after each batch with a ranking of all lines so far.
+    """Publishes a ranking of all lines so far after each batch.
 
     A new node changes every starting rank, so each refresh ranks the whole graph. It does so
     from counted pairs in ``links``; no file is parsed again. One-token lines go to
     ``quarantine`` without stopping the stream.
+
+    Rankings take turns in three text folders, and one is published by the marker
+    ``published/batch=N`` only when it is complete. So ``ranking_folder`` always names a whole
+    ranking, which stays as it is while the next two are written.
     """
 
     def __init__(
@@ -33,14 +39,28 @@ class LiveRanking(FolderStream):
         return named_lines(reader.text(inbox))
 
     def process(self, batch: DataFrame, batch_number: int) -> None:
+        marker = f"{self.output}/published/batch={batch_number}"
+        if folders.is_complete(self.spark, marker):
+            return
         parsed = text.parse_edge_lines(batch)
         text.accept_lines(parsed, f"{self.output}/quarantine/batch={batch_number}")
         pairs = link_rows(parsed).groupBy("src", "dst").agg(F.sum("copies").alias("copies"))
         write_table(pairs, f"{self.output}/links/batch={batch_number}")
 
         so_far = batch.sparkSession.read.schema(pairs.schema).parquet(f"{self.output}/links")
-        text.write_ranking(rank_edges(so_far, self.settings), f"{self.output}/ranking")
+        text.write_ranking(rank_edges(so_far, self.settings), self._folder(batch_number))
+        folders.mark_complete(self.spark, marker)
 
     def result(self) -> DataFrame:
         """``rank`` and ``id``, as published."""
-        return text.read_ranking(self.spark, f"{self.output}/ranking")
+        return text.read_ranking(self.spark, self.ranking_folder())
+
+    def ranking_folder(self) -> str:
+        """The text folder of the newest published ranking."""
+        published = folders.complete_numbers(self.spark, f"{self.output}/published", "batch=")
+        if not published:
+            raise FileNotFoundError(f"{self.output} has no published ranking yet")
+        return self._folder(published[-1])
+
+    def _folder(self, batch_number: int) -> str:
+        return f"{self.output}/rankings/{batch_number % _TURNS}"

@@ -108,7 +108,8 @@ def test_a_step_merges_repeated_ids_and_adds_missing_targets(either):
 
 def test_a_list_of_many_pages_is_one_row_with_the_whole_rank(strained):
     targets = ["a"] * 11 + list("bcdefghi")
-    start = linkrank.init_state(edge_frame(strained, [*product(["hub"], targets), ("a", "hub")]), 10)
+    edges = edge_frame(strained, [*product(["hub"], targets), ("a", "hub")])
+    start = linkrank.init_state(edges, n=10)
     attached = linkrank.attach_links(start, linkrank.inbound_mass(linkrank.rank_shares(start)))
     assert by_id(start, "rank", "links")["hub"] == (0.1, targets)
     assert by_id(attached, "mass", "links")["hub"] == (0.1, targets)

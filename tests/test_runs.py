@@ -14,6 +14,7 @@ from linkrank.jobs import stages, validate
 from linkrank.jobs.rank_run import RunFolder
 from linkrank.plans.lineage import scratch_path
 from linkrank.sources import text
+from linkrank.streaming.ranking import LiveRanking
 from tests.helpers import by_id, folder_text, rows_of, text_folder
 
 EDGES = "a b\na b\na c extra\nb b\nc a\nc d\ncounted 0\n"
@@ -167,7 +168,7 @@ def test_a_loaded_table_ranks_like_its_text(spark, source, tmp_path):
 
 def test_a_watched_folder_is_ranked(spark, source, tmp_path):
     main(["watch", source, str(tmp_path / "live"), "--iterations", "2"])
-    assert published(tmp_path / "live/ranking") == by_hand(2)
+    assert published(LiveRanking(spark, str(tmp_path / "live")).ranking_folder()) == by_hand(2)
 
 
 def test_a_query_keeps_its_result_and_its_files(spark, awkward_crawl, tmp_path):

@@ -62,7 +62,8 @@ def test_a_bad_rank_is_noticed_even_where_it_is_not_used(spark, tmp_path, conten
 
 
 @pytest.mark.parametrize(
-    ("node", "link", "culprit"), [("x y", "b", "x y"), ("a", "x y", "x y"), ("a", "", ""), ("a", None, "null")]
+    ("node", "link", "culprit"),
+    [("x y", "b", "x y"), ("a", "x y", "x y"), ("a", "", ""), ("a", None, "null")],
 )
 def test_an_id_that_would_corrupt_its_line_is_refused(spark, tmp_path, node, link, culprit):
     with pytest.raises(Exception, match=f"cannot carry the id '{culprit}'"):

@@ -48,16 +48,63 @@ def changes(spark, *rows):
 def test_the_newest_row_wins_before_and_after_rollups(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COUNTS, ["id"], rollup_every=2)
     table.load(frame(spark, [("base", 0), ("a", 0)], COUNTS))
-    versions = [[("a", 1), ("b", 1)], [("c", 2)], [("b", None)], [], [("c", 5)]]
+    versions = [[("a", 1), ("b", 1)], [("c", 2)], [("b", None)], []]
+    versions += [[("c", count)] for count in (3, 4, 5)]
     for version, rows in enumerate(versions):
         table.upsert(version, frame(spark, rows, COUNTS))
 
-    assert {path.name for path in (tmp_path / "rollups").iterdir()} == {"version=1", "version=3"}
+    assert (tmp_path / "rollups-2").exists()
     assert by_id(table.read(), "count") == {"base": 0, "a": 1, "b": None, "c": 5}
     wanted = frame(spark, [("a",), ("base",), ("absent",)], "id STRING")
     assert by_id(table.rows_for(wanted), "count") == {"base": 0, "a": 1}
 
 
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    table = UpsertTable(
+        spark, str(tmp_path), COUNTS, ["id"], expected_rows=60_000_000, rollup_every=3
+    )
+    everything = frame(spark, [(str(number), 0) for number in range(3000)], COUNTS)
+    table.load(everything)
+    table.upsert(0, everything)
+    for version in range(1, 6):
+        table.upsert(version, frame(spark, [("7", version)], COUNTS))
+
+    reopened = UpsertTable(spark, str(tmp_path), COUNTS, ["id"])
+    found = reopened.rows_for(frame(spark, [("7",)], "id STRING"))
+    assert rows_of(found) == [("7", 5)]
+    stored = [name for name in found.inputFiles() if str(tmp_path) in name]
+    assert spark.read.parquet(*stored).count() < 6000 / 20
+    rollups = sorted(tmp_path.glob("rollups-*/version=*/bucket=*"))
+    assert len(rollups) == 2 and rollups[0].name == rollups[1].name
+    assert spark.read.parquet(str(rollups[1])).count() == 1
+    assert reopened.read().count() == 3000
+
+
+def test_lost_links_are_withdrawn_exactly(spark, tmp_path):
+    scores = frame(spark, [("big", 1e17), ("a", 0.1), ("b", 0.2)], "id STRING, score DOUBLE")
+    job = LostBacklinks(spark, str(tmp_path), scores)
+    losses = [(hour, src, "t", "remove", hour, 0) for hour, src in enumerate(["big", "b", "a"], 1)]
+    batches = [losses, [(4, "big", "t", "add", 4, 0)], [(5, "a", "t", "add", 5, 0), losses[0]]]
+    totals = [(3, 1e17, 3), (2, 0.1 + 0.2, 3), (1, 0.2, 2)]
+    for number, (batch, (links, score, hour)) in enumerate(zip(batches, totals)):
+        job.process(changes(spark, *batch), number)
+        assert rows_of(job.result()) == [("t", links, score, JULY + timedelta(hours=hour))]
+
+
+def test_a_failed_refresh_leaves_the_published_ranking_whole(spark, tmp_path):
+    job, lines = LiveRanking(spark, str(tmp_path)), "file_name STRING, line STRING"
+    job.process(frame(spark, [("one", "a b")], lines), 0)
+    before = folder_text(job.ranking_folder())
+    # A made-up remnant of a refresh that was killed.
+    torn = tmp_path / "rankings/1/part-00000"
+    torn.parent.mkdir()
+    torn.write_text("0.4")
+    assert folder_text(job.ranking_folder()) == before
+    job.process(frame(spark, [("two", "b c")], lines), 1)
+    assert by_id(job.result(), "rank").keys() == {"a", "b", "c"}
+    assert folder_text(tmp_path / "rankings/0") == before
+
+
 def test_a_half_written_version_is_invisible_and_is_written_again(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COUNTS, ["id"])
     table.upsert(0, frame(spark, [("a", 1)], COUNTS))
