@@ -4,11 +4,14 @@ Walkers at the same vertex travel as one row with a count, so a popular vertex c
 than any other. They are dealt over its links by systematic sampling: evenly spaced, from one
 random offset. Each takes each link with the right probability, with far less noise than
 independent draws, and since counts are integers a seed always gives the very same result.
+
+Every walk runs to its end. Once the crowd is thin, a step reads only the links near it.
 """
 
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,13 +19,18 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.draws import uniform_draw
 from linkrank.operators.graph import Graph
+from linkrank.plans.frontier import FrontierLinks, frontier_links, frontier_size
 from linkrank.plans.lineage import checkpoint, checkpoint_measured
-from linkrank.plans.link_table import LoopSize, link_table
+from linkrank.plans.link_table import LoopSize
 from linkrank.plans.ordering import running_totals, top_per_group
 from linkrank.settings import DAMPING
 
-# The share of the walks that may be cut short when ranks are estimated for all vertices.
-_UNFINISHED_SHARE = 0.02
+# A root's walkers form independent crews, whose disagreement measures the error of its scores.
+_CREWS = 4
+_STANDARD_ERRORS = 3
+# The first crews are sized for walks whose contributions to a score have this variance.
+_USUAL_VARIANCE = 0.015
+_CREW_GROWTH = 8
 
 
 def random_walk_rank(
@@ -33,9 +41,9 @@ def random_walk_rank(
     A walk ends with probability ``1 - damping`` at each vertex, and always at a dead end.
     """
     starts = graph.coded.vertices.select("id", F.lit(walks_per_vertex).alias("walkers"))
-    max_steps = _steps_until(_UNFINISHED_SHARE, damping)
-    visits, total = _visits(graph.coded, starts, graph.vertex_count, damping, seed, max_steps)
-    rank = F.try_divide("visits", F.lit(total))
+    with _walkable_links(graph.coded, graph.vertex_count, damping) as links:
+        visits, total = checkpoint_measured(_visits(links, starts, seed), visits=F.sum("visits"))
+    rank = F.try_divide("visits", F.lit(total["visits"] or 0))
     return graph.codes.decode(visits).select("id", rank.alias("rank"))
 
 
@@ -46,74 +54,82 @@ def related_nodes(
     tolerance: float = 0.001,
     damping: float = DAMPING,
     seed: int = 0,
+    crew_size: int | None = None,
 ) -> DataFrame:
     """``root``, ``id``, ``position`` and ``score`` of the vertices that a root's walks visit most.
 
-    A score estimates the rank personalised to the root, to within about ``tolerance``. What is
-    shuffled is bounded by the tolerance and the number of roots, whatever the graph's size.
+    A score estimates the rank personalised to the root. Near the root, where walkers are many,
+    dealing them out is an exact forward push; only the thin residual moves at random. A root is
+    walked again by larger crews until three standard errors of all its scores are within
+    ``tolerance``. So the work depends on the tolerance and the roots, not on the graph's size.
+    The first ``crew_size`` is by default one that suffices for most roots of a web graph.
     """
-    walks = math.ceil(tolerance**-2)
-    starts = graph.codes.encode(roots.select("id").distinct())
-    starts = starts.select(F.col("id").alias("root"), "id", F.lit(walks).alias("walkers"))
-    crowd_rows = roots.count() * min(walks, graph.vertex_count)
-    # Walkers that are still on their way could add at most their own share to any score.
-    unfinished = tolerance / 2
-    max_steps, stragglers = _steps_until(unfinished, damping), unfinished * walks
-    visits, _ = _visits(graph.coded, starts, crowd_rows, damping, seed, max_steps, stragglers)
-    scores = visits.where(F.col("id") != F.col("root")).select(
-        "root", "id", (F.col("visits") * ((1 - damping) / walks)).alias("score")
-    )
-    best = top_per_group(scores, ["root"], [F.desc("score"), "id"], count)
-    named = graph.codes.decode(graph.codes.decode(best), "root")
+    usual_walks = _USUAL_VARIANCE * (_STANDARD_ERRORS / tolerance) ** 2
+    crew_size = crew_size or math.ceil(usual_walks / _CREWS)
+    waiting = checkpoint(graph.codes.encode(roots.select("id").distinct()))
+    crowd_rows = waiting.count() * _CREWS * min(crew_size, graph.vertex_count)
+    settled = []
+    with _walkable_links(graph.coded, crowd_rows, damping) as links:
+        while not settled or not waiting.isEmpty():
+            scores = checkpoint(_crew_scores(links, waiting, crew_size, damping, seed))
+            best = top_per_group(scores, ["root"], [F.desc("score"), "id"], count)
+            unsure = scores.where(F.col("error") * _STANDARD_ERRORS > tolerance)
+            waiting = checkpoint(unsure.select(F.col("root").alias("id")).distinct())
+            settled.append(checkpoint(best.join(waiting.toDF("root"), "root", "anti")))
+            crew_size *= _CREW_GROWTH
+    named = graph.codes.decode(graph.codes.decode(reduce(DataFrame.unionByName, settled)), "root")
     return named.select("root", "id", "position", "score")
 
 
-def _steps_until(share: float, damping: float) -> int:
-    """The steps after which at most ``share`` of the walkers can be expected to go on."""
-    if not 0 < damping < 1:
-        raise ValueError(f"walks need a damping strictly between 0 and 1, got {damping}")
-    return math.ceil(math.log(share) / math.log(damping))
+def _crew_scores(
+    links: FrontierLinks, roots: DataFrame, crew_size: int, damping: float, seed: int
+) -> DataFrame:
+    """Per ``root`` and other ``id``: the crews' mean ``score`` and its standard ``error``."""
+    crew = F.explode(F.sequence(F.lit(1), F.lit(_CREWS))).alias("crew")
+    starts = roots.select(F.col("id").alias("root"), crew, "id", F.lit(crew_size).alias("walkers"))
+    visits, per_visit = F.col("visits"), (1 - damping) / crew_size
+    mean = F.sum(visits) / _CREWS
+    variance = F.greatest(F.sum(F.pow(visits, 2)) / _CREWS - mean * mean, F.lit(0.0))
+    error = F.sqrt(variance / (_CREWS - 1))
+    return (
+        _visits(links, starts, seed)
+        .where(F.col("id") != F.col("root"))
+        .groupBy("root", "id")
+        .agg((mean * per_visit).alias("score"), (error * per_visit).alias("error"))
+    )
 
 
-def _visits(
-    graph: Graph,
-    crowd: DataFrame,
-    crowd_rows: int,
-    damping: float,
-    seed: int,
-    max_steps: int,
-    stragglers: float = 0,
-) -> tuple[DataFrame, int]:
-    """The ``visits`` per vertex of a ``crowd`` of ``walkers``, and the sum of all visits.
-
-    Args:
-        crowd: Where the walkers start. Any further column splits them into separate tallies.
-        crowd_rows: How many rows the crowd can spread to.
-        stragglers: Walking stops before ``max_steps`` once no more walkers than this are left.
-    """
-    place = [name for name in crowd.columns if name != "walkers"]
+def _visits(links: FrontierLinks, starts: DataFrame, seed: int) -> DataFrame:
+    """The ``visits`` per ``id`` of the starting ``walkers``. Other columns split the tallies."""
+    place = [name for name in starts.columns if name != "walkers"]
     arrival = [F.col("dst").alias("id") if name == "id" else name for name in place]
     walkers, offset = F.col("walkers"), F.col("offset")
     taking = F.floor(walkers * F.col("high") + offset) - F.floor(walkers * F.col("low") + offset)
     # The step number travels as a column: as a literal, it would make each step compile anew.
-    arrived = [F.sum(taking).alias("walkers"), (F.max("step") + 1).alias("step")]
+    arrived = [F.sum(walkers).alias("walkers"), (F.max("step") + 1).alias("step")]
     draw = uniform_draw(seed, "step", *place)
-    walking = F.coalesce(F.sum(walkers), F.lit(0))
-
-    crowd = crowd.withColumns({"walkers": walkers.cast("long"), "step": F.lit(0)})
-    crowds, total = [], 0
-    intervals, loop_size = _link_intervals(graph, damping), LoopSize(graph.edge_rows, crowd_rows)
-    with link_table(intervals, graph.vertices, loop_size, graph.hot_sources) as links:
-        for _ in range(max_steps + 1):
-            crowd, size = checkpoint_measured(crowd, walkers=walking)
-            crowds.append(crowd)
-            total += size["walkers"]
-            if size["walkers"] <= stragglers:
-                break
-            moves = links.along_links(crowd.withColumn("offset", draw)).where(taking > 0)
-            crowd = moves.groupBy(*arrival).agg(*arrived)
-        tallies = reduce(DataFrame.unionByName, crowds).groupBy(*place)
-        return checkpoint(tallies.agg(F.sum(walkers).alias("visits"))), total
+
+    moves, crowds = starts.withColumn("step", F.lit(-1)), []
+    while True:
+        # Separate tallies seldom merge before the shuffle, and their walkers are of a bounded
+        # number. Sending them straight to their vertex's partition saves a second shuffle.
+        crowd = (moves.repartition("id") if place[1:] else moves).groupBy(*place).agg(*arrived)
+        crowd, size = checkpoint_measured(crowd, **frontier_size())
+        crowds.append(crowd)
+        if not size["rows"]:
+            tallies = reduce(DataFrame.union, crowds).groupBy(*place)
+            return tallies.agg(F.sum(walkers).alias("visits"))
+        moves = links.leaving(crowd.withColumn("offset", draw), size).where(taking > 0)
+        moves = moves.select(*arrival, taking.alias("walkers"), "step")
+
+
+def _walkable_links(
+    graph: Graph, crowd_rows: int, damping: float
+) -> AbstractContextManager[FrontierLinks]:
+    if not 0 < damping < 1:
+        raise ValueError(f"walks need a damping strictly between 0 and 1, got {damping}")
+    size = LoopSize(graph.edge_rows, crowd_rows)
+    return frontier_links(_link_intervals(graph, damping), size, graph.hot_sources)
 
 
 def _link_intervals(graph: Graph, damping: float) -> DataFrame:

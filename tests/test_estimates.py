@@ -8,10 +8,22 @@ from statistics import mean
 
 import pytest
 
+from linkrank import Graph
+from linkrank.operators import walks
 from linkrank.queries import estimates
 from linkrank.queries.sql_parts import EDGE_LINES, EDGE_TABLE, HOSTED_EDGES
+from tests.awkward_crawl import path
 from tests.brute_force import SmallGraph
-from tests.helpers import by_id, rows_of, run_on, sql_rows, table_rows, write_tables
+from tests.helpers import (
+    by_id,
+    edge_frame,
+    frame,
+    rows_of,
+    run_on,
+    sql_rows,
+    table_rows,
+    write_tables,
+)
 
 CRAWLS = ("medium_crawl", "awkward_crawl")
 
@@ -106,6 +118,27 @@ def test_walks_estimate_the_settled_ranks(data_dir, result):
     assert {vertex: found[vertex] for vertex in leaders} == pytest.approx(leaders, rel=0.1)
 
 
+def test_walks_reach_the_ends_of_long_chains(spark):
+    chains, pairs = {"a": 20, "b": 30}, []
+    for name, length in chains.items():
+        leaves = [(f"{name}-leaf{number}", f"{name}0") for number in range(20_000)]
+        pairs += [*leaves, *path(name, length), (f"{name}{length}",) * 2]
+    found = by_id(walks.random_walk_rank(Graph.from_edges(edge_frame(spark, pairs))), "rank")
+    for name, length in chains.items():
+        arrivals = 20_000 * 0.85 ** (length + 1) + sum(0.85**hops for hops in range(length + 1))
+        assert found[f"{name}{length}"] == pytest.approx(arrivals / len(found), rel=0.02)
+
+
+def test_a_root_with_noisy_scores_is_walked_again_by_larger_crews(spark):
+    # Chance decides in which trap a walk ends, and the first crews are far too small for that.
+    leaves = [(f"leaf{number}", f"trap{number % 2}") for number in range(300)]
+    loops, spokes = [("trap0",) * 2, ("trap1",) * 2], [("root", leaf) for leaf, _ in leaves]
+    graph = Graph.from_edges(edge_frame(spark, [*spokes, *leaves, *loops]))
+    roots = frame(spark, [("root",)], "id STRING")
+    found = by_id(walks.related_nodes(graph, roots, 2, tolerance=0.002, crew_size=100), "score")
+    assert found == pytest.approx({"trap0": 0.85**2 / 2, "trap1": 0.85**2 / 2}, abs=0.002)
+
+
 def test_a_seed_gives_the_same_walks_under_any_partitioning(spark, strained, awkward_crawl):
     first, again, other = (
         by_id(estimates.random_walk_rank(session, awkward_crawl, seed), "rank")
