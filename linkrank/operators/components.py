@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
 from linkrank.operators.reach import peel_dead_ends, surviving_pairs
-from linkrank.plans.lineage import checkpoint, checkpoint_measured, stage
+from linkrank.plans.lineage import checkpoint, checkpoint_measured, release, stage, staging_scope
 from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, own
 from linkrank.plans.skew import HotKeys, lookup
 
@@ -24,12 +24,14 @@ _STEPS_BEFORE_JUMPS = 15
 _LOWEST_LABEL = -(2**63)
 
 
+@staging_scope()
 def weak_components(graph: Graph) -> DataFrame:
     """``id``, ``component`` and ``component_size``, ignoring the direction of edges."""
     labels = checkpoint(graph.codes.decode(_weak_labels(graph.coded)))
     return _by_label(labels, _summaries(labels), graph).drop("label")
 
 
+@staging_scope()
 def strong_components(graph: Graph) -> DataFrame:
     """``id``, ``component``, ``component_size`` and ``is_trap``; members all reach each other.
 
@@ -167,8 +169,10 @@ def _spread_both_ways(
     has_news = F.col("moved") | just_trimmed
     steps = 0
     while True:
-        state = links.send(state, received, senders=has_news, steps=STEPS_PER_CHECKPOINT)
+        earlier = state
+        state = links.send(earlier, received, senders=has_news, steps=STEPS_PER_CHECKPOINT)
         state, progress = checkpoint_measured(state, moved=F.count_if("moved"))
+        release(earlier)
         steps += STEPS_PER_CHECKPOINT
         if not progress["moved"]:
             return state, steps

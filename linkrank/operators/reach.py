@@ -2,25 +2,45 @@
 
 In each step only the vertices that the previous one changed send anything. A wave crosses
 most of a web graph in a few steps and then creeps along chains, so one that is still moving
-goes on in the part of the graph that is left, with shortcuts over its chains.
+goes on in the part of the graph that is left, with shortcuts over its chains. That part is cut
+down again whenever the wave has left a quarter of it behind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import count
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
 from linkrank.plans.chains import chain_ends
-from linkrank.plans.lineage import checkpoint_measured, stage, stage_measured
+from linkrank.plans.lineage import checkpoint, checkpoint_measured, release, stage, staging_scope
 from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, LoopSize, link_table, own
 from linkrank.plans.ordering import with_position
 from linkrank.plans.skew import HotKeys, lookup
 
 _CHECKPOINTS_BEFORE_SHORTCUTS = 3
+_SHARE_WORTH_DROPPING = 0.25
+
+
+@dataclass(frozen=True)
+class _Wave:
+    """The rules of a wave.
+
+    Attributes:
+        received: The aggregates of a step, given a link's length: 1, or more for a shortcut.
+        progress: A column whose lowest value among the new vertices is the wave's *front*.
+        is_ahead: Given the front, whether the wave can still change a vertex.
+        seeks_shortest: Whether only the shortest path to a vertex counts, or else the longest.
+    """
+
+    received: Callable[[Column], list[Column]]
+    progress: str
+    is_ahead: Callable[[int], Column]
+    seeks_shortest: bool
 
 
 def distances_from(graph: Graph, roots: DataFrame) -> DataFrame:
@@ -40,7 +60,8 @@ def distances_from(graph: Graph, roots: DataFrame) -> DataFrame:
     state = graph.vertices.join(numbered, "id", "left").select(
         "id", F.col("root_number").alias("reach"), F.col("root_number").isNotNull().alias("is_new")
     )
-    state = _run_wave(graph.coded, graph.codes.encode(state), received, is_ahead=reach.isNull())
+    wave = _Wave(received, "reach", lambda front: reach.isNull() | (reach > front + stride), True)
+    state = _run_wave(graph.coded, graph.codes.encode(state), wave)
     distance = F.floor(reach / stride).cast("int").alias("distance")
     root_number = F.pmod(reach, F.lit(stride)).alias("root_number")
     reached = graph.codes.decode(state).select("id", distance, root_number)
@@ -72,7 +93,8 @@ def peel_dead_ends(graph: Graph) -> DataFrame:
         F.lit(1).cast("long").alias("earliest_removal"),
         (F.col("out_degree") == 0).alias("is_new"),
     )
-    state = _run_wave(graph.coded.reversed(), state, received, is_ahead=remaining > 0)
+    wave = _Wave(received, "earliest_removal", lambda _: remaining > 0, seeks_shortest=False)
+    state = _run_wave(graph.coded.reversed(), state, wave)
     return graph.codes.decode(state).select(
         "id",
         F.when(remaining == 0, F.col("earliest_removal")).cast("int").alias("removed_in_round"),
@@ -88,56 +110,76 @@ def surviving_pairs(graph: Graph, peeled: DataFrame) -> DataFrame:
     return kept.select("src", "dst", "copies")
 
 
-def _run_wave(
-    graph: Graph, state: DataFrame, received: Callable[[Column], list[Column]], is_ahead: Column
-) -> DataFrame:
-    """Send ``state`` along the edges until no vertex is marked ``is_new``.
+@staging_scope()
+def _run_wave(graph: Graph, state: DataFrame, wave: _Wave) -> DataFrame:
+    """Send ``state`` along the edges until no vertex is marked ``is_new``."""
+    with graph.forward_links() as table:
+        for _ in range(_CHECKPOINTS_BEFORE_SHORTCUTS):
+            state, front = _advance(table, state, wave, F.lit(1))
+            if front is None:
+                return state
+
+    links = _with_shortcuts(_links_left(graph.pairs, state, wave.is_ahead(front)), wave, graph)
+    settled = []
+    while front is not None:
+        is_active = wave.is_ahead(front) | F.col("is_new")
+        settled.append(checkpoint(state.where(~is_active)))
+        earlier, links = links, _links_left(links, state, wave.is_ahead(front))
+        release(earlier)
+        state = state.where(is_active)
+        size = LoopSize(links.count(), state.count())
+        with link_table(links, state, size, HotKeys.find(links, ["src"], size.link_rows)) as table:
+            behind = 0
+            while behind < _SHARE_WORTH_DROPPING * size.state_rows:
+                state, front = _advance(table, state, wave, F.col("length"))
+                if front is None:
+                    break
+                behind = state.where(~wave.is_ahead(front) & ~F.col("is_new")).count()
+    return reduce(DataFrame.unionByName, settled, state)
+
+
+def _advance(
+    links: LinkTable, state: DataFrame, wave: _Wave, length: Column
+) -> tuple[DataFrame, int | None]:
+    """The state at the next checkpoint, and the front unless the wave has died down."""
+    is_new = F.col("is_new")
+    state = links.send(state, wave.received(length), senders=is_new, steps=STEPS_PER_CHECKPOINT)
+    state, measured = checkpoint_measured(state, front=F.min(F.when(is_new, F.col(wave.progress))))
+    return state, measured["front"]
+
 
-    Args:
-        received: The aggregates of a step, given a link's length: 1, or more for a shortcut.
-        is_ahead: Whether a wave that has taken no shortcut yet can still change a vertex.
+def _links_left(links: DataFrame, state: DataFrame, is_ahead: Column) -> DataFrame:
+    """The links along which something may still be sent."""
+    left = links
+    for end, takes_part in (("dst", is_ahead), ("src", is_ahead | F.col("is_new"))):
+        ends = state.where(takes_part).select(F.col("id").alias(end))
+        left = lookup(left, ends, [end], "semi", HotKeys.find(links, [end]))
+    return stage(left)
+
+
+def _with_shortcuts(pairs: DataFrame, wave: _Wave, graph: Graph) -> DataFrame:
+    """Start each link at the head of the one chain that leads to it, with that path's ``length``.
+
+    A link has a single predecessor if its source has a single source. A shortest path never turns
+    back, so for those the link's own target does not count, which takes in two-way chains.
     """
-    with graph.forward_links() as links:
-        one_hop = received(F.lit(1))
-        state, is_quiet = _steps(links, state, one_hop, range(_CHECKPOINTS_BEFORE_SHORTCUTS))
-    if is_quiet:
-        return state
-
-    is_active = is_ahead | F.col("is_new")
-    active = state.where(is_active)
-    targets = state.where(is_ahead).select(F.col("id").alias("dst"))
-    left = lookup(graph.pairs, targets, ["dst"], "semi", graph.hot_targets)
-    left = lookup(left, active.select(F.col("id").alias("src")), ["src"], "semi", graph.hot_sources)
-    shortened, size = stage_measured(_with_shortcuts(stage(left), graph), rows=F.count("*"))
-    hot = HotKeys.find(shortened, ["src"], size["rows"])
-    with link_table(shortened, active, LoopSize(size["rows"], active.count()), hot) as links:
-        finished, _ = _steps(links, active, received(F.col("length")), count())
-    return state.where(~is_active).unionByName(finished)
-
-
-def _steps(
-    links: LinkTable, state: DataFrame, received: Sequence[Column], checkpoints: Iterable[int]
-) -> tuple[DataFrame, bool]:
-    """The state after at most so many checkpoints, and whether the wave has died down."""
-    is_new = F.col("is_new")
-    for _ in checkpoints:
-        state = links.send(state, received, senders=is_new, steps=STEPS_PER_CHECKPOINT)
-        state, wave = checkpoint_measured(state, size=F.count_if(is_new))
-        if not wave["size"]:
-            return state, True
-    return state, False
-
-
-def _with_shortcuts(pairs: DataFrame, graph: Graph) -> DataFrame:
-    """Link each vertex that has a single source straight from the head of its chain."""
-    sources = pairs.groupBy(F.col("dst").alias("id")).agg(
-        F.count("*").alias("sources"), F.max("src").alias("target")
+    src, dst, first, last = map(F.col, ("src", "dst", "first", "last"))
+    sources = pairs.groupBy(dst.alias("vertex")).agg(
+        F.count("*").alias("sources"), F.min(src).alias("first"), F.max(src).alias("last")
+    )
+    most_sources = 2 if wave.seeks_shortest else 1
+    narrow = sources.where(F.col("sources") <= most_sources).withColumnRenamed("vertex", "src")
+    before = F.when(first == last, first).when(dst == last, first).when(dst == first, last)
+    pointers = (
+        lookup(pairs, narrow, ["src"], "inner", graph.hot_sources)
+        .where(before.isNotNull())
+        .select(F.array(src, dst).alias("id"), F.array(before, src).alias("target"))
     )
-    heads = chain_ends(sources.where(F.col("sources") == 1)).where(~F.col("is_endless"))
-    heads = heads.withColumnRenamed("id", "dst")
-    return lookup(pairs, heads, ["dst"], hot=graph.hot_targets).select(
-        F.coalesce("target", "src").alias("src"),
-        "dst",
-        "copies",
-        F.coalesce("hops", F.lit(1)).alias("length"),
+    heads = chain_ends(pointers).where(~F.col("is_endless"))
+    length = (F.min if wave.seeks_shortest else F.max)(F.coalesce("hops", F.lit(0)) + 1)
+    return stage(
+        pairs.withColumn("id", F.array(src, dst))
+        .join(heads, "id", "left")
+        .groupBy(F.coalesce(F.get("target", 0), src).alias("src"), dst)
+        .agg(F.sum("copies").alias("copies"), length.alias("length"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.plans.lineage import stage_measured
+from linkrank.plans.lineage import release, stage_measured
 from linkrank.plans.skew import HotKeys, lookup
 
 
@@ -33,7 +33,9 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
             F.coalesce("next_is_open", F.lit(False)).alias("is_open"),
         )
+        earlier = chains
         chains, size = stage_measured(
-            chains.where(~is_open).unionByName(extended), open=F.count_if(is_open)
+            earlier.where(~is_open).unionByName(extended), open=F.count_if(is_open)
         )
+        release(earlier)
     return chains.withColumnRenamed("is_open", "is_endless")

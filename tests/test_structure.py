@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import threading
+
+import pytest
+
+from linkrank import Graph
+from linkrank.operators import reach
 from linkrank.operators.redirects import redirect_ends
+from linkrank.plans.link_table import STEPS_PER_CHECKPOINT
 from linkrank.queries import structure, trust
 from tests.awkward_crawl import path
 from tests.brute_force import SmallGraph
-from tests.helpers import by_id, frame, rows_of, run_on, table_rows
+from tests.helpers import by_id, edge_frame, frame, rows_of, run_on, table_rows
 
 CRAWLS = ("small_crawl", "awkward_crawl", "long_crawl")
 
@@ -36,6 +43,35 @@ def test_dead_ends_are_peeled_wave_by_wave(data_dir, result):
     assert found == SmallGraph.of_crawl(data_dir).peeled()
 
 
+@pytest.fixture
+def carried(monkeypatch) -> list[int]:
+    """The number of vertices in each step of the waves that this test runs."""
+    sizes, advance, thread = [], reach._advance, threading.current_thread()
+
+    def counting(links, state, *rules):
+        if threading.current_thread() is thread:
+            sizes.extend([state.count()] * STEPS_PER_CHECKPOINT)
+        return advance(links, state, *rules)
+
+    monkeypatch.setattr(reach, "_advance", counting)
+    return sizes
+
+
+def test_a_long_two_way_chain_takes_few_steps(spark, carried):
+    pairs = path("p", 5000) + [pair[::-1] for pair in path("p", 5000)] + [("p100", "p4000")]
+    roots = frame(spark, [("p0",), ("p5000",)], "id STRING")
+    found = reach.distances_from(Graph.from_edges(edge_frame(spark, pairs)), roots)
+    assert by_id(found, "distance", "nearest") == SmallGraph(pairs).nearest(["p0", "p5000"])
+    assert len(carried) <= 30
+
+
+def test_a_wave_up_a_ladder_drops_what_it_has_passed(spark, carried):
+    pairs = [(f"{a}{n}", f"{b}{n + 1}") for n in range(50) for a in "lr" for b in "lr"]
+    peeled = reach.peel_dead_ends(Graph.from_edges(edge_frame(spark, pairs)))
+    assert by_id(peeled, "removed_in_round", "remaining_out_degree") == SmallGraph(pairs).peeled()
+    assert len(set(carried)) > 3 and carried[-1] < carried[0] / 5
+
+
 def test_pruning_writes_the_edges_between_survivors(either, awkward_crawl, tmp_path):
     graph = SmallGraph.of_crawl(awkward_crawl)
     survivors = {vertex for vertex, (wave, _) in graph.peeled().items() if wave is None}
