@@ -6,6 +6,7 @@ import json
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import permutations, product
 from statistics import mean
 
 import numpy as np
@@ -187,20 +188,19 @@ def test_flagged_farms_agree_with_verdicts_that_they_never_saw(spark, medium_cra
     assert judged[True, True] >= 3 * judged[False, True]
 
 
-def test_sites_that_only_endorse_each_other_are_a_farm(either, tmp_path):
-    pages = [f"{site}{number}" for site in "abcpqxyz" for number in (1, 2)]
-    farm = [(f"{s}{n}", f"{t}1") for s, t in ("ab", "ba", "bc", "cb") for n in (1, 2)]
-    partners = [(f"{s}{n}", f"{t}1") for s, t in ("pq", "qp") for n in (1, 2)]
-    fans = [(f"{s}{n}", f"{t}1") for s in "xyz" for t in "pq" for n in (1, 2)]
-    folder = write_tables(
-        tmp_path,
-        link_edges=[*farm, *farm, *partners, *fans, ("homeless", "a1"), ("a1", None)],
-        node_urls=[(page, None, page[0]) for page in pages],
-    )
+def test_closed_cliques_are_farms_whatever_their_hosts(either, tmp_path):
+    sizes = {"own": 20, "none": 20, "one": 20, "site": 5, "idle": 20}
+    nodes = {name: [f"{name}{n:02}" for n in range(size)] for name, size in sizes.items()}
+    cliques = [pair for name in list(sizes)[:4] for pair in permutations(nodes[name], 2)]
+    links = [*cliques, *product([None], nodes["idle"])]
+    hosts = [(node, None, name) for name in ("one", "site", "idle") for node in nodes[name]]
+    hosts += [(node, None, node) for node in nodes["own"]]
+    folder = write_tables(tmp_path, link_edges=[*links, ("own00", "none00")], node_urls=hosts)
+
     groups = sites.link_farm_groups(either, folder)
-    found = by_id(groups, "cluster", "cluster_size", "hosts", "insider_share", "is_farm")
-    assert found.keys() == {*pages, "homeless"}
-    assert found["c2"] == ("a1", 6, 3, 1.0, True)
-    assert found["q2"] == ("p1", 4, 2, 0.25, False)
-    assert found["x2"] == ("x1", 2, 1, 0.0, False)
-    assert found["homeless"] == ("homeless", 1, 0, 0.0, False)
+    found = by_id(groups, "cluster", "cluster_size", "density", "is_farm")
+    assert len(found) == sum(sizes.values())
+    for name in ("own", "none", "one"):
+        assert {found[node] for node in nodes[name]} == {(f"{name}00", 20, 1.0, True)}
+    assert {found[node] for node in nodes["site"]} == {("site00", 5, 1.0, False)}
+    assert all(found[node] == (node, 1, 0.0, False) for node in nodes["idle"])
