@@ -22,7 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners, run_offsets
+from linkrank.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    owners,
+    run_offsets,
+)
 from linkrank.llm.pretokens import word_offsets
 from linkrank.llm.tasks import PORTION_BYTES, column_function, valid_text
 

@@ -82,7 +82,8 @@ class HashIndex:
 
         is_heavy = F.col("bytes") > capacity * _HEAVY_SHARE
         pages = F.ceil(F.col("bytes") / (capacity * _HEAVY_SHARE)).alias("pages")
-        heavy, found = settle_measured(loads.where(is_heavy).select("key", pages), keys=F.count("*"))
+        overflowing = loads.where(is_heavy).select("key", pages)
+        heavy, found = settle_measured(overflowing, keys=F.count("*"))
         first_depth = max(1, tasks.bit_length() - 1)
         grown, depth = _grow_directory(loads.where(~is_heavy), capacity, first_depth)
         directory = _store(grown, f"{path}/directory")

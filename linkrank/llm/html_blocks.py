@@ -57,7 +57,7 @@ class _Open(NamedTuple):
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The blocks that are not blank and all elements, both in page order. Any markup is accepted."""
+    """The blocks that are not blank and all elements, in page order. Any markup is accepted."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()

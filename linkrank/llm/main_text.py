@@ -27,7 +27,7 @@ _CAPACITY_PER_LOG_ODDS = 100
 _LONG_CHARS = 300
 _SENTENCE_ENDS = (".", "!", "?", "。", '"', "”")
 _NOTICE = re.compile(r"©|\b(?:all rights reserved|cookies|privacy policy|subscribe|sign up)\b")
-_CAPTION = re.compile(r"(?:advert(?:isement)?|sponsored|share(?: this)?|read more|\d* ?comments)\W*")
+_CAPTION = re.compile(r"(advert(isement)?|sponsored|share( this)?|read more|\d* ?comments)\W*")
 
 
 @dataclass(frozen=True)

@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.linking import Blocking, connect_within_groups
 from linkrank.llm.minhash import SKETCH, MinHash
-from linkrank.llm.plans import (
-    broadcast_if_small,
-    settle,
-    settle_measured,
-    text_or_empty,
-    whole_row,
-)
+from linkrank.llm.plans import broadcast_if_small, settle, text_or_empty, whole_row
 from linkrank.llm.tasks import column_function
 from linkrank.plans.lineage import release
 from linkrank.plans.skew import SALT, HotKeys, lookup

@@ -140,7 +140,7 @@ def _prose_chars(block: Block) -> float:
 def _is_content(element: Element) -> bool:
     if element.tag in ("html", "body", "header"):
         return False
-    return element.tag in ("article", "main") or not _words(element.names).isdisjoint(_CONTENT_WORDS)
+    return element.tag in ("article", "main") or bool(_words(element.names) & _CONTENT_WORDS)
 
 
 @lru_cache(maxsize=4096)

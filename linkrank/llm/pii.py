@@ -5,7 +5,7 @@ those always stand. A semi-Markov conditional random field adds what rules miss,
 numbers, spelled-out addresses, access keys and names. It scores whole candidate segments and
 chooses their boundaries and kinds together.
 
-The model has a fixed size and is broadcast. Texts are tagged where they are read, without a shuffle.
+The model has a fixed size and is broadcast. Texts are tagged where they are read, unshuffled.
 Every row gets a result, and other columns are passed on unless a result has their name.
 """
 

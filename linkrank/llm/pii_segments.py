@@ -140,7 +140,7 @@ class TokenTable:
         return items.cumsum(axis=1)[which, stops - starts - 1]
 
     def _features(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        word, form, shape, gaps = self._tokens.word, self._tokens.form, self._tokens.shape, self._gaps
+        (word, form, shape, *_), gaps = self._tokens, self._gaps
         digits, words, ats, large_numbers, even_luhn, odd_luhn = (
             self._total(name, starts, stops)
             for name in ("digits", "words", "ats", "large_numbers", "even_luhn", "odd_luhn")

@@ -49,7 +49,7 @@ class PuClassifier:
         """
         if not len(positives) or not len(unlabelled):
             highest = _PRIOR_RANGE[1]
-            return cls(np.zeros(positives.shape[1]), float(np.log(highest / (1 - highest))), highest)
+            return cls(np.zeros(positives.shape[1]), np.log(highest / (1 - highest)), highest)
         centre, scale = positives.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_SCALE)
         known, unknown = (
             np.column_stack([(rows - centre) / scale, np.ones(len(rows))])

@@ -51,7 +51,9 @@ def score_quality(docs: DataFrame, model: PuClassifier) -> DataFrame:
     return docs.withColumn("score", _score(docs.sparkSession, model))
 
 
-def drop_low_quality(docs: DataFrame, model: PuClassifier, pass_mark: float = PASS_MARK) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: PuClassifier, pass_mark: float = PASS_MARK
+) -> DataFrame:
     """The documents that score at least ``pass_mark``, with their columns unchanged."""
     return docs.where(_score(docs.sparkSession, model) >= pass_mark)
 

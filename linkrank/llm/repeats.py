@@ -72,7 +72,8 @@ def remove_repeats(
         .agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
     )
     cut = column_function(docs.sparkSession, _cut_out, None, _RESULT)
-    result = cut(F.struct(content.alias("content"), F.coalesce("ranges", F.array()).alias("ranges")))
+    ranges = F.coalesce("ranges", F.array())
+    result = cut(F.struct(content.alias("content"), ranges.alias("ranges")))
     passed_on = [name for name in docs.columns if name.lower() not in ("kept_bytes", "removed")]
     return (
         keyed.withColumn("document", F.struct(doc_id.alias("doc_id"), "key"))

@@ -58,7 +58,8 @@ def _multikey_quicksort(keys: np.ndarray) -> tuple[np.ndarray, list[tuple[int, i
         rows = order[places]
         values = keys[rows, np.repeat(columns, sizes)]
         pivots = np.repeat(keys[order[starts + random.integers(sizes)], columns], sizes)
-        parts = np.repeat(3 * np.arange(len(starts)), sizes) + (values >= pivots) + (values > pivots)
+        sides = (values >= pivots).astype(np.int64) + (values > pivots)
+        parts = np.repeat(3 * np.arange(len(starts)), sizes) + sides
         order[places] = rows[np.argsort(parts, kind="stable")]
         thirds = np.bincount(parts, minlength=3 * len(starts)).reshape(-1, 3)
         starts = (starts[:, None] + thirds.cumsum(axis=1) - thirds).ravel()

@@ -37,11 +37,12 @@ _KIND_OF_BYTE = np.array(
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of ``FEATURES`` per text. All but the last are shares, and all are 0 if it is empty."""
+    """One row of ``FEATURES`` per text. All but the last are shares; an empty text has zeros."""
     count = len(texts)
     data, offsets = flat_bytes(texts)
     kinds = len(_BYTE_KINDS) + 1
-    byte_counts = np.bincount(owners(offsets) * kinds + _KIND_OF_BYTE[data], minlength=count * kinds)
+    cells = owners(offsets) * kinds + _KIND_OF_BYTE[data]
+    byte_counts = np.bincount(cells, minlength=count * kinds)
 
     words, codes, text_of = _coded(pc.ascii_split_whitespace(texts))
     lengths = pc.utf8_length(words).to_numpy()[codes]

@@ -62,7 +62,8 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    (asked, query_count, query_width), (stored, count, width) = map(_numbered, (queries, candidates))
+    asked, query_count, query_width = _numbered(queries)
+    stored, count, width = _numbered(candidates)
     width = max(width, query_width, 1)
     shards = max(1, math.ceil(count * width / shard_components))
     sharded = stored.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)))
@@ -131,8 +132,8 @@ def _search_tile(
             tree = tree or BallTree(*_ids_and_matrix(pa.concat_batches(shard), width))
             queries = batch.slice(start, _QUERIES_AT_ONCE)
             ids, vectors = _ids_and_matrix(queries, width)
-            floors = queries["floor_score"].fill_null(LOWEST), queries["floor_id"].fill_null(HIGHEST)
-            leaders = Leaders(k, *(floor.to_numpy() for floor in floors))
+            floor_scores = queries["floor_score"].fill_null(LOWEST).to_numpy()
+            leaders = Leaders(k, floor_scores, queries["floor_id"].fill_null(HIGHEST).to_numpy())
             tree.search(vectors, ids if skip_own_id else None, leaders)
             rows, places = np.nonzero(leaders.is_found)
             yield pa.record_batch(

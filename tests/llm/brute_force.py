@@ -20,7 +20,8 @@ def without_repeats(rows: Sequence[Row], window: int) -> list[tuple]:
         for at in range(len(text) - window + 1):
             if seen[text[at : at + window]] > 1:
                 is_removed[at : at + window] = b"\1" * window
-        runs = [list(run) for gone, run in groupby(range(len(text)), is_removed.__getitem__) if gone]
+        stretches = groupby(range(len(text)), is_removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(text, is_removed) if not gone)
         results.append((doc_id, kept, tuple((run[0], run[-1] + 1) for run in runs)))
     return results

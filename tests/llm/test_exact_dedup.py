@@ -19,7 +19,8 @@ def by_sql(docs):
     return table.query("documents", queries.EXACT_DUPLICATES_SQL).to_arrow_table()
 
 
-@pytest.mark.parametrize(("key_bits", "bucket_bytes"), [(64, 2**27), (2, 2**27), (64, 30_000), (2, 30_000)])
+@pytest.mark.parametrize("key_bits", [64, 2])
+@pytest.mark.parametrize("bucket_bytes", [2**27, 30_000])
 def test_odd_rows_collisions_and_a_hot_text(spark, key_bits, bucket_bytes):
     rows = [
         *odd_rows(),

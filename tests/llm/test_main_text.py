@@ -82,7 +82,8 @@ def test_neighbours_keep_a_block_that_the_classifier_would_drop():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> A&amp;B &lt;i&gt;\n\t caf&eacute; &#x1F600;<br>un<b>bold</b> 1 < 2<li>x<li>y"
+    paragraph = " A&amp;B &lt;i&gt;\n\t caf&eacute; &#x1F600;<br>un<b>bold</b> 1 < 2"
+    page = f"<article><p>{paragraph}<li>x<li>y"
     assert main_text(page) == "A&B <i> café 😀 unbold 1 < 2\n\nx\n\ny"
 
 

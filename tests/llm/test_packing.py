@@ -73,7 +73,7 @@ def test_shards_pack_tightly_however_the_input_is_partitioned(spark):
     rows = skewed_rows(4000, 250)
     docs = frame(spark, rows, LENGTHS)
     pieces, again = (
-        pack_sequences(docs.repartition(parts), 100, shard_pieces=1500).collect() for parts in (1, 5)
+        pack_sequences(docs.repartition(n), 100, shard_pieces=1500).collect() for n in (1, 5)
     )
     assert sorted(pieces) == sorted(again)
     lengths = Counter({doc_id: length for doc_id, length, _, _ in rows})

@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -56,7 +57,7 @@ def test_the_rules_find_what_the_plain_patterns_do(text):
 @pytest.mark.parametrize("seed", range(10))
 def test_decoding_and_expectations_agree_with_enumeration(seed):
     draws = np.random.default_rng(seed)
-    bounds = [(start, stop) for start in range(5) for stop in range(start + 1, min(start + 3, 5) + 1)]
+    bounds = [(start, stop) for start, stop in combinations(range(6), 2) if stop - start <= 3]
     segments = Segments(*np.array(bounds).T, np.arange(len(bounds))[None])
     field = SemiMarkovCrf(draws.normal(-1, 2, (len(bounds), 2)), draws.normal(0, 2, (2, 2)))
 
@@ -97,7 +98,7 @@ def test_held_out_sentences():
     ("text", "expected"),
     [
         ("Our desk answers on (212) 555-0187 until noon.", [("telephone", "(212) 555-0187")]),
-        ("Write to kim [at] example [dot] org, please.", [("mailbox", "kim [at] example [dot] org")]),
+        ("Write to kim [at] example [dot] org, too.", [("mailbox", "kim [at] example [dot] org")]),
         ("Thanks to Dr. Robin Okafor for the notes.", [("name", "Robin Okafor")]),
         ("The form lists 078-05-1120 as theirs.", [("national_id", "078-05-1120")]),
         ("It was paid with 378282246310005 today.", [("account", "378282246310005")]),

@@ -44,8 +44,8 @@ def test_features_of_one_text_do_not_depend_on_its_neighbours():
     together = text_features(pa.array(texts))
     assert np.array_equal(together, np.vstack([text_features(pa.array([t])) for t in texts]))
     named = dict(zip(FEATURES, together[0]))
-    counts = [round(15 * named[name]) for name in ("repeated_words", "repeated_triples", "top_word")]
-    assert counts == [10, 5, 3]
+    shares = [named[name] for name in ("repeated_words", "repeated_triples", "top_word")]
+    assert shares == [10 / 15, 5 / 15, 3 / 15]
     assert (named["stuttered_words"], named["repeated_lines"]) == (1 / 15, 1 / 3)
     assert not together[1].any()
 
@@ -59,7 +59,8 @@ def test_odd_rows_and_clashing_columns(spark):
     scored = rows_of(score_quality(docs, model).select("doc_id", "text", "score"))
     assert Counter(row[:2] for row in scored) == Counter([*odd_rows(), *good, *bad])
     assert all(0 <= score <= 1 for _, _, score in scored)
-    assert len({(text or "", score) for _, text, score in scored}) == len({t or "" for _, t, _ in scored})
+    by_text = {text or "": score for _, text, score in scored}
+    assert all(score == by_text[text or ""] for _, text, score in scored)
     kept = drop_low_quality(docs, model)
     assert kept.dtypes == docs.dtypes
     assert set(rows_of(kept.select("doc_id", "text"))) - set(odd_rows()) == set(good)
@@ -84,7 +85,8 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, medium_crawl, tmp
 
     held_out = F.col("doc_id").isin([row[0] for row in result if row[1]])
     flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
-    changes = {"labels": {"quality": flipped}, "documents": {"lang": F.lit(""), "source": F.lit("")}}
+    blanked = {"lang": F.lit(""), "source": F.lit("")}
+    changes = {"labels": {"quality": flipped}, "documents": blanked}
     for name, columns in changes.items():
         table = queries.load_table(spark, medium_crawl, name).withColumns(columns)
         table.write.parquet(str(tmp_path / f"{name}.parquet"))

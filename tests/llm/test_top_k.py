@@ -59,7 +59,8 @@ def test_waves_of_shards_with_many_ties_and_a_hot_vector(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, [1, 2]), (1, [1, 2]), (1, [-5, 0]), (2, None), (3, [1, None]), (None, [9, 9])]
-    rows += [(4, []), (5, [7]), (6, [0, 0, 4]), (-7, [2**31 + 1, 2**30 + 1]), (8, [LOWEST, HIGHEST])]
+    rows += [(4, []), (5, [7]), (6, [0, 0, 4])]
+    rows += [(-7, [2**31 + 1, 2**30 + 1]), (8, [LOWEST, HIGHEST])]
     table = with_clashing_columns(spark.createDataFrame(rows, VECTORS))
     for k, skip_own_id in ((20, True), (2, False)):
         found = rows_of(top_inner_products(table, table, k, skip_own_id))
