@@ -1,9 +1,14 @@
 """Connected components of the pairs within groups that pass a test, without listing the pairs.
 
 A task tests only pairs that it does not yet know to be connected, and returns a spanning forest.
-A group too large for that takes two passes. First each member goes into two random blocks, which
-joins up a crowd of alike members at linear cost. Then the members that are still outside the
-group's main component are compared with all others, block by block, so no link is lost.
+A group too large for one task is linked in three passes:
+
+1. Each member goes into two random blocks, which joins up a crowd of mutually alike members.
+2. Those outside the group's main component meet a few blocks of it, which takes in the copies
+   that are close to a common original but not to each other.
+3. Whoever is still outside meets all others, block by block, so that no link is lost.
+
+The first two take linear work. The last takes the size of the group times that of its rest.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ _FOREST = "node BIGINT, label BIGINT"
 _TILE = ["group", "first", "second"]
 _PAIRS_AT_ONCE = 2**17
 _MIN_TASK_BYTES = 2**18
+# After the first pass, an original and the copies that it has met fill about two blocks.
+_PROBED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -37,7 +44,7 @@ class Blocking:
 
     Attributes:
         crowd_rows: The members per block in the first pass.
-        tile_rows: The members per block in the second pass.
+        tile_rows: The most members per block in the other two.
         block_bytes: The payload per block, which makes blocks of long texts hold fewer.
         task_links: Up to this many links are united in one task, and more by label propagation.
     """
@@ -62,47 +69,70 @@ def connect_within_groups(
         payload: The column that accounts for the size of a row.
         make_test: Prepares the test for pairs among the given rows.
     """
-    size = F.octet_length(payload).cast("long")
-
-    def blocks_needed(rows: int) -> Column:
-        # Even the longest texts must meet, so a block is never meant for fewer than two.
-        return F.sum(F.least(F.greatest(size / blocking.block_bytes, F.lit(1 / rows)), F.lit(0.5)))
-
-    def forest(tiles: DataFrame, total_bytes: float) -> DataFrame:
-        tasks = task_count(members.sparkSession, int(total_bytes), _MIN_TASK_BYTES, TASK_BYTES)
-        tiles = tiles.select(*members.columns, "label", "block", "first", "second")
-        return map_groups(tiles, _TILE, payload, partial(_span_tiles, make_test), _FOREST, tasks)
-
+    passes = _Passes(members, payload, make_test, blocking)
     sizes, measured = settle_measured(
-        members.groupBy("group").agg(
-            F.ceil(blocks_needed(blocking.crowd_rows)).alias("blocks"), F.sum(size).alias("bytes")
-        ),
+        members.groupBy("group").agg(F.ceil(passes.crowds()).alias("blocks"), passes.bytes()),
         large=F.count_if(F.col("blocks") > 1),
         bytes=F.sum("bytes"),
     )
     large = broadcast_if_small(sizes.where("blocks > 1").drop("bytes"), measured["large"])
     crowds = _crowd_tiles(members.join(large, "group", "left"))
-    labels = _components(forest(crowds, measured["bytes"]), blocking)
+    labels = _components(passes.forest(crowds, measured["bytes"]), blocking)
     if measured["large"]:
-        labelled = (
-            members.join(large, "group", "semi")
-            .join(labels, "node", "left")
-            .withColumn("label", F.coalesce("label", "node"))
-        )
+        for is_last in (False, True):
+            labels = passes.link_outsiders(members.join(large, "group", "semi"), labels, is_last)
+    release(sizes)
+    return labels
+
+
+@dataclass(frozen=True)
+class _Passes:
+    members: DataFrame
+    payload: str
+    make_test: Callable[[pa.RecordBatch], PairTest]
+    blocking: Blocking
+
+    def bytes(self) -> Column:
+        return F.sum(F.octet_length(self.payload).cast("long")).alias("bytes")
+
+    def crowds(self) -> Column:
+        return self._blocks(self.blocking.crowd_rows)
+
+    def _blocks(self, rows: int) -> Column:
+        """An aggregate: how many blocks of at most ``rows`` the members fill."""
+        share = F.octet_length(self.payload) / self.blocking.block_bytes
+        # Even the longest texts must meet, so a block is never meant for fewer than two.
+        return F.sum(F.least(F.greatest(share, F.lit(1 / rows)), F.lit(0.5)))
+
+    def forest(self, tiles: DataFrame, size: float) -> DataFrame:
+        """The spanning forests of tiles that have about ``size`` bytes in all."""
+        tasks = task_count(tiles.sparkSession, int(size), _MIN_TASK_BYTES, TASK_BYTES)
+        tiles = tiles.select(*self.members.columns, "label", "block", "first", "second")
+        span = partial(_span_tiles, self.make_test)
+        return map_groups(tiles, _TILE, self.payload, span, _FOREST, tasks)
+
+    def link_outsiders(self, large: DataFrame, labels: DataFrame, is_last: bool) -> DataFrame:
+        """``labels`` after the second or the last pass over the members of ``large`` groups."""
+        labelled = large.join(labels, "node", "left")
+        labelled = labelled.withColumn("label", F.coalesce("label", "node"))
         parts = labelled.groupBy("group", "label").agg(
-            blocks_needed(blocking.tile_rows).alias("blocks"), F.sum(size).alias("bytes")
+            self._blocks(self.blocking.tile_rows).alias("blocks"),
+            self.crowds().alias("crowds"),
+            self.bytes(),
         )
+        # A rest that fits into one block is cheap enough for the last pass.
+        groups = _divided_groups(parts).where(F.lit(is_last) | (F.col("outer") > 1))
+        copies = 2.0 * F.col("outer") if is_last else F.lit(2.0)
         divided, rest = settle_measured(
-            _divided_groups(parts), groups=F.count("*"), bytes=F.sum("tile_bytes")
+            groups, groups=F.count("*"), bytes=F.sum(copies * F.col("bytes"))
         )
         if rest["groups"]:
-            tiles = _outer_tiles(labelled.join(broadcast_if_small(divided, rest["groups"]), "group"))
-            earlier = labels
-            labels = _components(earlier.unionByName(forest(tiles, rest["bytes"])), blocking)
+            placed = labelled.join(broadcast_if_small(divided, rest["groups"]), "group")
+            found = self.forest(_outer_tiles(placed, is_last), rest["bytes"])
+            earlier, labels = labels, _components(labels.unionByName(found), self.blocking)
             release(earlier)
         release(divided)
-    release(sizes)
-    return labels
+        return labels
 
 
 def _crowd_tiles(members: DataFrame) -> DataFrame:
@@ -119,28 +149,32 @@ def _crowd_tiles(members: DataFrame) -> DataFrame:
 
 def _divided_groups(parts: DataFrame) -> DataFrame:
     """The groups with several components: the ``main`` one and the blocks in and outside of it."""
-    inner, outer = F.ceil(F.max("blocks")), F.ceil(F.sum("blocks") - F.max("blocks"))
+    outside = F.sum("blocks") - F.max("blocks")
+    inner = F.max("blocks")
     return (
         parts.groupBy("group")
         .agg(
             F.count("*").alias("parts"),
             F.max_by("label", "blocks").alias("main"),
-            inner.alias("inner"),
-            F.greatest(outer, F.lit(1)).alias("outer"),
-            (2.0 * outer * F.sum("bytes")).alias("tile_bytes"),
+            F.ceil(inner).alias("inner"),
+            F.greatest(F.ceil(outside), F.lit(1)).alias("outer"),
+            F.sum("bytes").alias("bytes"),
         )
         .where("parts > 1")
     )
 
 
-def _outer_tiles(members: DataFrame) -> DataFrame:
-    """Pair each block outside the main component with every block of its group."""
+def _outer_tiles(members: DataFrame, is_last: bool) -> DataFrame:
+    """Pair each block outside the main component with every block, or with a few inside."""
     inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("group", "node")
     is_inner = F.col("label") == F.col("main")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    first = F.lit(0) if is_last else outer
+    last = outer + (inner if is_last else F.least(inner, F.lit(_PROBED_BLOCKS))) - 1
+    partners = F.when(is_inner, F.sequence(F.lit(0), outer - 1)).otherwise(F.sequence(first, last))
     return (
         members.withColumn("block", block)
+        .where(F.col("block") <= last)
         .withColumn("other", F.explode(partners))
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     )

@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 
 from linkrank.llm import queries
-from linkrank.llm.linking import Blocking
+from linkrank.llm.linking import Blocking, connect_within_groups
 from linkrank.llm.minhash import MinHash
 from linkrank.llm.near_dedup import drop_near_copies, near_groups
+from linkrank.plans.lineage import stage
 from tests.helpers import rows_of, table_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words
@@ -89,6 +90,24 @@ def test_large_groups_lose_no_link(strained):
     assert 5 < sum(kept for *_, kept in found) < 100
 
 
+def test_copies_that_only_resemble_their_original_take_linear_work(spark):
+    tested = spark.sparkContext.accumulator(0)
+
+    def touches_original(rows):
+        nodes = rows["node"].to_numpy()
+
+        def passing(left, right):
+            tested.add(len(left))
+            return np.flatnonzero((nodes[left] == 0) | (nodes[right] == 0))
+
+        return passing
+
+    members = stage(spark.range(3000).selectExpr("1L AS group", "id AS node", "'text' AS text"))
+    labels = connect_within_groups(members, "text", touches_original, Blocking(16, 128))
+    assert sorted(rows_of(labels)) == [(node, 0) for node in range(3000)]
+    assert tested.value < 100 * 3000
+
+
 def test_one_row_of_each_component_stays_with_its_columns(strained):
     rows = [*odd_rows(), (4, prose(1, 60) + " more"), *[(9, prose(6, 30))] * 8]
     docs = with_clashing_columns(documents(strained, rows))
