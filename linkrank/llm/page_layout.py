@@ -35,8 +35,11 @@ _MODIFIER = re.compile(r"(?<!\S)(?:tag|category)-\S*|\b(?:has|with|no)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _TITLE_CHARS = 300
+_LEAD_CHARS = 80
+_OUTER_SHARE = 0.4
 _ARTICLE_WEIGHT = 4
 _HINT_WEIGHT = 2
+_MOST_HINTS = 2
 
 
 class PageLayout:
@@ -56,17 +59,15 @@ class PageLayout:
         prose = self._totals((block.element, _prose_chars(block)) for block in blocks)
         landmarks = self._totals((part, 1) for part in self._elements if part.tag in ("h1", "main"))
         page, announced = self._elements[0], set(_announced_furniture(blocks))
-        furniture, in_content = set(), set()
+        furniture, hints = set(), self._content_hints()
         for element in self._elements:
             words = _words(element.names)
-            if element.parent in in_content or _is_content(element):
-                in_content.add(element)
             is_header = element.tag == "header" or not words.isdisjoint(_HEADER_WORDS)
             is_marked = (
                 element.tag in _FURNITURE_TAGS
                 or element in announced
                 or not words.isdisjoint(_FURNITURE_WORDS)
-                or (is_header and element not in in_content)
+                or (is_header and not hints[element])
             )
             # A form or a layout named after its sidebar may be wrapped around the whole article.
             is_wrapper = element.tag in ("html", "body", "main") or (
@@ -84,7 +85,7 @@ class PageLayout:
             (block.element, _prose_chars(block) + _TITLE_CHARS * (block.element.tag == "h1"))
             for block in blocks
         ]
-        # Prose counts fully for its container and by half for the next, but fully for an article.
+        # Prose counts fully for its container and in part for the next, but fully for an article.
         credit: Counter[Element] = Counter()
         for element, weight in weights:
             if element.tag not in PARAGRAPHS:
@@ -93,17 +94,17 @@ class PageLayout:
             while container.tag in PARAGRAPHS or container.tag in ("ul", "ol", "dl"):
                 container = container.parent
             credit[container] += weight
-            credit[container.parent or container] += weight / 2
+            credit[container.parent or container] += weight * _OUTER_SHARE
         totals = self._totals(weights)
-        titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
-        titled &= {block.element.parent for block in blocks if block.element.tag == "p"}
+        hints = self._content_hints()
+        hints.update(_opening_containers(blocks))
 
         def merit(element: Element) -> float:
             if element.tag == "article":
-                return _ARTICLE_WEIGHT * totals[element]
-            return credit[element] * _HINT_WEIGHT ** (_is_content(element) + (element in titled))
+                return _ARTICLE_WEIGHT * totals[element] * _HINT_WEIGHT ** (hints[element] - 1)
+            return credit[element] * _HINT_WEIGHT ** hints[element]
 
-        best = max(reversed(self._elements), key=merit)
+        best = _enclosing_article(max(reversed(self._elements), key=merit))
         # An article may go on in further sections, or in siblings with the same names.
         kind = attrgetter("parent", "tag", "names")
         can_go_on = best.tag == "section" or bool(best.names)
@@ -113,6 +114,13 @@ class PageLayout:
                 main.add(element)
         return main
 
+    def _content_hints(self) -> Counter[Element]:
+        """For each element, how many of those around it, itself included, claim to be content."""
+        hints: Counter[Element] = Counter()
+        for element in self._elements:
+            hints[element] = min(hints[element.parent] + _is_content(element), _MOST_HINTS)
+        return hints
+
     def _totals(self, amounts: Iterable[tuple[Element, float]]) -> Counter[Element]:
         """For each element, the sum of the amounts of all elements inside it."""
         totals: Counter[Element] = Counter()
@@ -133,6 +141,25 @@ def _announced_furniture(blocks: Sequence[Block]) -> Iterator[Element]:
                 yield container
 
 
+def _opening_containers(blocks: Sequence[Block]) -> set[Element]:
+    """The containers of the first real paragraph after each title."""
+    containers, follows_title = set(), False
+    for block in blocks:
+        if block.element.tag == "h1":
+            follows_title = True
+        elif follows_title and _prose_chars(block) >= _LEAD_CHARS:
+            containers.add(block.element.parent or block.element)
+            follows_title = False
+    return containers
+
+
+def _enclosing_article(element: Element) -> Element:
+    around = element
+    while around and around.tag != "article":
+        around = around.parent
+    return around or element
+
+
 def _prose_chars(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 

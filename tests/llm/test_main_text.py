@@ -37,6 +37,11 @@ LAYOUTS = {
         "<div>© Site. All rights reserved.</div>"
     ),
     "anonymous comments": f"<div>{STORY}</div><div><h3>6 comments</h3>{REMARKS}</div>",
+    "unannounced comments": f"<main><div>{STORY}</div><div>{REMARKS}</div></main>",
+    "title apart": (
+        f"<div class=a1><h1>Title</h1></div><div class=a2>{STORY.removeprefix('<h1>Title</h1>')}"
+        f"</div><div class=a3><p>{OTHER}<p>{THREE}<p>{OTHER}</div>"
+    ),
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Buy now!<tr><td>© Site</table>",
     "wrapped": (
         f"<body class='nav-open'><form><div class='layout sidebar-right'><div>{STORY}</div>"
