@@ -11,6 +11,7 @@ import pytest
 from linkrank import Graph
 from linkrank.operators import walks
 from linkrank.queries import estimates
+from linkrank.queries.inputs import crawl_graph
 from linkrank.queries.sql_parts import EDGE_LINES, EDGE_TABLE, HOSTED_EDGES
 from tests.awkward_crawl import path
 from tests.brute_force import SmallGraph
@@ -135,13 +136,13 @@ def test_a_root_with_noisy_scores_is_walked_again_by_larger_crews(spark):
     loops, spokes = [("trap0",) * 2, ("trap1",) * 2], [("root", leaf) for leaf, _ in leaves]
     graph = Graph.from_edges(edge_frame(spark, [*spokes, *leaves, *loops]))
     roots = frame(spark, [("root",)], "id STRING")
-    found = by_id(walks.related_nodes(graph, roots, 2, tolerance=0.002, crew_size=100), "score")
-    assert found == pytest.approx({"trap0": 0.85**2 / 2, "trap1": 0.85**2 / 2}, abs=0.002)
+    found = walks.related_nodes(graph, roots, 2, tolerance=0.002, damping=0.4, crew_size=100)
+    assert by_id(found, "score") == pytest.approx({"trap0": 0.08, "trap1": 0.08}, abs=0.002)
 
 
 def test_a_seed_gives_the_same_walks_under_any_partitioning(spark, strained, awkward_crawl):
     first, again, other = (
-        by_id(estimates.random_walk_rank(session, awkward_crawl, seed), "rank")
+        by_id(walks.random_walk_rank(crawl_graph(session, awkward_crawl), 100, 0.5, seed), "rank")
         for session, seed in ((spark, 5), (strained, 5), (spark, 6))
     )
     assert first == again != other
