@@ -1,6 +1,6 @@
 """The main text of web pages, by minimum-cut labelling.
 
-Every block of a page is a node. A linear classifier gives the log-odds that it is content, which
+Every block of a page is a node. ``block_classifier`` gives the log-odds that it is content, which
 become its capacity from the source or to the sink. Smoothness edges tie it to the next block and
 to its nearest relatives in the DOM. The minimum cut then settles all labels together, so a short
 line between two paragraphs stays and a lone sentence among menus goes.
@@ -10,40 +10,27 @@ Pages are labelled where they are read, and nothing is shuffled.
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from linkrank.llm.block_classifier import PRIOR_WEIGHTS, BlockFeatures, block_features
 from linkrank.llm.html_blocks import Block, Element, read_blocks
 from linkrank.llm.min_cut import source_side
-from linkrank.llm.page_layout import PARAGRAPHS, PageLayout
+from linkrank.llm.page_layout import PageLayout
 from linkrank.llm.tasks import column_function, valid_text
 
 _CAPACITY_PER_LOG_ODDS = 100
-_LONG_CHARS = 300
-_SENTENCE_ENDS = (".", "!", "?", "。", '"', "”")
-_NOTICE = re.compile(r"©|\b(?:all rights reserved|cookies|privacy policy|subscribe|sign up)\b")
-_CAPTION = re.compile(r"(advert(isement)?|sponsored|share( this)?|read more|\d* ?comments)\W*")
 
 
 @dataclass(frozen=True)
 class BlockModel:
     """The weights of the classifier and the costs of cutting an edge, all in log-odds."""
 
-    bias: float = -3.0
-    in_main: float = 4.5
-    in_furniture: float = -12.0
-    is_title: float = 3.0
-    is_paragraph: float = 0.5
-    length: float = 1.5
-    ends_sentence: float = 0.5
-    link_share: float = -4.5
-    has_notice_words: float = -1.5
-    is_widget_caption: float = -6.0
+    weights: BlockFeatures = PRIOR_WEIGHTS
     adjacent_edge: float = 0.3
     sibling_edge: float = 0.9
     cousin_edge: float = 0.1
@@ -64,8 +51,8 @@ def main_text(html: str, model: BlockModel = BlockModel()) -> str:
     """What ``extract_main_text`` gives for one page."""
     blocks, elements = read_blocks(html)
     layout = PageLayout(blocks, elements)
-    terminals = [_capacity(_log_odds(block, layout, model)) for block in blocks]
-    is_content = source_side(terminals, _smoothness_edges(blocks, model))
+    log_odds = [sum(map(mul, model.weights, block_features(block, layout))) for block in blocks]
+    is_content = source_side(list(map(_capacity, log_odds)), _smoothness_edges(blocks, model))
     return "\n\n".join(block.text for block, stays in zip(blocks, is_content) if stays)
 
 
@@ -77,23 +64,6 @@ def _capacity(log_odds: float) -> int:
     return round(log_odds * _CAPACITY_PER_LOG_ODDS)
 
 
-def _log_odds(block: Block, layout: PageLayout, model: BlockModel) -> float:
-    text, link_share, element = block
-    wording = text.lower() if len(text) < _LONG_CHARS else ""
-    return (
-        model.bias
-        + model.in_main * (element in layout.main)
-        + model.in_furniture * (element in layout.furniture)
-        + model.is_title * (element.tag == "h1")
-        + model.is_paragraph * (element.tag in PARAGRAPHS)
-        + model.length * min(1.0, math.log(len(text), _LONG_CHARS))
-        + model.ends_sentence * text.endswith(_SENTENCE_ENDS)
-        + model.link_share * link_share
-        + model.has_notice_words * bool(_NOTICE.search(wording))
-        + model.is_widget_caption * bool(_CAPTION.fullmatch(wording))
-    )
-
-
 def _smoothness_edges(blocks: Sequence[Block], model: BlockModel) -> Iterator[tuple[int, int, int]]:
     """From each block to the one before, and to the last with the same parent or grandparent."""
     capacities = [_capacity(cost) for cost in (model.sibling_edge, model.cousin_edge)]

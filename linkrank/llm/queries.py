@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import bpe
+from linkrank.llm.block_classifier import train_block_weights
 from linkrank.llm.exact_dedup import exact_groups
-from linkrank.llm.main_text import extract_main_text
+from linkrank.llm.main_text import BlockModel, extract_main_text
 from linkrank.llm.minhash import MinHash
 from linkrank.llm.near_dedup import near_groups
 from linkrank.llm.packing import pack_sequences
@@ -130,8 +131,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of each web page."""
-    return extract_main_text(load_table(spark, data_dir, "pages")).select(
+    """The article of each web page, by a classifier that is fitted to these pages."""
+    pages = load_table(spark, data_dir, "pages")
+    return extract_main_text(pages, BlockModel(train_block_weights(pages))).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 

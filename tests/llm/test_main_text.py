@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkrank.llm import queries
+from linkrank.llm.block_classifier import PRIOR_WEIGHTS, train_block_weights
 from linkrank.llm.main_text import BlockModel, extract_main_text, main_text
 from linkrank.llm.min_cut import source_side
 from tests.helpers import frame, rows_of, table_rows
@@ -86,6 +87,22 @@ def test_neighbours_keep_a_block_that_the_classifier_would_drop():
     assert main_text(page, alone) == f"{ONE}\n\n{TWO}"
 
 
+def test_marked_up_pages_teach_the_classifier_about_plain_ones(spark):
+    # On these sites, an article ends with a list of its sources.
+    sites = [(f"<div>Site {n}</div><article>{STORY}{LINKS}</article>",) for n in range(40)]
+    weights = train_block_weights(frame(spark, [*sites, (None,), ("<article>",)], "html STRING"))
+    plain = f"<div>Other site</div><div>{STORY}{LINKS}</div>"
+    assert main_text(plain) == STORY_TEXT
+    sources = [f"Section {n}" for n in range(5)]
+    assert main_text(plain, BlockModel(weights)) == "\n\n".join([STORY_TEXT, *sources])
+    assert train_block_weights(frame(spark, [], "html STRING")) == PRIOR_WEIGHTS
+
+
+def test_weights_from_one_template_still_suit_the_other_layouts(spark, medium_crawl):
+    model = BlockModel(train_block_weights(queries.load_table(spark, medium_crawl, "pages")))
+    assert [name for name, page in LAYOUTS.items() if main_text(page, model) != STORY_TEXT] == []
+
+
 def test_references_white_space_and_inline_markup():
     paragraph = " A&amp;B &lt;i&gt;\n\t caf&eacute; &#x1F600;<br>un<b>bold</b> 1 < 2"
     page = f"<article><p>{paragraph}<li>x<li>y"
