@@ -82,6 +82,7 @@ def _grouped_texts(docs: DataFrame, minhash: MinHash, blocking: Blocking) -> Dat
     labels = connect_within_groups(survivors, "text", minhash.exact_test, blocking)
     linked = labels.join(sketches.select("node", "first_id"), "node")
     names = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    names = broadcast_if_small(names, labels.count())
     texts = settle(
         sketches.join(lookup(labels, names, ["label"]), "node", "left").select(
             *("digest", "copies", "n_shingles"),
