@@ -150,7 +150,8 @@ def _crowd_tiles(members: DataFrame) -> DataFrame:
 def _divided_groups(parts: DataFrame) -> DataFrame:
     """The groups with several components: the ``main`` one and the blocks in and outside of it."""
     outside = F.sum("blocks") - F.max("blocks")
-    inner = F.max("blocks")
+    # A small rest is cheap to copy, so the main component is then cut finer, for more tasks.
+    inner = F.least(F.max("crowds"), F.try_divide(F.max("blocks"), F.least(outside, F.lit(1))))
     return (
         parts.groupBy("group")
         .agg(
