@@ -4,6 +4,10 @@ A task puts the symbols of all the distinct words of a batch into one flat array
 merges the lowest-ranked pair of every word at once, and looks up the pairs that this creates by
 binary search over the sorted pair keys. Nothing is shuffled, and only the vocabulary is broadcast.
 
+A word of many kilobytes would need a round for nearly every rank, so it is merged in short pieces.
+Tokens are the encoding of their word exactly if every two neighbours are that of their own bytes.
+So only the seams need a check, and the surroundings of one that fails it are merged anew.
+
 Ids and decoded texts equal those of the ``tokenizers`` library without added special tokens.
 Every row gets one result. A null counts as empty, and other columns are passed on, except that
 a result replaces a column of the same name.
@@ -28,12 +32,15 @@ from linkrank.llm.arrays import (
     list_array,
     offsets_of,
     owners,
+    ranges,
     run_offsets,
 )
 from linkrank.llm.pretokens import word_offsets
 from linkrank.llm.tasks import PORTION_BYTES, column_function, valid_text
 
 _NO_MERGE = np.iinfo(np.int32).max
+_INSIDE_TOKEN = -1
+_PIECE_BYTES = 64
 # A word is merged once per portion, so larger portions repeat less work.
 _ENCODED_BYTES = 2 * PORTION_BYTES
 # The bytes that a byte-level vocabulary writes as themselves; the rest are numbered from U+0100.
@@ -100,6 +107,7 @@ class BytePairCodec:
         self._sorted_keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._key_ranks = np.append(order, _NO_MERGE).astype(np.int32)
         self._byte_ids = np.array([vocabulary[bytes([byte])] for byte in range(256)], np.int32)
+        self._token_sizes = pc.binary_length(self._tokens).to_numpy()
         self._special = dict(special)
 
     @classmethod
@@ -158,16 +166,42 @@ class BytePairCodec:
         return np.union1d(cuts[np.searchsorted(spans, cuts) % 2 == 0], spans)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        data, offsets = flat_bytes(words)
-        symbols, word_of = self._byte_ids[data], owners(offsets).astype(np.int32)
-        for token, number in self._special.items():
-            if (word := pc.index(words, token).as_py()) >= 0:
-                first, *rest = np.flatnonzero(word_of == word)
-                symbols[first] = number
-                symbols, word_of = np.delete(symbols, rest), np.delete(word_of, rest)
-        symbols, word_of = self._merge_rounds(symbols, word_of)
-        lengths = np.bincount(word_of, minlength=len(words))
-        return list_array(symbols[np.argsort(word_of, kind="stable")], offsets_of(lengths))
+        special = pc.index_in(words, pa.array(list(self._special), words.type))
+        ids = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32()))
+        plain = self._encode_in_pieces(*flat_bytes(words))
+        return plain if special.null_count == len(words) else pc.coalesce(ids.take(special), plain)
+
+    def _encode_in_pieces(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """Merge short pieces of the words, then ever wider ranges around the seams that tear."""
+        counts = -(-np.diff(offsets) // _PIECE_BYTES)
+        starts = np.repeat(offsets[:-1], counts) + ranges(0, counts) * _PIECE_BYTES
+        stops = np.append(starts, len(data))[1:]
+        id_at, reach = np.empty(len(data), np.int32), 2
+        while True:
+            places = ranges(starts, stops - starts)
+            ids, _ = self._encode_ranges(data, starts, stops)
+            id_at[places] = _INSIDE_TOKEN
+            id_at[places[offsets_of(self._token_sizes[ids])[:-1]]] = ids
+            bounds = np.append(np.flatnonzero(id_at != _INSIDE_TOKEN), len(data))
+
+            ends = np.append(starts, stops)
+            seams = np.searchsorted(bounds, np.unique(ends[~np.isin(ends, offsets, kind="table")]))
+            ids, firsts = self._encode_ranges(data, bounds[seams - 1], bounds[seams + 1])
+            torn = seams[ids[firsts] != id_at[bounds[seams - 1]]]
+            if not len(torn):
+                return list_array(id_at[bounds[:-1]], np.searchsorted(bounds, offsets))
+            starts, stops = _surroundings(torn, reach, bounds, offsets)
+            reach *= 4
+
+    def _encode_ranges(
+        self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ranges that each count as a word, end to end, and where each range's begin."""
+        symbols = self._byte_ids[data[ranges(starts, stops - starts)]]
+        range_of = owners(offsets_of(stops - starts)).astype(np.int32)
+        symbols, range_of = self._merge_rounds(symbols, range_of)
+        lengths = np.bincount(range_of, minlength=len(starts))
+        return symbols[np.argsort(range_of, kind="stable")], offsets_of(lengths)[:-1]
 
     def _merge_rounds(
         self, symbols: np.ndarray, word_of: np.ndarray
@@ -208,6 +242,17 @@ class BytePairCodec:
         return left.astype(np.int64) * len(self._tokens) + right
 
 
+def _surroundings(
+    seams: np.ndarray, reach: int, bounds: np.ndarray, word_bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Disjoint ranges of bytes that hold ``reach`` tokens of its word on each side of a seam."""
+    word = np.searchsorted(word_bounds, bounds[seams])
+    starts = np.maximum(bounds.take(seams - reach, mode="clip"), word_bounds[word - 1])
+    stops = np.minimum(bounds.take(seams + reach, mode="clip"), word_bounds[word])
+    is_apart = starts[1:] >= stops[:-1]
+    return starts[np.append(True, is_apart)], stops[np.append(is_apart, True)]
+
+
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     """Every other one of consecutive positions: ``aaa`` merges its first pair only."""
     steps = np.arange(len(positions))

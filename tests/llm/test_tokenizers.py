@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import string
 from collections import Counter
 from functools import cache
 from hashlib import sha256
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +66,23 @@ def test_merge_rounds_give_the_librarys_ids_and_decode_to_the_text(texts):
     assert codec().decode(ids).to_pylist() == texts
 
 
+@settings(max_examples=200, deadline=None)
+@given(TEXTS, st.integers(1, 9))
+def test_ids_do_not_depend_on_where_words_are_cut_into_pieces(texts, piece_bytes):
+    with patch.object(bpe, "_PIECE_BYTES", piece_bytes):
+        ids = codec().encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [library_ids(BYTE_TOKENIZER, text) for text in texts]
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, "ACGT", "01", "-=", "中文字", "a"])
+def test_a_very_long_word_takes_few_rounds(alphabet):
+    word = " " + "".join(random.Random(0).choices(alphabet, k=100_000))
+    with patch.object(bpe, "_without_overlaps", wraps=bpe._without_overlaps) as merge_round:
+        ids = codec().encode(pa.array([word]))
+    assert ids.to_pylist() == [library_ids(BYTE_TOKENIZER, word)]
+    assert merge_round.call_count < 300
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.one_of(st.integers(0, 255), st.integers(0, 50_300)))))
 def test_any_ids_decode_as_in_the_library(id_lists):
