@@ -32,7 +32,7 @@ TRAINING_EXAMPLES = 6_000
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, stop: INT>>"
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "stop": pa.int32()})
 _EXAMPLES_PER_BATCH = 64
-# Text that is dense with digits takes a few hundred bytes of working memory per byte.
+# Text that is dense with digits takes some tens of bytes of working memory per byte.
 _TAGGED_BYTES = PORTION_BYTES // 4
 
 

@@ -7,6 +7,7 @@ outside an entity, so just the passages around cues are tokenised.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
@@ -75,6 +76,8 @@ def cue_passages(text: str) -> Iterator[tuple[int, int]]:
 class TokenTable:
     """The tokens of many passages in a row, with a margin of blank ones around each passage.
 
+    A token takes 28 bytes. All that features need besides is worked out one window at a time.
+
     Attributes:
         passages: For each token, the number of its passage.
         starts: Where each token starts in its passage.
@@ -82,19 +85,51 @@ class TokenTable:
     """
 
     def __init__(self, passages: Sequence[str]) -> None:
-        margin = [(-1, 0, 0, _NEW_LINE, False, *_Token())] * _MARGIN
-        rows = list(margin)
+        codes = {_Token(): 0}
+        margin = array("i", (-1, 0, 0, _NEW_LINE, False, 0) * _MARGIN)
+        rows = array("i", margin)
         for number, passage in enumerate(passages):
             cues, stop = {cue.end() - 1 for cue in _WORD_CUES.finditer(passage)}, 0
             for match in _TOKENS.finditer(passage):
                 between = passage[stop : match.start()] if stop else "\n"
                 gap = _NEW_LINE if "\n" in between else _SPACED if between else _GLUED
                 start, stop = match.span()
-                rows.append((number, start, stop, gap, start in cues, *_describe(match[0])))
+                code = codes.setdefault(_describe(match[0]), len(codes))
+                rows.extend((number, start, stop, gap, start in cues, code))
             rows += margin
-        columns = np.array(rows, np.int64).T.copy()
-        self.passages, self.starts, self.stops, self._gaps, is_word_cue = columns[:5]
-        self._tokens = tokens = _Token(*columns[5:])
+        columns = np.frombuffer(rows, np.intc).reshape(-1, 6).T
+        self.passages, self.starts, self.stops, self._gaps, self._is_word_cue, self._codes = columns
+        self._descriptions = _Token(*np.array(list(codes), np.int64).T)
+        is_stop = (self._descriptions.is_word > 0)[self._codes] | (self.passages < 0)
+        self._latest_word = np.maximum.accumulate(np.arange(len(is_stop), dtype=np.intc) * is_stop)
+
+    def candidates(self) -> Iterator[Segments]:
+        """All candidate segments in the order of their starts, a bounded number at a time."""
+        for first in range(0, len(self._codes), _STARTS_AT_ONCE):
+            rows = slice(first, first + _STARTS_AT_ONCE + MAX_TOKENS + 2 * _MARGIN)
+            starts, stops, features = self._window(rows).candidates()
+            yield Segments(first + starts, first + stops, features)
+
+    def _window(self, rows: slice) -> _Window:
+        latest = self._latest_word[rows]
+        return _Window(
+            _Token(*(column[self._codes[rows]] for column in self._descriptions)),
+            self._gaps[rows].astype(np.int64),
+            self._is_word_cue[rows],
+            self._descriptions.word[self._codes[np.stack([latest, self._latest_word[latest - 1]])]],
+        )
+
+
+class _Window:
+    """The tokens at which some candidates start, between those that they cover or look at.
+
+    ``latest_words`` has the last two words up to each token, however far back those lie.
+    """
+
+    def __init__(
+        self, tokens: _Token, gaps: np.ndarray, is_word_cue: np.ndarray, latest_words: np.ndarray
+    ) -> None:
+        self._tokens, self._gaps, self._latest_words = tokens, gaps, latest_words
         is_odd = np.cumsum(tokens.digits) % 2 == 1
         self._running = {
             name: offsets_of(values)
@@ -110,23 +145,18 @@ class TokenTable:
                 "odd_luhn": np.where(is_odd, tokens.luhn_as_last, tokens.luhn_before_last),
             }.items()
         }
-        is_stop = (tokens.is_word > 0) | (self.passages < 0)
-        self._latest_word = np.maximum.accumulate(np.where(is_stop, np.arange(len(rows)), 0))
 
-    def candidates(self) -> Iterator[Segments]:
-        """All candidate segments, a bounded number at a time."""
-        openers = np.flatnonzero(self._tokens.can_open)
-        for at in range(0, max(len(openers), 1), _STARTS_AT_ONCE):
-            firsts = openers[at : at + _STARTS_AT_ONCE]
-            lengths = np.minimum(MAX_TOKENS, len(self._gaps) - _MARGIN - firsts)
-            starts, stops = np.repeat(firsts, lengths), ranges(firsts + 1, lengths)
-            is_candidate = (
-                (self._tokens.is_alphanumeric[stops - 1] > 0)
-                & (self._total("cues", starts, stops) > 0)
-                & (self._total("new_lines", starts + 1, stops) == 0)
-            )
-            starts, stops = starts[is_candidate], stops[is_candidate]
-            yield Segments(starts, stops, self._features(starts, stops))
+    def candidates(self) -> Segments:
+        firsts = _MARGIN + np.flatnonzero(self._tokens.can_open[_MARGIN:][:_STARTS_AT_ONCE])
+        lengths = np.minimum(MAX_TOKENS, len(self._gaps) - _MARGIN - firsts)
+        starts, stops = np.repeat(firsts, lengths), ranges(firsts + 1, lengths)
+        is_candidate = (
+            (self._tokens.is_alphanumeric[stops - 1] > 0)
+            & (self._total("cues", starts, stops) > 0)
+            & (self._total("new_lines", starts + 1, stops) == 0)
+        )
+        starts, stops = starts[is_candidate], stops[is_candidate]
+        return Segments(starts, stops, self._features(starts, stops))
 
     def _total(self, name: str, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         return self._running[name][stops] - self._running[name][starts]
@@ -150,7 +180,7 @@ class TokenTable:
         is_card_sized = (words == 0) & (digits >= 13) & (digits <= 19)
         checksum = is_card_sized * (1 + (luhn % 10 == 0))
         outline = self._pattern(form, starts, stops)
-        label = self._latest_word[starts - 1]
+        label, earlier_label = self._latest_words[:, starts - 1]
         templates = [
             (),
             (outline,),
@@ -166,9 +196,9 @@ class TokenTable:
             (shape[last], form[last - 1], gaps[last], size == 1),
             (word[starts],),
             (word[last],),
-            (word[label],),
-            (word[label], form[starts], spaces > 0),
-            (word[self._latest_word[label - 1]],),
+            (label,),
+            (label, form[starts], spaces > 0),
+            (earlier_label,),
             (form[starts - 1], gaps[starts], form[starts]),
             (form[starts - 2], gaps[starts - 1], form[starts - 1], gaps[starts]),
             (form[last], gaps[stops], form[stops]),

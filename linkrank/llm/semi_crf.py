@@ -7,9 +7,10 @@ weight if it directly follows another entity.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,14 @@ class LabelledBatch(NamedTuple):
     kinds: np.ndarray
 
 
+class _Labelling(NamedTuple):
+    """The score of some entities, the start, stop and kind of the last, and those before it."""
+
+    total: float = 0.0
+    last: tuple[int, int, int] | None = None
+    before: _Labelling | None = None
+
+
 @dataclass(frozen=True)
 class SemiMarkovCrf:
     weights: np.ndarray
@@ -90,33 +99,37 @@ class SemiMarkovCrf:
     def decode(self, candidates: Iterable[Segments]) -> list[tuple[int, int, int]]:
         """The start, stop and kind of the entities in the best labelling, in order.
 
-        A candidate that scores below 0 even between the best neighbours cannot be part of it, so
-        the dynamic programme runs over the few others only.
+        Each batch of candidates must start no earlier than those before it. The dynamic programme
+        then keeps only the best labelling that lies behind it, and the best for each stop and
+        kind ahead, of which there are few because entities are short.
         """
+        transitions, total = self.transitions.tolist(), attrgetter("total")
+        behind, ahead = _Labelling(), {}
+        for start, starting in groupby(self._hopeful(candidates), itemgetter(0)):
+            passed = [ahead.pop(end) for end in list(ahead) if end[0] < start]
+            behind = max([behind, *passed], key=total)
+            touching = [(kind, best) for (stop, kind), best in ahead.items() if stop == start]
+            for _, stop, kind, score in starting:
+                options = [(best.total + transitions[last][kind], best) for last, best in touching]
+                reached, before = max([(behind.total, behind), *options], key=itemgetter(0))
+                if (stop, kind) not in ahead or reached + score > ahead[stop, kind].total:
+                    ahead[stop, kind] = _Labelling(reached + score, (start, stop, kind), before)
+        entities, best = [], max([behind, *ahead.values()], key=total)
+        while best.last:
+            entities.append(best.last)
+            best = best.before
+        return entities[::-1]
+
+    def _hopeful(self, candidates: Iterable[Segments]) -> Iterator[tuple[int, int, int, float]]:
+        """Start, stop, kind and score, unless that is below 0 even between the best neighbours."""
         bonus = self.transitions.max(axis=0).clip(0) + self.transitions.max(axis=1).clip(0)
-        hopeful = []
         for segments in candidates:
-            scores = self.scores(segments)
+            order = np.argsort(segments.starts, kind="stable")
+            starts, stops = segments.starts[order], segments.stops[order]
+            scores = self.scores(segments)[order]
             rows, kinds = np.nonzero(scores + bonus > 0)
-            columns = (segments.stops[rows], segments.starts[rows], kinds, scores[rows, kinds])
-            hopeful += zip(*(column.tolist() for column in columns))
-        hopeful.sort()
-        stops, transitions = [entry[0] for entry in hopeful], self.transitions.tolist()
-        # The best labelling that ends with each entity, and the best among the first so many.
-        totals, previous, leaders = [], [], [(0.0, -1)]
-        for number, (_, start, kind, score) in enumerate(hopeful):
-            touching = range(bisect_left(stops, start), bisect_right(stops, start))
-            options = [(totals[at] + transitions[hopeful[at][2]][kind], at) for at in touching]
-            total, before = max([leaders[touching.start], *options])
-            totals.append(total + score)
-            previous.append(before)
-            leaders.append(max(leaders[-1], (total + score, number)))
-        entities, number = [], leaders[-1][1]
-        while number >= 0:
-            stop, start, kind, _ = hopeful[number]
-            entities.append((start, stop, kind))
-            number = previous[number]
-        return entities[::-1]
+            columns = (starts[rows], stops[rows], kinds, scores[rows, kinds])
+            yield from zip(*(column.tolist() for column in columns))
 
 
 def _forward(

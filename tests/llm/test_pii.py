@@ -6,6 +6,7 @@ All addresses, numbers, keys and names here are made up.
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from itertools import combinations
@@ -15,7 +16,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkrank.llm import queries
+from linkrank.llm import pii_segments, queries
 from linkrank.llm.pii import default_tagger, find_personal_data, mask_personal_data
 from linkrank.llm.pii_examples import invented_examples
 from linkrank.llm.pii_rules import rule_spans
@@ -94,6 +95,25 @@ def test_held_out_sentences():
     assert len(found & truth) >= 0.95 * max(len(found), len(truth))
 
 
+@pytest.mark.parametrize("starts_at_once", [1, 7, 100])
+def test_entities_do_not_depend_on_where_windows_end(monkeypatch, starts_at_once):
+    text = " ".join(text for text, _ in invented_examples(40, seed=2))
+    (expected,) = default_tagger().tag([text])
+    monkeypatch.setattr(pii_segments, "_STARTS_AT_ONCE", starts_at_once)
+    assert default_tagger().tag([text]) == [expected]
+    assert len(expected) > 10
+
+
+def test_a_long_text_full_of_cues_takes_little_memory_per_token():
+    tagger, peaks = default_tagger(), []
+    for tokens in (10_000, 50_000):
+        tracemalloc.start()
+        tagger.tag(["7," * (tokens // 2)])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] - peaks[0] < 60 * 40_000
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
