@@ -8,13 +8,14 @@ A group too large for one task is linked in three passes:
    that are close to a common original but not to each other.
 3. Whoever is still outside meets all others, block by block, so that no link is lost.
 
-The first two take linear work. The last takes the size of the group times that of its rest.
+The first two take linear work. The last takes the size of the group times that of its rest, so
+where the rest is large, a sieve first finds the members that provably need not meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,6 +31,12 @@ from linkrank.operators.components import weak_components
 from linkrank.operators.graph import Graph
 from linkrank.plans.lineage import release
 
+Sieve = Callable[[DataFrame], DataFrame]
+"""Takes members with their ``label``, and stores all that may be linked with another label.
+
+Each gets a ``part``, which may be null. No link is left to find within a part of a group.
+"""
+
 _FOREST = "node BIGINT, label BIGINT"
 _TILE = ["group", "first", "second"]
 _PAIRS_AT_ONCE = 2**17
@@ -46,12 +53,14 @@ class Blocking:
         crowd_rows: The members per block in the first pass.
         tile_rows: The most members per block in the other two.
         block_bytes: The payload per block, which makes blocks of long texts hold fewer.
+        sieve_blocks: A group whose rest fills more blocks than this is sieved before the last pass.
         task_links: Up to this many links are united in one task, and more by label propagation.
     """
 
     crowd_rows: int = 128
     tile_rows: int = 1024
     block_bytes: int = 2 * 2**20
+    sieve_blocks: int = 4
     task_links: int = 1_000_000
 
 
@@ -60,6 +69,7 @@ def connect_within_groups(
     payload: str,
     make_test: Callable[[pa.RecordBatch], PairTest],
     blocking: Blocking,
+    sieve: Sieve | None = None,
 ) -> DataFrame:
     """``node`` and component ``label`` of the nodes that pass the test with a fellow member.
 
@@ -68,8 +78,9 @@ def connect_within_groups(
             in several groups.
         payload: The column that accounts for the size of a row.
         make_test: Prepares the test for pairs among the given rows.
+        sieve: Thins out the groups that would make the last pass costly.
     """
-    passes = _Passes(members, payload, make_test, blocking)
+    passes = _Passes(members, payload, make_test, blocking, sieve)
     sizes, measured = settle_measured(
         members.groupBy("group").agg(F.ceil(passes.crowds()).alias("blocks"), passes.bytes()),
         large=F.count_if(F.col("blocks") > 1),
@@ -91,6 +102,7 @@ class _Passes:
     payload: str
     make_test: Callable[[pa.RecordBatch], PairTest]
     blocking: Blocking
+    sieve: Sieve | None
 
     def bytes(self) -> Column:
         return F.sum(F.octet_length(self.payload).cast("long")).alias("bytes")
@@ -113,9 +125,12 @@ class _Passes:
 
     def link_outsiders(self, large: DataFrame, labels: DataFrame, is_last: bool) -> DataFrame:
         """``labels`` after the second or the last pass over the members of ``large`` groups."""
-        labelled = large.join(labels, "node", "left")
-        labelled = labelled.withColumn("label", F.coalesce("label", "node"))
-        parts = labelled.groupBy("group", "label").agg(
+        label = F.coalesce("label", "node")
+        labelled = large.join(labels, "node", "left").withColumns({"label": label, "part": label})
+        return self._link_parts(labelled, labels, is_last)
+
+    def _link_parts(self, labelled: DataFrame, labels: DataFrame, is_last: bool) -> DataFrame:
+        parts = labelled.groupBy("group", "part").agg(
             self._blocks(self.blocking.tile_rows).alias("blocks"),
             self.crowds().alias("crowds"),
             self.bytes(),
@@ -123,11 +138,20 @@ class _Passes:
         # A rest that fits into one block is cheap enough for the last pass.
         groups = _divided_groups(parts).where(F.lit(is_last) | (F.col("outer") > 1))
         copies = 2.0 * F.col("outer") if is_last else F.lit(2.0)
+        is_costly = F.col("outer") > self.blocking.sieve_blocks
         divided, rest = settle_measured(
-            groups, groups=F.count("*"), bytes=F.sum(copies * F.col("bytes"))
+            groups,
+            groups=F.count("*"),
+            costly=F.count_if(is_costly),
+            bytes=F.sum(copies * F.col("bytes")),
         )
-        if rest["groups"]:
-            placed = labelled.join(broadcast_if_small(divided, rest["groups"]), "group")
+        placed = labelled.join(broadcast_if_small(divided, rest["groups"]), "group")
+        if is_last and rest["costly"] and self.sieve:
+            sieved = self.sieve(placed.where(is_costly).select(labelled.columns))
+            remaining = placed.where(~is_costly).select(labelled.columns).unionByName(sieved)
+            labels = replace(self, sieve=None)._link_parts(remaining, labels, is_last)
+            release(sieved)
+        elif rest["groups"]:
             found = self.forest(_outer_tiles(placed, is_last), rest["bytes"])
             earlier, labels = labels, _components(labels.unionByName(found), self.blocking)
             release(earlier)
@@ -148,7 +172,7 @@ def _crowd_tiles(members: DataFrame) -> DataFrame:
 
 
 def _divided_groups(parts: DataFrame) -> DataFrame:
-    """The groups with several components: the ``main`` one and the blocks in and outside of it."""
+    """The groups with several parts: the ``main`` one and the blocks in and outside of it."""
     outside = F.sum("blocks") - F.max("blocks")
     # A small rest is cheap to copy, so the main component is then cut finer, for more tasks.
     inner = F.least(F.max("crowds"), F.try_divide(F.max("blocks"), F.least(outside, F.lit(1))))
@@ -156,7 +180,7 @@ def _divided_groups(parts: DataFrame) -> DataFrame:
         parts.groupBy("group")
         .agg(
             F.count("*").alias("parts"),
-            F.max_by("label", "blocks").alias("main"),
+            F.max_by("part", "blocks").alias("main"),
             F.ceil(inner).alias("inner"),
             F.greatest(F.ceil(outside), F.lit(1)).alias("outer"),
             F.sum("bytes").alias("bytes"),
@@ -166,9 +190,9 @@ def _divided_groups(parts: DataFrame) -> DataFrame:
 
 
 def _outer_tiles(members: DataFrame, is_last: bool) -> DataFrame:
-    """Pair each block outside the main component with every block, or with a few inside."""
+    """Pair each block outside the main part with every block, or with a few inside."""
     inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("group", "node")
-    is_inner = F.col("label") == F.col("main")
+    is_inner = F.col("part").eqNullSafe(F.col("main"))
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     first = F.lit(0) if is_last else outer
     last = outer + (inner if is_last else F.least(inner, F.lit(_PROBED_BLOCKS))) - 1

@@ -11,10 +11,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
 from linkrank.llm.arrays import (
@@ -29,6 +31,7 @@ from linkrank.llm.arrays import (
     sums,
 )
 
+Counts = TypeVar("Counts", np.ndarray, Column)
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """Takes the row numbers of both ends of some pairs, and returns the numbers of those that pass."""
 
@@ -98,14 +101,7 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Per text: its set's size, one byte of each minimum hash, and each band's bucket."""
-        words, codes, starts, offsets = self._shingles(texts)
-        word_hashes = np.fromiter(map(xxh3_64_intdigest, words.to_pylist()), np.uint64)[codes]
-        count = max(0, len(codes) - self.shingle_words + 1)
-        rolled = np.zeros(count, np.uint64)
-        for place in range(self.shingle_words):
-            rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + word_hashes[place : place + count]
-        shingles, offsets = _distinct_per_text(mix(rolled[starts]), offsets)
-
+        shingles, offsets = self._hashed_sets(texts)
         sizes = np.diff(offsets)
         values, firsts = (shingles >> 32).astype(np.uint32), offsets[:-1][sizes > 0]
         minima = np.zeros((self.hashes, len(texts)), np.uint64)
@@ -124,6 +120,11 @@ class MinHash:
             ["n_shingles", "signature", "buckets"],
         )
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's set, as 64-bit hashes."""
+        shingles, offsets = self._hashed_sets(texts)
+        return list_array(shingles.view(np.int64), offsets)
+
     def bayesian_test(self, rows: pa.RecordBatch) -> PairTest:
         """Compares signatures batch by batch, dropping a pair once it is unlikely to be a link."""
         signatures = flat_bytes(rows["signature"])[0].reshape(len(rows), self.hashes)
@@ -133,7 +134,7 @@ class MinHash:
 
         def survivors(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             ends = sizes[left], sizes[right]
-            alive = np.flatnonzero(self._reaches_threshold(np.minimum(*ends), np.maximum(*ends)))
+            alive = np.flatnonzero(self.reaches_threshold(np.minimum(*ends), np.maximum(*ends)))
             matches = np.zeros(len(alive), np.int64)
             for batch, least in zip(batches, self.least_matches.values()):
                 matches += (batch.take(left[alive], 0) == batch.take(right[alive], 0)).sum(axis=1)
@@ -164,14 +165,24 @@ class MinHash:
             alive = survivors(left, right)
             left, right = left[alive], right[alive]
             shared = np.fromiter(map(overlap, left.tolist(), right.tolist()), np.int64)
-            return alive[self._reaches_threshold(shared, sizes[left] + sizes[right] - shared)]
+            return alive[self.reaches_threshold(shared, sizes[left] + sizes[right] - shared)]
 
         return links
 
-    def _reaches_threshold(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def reaches_threshold(self, part: Counts, whole: Counts) -> Counts:
+        """Whether ``part`` is at least the threshold's share of ``whole``, without rounding."""
         least = Fraction(self.threshold).limit_denominator(10**6)
         return part * least.denominator >= whole * least.numerator
 
+    def _hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, codes, starts, offsets = self._shingles(texts)
+        word_hashes = np.fromiter(map(xxh3_64_intdigest, words.to_pylist()), np.uint64)[codes]
+        count = max(0, len(codes) - self.shingle_words + 1)
+        rolled = np.zeros(count, np.uint64)
+        for place in range(self.shingle_words):
+            rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + word_hashes[place : place + count]
+        return _distinct_per_text(mix(rolled[starts]), offsets)
+
     def _shingles(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """The distinct words, all words as codes, where shingles start, and offsets into those.
 

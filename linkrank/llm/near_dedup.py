@@ -6,7 +6,7 @@
 3. The surviving pairs connect texts into clusters. Only the texts in those are shuffled, once,
    and every link is confirmed on the full shingle sets before it counts.
 
-No step lists the pairs of a group, and no bucket is capped (see ``linking``).
+No step lists the pairs of a group, and no bucket is capped (see ``linking`` and ``sieve``).
 
 A null text is empty, and a text without words is linked with nothing, not even its copies. Every
 row is a document, also if its ``doc_id`` is repeated or null; a null is never the smallest id.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.linking import Blocking, connect_within_groups
 from linkrank.llm.minhash import SKETCH, MinHash
 from linkrank.llm.plans import broadcast_if_small, settle, text_or_empty, whole_row
+from linkrank.llm.sieve import possibly_linked
 from linkrank.llm.tasks import column_function
 from linkrank.plans.lineage import release
 from linkrank.plans.skew import SALT, HotKeys, lookup
@@ -75,11 +76,28 @@ def _hot_texts(texts: DataFrame) -> HotKeys:
 def _grouped_texts(docs: DataFrame, minhash: MinHash, blocking: Blocking) -> DataFrame:
     """Per distinct text: its ``digest``, ``copies``, component ``label`` and ``component_id``."""
     sketches = _sketches(docs, minhash)
+
+    def sieve_candidates(members: DataFrame) -> DataFrame:
+        nodes = settle(members.select("node", "label").distinct())
+        kept = possibly_linked(members, _with_texts(nodes, docs, sketches), minhash)
+        release(nodes)
+        return kept
+
+    def sieve_survivors(members: DataFrame) -> DataFrame:
+        return possibly_linked(members, members, minhash)
+
     candidates = _bucket_members(sketches, minhash)
-    clusters = connect_within_groups(candidates, "signature", minhash.bayesian_test, blocking)
+    clusters = connect_within_groups(
+        candidates.drop("size"), "signature", minhash.bayesian_test, blocking, sieve_candidates
+    )
+    survivors = settle(
+        _with_texts(clusters, docs, sketches)
+        .join(_meeting_buckets(clusters, candidates, blocking), "node", "left")
+        .withColumn("group", F.explode(F.array_compact(F.array("label", "bucket"))))
+        .drop("label", "bucket")
+    )
     release(candidates)
-    survivors = _cluster_members(docs, sketches, clusters)
-    labels = connect_within_groups(survivors, "text", minhash.exact_test, blocking)
+    labels = connect_within_groups(survivors, "text", minhash.exact_test, blocking, sieve_survivors)
     linked = labels.join(sketches.select("node", "first_id"), "node")
     names = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
     names = broadcast_if_small(names, labels.count())
@@ -120,30 +138,46 @@ def _bucket_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     bands = sketches.where("n_shingles > 0").select("node", F.explode("buckets").alias("group"))
     shared = settle(bands.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
     hot = HotKeys.from_sizes(shared, ["group"], F.col("size"))
-    needed = F.slice("groups.group", 1, F.size("groups") - minhash.sure_bands + 1)
+    needed = F.slice("groups", 1, F.size("groups") - minhash.sure_bands + 1)
     members = settle(
         lookup(bands, shared, ["group"], "inner", hot)
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("size", "group"))).alias("groups"))
         .where(F.size("groups") >= minhash.sure_bands)
         .join(sketches, "node")
-        .select(F.explode(needed).alias("group"), "node", "n_shingles", "signature")
+        .select(F.inline(needed), "node", "n_shingles", "signature")
     )
     release(shared)
     return members
 
 
-def _cluster_members(docs: DataFrame, sketches: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The texts in each cluster of surviving candidates."""
-    members = sketches.join(clusters.withColumnRenamed("label", "group"), "node")
+def _meeting_buckets(clusters: DataFrame, candidates: DataFrame, blocking: Blocking) -> DataFrame:
+    """For the nodes of large clusters, their smallest ``bucket``, if that fits into a block.
+
+    A template can chain countless texts into one cluster. The true copies among them are verified
+    in these buckets too, so that they need not search the whole cluster for each other.
+    """
+    least = blocking.tile_rows * blocking.sieve_blocks
+    large = clusters.groupBy("label").count().where(F.col("count") > least)
+    nodes = clusters.join(broadcast_if_small(large, clusters.count() // least), "label", "semi")
+    return (
+        candidates.where(F.col("size") <= blocking.crowd_rows)
+        .join(nodes, "node", "semi")
+        .groupBy("node")
+        .agg(F.min_by("group", F.struct("size", "group")).alias("bucket"))
+    )
+
+
+def _with_texts(nodes: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """A stored table of ``node`` and ``label``, with the set size, signature and text of each."""
+    members = sketches.join(nodes, "node")
     # Asking for the first copy only keeps a much-copied text from becoming a hot key.
     wanted = members.select(F.xxhash64("digest", "first_id").alias("copy"))
     texts = (
         docs.select("doc_id", "text", _digest().alias("digest"))
         .withColumn("copy", F.xxhash64("digest", "doc_id"))
-        .join(broadcast_if_small(wanted, clusters.count()), "copy", "semi")
+        .join(broadcast_if_small(wanted, nodes.count()), "copy", "semi")
         .groupBy("digest")
         .agg(F.first("text").alias("text"))
     )
-    columns = ["group", "node", "n_shingles", "signature", "text"]
-    return settle(members.join(texts, "digest").select(columns))
+    return members.join(texts, "digest").select("label", "node", "n_shingles", "signature", "text")

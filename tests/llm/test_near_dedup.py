@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from linkrank.llm import queries
+from linkrank.llm import linking, queries
 from linkrank.llm.linking import Blocking, connect_within_groups
 from linkrank.llm.minhash import MinHash
 from linkrank.llm.near_dedup import drop_near_copies, near_groups
+from linkrank.llm.sieve import possibly_linked
 from linkrank.plans.lineage import stage
-from tests.helpers import rows_of, table_rows
+from tests.helpers import frame, rows_of, table_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words
 
@@ -108,6 +109,37 @@ def test_copies_that_only_resemble_their_original_take_linear_work(spark):
     assert tested.value < 100 * 3000
 
 
+@pytest.mark.parametrize("own_words", [15, 60])
+def test_texts_that_share_only_a_template_stay_out_of_the_last_pass(spark, monkeypatch, own_words):
+    # Signatures cannot tell a similarity of 0.76 from a link, but they can one of 0.44.
+    template = numbered("template", 0, 100)
+    rows = [(n, f"{template} {numbered(f'own{n}x', 0, own_words)}") for n in range(300)]
+    rows += [(1000 + n, f"{text} again") for n, text in rows[:5]]
+    compared, outer_tiles = [], linking._outer_tiles
+
+    def counted_tiles(members, is_last):
+        if is_last:
+            compared.append(members.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return outer_tiles(members, is_last)
+
+    monkeypatch.setattr(linking, "_outer_tiles", counted_tiles)
+    blocking = Blocking(crowd_rows=8, tile_rows=8, sieve_blocks=2)
+    found = rows_of(near_groups(documents(spark, rows), MinHash(), blocking))
+    assert Counter(found) == Counter(brute_force.near_groups(rows, 5))
+    assert sum(kept for *_, kept in found) == 300
+    assert max(compared, default=0) < 20
+
+
+def test_the_sieve_keeps_texts_right_at_the_threshold(spark):
+    rows = [
+        (own, own, 80 + own, f"{numbered('all', 0, 80)} {numbered(f'own{own}x', 0, own)}")
+        for own in (0, 10, 11, 20, 21)
+    ]
+    members = frame(spark, rows, "node BIGINT, label BIGINT, n_shingles BIGINT, text STRING")
+    kept = possibly_linked(members, members, MinHash(shingle_words=1))
+    assert dict(rows_of(kept.select("node", "part"))) == {0: 0, 10: 10, 11: None, 20: None}
+
+
 def test_one_row_of_each_component_stays_with_its_columns(strained):
     rows = [*odd_rows(), (4, prose(1, 60) + " more"), *[(9, prose(6, 30))] * 8]
     docs = with_clashing_columns(documents(strained, rows))
