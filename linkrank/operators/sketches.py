@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.nodes import node_or_null
 from linkrank.functions.text import split_tokens
-from linkrank.operators.graph import Graph, clean_edges
-from linkrank.operators.hosts import cross_host_pairs
+from linkrank.operators.graph import Graph, clean_edges, hot_nodes
+from linkrank.operators.hosts import with_hosts
 from linkrank.plans.lineage import checkpoint
 from linkrank.plans.link_table import STATE_ROW_BYTES, own
 
@@ -40,9 +40,15 @@ def approx_node_counts(lines: DataFrame) -> DataFrame:
 
 
 def approx_referrers(edges: DataFrame, urls: DataFrame) -> DataFrame:
-    """About how many outside ``referring_nodes`` and ``referring_hosts`` each ``host`` has."""
+    """About how many outside ``referring_nodes`` and ``referring_hosts`` each ``host`` has.
+
+    A sketch ignores repeats, so the edges are not made distinct first. Each carries the number of
+    its input partition instead, which spreads even the copies of a single edge over the salts.
+    """
+    links = clean_edges(edges).select("src", "dst", F.spark_partition_id().alias("partition"))
     return (
-        cross_host_pairs(edges, urls)
+        with_hosts(links, urls, hot_nodes(edges), "inner")
+        .where(F.col("src_host") != F.col("dst_host"))
         .groupBy(F.col("dst_host").alias("host"))
         .agg(
             F.hll_sketch_estimate(_sketch("src", COUNT_PRECISION)).alias("referring_nodes"),
