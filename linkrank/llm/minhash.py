@@ -30,6 +30,7 @@ from linkrank.llm.arrays import (
     run_offsets,
     sums,
 )
+from linkrank.llm.overlaps import SetBatch
 
 Counts = TypeVar("Counts", np.ndarray, Column)
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -144,28 +145,22 @@ class MinHash:
         return survivors
 
     def exact_test(self, rows: pa.RecordBatch) -> PairTest:
-        """Verifies the survivors of ``bayesian_test`` on the full sets, without any hashing."""
+        """Verifies the survivors of ``bayesian_test`` on the full sets. No hash can add a link."""
         survivors = self.bayesian_test(rows)
         words, codes, starts, offsets = self._shingles(rows["text"])
         numbers = np.zeros(len(starts), np.int64)
         for place in range(self.shingle_words):
             extended = pa.array(numbers * len(words) + codes[starts + place])
             numbers = extended.dictionary_encode().indices.to_numpy().astype(np.int64)
-        numbers, offsets = _distinct_per_text(numbers, offsets)
-        sets, sizes = np.split(numbers, offsets[1:-1]), np.diff(offsets)
-        is_present = np.zeros(len(starts), bool)
-
-        def overlap(one: int, other: int) -> int:
-            is_present[sets[one]] = True
-            shared = np.count_nonzero(is_present[sets[other]])
-            is_present[sets[one]] = False
-            return shared
+        sets = SetBatch(*_distinct_per_text(numbers, offsets))
 
         def links(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             alive = survivors(left, right)
-            left, right = left[alive], right[alive]
-            shared = np.fromiter(map(overlap, left.tolist(), right.tolist()), np.int64)
-            return alive[self.reaches_threshold(shared, sizes[left] + sizes[right] - shared)]
+            for measure in (sets.overlap_bounds, sets.overlaps):
+                shared = measure(left[alive], right[alive])
+                union = sets.sizes[left[alive]] + sets.sizes[right[alive]] - shared
+                alive = alive[self.reaches_threshold(shared, union)]
+            return alive
 
         return links
 
