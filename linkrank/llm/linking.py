@@ -9,13 +9,14 @@ A group too large for one task is linked in three passes:
 3. Whoever is still outside meets all others, block by block, so that no link is lost.
 
 The first two take linear work. The last takes the size of the group times that of its rest, so
-where the rest is large, a sieve first finds the members that provably need not meet.
+where the rest is large, a sieve first finds the members that provably need not meet: once among
+all of them, and if that is not enough, once more among the crowds alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -127,9 +128,35 @@ class _Passes:
         """``labels`` after the second or the last pass over the members of ``large`` groups."""
         label = F.coalesce("label", "node")
         labelled = large.join(labels, "node", "left").withColumns({"label": label, "part": label})
-        return self._link_parts(labelled, labels, is_last)
+        sieves = [self.sieve, self._sieve_crowds] if is_last and self.sieve else []
+        return self._link_parts(labelled, labels, is_last, sieves)
+
+    def _sieve_crowds(self, members: DataFrame) -> DataFrame:
+        """Store all ``members``, with one part for those of crowds that need not meet each other.
+
+        A few stragglers have all of a crowd's shingles between them, which hides what sets it
+        apart from the next crowd. So they are left out of the sieve, and still meet everyone.
+        """
+        keyed = members.withColumn("crowd", F.xxhash64("group", "part"))
+        crowds, measured = settle_measured(
+            keyed.groupBy("crowd").agg(self.crowds().alias("blocks")).where("blocks > 1"),
+            count=F.count("*"),
+        )
+        placed = keyed.join(broadcast_if_small(crowds, measured["count"]), "crowd", "left")
+        in_crowd = F.col("blocks").isNotNull()
+        close = self.sieve(placed.where(in_crowd).select(members.columns))
+        sieved = settle(
+            placed.drop("part")
+            .join(close.select("group", "node", "part"), ["group", "node"], "left")
+            .withColumn("part", F.when(in_crowd, F.col("part")).otherwise(F.col("label")))
+            .select(members.columns)
+        )
+        release(crowds, close)
+        return sieved
 
-    def _link_parts(self, labelled: DataFrame, labels: DataFrame, is_last: bool) -> DataFrame:
+    def _link_parts(
+        self, labelled: DataFrame, labels: DataFrame, is_last: bool, sieves: Sequence[Sieve]
+    ) -> DataFrame:
         parts = labelled.groupBy("group", "part").agg(
             self._blocks(self.blocking.tile_rows).alias("blocks"),
             self.crowds().alias("crowds"),
@@ -146,10 +173,10 @@ class _Passes:
             bytes=F.sum(copies * F.col("bytes")),
         )
         placed = labelled.join(broadcast_if_small(divided, rest["groups"]), "group")
-        if is_last and rest["costly"] and self.sieve:
-            sieved = self.sieve(placed.where(is_costly).select(labelled.columns))
+        if sieves and rest["costly"]:
+            sieved = sieves[0](placed.where(is_costly).select(labelled.columns))
             remaining = placed.where(~is_costly).select(labelled.columns).unionByName(sieved)
-            labels = replace(self, sieve=None)._link_parts(remaining, labels, is_last)
+            labels = self._link_parts(remaining, labels, is_last, sieves[1:])
             release(sieved)
         elif rest["groups"]:
             found = self.forest(_outer_tiles(placed, is_last), rest["bytes"])

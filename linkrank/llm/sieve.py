@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.minhash import MinHash
-from linkrank.llm.plans import settle
+from linkrank.llm.plans import broadcast_if_small, settle, settle_measured
 from linkrank.llm.tasks import column_function
+from linkrank.plans.lineage import release
+from linkrank.plans.skew import HotKeys, lookup
 
 
 def possibly_linked(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -26,32 +28,40 @@ def possibly_linked(members: DataFrame, texts: DataFrame, minhash: MinHash) -> D
         members: ``node``, ``label`` and ``n_shingles``; further columns are passed on.
         texts: The ``label`` and ``text`` of each of their nodes.
     """
-    size, private = F.col("n_shingles"), F.coalesce("private", F.lit(0))
-    may_match_peer = minhash.reaches_threshold(size - private, size + private)
-    return settle(
-        members.join(_private_counts(texts, minhash), "node", "left")
-        .where(minhash.reaches_threshold(size - private, size))
+    texts = settle(texts.select("node", "label", "text").dropDuplicates(["node"]))
+    counts = _shared_counts(texts, minhash)
+    size, shared = F.col("n_shingles"), F.col("shared")
+    private = size - shared
+    may_match_peer = minhash.reaches_threshold(shared, size + private)
+    kept = settle(
+        members.join(counts, "node")
+        .where(minhash.reaches_threshold(shared, size))
         .withColumn("part", F.when(may_match_peer, F.col("label")))
-        .drop("private")
+        .drop("shared")
     )
+    release(texts, counts)
+    return kept
 
 
-def _private_counts(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """At least how many ``private`` shingles each ``node`` has.
+def _shared_counts(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """How many shingles of a ``node`` are ``shared`` with another label, where any are.
 
-    A shingle is credited only to the first and the last text that has it. That needs no list of
-    texts, so the shingles of the template are merged before the one shuffle.
+    Those of a template are merged before the shuffle, and are usually few enough to broadcast.
     """
     hashes = column_function(texts.sparkSession, MinHash.shingle_hashes, minhash, "ARRAY<BIGINT>")
-    return (
-        texts.select("node", "label", F.explode(hashes("text")).alias("shingle"))
-        .groupBy("shingle")
-        .agg(
-            (F.min("label") == F.max("label")).alias("is_private"),
-            F.array_distinct(F.array(F.min("node"), F.max("node"))).alias("nodes"),
-        )
-        .where("is_private")
-        .select(F.explode("nodes").alias("node"))
+    shingles = texts.select("node", "label", F.explode(hashes("text")).alias("shingle"))
+    shared, measured = settle_measured(
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("texts"), (F.min("label") == F.max("label")).alias("is_private"))
+        .where("NOT is_private"),
+        count=F.count("*"),
+    )
+    hot = HotKeys.from_sizes(shared, ["shingle"], F.col("texts"))
+    keys = broadcast_if_small(shared.select("shingle"), measured["count"])
+    counts = settle(
+        lookup(shingles, keys, ["shingle"], "semi", hot)
         .groupBy("node")
-        .agg(F.count("*").alias("private"))
+        .agg(F.count("*").alias("shared"))
     )
+    release(shared)
+    return counts

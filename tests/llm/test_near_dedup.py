@@ -8,6 +8,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from linkrank.llm import linking, queries
 from linkrank.llm.linking import Blocking, connect_within_groups
@@ -42,6 +44,21 @@ def sketched_pairs(minhash: MinHash, shared: int, pairs: int = 500) -> pa.Record
     return pa.RecordBatch.from_struct_array(minhash.sketch(pa.array(texts)))
 
 
+@pytest.fixture
+def last_passes(monkeypatch) -> list[Row]:
+    """Gains the number of ``members`` and ``outsiders`` of each group that enters a last pass."""
+    groups, outer_tiles = [], linking._outer_tiles
+    counts = F.expr("count(*) AS members"), F.expr("count_if(NOT part <=> main) AS outsiders")
+
+    def counted_tiles(members, is_last):
+        if is_last:
+            groups.extend(members.groupBy("group").agg(*counts).collect())
+        return outer_tiles(members, is_last)
+
+    monkeypatch.setattr(linking, "_outer_tiles", counted_tiles)
+    return groups
+
+
 @pytest.mark.parametrize(("shared", "survivors"), [(80, 500), (40, 0)])
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, survivors):
     minhash, left = MinHash(shingle_words=1), np.arange(0, 1000, 2)
@@ -110,24 +127,33 @@ def test_copies_that_only_resemble_their_original_take_linear_work(spark):
 
 
 @pytest.mark.parametrize("own_words", [15, 60])
-def test_texts_that_share_only_a_template_stay_out_of_the_last_pass(spark, monkeypatch, own_words):
+def test_texts_that_share_only_a_template_stay_out_of_the_last_pass(spark, last_passes, own_words):
     # Signatures cannot tell a similarity of 0.76 from a link, but they can one of 0.44.
     template = numbered("template", 0, 100)
     rows = [(n, f"{template} {numbered(f'own{n}x', 0, own_words)}") for n in range(300)]
     rows += [(1000 + n, f"{text} again") for n, text in rows[:5]]
-    compared, outer_tiles = [], linking._outer_tiles
-
-    def counted_tiles(members, is_last):
-        if is_last:
-            compared.append(members.groupBy("group").count().agg({"count": "max"}).first()[0])
-        return outer_tiles(members, is_last)
-
-    monkeypatch.setattr(linking, "_outer_tiles", counted_tiles)
     blocking = Blocking(crowd_rows=8, tile_rows=8, sieve_blocks=2)
     found = rows_of(near_groups(documents(spark, rows), MinHash(), blocking))
     assert Counter(found) == Counter(brute_force.near_groups(rows, 5))
     assert sum(kept for *_, kept in found) == 300
-    assert max(compared, default=0) < 20
+    assert all(group.members < 20 for group in last_passes)
+
+
+@pytest.mark.parametrize("bridged", [False, True])
+def test_crowds_just_below_the_threshold_meet_only_the_stragglers(strained, last_passes, bridged):
+    # The crowds have a similarity of 0.77, and a straggler has all the shingles of one of them.
+    template = numbered("template", 0, 100)
+    originals = [f"{template} {numbered(crowd, 0, 13)}" for crowd in "ab"]
+    rows = [(n, f"{originals[n % 2]} own{n}") for n in range(200)]
+    rows += [(500 + n, f"{originals[n % 2]} {numbered(f'own{n}x', 0, 30)}") for n in range(4)]
+    # With exactly 0.8, the bridge is linked with the two originals and none of their copies.
+    rows += [(600 + n, original) for n, original in enumerate(originals)]
+    rows += [(700, f"{template} {numbered('bridge', 0, 11)}")] * bridged
+    blocking = Blocking(crowd_rows=16, tile_rows=16, sieve_blocks=2)
+    found = rows_of(near_groups(documents(strained, rows), MinHash(), blocking))
+    assert Counter(found) == Counter(brute_force.near_groups(rows, 5))
+    assert sum(kept for *_, kept in found) == 6 - bridged
+    assert all(group.outsiders <= 5 for group in last_passes)
 
 
 def test_the_sieve_keeps_texts_right_at_the_threshold(spark):
