@@ -141,11 +141,12 @@ def test_texts_that_share_only_a_template_stay_out_of_the_last_pass(spark, last_
 
 @pytest.mark.parametrize("bridged", [False, True])
 def test_crowds_just_below_the_threshold_meet_only_the_stragglers(strained, last_passes, bridged):
-    # The crowds have a similarity of 0.77, and a straggler has all the shingles of one of them.
+    # The crowds have a similarity of 0.77, and the stragglers have all that sets them apart.
     template = numbered("template", 0, 100)
     originals = [f"{template} {numbered(crowd, 0, 13)}" for crowd in "ab"]
     rows = [(n, f"{originals[n % 2]} own{n}") for n in range(200)]
-    rows += [(500 + n, f"{originals[n % 2]} {numbered(f'own{n}x', 0, 30)}") for n in range(4)]
+    endings = [original.split(" ", 15)[-1] for original in originals]
+    rows += [(500 + n, f"{numbered(f'own{n}x', 0, 15)} {endings[n % 2]}") for n in range(4)]
     # With exactly 0.8, the bridge is linked with the two originals and none of their copies.
     rows += [(600 + n, original) for n, original in enumerate(originals)]
     rows += [(700, f"{template} {numbered('bridge', 0, 11)}")] * bridged
