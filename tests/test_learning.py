@@ -204,3 +204,14 @@ def test_closed_cliques_are_farms_whatever_their_hosts(either, tmp_path):
         assert {found[node] for node in nodes[name]} == {(f"{name}00", 20, 1.0, True)}
     assert {found[node] for node in nodes["site"]} == {("site00", 5, 1.0, False)}
     assert all(found[node] == (node, 1, 0.0, False) for node in nodes["idle"])
+
+
+def test_a_large_sparse_farm_of_one_page_hosts_is_found_whole(spark, tmp_path):
+    rng = random.Random(0)
+    pages = [f"page{n:04}" for n in range(3000)]
+    links = [(page, target) for page in pages for target in rng.sample(pages, 10)]
+    hosts = [(page, None, page) for page in pages]
+    folder = write_tables(tmp_path, link_edges=links, node_urls=hosts)
+
+    found = by_id(sites.link_farm_groups(spark, folder), "cluster", "cluster_size", "is_farm")
+    assert Counter(found.values()) == {(pages[0], len(pages), True): len(pages)}
