@@ -11,9 +11,10 @@ Every row gets a result, and other columns are passed on unless a result has the
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.pii_examples import Example, invented_examples
-from linkrank.llm.pii_rules import Span, rule_spans
-from linkrank.llm.pii_segments import CUE, TokenTable, cue_passages
+from linkrank.llm.pii_rules import RULE_SIGN, Span, rule_spans
+from linkrank.llm.pii_segments import MAX_TOKENS, Ceilings, TokenTable
 from linkrank.llm.semi_crf import OUTSIDE, LabelledBatch, Segments, SemiMarkovCrf
 from linkrank.llm.tasks import PORTION_BYTES, column_function, valid_text
 
@@ -32,7 +33,7 @@ TRAINING_EXAMPLES = 6_000
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, stop: INT>>"
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "stop": pa.int32()})
 _EXAMPLES_PER_BATCH = 64
-# Text that is dense with digits takes some tens of bytes of working memory per byte.
+# Text that is dense with tokens takes some tens of bytes of working memory per byte.
 _TAGGED_BYTES = PORTION_BYTES // 4
 
 
@@ -67,7 +68,10 @@ class Tagger:
 
     @classmethod
     def train(cls, examples: Sequence[Example], epochs: int = 3) -> Tagger:
-        """Learn from short labelled texts. A span that is no candidate segment is ignored."""
+        """Learn from short labelled texts.
+
+        A span that is not a run of up to ``MAX_TOKENS`` whole tokens is left out, with a warning.
+        """
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         if not kinds:
             raise ValueError("the examples have no spans to learn from")
@@ -79,15 +83,17 @@ class Tagger:
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of each text, in order."""
-        places = [(row, *bounds) for row, text in enumerate(texts) for bounds in cue_passages(text)]
-        table = TokenTable([texts[row][start:stop] for row, start, stop in places])
+        table = TokenTable(texts)
         found: list[list[Span]] = [[] for _ in texts]
-        for first, stop, kind in self.field.decode(table.candidates()):
-            row, offset, _ = places[table.passages[first]]
-            bounds = offset + int(table.starts[first]), offset + int(table.stops[stop - 1])
-            found[row].append(Span(self.kinds[kind], *bounds))
+        for first, stop, kind in self.field.decode(table.candidates(self._ceilings)):
+            bounds = int(table.starts[first]), int(table.stops[stop - 1])
+            found[table.texts[first]].append(Span(self.kinds[kind], *bounds))
         return found
 
+    @cached_property
+    def _ceilings(self) -> Ceilings:
+        return Ceilings(self.field)
+
 
 @cache
 def default_tagger() -> Tagger:
@@ -103,19 +109,23 @@ def _labelled(examples: Sequence[Example], kinds: Sequence[str]) -> LabelledBatc
         for number, (_, spans) in enumerate(examples)
         for span in spans
     }
-    sequences = table.passages[starts]
+    sequences = table.texts[starts]
     places = zip(sequences.tolist(), table.starts[starts].tolist(), table.stops[stops - 1].tolist())
     labels = np.array([truth.get(place, OUTSIDE) for place in places], np.int64)
+    if missed := len(truth) - np.count_nonzero(labels != OUTSIDE):
+        warnings.warn(f"left out {missed} spans that are not runs of up to {MAX_TOKENS} tokens")
     origins = starts[np.searchsorted(sequences, sequences)]
     return LabelledBatch(Segments(starts - origins, stops - origins, features), sequences, labels)
 
 
 def _finds(tagger: Tagger, texts: pa.Array) -> Iterable[tuple[int, str, list[Span]]]:
-    """The row number, text and spans of each text that has a cue; the others have no spans."""
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, CUE))
-    cued = texts.take(rows).to_pylist()
-    for row, text, tagged in zip(rows.to_pylist(), cued, tagger.tag(cued)):
-        spans, is_taken = rule_spans(text), np.zeros(len(text), bool)
+    """The row number, text and spans of each text that has any spans."""
+    strings, may_match = texts.to_pylist(), pc.match_substring_regex(texts, RULE_SIGN).to_pylist()
+    for row, (text, tagged) in enumerate(zip(strings, tagger.tag(strings))):
+        spans = rule_spans(text) if may_match[row] else []
+        if not spans and not tagged:
+            continue
+        is_taken = np.zeros(len(text), bool)
         for span in spans:
             is_taken[span.start : span.stop] = True
         added = [span for span in tagged if not is_taken[span.start : span.stop].any()]

@@ -23,7 +23,9 @@ _PERSONAL = (
         "||email: |write to |contact |<",
         "{word}@{word}.{tld}|{word}.{word}@{word}.{tld}|{word}.##@{word}#.{word}.{tld}"
         "|{word} [at] {word} [dot] {tld}|{word}.{word}(at){word}.{tld}|{word}[at]{word}.{tld}"
-        "|{word} at {word} dot {tld}|{word} (at) {word} (dot) {tld}|{word} @ {word}.{tld}",
+        "|{word} at {word} dot {tld}|{word} (at) {word} (dot) {tld}|{word} @ {word}.{tld}"
+        "|{word} [AT] {word} [DOT] {tld}|{word} (AT) {word} (DOT) {tld}"
+        "|{word} AT {word} DOT {tld}",
     ),
     (
         "host_address",
@@ -48,8 +50,9 @@ _PERSONAL = (
         "secret",
         'token = "|token=|api_key=|api_key = "|password: |password=|secret: |Bearer '
         "|SECRET_KEY='|\"access_token\": \"|key=",
-        "{hex}|{hex}|{key}",
+        "{hex}|{hex}|{key}|{letters}",
     ),
+    ("secret", "password: |password=|passphrase: |passwd: ", "{word}{word}|{Word}{word}|{word}##"),
     ("secret", "||key ", "sk-{key}|sk_live_{key}|ghp_{key}|{KEY}|{KEY}"),
     (
         "name",
@@ -70,7 +73,8 @@ _DECOYS = (
     "|#####|########|##########|###-###|19##-20##|978-#-###-#####-#|#,###,###|{hex}|{quad}|# ###"
     "|{bad_card}|{bad_card}|{bad_card}|{grouped_bad_card}|{octet}.9##.{octet}.3##|{word}#"
     "|{Word} {Word}|{Word} {Word}, #|### {Word}|@{word}|##.####, ##.####|{word}.{tld}/##"
-    "|{WORD}-{WORD} #.#|## ## ###|{word} at {word} #",
+    "|{WORD}-{WORD} #.#|## ## ###|{word} at {word} #|{word} at {word} {word} {word}"
+    "|{word} at {word}. {Word}|{Word}. {Word} {word}|{word}{Word}{Word}|{word} dot {word}",
 )
 
 _COMMON_WORDS = "the of and to in is a that for on at with de la le et der die und el en".split()
@@ -134,6 +138,7 @@ _FIELDS: dict[str, Callable[[Random], str]] = {
     "quad": lambda draws: f"{draws.getrandbits(16):x}",
     "hex": lambda draws: draws.randbytes(draws.choice([8, 12, 16, 20, 32])).hex(),
     "key": lambda draws: "".join(draws.choices(string.ascii_letters + string.digits * 2, k=30)),
+    "letters": lambda draws: "".join(draws.choices(string.ascii_letters, k=draws.randint(16, 48))),
     "KEY": lambda draws: _fill(draws, "{key}")[:19].upper() + draws.choice(string.digits),
     "card": lambda draws: _card(draws, True),
     "bad_card": lambda draws: _card(draws, False),

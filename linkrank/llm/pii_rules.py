@@ -8,6 +8,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 RULE_KINDS = ("email", "ip", "card", "phone")
+# None of the patterns below can match without one of these characters.
+RULE_SIGN = "[0-9@]"
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")

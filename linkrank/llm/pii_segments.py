@@ -1,176 +1,252 @@
 """The candidate segments of texts, and features that describe each of them as a whole.
 
-A candidate is any run of up to ``MAX_TOKENS`` tokens within a line that holds a cue: a digit, an
-at sign however it is spelled, or a capitalised word after a form of address. All else can only be
-outside an entity, so just the passages around cues are tokenised.
+A candidate is any run of up to ``MAX_TOKENS`` tokens of a text. Cues such as digits, at signs and
+forms of address are features like any other, so what can be found depends on the training alone.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
-import regex
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from linkrank.llm.arrays import mix, offsets_of, ranges
+from linkrank.llm.arrays import mix, offsets_of
 from linkrank.llm.pii_rules import digits_of, luhn_sum
-from linkrank.llm.semi_crf import FEATURE_SLOTS, Segments
+from linkrank.llm.pii_tokens import GLUED, HASH_BASE, NEW_LINE, RunHashes, tokenise, word_hashes
+from linkrank.llm.semi_crf import FEATURE_SLOTS, Segments, SemiMarkovCrf
 
 MAX_TOKENS = 20
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Mme", "Sra")
 ADDRESSES = ("Dear", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "name is")
 
-# A match ends with the first character of the token that is the cue.
-_WORD_CUE = (
-    r"[\[(]at[\])]| dot [a-z]"
-    rf"|\b(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(ADDRESSES)}) \p{{Lu}}"
-)
-CUE = rf"[0-9@]|{_WORD_CUE}"
-
-_CUES, _WORD_CUES = regex.compile(CUE), regex.compile(_WORD_CUE)
-_TOKENS = regex.compile(r"[\p{Cased_Letter}\p{M}0-9]+|\p{L}+|\S")
-_WHITE_SPACE, _WHITE_SPACE_BEFORE = regex.compile(r"\s"), regex.compile(r"(?r)\s")
-_CONTEXT_CHARS = 60
+_SPELLED_SIGNS = ("at", "dot")
 _STARTS_AT_ONCE = 4096
-_MARGIN = 4
-_GLUED, _SPACED, _NEW_LINE = range(3)
-_BASE = 0x9E3779B97F4A7C15
+_MARGIN = 2
+_MEMO_SLOTS = 2**20
+_MEMO_STEPS_PER_POINT = 64
+# Far more than the order of adding can change a sum of 32-bit weights.
+_ROUNDING = 1e-3
+
+_Templates = dict[str, tuple[np.ndarray, ...]]
 
 
 class _Token(NamedTuple):
-    """What the features need to know of a token. ``word``, ``form`` and ``shape`` are hashes."""
+    """What the features need to know of a token. ``form`` and ``shape`` are hashes."""
 
-    word: int = 0
     form: int = 0
     shape: int = 0
+    is_code: int = 0
     is_alphanumeric: int = 0
     is_word: int = 0
-    can_open: int = 0
     is_at: int = 0
+    is_dot: int = 0
     is_large_number: int = 0
     digits: int = 0
     luhn_as_last: int = 0
     luhn_before_last: int = 0
 
 
-def cue_passages(text: str) -> Iterator[tuple[int, int]]:
-    """The disjoint ranges of whole words that hold every cue with its context."""
-    start = stop = 0
-    for cue in _CUES.finditer(text):
-        if cue.start() - _CONTEXT_CHARS > stop:
-            if stop:
-                yield start, stop
-            gap = _WHITE_SPACE_BEFORE.search(text, stop, cue.start() - _CONTEXT_CHARS)
-            start = gap.end() if gap else stop
-        if cue.end() + _CONTEXT_CHARS > stop:
-            gap = _WHITE_SPACE.search(text, cue.end() + _CONTEXT_CHARS)
-            stop = gap.start() if gap else len(text)
-    if stop:
-        yield start, stop
+class Ceilings:
+    """A field, with a table of fixed size that remembers the most it gives to recent bodies.
+
+    The low bits of a body's hash are its slot. In the entry, they hold its ceiling, rounded up.
+    """
+
+    def __init__(self, field: SemiMarkovCrf) -> None:
+        self.field = field
+        self._entries = np.zeros(_MEMO_SLOTS, np.uint64)
+
+    def of_bodies(self, keys: np.ndarray, score: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The ceiling for each of ``keys``. ``score`` gets the places of those that are new."""
+        low, zero = _MEMO_SLOTS - 1, _MEMO_SLOTS // 2
+        slots = keys.view(np.int64) & low
+        entries = self._entries.take(slots)
+        steps = entries.astype(np.uint32) & low
+        entries ^= keys
+        missing = np.flatnonzero(entries > low)
+        samples, which = _distinct(keys[missing])
+        new = missing[samples]
+        scored = (np.ceil(score(new) * _MEMO_STEPS_PER_POINT) + zero).clip(0, low).astype(np.uint64)
+        self._entries[slots[new]] = keys[new] & ~np.uint64(low) | scored
+        steps[missing] = scored[which]
+        return (steps.astype(np.float32) - zero) / _MEMO_STEPS_PER_POINT
 
 
 class TokenTable:
-    """The tokens of many passages in a row, with a margin of blank ones around each passage.
+    """The tokens of many texts in a row, with a margin of blank ones around each text.
 
-    A token takes 28 bytes. All that features need besides is worked out one window at a time.
+    A token takes 25 bytes. All that features need besides is worked out one window at a time.
 
     Attributes:
-        passages: For each token, the number of its passage.
-        starts: Where each token starts in its passage.
+        texts: For each token, the number of its text.
+        starts: Where each token starts in its text.
         stops: Where it stops.
     """
 
-    def __init__(self, passages: Sequence[str]) -> None:
-        codes = {_Token(): 0}
-        margin = array("i", (-1, 0, 0, _NEW_LINE, False, 0) * _MARGIN)
-        rows = array("i", margin)
-        for number, passage in enumerate(passages):
-            cues, stop = {cue.end() - 1 for cue in _WORD_CUES.finditer(passage)}, 0
-            for match in _TOKENS.finditer(passage):
-                between = passage[stop : match.start()] if stop else "\n"
-                gap = _NEW_LINE if "\n" in between else _SPACED if between else _GLUED
-                start, stop = match.span()
-                code = codes.setdefault(_describe(match[0]), len(codes))
-                rows.extend((number, start, stop, gap, start in cues, code))
-            rows += margin
-        columns = np.frombuffer(rows, np.intc).reshape(-1, 6).T
-        self.passages, self.starts, self.stops, self._gaps, self._is_word_cue, self._codes = columns
-        self._descriptions = _Token(*np.array(list(codes), np.int64).T)
-        is_stop = (self._descriptions.is_word > 0)[self._codes] | (self.passages < 0)
+    def __init__(self, texts: Sequence[str]) -> None:
+        joined, code_of, parts = "\n" + "\n".join(texts), {_Token(): 0}, []
+        for starts, stops, gaps, words, skeletons in tokenise(joined):
+            # Tokens with the same skeleton have the same description, unless they spell a sign.
+            is_sign = np.isin(words, word_hashes(" ".join(_SPELLED_SIGNS)))
+            samples, which = _distinct(skeletons + words * is_sign)
+            bounds = zip(starts[samples].tolist(), stops[samples].tolist())
+            codes = [code_of.setdefault(_describe(joined[a:b]), len(code_of)) for a, b in bounds]
+            parts.append((starts, stops, gaps, words, np.array(codes, np.intc)[which]))
+        starts, stops, gaps, words, codes = map(np.concatenate, zip(*parts))
+        del parts
+
+        origins = (1 + offsets_of([len(text) + 1 for text in texts])).astype(np.intc)
+        firsts = np.searchsorted(starts, origins)
+        numbers = np.repeat(np.arange(len(texts), dtype=np.intc), np.diff(firsts))
+        margins, shifts = np.repeat(firsts, _MARGIN), origins[numbers]
+        self.texts, self.starts, self.stops, self._words, self._codes = (
+            np.insert(column, margins, 0)
+            for column in (numbers, starts - shifts, stops - shifts, words, codes)
+        )
+        self._gaps = np.insert(gaps, margins, NEW_LINE)
+        self._descriptions = _Token(*np.array(list(code_of), np.int64).T)
+        self._traits = np.array([hash(token) for token in code_of], np.int64)
+        is_code = (self._descriptions.is_code > 0)[self._codes]
+        self._words[is_code] = self._descriptions.form[self._codes[is_code]]
+        is_stop = (self._descriptions.is_word > 0)[self._codes] | (self._codes == 0)
         self._latest_word = np.maximum.accumulate(np.arange(len(is_stop), dtype=np.intc) * is_stop)
 
-    def candidates(self) -> Iterator[Segments]:
-        """All candidate segments in the order of their starts, a bounded number at a time."""
+    def candidates(self, ceilings: Ceilings | None = None) -> Iterator[Segments]:
+        """All candidate segments in the order of their starts, a bounded number at a time.
+
+        Given a field's ``ceilings``, those are left out that cannot be in its best labelling.
+        """
         for first in range(0, len(self._codes), _STARTS_AT_ONCE):
             rows = slice(first, first + _STARTS_AT_ONCE + MAX_TOKENS + 2 * _MARGIN)
-            starts, stops, features = self._window(rows).candidates()
+            starts, stops, features = self._window(rows).candidates(ceilings)
             yield Segments(first + starts, first + stops, features)
 
     def _window(self, rows: slice) -> _Window:
-        latest = self._latest_word[rows]
+        blanks = np.zeros(MAX_TOKENS + 2 * _MARGIN, np.int64)
+        codes, words, gaps, latest = (
+            np.concatenate([column[rows], blanks])
+            for column in (self._codes, self._words, self._gaps, self._latest_word)
+        )
         return _Window(
-            _Token(*(column[self._codes[rows]] for column in self._descriptions)),
-            self._gaps[rows].astype(np.int64),
-            self._is_word_cue[rows],
-            self._descriptions.word[self._codes[np.stack([latest, self._latest_word[latest - 1]])]],
+            _Token(*(column[codes] for column in self._descriptions)),
+            self._traits[codes],
+            words,
+            gaps,
+            self._words[np.stack([latest, self._latest_word[latest - 1]])],
         )
 
 
 class _Window:
     """The tokens at which some candidates start, between those that they cover or look at.
 
-    ``latest_words`` has the last two words up to each token, however far back those lie.
+    ``traits`` has a hash of each token's description, and ``latest_words`` the last two words up to
+    each token, however far back those lie.
     """
 
     def __init__(
-        self, tokens: _Token, gaps: np.ndarray, is_word_cue: np.ndarray, latest_words: np.ndarray
+        self,
+        tokens: _Token,
+        traits: np.ndarray,
+        words: np.ndarray,
+        gaps: np.ndarray,
+        latest_words: np.ndarray,
     ) -> None:
-        self._tokens, self._gaps, self._latest_words = tokens, gaps, latest_words
+        self._tokens, self._words, self._gaps = tokens, words, gaps
+        self._latest_words = latest_words
         is_odd = np.cumsum(tokens.digits) % 2 == 1
         self._running = {
             name: offsets_of(values)
             for name, values in {
-                "cues": (is_word_cue + tokens.digits + (tokens.word == crc32(b"@"))) > 0,
-                "new_lines": self._gaps == _NEW_LINE,
-                "spaces": self._gaps == _SPACED,
+                "new_lines": gaps == NEW_LINE,
+                "spaces": gaps != GLUED,
                 "digits": tokens.digits,
                 "words": tokens.is_word,
                 "ats": tokens.is_at,
+                "dots": tokens.is_dot,
                 "large_numbers": tokens.is_large_number,
                 "even_luhn": np.where(is_odd, tokens.luhn_before_last, tokens.luhn_as_last),
                 "odd_luhn": np.where(is_odd, tokens.luhn_as_last, tokens.luhn_before_last),
             }.items()
         }
-
-    def candidates(self) -> Segments:
-        firsts = _MARGIN + np.flatnonzero(self._tokens.can_open[_MARGIN:][:_STARTS_AT_ONCE])
-        lengths = np.minimum(MAX_TOKENS, len(self._gaps) - _MARGIN - firsts)
-        starts, stops = np.repeat(firsts, lengths), ranges(firsts + 1, lengths)
-        is_candidate = (
-            (self._tokens.is_alphanumeric[stops - 1] > 0)
-            & (self._total("cues", starts, stops) > 0)
-            & (self._total("new_lines", starts + 1, stops) == 0)
+        self._hashes = RunHashes(
+            body=traits * 3 + gaps, form=tokens.form, shape=tokens.shape, gap=gaps
         )
-        starts, stops = starts[is_candidate], stops[is_candidate]
-        return Segments(starts, stops, self._features(starts, stops))
+
+    def candidates(self, ceilings: Ceilings | None) -> Segments:
+        places = np.arange(_MARGIN, len(self._gaps) - _MARGIN)
+        firsts = places[:-MAX_TOKENS][:_STARTS_AT_ONCE]
+        blanks = np.flatnonzero(self._tokens.form == 0)
+        room = blanks[np.searchsorted(blanks, firsts)] - firsts
+        is_candidate = np.arange(MAX_TOKENS) < room[:, None]
+        if ceilings is not None:
+            is_candidate &= self._ceilings(ceilings, firsts, places) > -_ROUNDING
+        rows, further = np.divmod(np.flatnonzero(is_candidate), MAX_TOKENS)
+        starts, stops = firsts[rows], firsts[rows] + further + 1
+        templates = {
+            **self._opening(starts),
+            **self._lead_in(starts, self._total("spaces", starts + 1, stops) > 0),
+            **self._body(starts, stops),
+            **self._closing(stops),
+        }
+        return Segments(starts, stops, _slots(templates))
+
+    def _ceilings(self, ceilings: Ceilings, firsts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """By start and length, the most that each segment can add to a labelling, as any kind.
+
+        A score is the sum of those of an opening, a body and a closing. Many segments share each
+        of these, so each distinct one is scored once.
+        """
+
+        def scores(templates: _Templates) -> np.ndarray:
+            return ceilings.field.scores(_slots(templates))
+
+        def best(by_kind: np.ndarray) -> np.ndarray:
+            return np.ascontiguousarray(by_kind.T, np.float32).max(axis=0)
+
+        def best_body(cells: np.ndarray) -> np.ndarray:
+            rows, further = np.divmod(cells, MAX_TOKENS)
+            return best(scores(self._body(firsts[rows], firsts[rows] + further + 1)))
+
+        keys = self._hashes.of_all("body", slice(firsts[0], firsts[-1] + 1), MAX_TOKENS)
+        bodies = ceilings.of_bodies(keys.ravel(), best_body).reshape(keys.shape)
+        lead_ins = [scores(self._lead_in(firsts, np.full(len(firsts), flag))) for flag in (0, 1)]
+        openings = scores(self._opening(firsts)) + np.maximum(*lead_ins) + ceilings.field.bonus()
+        closings = sliding_window_view(best(scores(self._closing(places + 1))), MAX_TOKENS)
+        return best(openings)[:, None] + bodies + closings[: len(firsts)]
 
     def _total(self, name: str, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         return self._running[name][stops] - self._running[name][starts]
 
-    def _pattern(self, values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """A hash of the ``values`` of all tokens in each segment, and of the gaps between them."""
-        firsts, which = np.unique(starts, return_inverse=True)
-        places = (firsts[:, None] + np.arange(MAX_TOKENS)).clip(max=len(values) - 1)
-        inner_gaps = self._gaps[places] * (np.arange(MAX_TOKENS) > 0)
-        items = mix((values[places] * 3 + inner_gaps) * MAX_TOKENS + np.arange(MAX_TOKENS))
-        return items.cumsum(axis=1)[which, stops - starts - 1]
+    def _opening(self, starts: np.ndarray) -> _Templates:
+        word, form, gaps = self._words, self._tokens.form, self._gaps
+        label, earlier_label = self._latest_words.take(starts - 1, axis=1)
+        is_addressed = np.zeros(len(starts), bool)
+        for *earlier, last in map(word_hashes, (*TITLES, *ADDRESSES)):
+            is_addressed |= (label == last) & (earlier_label == earlier[0] if earlier else True)
+        return {
+            "address": (is_addressed,),
+            "address and form": (is_addressed, form[starts]),
+            "first word": (word[starts],),
+            "label": (label,),
+            "label and mark": (label, form[starts - 1], gaps[starts]),
+            "earlier label": (earlier_label,),
+            "both labels": (earlier_label, label),
+            "left edge": (is_addressed, form[starts - 1], gaps[starts], form[starts]),
+            "before": (form[starts - 2], gaps[starts - 1], form[starts - 1], gaps[starts]),
+        }
+
+    def _lead_in(self, starts: np.ndarray, has_spaces: np.ndarray) -> _Templates:
+        label = self._latest_words[0, starts - 1]
+        return {"lead-in": (label, self._tokens.form[starts], has_spaces)}
 
-    def _features(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        (word, form, shape, *_), gaps = self._tokens, self._gaps
+    def _body(self, starts: np.ndarray, stops: np.ndarray) -> _Templates:
+        """The features that follow from the descriptions and gaps of a segment's own tokens."""
+        form, shape, gaps = self._tokens.form, self._tokens.shape, self._gaps
         digits, words, ats, large_numbers, even_luhn, odd_luhn = (
             self._total(name, starts, stops)
             for name in ("digits", "words", "ats", "large_numbers", "even_luhn", "odd_luhn")
@@ -179,58 +255,77 @@ class _Window:
         luhn = np.where(self._running["digits"][stops] % 2, odd_luhn, even_luhn)
         is_card_sized = (words == 0) & (digits >= 13) & (digits <= 19)
         checksum = is_card_sized * (1 + (luhn % 10 == 0))
-        outline = self._pattern(form, starts, stops)
-        label, earlier_label = self._latest_words[:, starts - 1]
-        templates = [
-            (),
-            (outline,),
-            (outline, large_numbers > 0),
-            (self._pattern(shape, starts, stops), checksum),
-            (checksum, form[starts]),
-            (checksum, form[starts], form[last], gaps[starts] > 0),
-            (digits.clip(max=35), words > 0, form[starts]),
-            (size, spaces),
-            (words, spaces, ats),
-            (ats, spaces > 0, form[last]),
-            (shape[starts], size == 1),
-            (shape[last], form[last - 1], gaps[last], size == 1),
-            (word[starts],),
-            (word[last],),
-            (label,),
-            (label, form[starts], spaces > 0),
-            (earlier_label,),
-            (form[starts - 1], gaps[starts], form[starts]),
-            (form[starts - 2], gaps[starts - 1], form[starts - 1], gaps[starts]),
-            (form[last], gaps[stops], form[stops]),
-            (gaps[stops], form[stops], gaps[stops + 1], form[stops + 1]),
-        ]
-        slots = np.empty((len(templates), len(starts)), np.int32)
-        for number, parts in enumerate(templates):
-            hashed = np.full(len(starts), number + 1, np.uint64)
-            for part in parts:
-                hashed = hashed * np.uint64(_BASE) + part.astype(np.uint64)
-            slots[number] = mix(hashed) % FEATURE_SLOTS
-        return slots
+        spacing = mix(self._hashes.of("gap", starts + 1, stops))
+        outline = self._hashes.of("form", starts, stops) + spacing
+        is_alphanumeric, dots = self._tokens.is_alphanumeric, self._total("dots", starts, stops)
+        return {
+            "cue": (digits + ats > 0,),
+            "lines": (self._total("new_lines", starts + 1, stops) > 0,),
+            "marks at ends": (is_alphanumeric[starts], is_alphanumeric[last]),
+            "outline": (outline,),
+            "outline and magnitude": (outline, large_numbers > 0),
+            "shapes": (self._hashes.of("shape", starts, stops) + spacing, checksum),
+            "checksum": (checksum, form[starts]),
+            "checksum and ends": (checksum, form[starts], form[last], gaps[starts] > 0),
+            "digits": (digits.clip(max=35), words > 0, form[starts]),
+            "size": (size, spaces),
+            "words": (words, spaces, ats, dots > 0),
+            "ats": (ats, dots > 0, spaces > 0, form[last]),
+            "first shape": (shape[starts], size == 1),
+            "last shape": (shape[last], form[last - 1] * (size > 1), gaps[last]),
+        }
+
+    def _closing(self, stops: np.ndarray) -> _Templates:
+        word, form, gaps = self._words, self._tokens.form, self._gaps
+        return {
+            "last word": (word[stops - 1],),
+            "right edge": (form[stops - 1], gaps[stops], form[stops]),
+            "after": (gaps[stops], form[stops], gaps[stops + 1], form[stops + 1]),
+        }
+
+
+def _slots(templates: _Templates) -> np.ndarray:
+    """A row of feature slots for each template."""
+    rows = []
+    for name, parts in templates.items():
+        hashed = np.full(len(parts[0]), crc32(name.encode()), np.uint64)
+        for part in parts:
+            hashed *= np.uint64(HASH_BASE)
+            hashed += part.astype(np.uint64)
+        rows.append(mix(hashed) & (FEATURE_SLOTS - 1))
+    return np.array(rows, np.int32)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, and for each key which of those it equals."""
+    encoded = pa.array(keys).dictionary_encode()
+    which, samples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
+    samples[which] = np.arange(len(which))
+    return samples, which
 
 
 @lru_cache(maxsize=2**16)
 def _describe(token: str) -> _Token:
     digits = digits_of(token)
-    if not token[0].isalnum():
-        form = shape = token
+    # About half of a random key's letters are capitals, which is more than in a camel-case name.
+    is_jumbled = len(token) >= 12 and 0.25 < sum(map(str.isupper, token)) / len(token) < 0.8
+    is_code = bool(digits) or is_jumbled
+    if not token[0].isalnum() or token.lower() in _SPELLED_SIGNS:
+        form = shape = token.lower()
     elif digits == token:
         form, shape = "number", f"number {min(len(token), 20)}"
-    elif digits:
+    elif is_code:
         form = "code" if len(token) < 12 else "long code"
         shape = f"code {min(len(token) // 4, 12)} {token.isupper()}"
     else:
         form = shape = "lower" if token.islower() else "upper" if token.isupper() else "title"
     return _Token(
-        *(crc32(text.encode()) for text in (token.lower() if not digits else form, form, shape)),
+        *(crc32(text.encode()) for text in (form, shape)),
+        is_code=is_code,
         is_alphanumeric=token[0].isalnum(),
-        is_word=token[0].isalpha() and not digits,
-        can_open=token[0].isalnum() or token in "+(",
-        is_at=token in ("@", "at"),
+        is_word=token[0].isalpha() and not is_code,
+        is_at=token.lower() in ("@", "at"),
+        is_dot=token.lower() in (".", "dot"),
         is_large_number=digits == token and (len(token) > 3 or int(token) > 255),
         digits=len(digits),
         luhn_as_last=luhn_sum(digits),

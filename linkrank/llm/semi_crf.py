@@ -59,9 +59,10 @@ class SemiMarkovCrf:
         )
         for batch in [batch for batch in batches if len(batch.kinds)] * epochs:
             surplus, transition_surplus = model.gradient(batch)
-            slots, uses = np.unique(batch.segments.features, return_inverse=True)
+            is_used = np.bincount(batch.segments.features.ravel()) > 0
+            slots, uses = np.flatnonzero(is_used), (is_used.cumsum() - 1)[batch.segments.features]
             slope = np.column_stack(
-                [np.bincount(uses.ravel(), np.resize(column, uses.size)) for column in surplus.T]
+                [np.bincount(uses.ravel(), np.tile(column, len(uses))) for column in surplus.T]
             )
             weight_squares[slots] += slope**2
             model.weights[slots] -= _LEARNING_RATE * slope / np.sqrt(weight_squares[slots])
@@ -69,14 +70,18 @@ class SemiMarkovCrf:
             model.transitions[:] -= _LEARNING_RATE * transition_surplus / transition_squares**0.5
         return model
 
-    def scores(self, segments: Segments) -> np.ndarray:
-        """The score of each segment as each kind."""
-        return sum(self.weights.take(slots, axis=0) for slots in segments.features)
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """What the ``features`` of each segment score as each kind."""
+        return sum(self.weights.take(slots, axis=0) for slots in features)
+
+    def bonus(self) -> np.ndarray:
+        """For each kind, the most that the transitions on both sides of an entity can add."""
+        return self.transitions.max(axis=0).clip(0) + self.transitions.max(axis=1).clip(0)
 
     def gradient(self, batch: LabelledBatch) -> tuple[np.ndarray, np.ndarray]:
         """Expected less true counts: of each segment as each kind, and of each transition."""
         (starts, stops, _), sequences, kinds = batch
-        scores, end = self.scores(batch.segments), stops.max()
+        scores, end = self.scores(batch.segments.features), stops.max()
         ending, ready = _forward(sequences, starts, stops, scores, self.transitions, end)
         mirrored = _forward(sequences, end - stops, end - starts, scores, self.transitions.T, end)
         beginning, remaining = (sums[:, ::-1] for sums in mirrored)
@@ -122,11 +127,11 @@ class SemiMarkovCrf:
 
     def _hopeful(self, candidates: Iterable[Segments]) -> Iterator[tuple[int, int, int, float]]:
         """Start, stop, kind and score, unless that is below 0 even between the best neighbours."""
-        bonus = self.transitions.max(axis=0).clip(0) + self.transitions.max(axis=1).clip(0)
+        bonus = self.bonus()
         for segments in candidates:
             order = np.argsort(segments.starts, kind="stable")
             starts, stops = segments.starts[order], segments.stops[order]
-            scores = self.scores(segments)[order]
+            scores = self.scores(segments.features)[order]
             rows, kinds = np.nonzero(scores + bonus > 0)
             columns = (starts[rows], stops[rows], kinds, scores[rows, kinds])
             yield from zip(*(column.tolist() for column in columns))

@@ -9,7 +9,7 @@ import re
 import tracemalloc
 from collections import Counter
 from hashlib import sha256
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -17,9 +17,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkrank.llm import pii_segments, queries
-from linkrank.llm.pii import default_tagger, find_personal_data, mask_personal_data
+from linkrank.llm.pii import Tagger, default_tagger, find_personal_data, mask_personal_data
 from linkrank.llm.pii_examples import invented_examples
-from linkrank.llm.pii_rules import rule_spans
+from linkrank.llm.pii_rules import Span, rule_spans
 from linkrank.llm.semi_crf import OUTSIDE, LabelledBatch, Segments, SemiMarkovCrf
 from tests.helpers import rows_of, table_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -133,6 +133,51 @@ def test_handwritten_sentences(text, expected):
     assert [(kind, text[start:stop]) for kind, start, stop in spans] == expected
 
 
+def test_personal_data_without_digits_or_at_signs_is_masked(spark):
+    # The password, the key and the address are made up for the test.
+    masked = {
+        "password: correcthorse": "password: [SECRET]",
+        "set api_key=qHzRkWpLmXvTbNcYdJfGsAeU first": "set api_key=[SECRET] first",
+        "Write to kim [AT] example [DOT] org, too.": "Write to [MAILBOX], too.",
+        "Choose a password that is long.": "Choose a password that is long.",
+    }
+    result = mask_personal_data(documents(spark, list(enumerate(masked))))
+    assert sorted(rows_of(result.select("doc_id", "text"))) == list(enumerate(masked.values()))
+
+
+def test_a_tagger_learns_names_without_a_form_of_address():
+    # The names are made up for the test.
+    names = map(" ".join, product(["Ana", "Bo", "Cem", "Dara"], ["Ito", "Lund", "Mora", "Nash"]))
+    examples = [
+        (f"{before}{name}{after}", [Span("name", len(before), len(before + name))])
+        for name, before, after in product(names, ["we met ", "ask "], [" today.", " about it."])
+    ]
+    tagger = Tagger.train(examples, epochs=20)
+    assert tagger.tag(["we met Robin Okafor today.", "we met today."]) == [[("name", 7, 19)], []]
+
+
+def test_training_warns_of_spans_that_it_cannot_learn():
+    with pytest.warns(UserWarning, match="left out 1 spans"):
+        Tagger.train([("half a word", [Span("part", 0, 2), Span("part", 7, 11)])])
+
+
+def test_every_short_run_of_tokens_is_a_candidate():
+    (segments,) = pii_segments.TokenTable(["plain words ,\n" * 10]).candidates()
+    runs = [run for run in combinations(range(31), 2) if run[1] - run[0] <= pii_segments.MAX_TOKENS]
+    origin = segments.starts[0]
+    assert list(zip(segments.starts - origin, segments.stops - origin)) == runs
+
+
+def test_score_ceilings_never_change_the_best_labelling():
+    texts = [prose(3, 300), "", *(text for text, _ in invented_examples(200, seed=3))]
+    table, trained = pii_segments.TokenTable(texts), default_tagger().field
+    noise = np.random.default_rng(0).normal(0, 0.5, trained.weights.shape).astype(np.float32)
+    for field in (trained, SemiMarkovCrf(trained.weights + noise, trained.transitions + 1)):
+        expected, ceilings = field.decode(table.candidates()), pii_segments.Ceilings(field)
+        # The second pass reads the ceilings that the first has stored.
+        assert [field.decode(table.candidates(ceilings)) for _ in range(2)] == [expected] * 2
+
+
 def test_odd_rows_overlaps_and_clashing_columns(spark):
     long = prose(9, 30_000)
     masked = {
