@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.draws import uniform_draw
 from linkrank.operators.graph import Graph
-from linkrank.plans.lineage import checkpoint
-from linkrank.plans.link_table import own
+from linkrank.plans.lineage import release, stage
+from linkrank.plans.link_table import STATE_ROW_BYTES, cached, own
+
+# A step sends a vector along every link. It does so for a slice of the targets at a time, so that
+# only that slice's shuffle is on disk. Each slice scans the links, which limits their number.
+_SLICE_BYTES = 2 * 2**30
+_MAX_SLICES = 8
 
 
 def node_embeddings(graph: Graph, dimensions: int = 32, steps: int = 3, seed: int = 0) -> DataFrame:
@@ -20,21 +29,51 @@ def node_embeddings(graph: Graph, dimensions: int = 32, steps: int = 3, seed: in
     the more links it has, or the few nodes that everything links to would make all alike.
     """
     names = [f"x{dimension}" for dimension in range(dimensions)]
-    length = F.sqrt(sum((F.col(name) * F.col(name) for name in names), F.lit(0.0)))
-    state = graph.coded.vertices.select(
-        "id",
-        F.pow(F.col("in_degree") + F.col("out_degree") + 1, -0.5).alias("voice"),
-        *[(uniform_draw(seed, "id", F.lit(name)) - 0.5).alias(name) for name in names],
-    )
+    coded = graph.coded
+    row_bytes = STATE_ROW_BYTES + 8 * dimensions
+    slices = min(_MAX_SLICES, math.ceil(2 * graph.edge_rows * row_bytes / _SLICE_BYTES) or 1)
+    voice = F.pow(F.col("in_degree") + F.col("out_degree") + 1, -0.5).alias("voice")
+    scale = F.coalesce(F.try_divide("voice", _length(names)), F.lit(0.0))
     closeness = F.sqrt(F.coalesce(F.col("forward") + F.col("backward"), F.lit(1)))
     weight = closeness * F.col("scale")
-    received = [F.sum(F.col(name) * weight).alias(name) for name in names]
-    received.append(own("voice").alias("voice"))
-    scale = F.coalesce(F.try_divide("voice", length), F.lit(0.0))
-    with graph.coded.two_way_links() as links:
-        for _ in range(steps):
-            state = links.send(state.withColumn("scale", scale), received)
-        state = checkpoint(state.withColumn("length", length))
+    carried = {name: F.col(name) for name in names}
+
+    def drawn(end: str) -> dict[str, Column]:
+        return {name: uniform_draw(seed, end, F.lit(name)) - 0.5 for name in names}
+
+    def summed(messages: DataFrame, vector: dict[str, Column] = carried) -> DataFrame:
+        sums = [F.sum(value * F.col("weight")).alias(name) for name, value in vector.items()]
+        return messages.groupBy(F.col("dst").alias("id")).agg(*sums, own("voice").alias("voice"))
+
+    def first_sums(messages: DataFrame) -> DataFrame:
+        # A starting vector follows from its id, so the receiver draws it and only weights travel.
+        own_voice = F.when(F.col("is_home"), F.col("voice")).alias("voice")
+        notes = messages.select("src", "dst", "is_home", own_voice, weight.alias("weight"))
+        is_hot = coded.hot_vertices.holds(["dst"])
+        parts = notes.where(~is_hot).repartition("dst"), notes.where(is_hot)
+        return _united([summed(part, drawn("src")) for part in parts])
+
+    parts = [coded.vertices.select("id", voice).withColumns(drawn("id"))]
+    with coded.two_way_links(row_bytes, split=True) as links:
+        for step in range(steps):
+            earlier, state = parts, _united(parts).withColumn("scale", scale)
+            if step == 0:
+                parts = [stage(first_sums(links.along_links(state)))]
+            else:
+                with cached(state.repartition("id")) as senders:
+                    messages = links.along_links(senders).withColumn("weight", weight)
+                    number = F.pmod(F.xxhash64("dst"), F.lit(slices))
+                    parts = [stage(summed(messages.where(number == n))) for n in range(slices)]
+            release(*earlier)
+    state = _united(parts).withColumn("length", _length(names))
     unit = [F.coalesce(F.try_divide(name, "length"), F.lit(0.0)) for name in names]
     vectors = state.select("id", F.array(*unit).cast("array<float>").alias("vector"))
     return graph.codes.decode(vectors)
+
+
+def _length(names: Sequence[str]) -> Column:
+    return F.sqrt(sum((F.col(name) * F.col(name) for name in names), F.lit(0.0)))
+
+
+def _united(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)

@@ -23,7 +23,13 @@ from pyspark.sql.types import IntegralType
 from linkrank.functions.nodes import is_node, node_or_null, number_or_null
 from linkrank.plans.id_codes import IdCodes
 from linkrank.plans.lineage import checkpoint_measured
-from linkrank.plans.link_table import STATE_ROW_BYTES, LinkTable, LoopSize, link_table
+from linkrank.plans.link_table import (
+    STATE_ROW_BYTES,
+    LinkTable,
+    LoopSize,
+    link_table,
+    split_link_table,
+)
 from linkrank.plans.skew import HotKeys, hot_key_rows
 from linkrank.settings import NO_NODE
 
@@ -232,16 +238,20 @@ class Graph:
         size = LoopSize(self.edge_rows, self.vertex_count, state_row_bytes)
         return link_table(links, self.vertices, size, self.hot_sources, single_use=single_use)
 
-    def two_way_links(self) -> AbstractContextManager[LinkTable]:
+    def two_way_links(
+        self, state_row_bytes: int = STATE_ROW_BYTES, *, split: bool = False
+    ) -> AbstractContextManager[LinkTable]:
         """A link table between neighbours, in both directions and without self-loops.
 
         ``forward`` counts the edges from ``src`` to ``dst``, and ``backward`` those back.
+        ``split`` asks for a ``split_link_table``.
         """
         both_ways = self.edges.where(F.col("src") != F.col("dst")).selectExpr(
             "stack(2, src, dst, copies, 0L, dst, src, 0L, copies) AS (src, dst, forward, backward)"
         )
-        size = LoopSize(2 * self.edge_rows, self.vertex_count)
-        return link_table(both_ways, self.vertices, size, self.hot_vertices)
+        size = LoopSize(2 * self.edge_rows, self.vertex_count, state_row_bytes)
+        table = split_link_table if split else link_table
+        return table(both_ways, self.vertices, size, self.hot_vertices)
 
     def _hot(self, degree: Column, upper_bound: int) -> HotKeys:
         if upper_bound <= hot_key_rows(self.nodes.sparkSession):

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from linkrank.sources import folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Spark drops a job's shuffle files when the job ends, not at some later garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _SCRATCH_FOLDERS: dict[tuple[str, str], folders.ScratchFolder] = {}
 _DISCARDS: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()

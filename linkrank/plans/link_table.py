@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.plans.lineage import FREE_SHUFFLE_FILES
 from linkrank.plans.skew import SALT, HotKeys
 from linkrank.session import temporary_settings
 
@@ -140,6 +141,38 @@ def link_table(
                 yield LinkTable(kept, hot_sources)
 
 
+class _SplitLinkTable(LinkTable):
+    """Links whose hot sources are kept apart. Made by ``split_link_table``."""
+
+    def __init__(self, cold: LinkTable, hot: LinkTable, hot_sources: HotKeys) -> None:
+        super().__init__(cold.rows.unionByName(hot.rows.drop(SALT)), HotKeys())
+        self._cold, self._hot, self._is_hot = cold, hot, hot_sources.holds(["id"])
+
+    def along_links(self, state: DataFrame) -> DataFrame:
+        from_hot = self._hot.along_links(state.where(self._is_hot)).drop(SALT)
+        return self._cold.along_links(state).unionByName(from_hot)
+
+
+@contextmanager
+def split_link_table(
+    links: DataFrame, vertices: DataFrame, size: LoopSize, hot_sources: HotKeys
+) -> Iterator[LinkTable]:
+    """A ``link_table`` in which only the hot sources' rows of a state are shuffled to their salts.
+
+    It reads a state twice, so it is for loops that store the state after every step.
+    """
+    if not hot_sources:
+        with link_table(links, vertices, size, hot_sources) as table:
+            yield table
+        return
+    from_hot, is_hot = hot_sources.holds(["src"]), hot_sources.holds(["id"])
+    with (
+        link_table(links.where(~from_hot), vertices.where(~is_hot), size, HotKeys()) as cold,
+        link_table(links.where(from_hot), vertices.where(is_hot), size, hot_sources) as hot,
+    ):
+        yield _SplitLinkTable(cold, hot, hot_sources)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk inside the block. Lost blocks are recomputed."""
@@ -155,11 +188,15 @@ def _loop_settings(spark: SparkSession, size: LoopSize) -> AbstractContextManage
 
     Every shuffle must match the partitioning of the cached links, so adaptive execution could
     only add re-planning between steps. Without stage numbers in the generated class names,
-    all steps share one compiled class instead of warming up a new one each.
+    all steps share one compiled class instead of warming up a new one each. Inferred null
+    filters would hide from Spark that the parts of a union are partitioned alike.
     """
     settings = {
         "spark.sql.shuffle.partitions": str(size.partitions(spark.sparkContext.defaultParallelism)),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.unionOutputPartitioning": "true",
+        **FREE_SHUFFLE_FILES,
     }
     return temporary_settings(spark, settings)
