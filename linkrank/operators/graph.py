@@ -238,6 +238,15 @@ class Graph:
         size = LoopSize(self.edge_rows, self.vertex_count, state_row_bytes)
         return link_table(links, self.vertices, size, self.hot_sources, single_use=single_use)
 
+    def split_forward_links(
+        self, state_row_bytes: int = STATE_ROW_BYTES, *, homes: bool = False
+    ) -> AbstractContextManager[LinkTable]:
+        """A ``split_link_table`` of the edges and their ``copies``, and perhaps ``homes``."""
+        size = LoopSize(self.edge_rows, self.vertex_count, state_row_bytes)
+        links = self.edges.select("src", "dst", "copies")
+        at_home = self.vertices if homes else self.vertices.limit(0)
+        return split_link_table(links, at_home, size, self.hot_sources)
+
     def two_way_links(
         self, state_row_bytes: int = STATE_ROW_BYTES, *, split: bool = False
     ) -> AbstractContextManager[LinkTable]:

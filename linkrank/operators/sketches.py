@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from linkrank.functions.text import split_tokens
 from linkrank.operators.graph import Graph, clean_edges, hot_nodes
 from linkrank.operators.hosts import with_hosts
 from linkrank.plans.lineage import checkpoint
-from linkrank.plans.link_table import STATE_ROW_BYTES, own
+from linkrank.plans.link_table import STATE_ROW_BYTES, LinkTable, own
 
 # A sketch of 2**p registers has a standard error of 1.04 / sqrt(2**p): 0.8% and 4.6% here.
 COUNT_PRECISION = 14
@@ -20,6 +23,8 @@ SUPPORTER_PRECISION = 9
 TRACKED_TARGETS = 40_000
 _MERGE_GROUPS = 1024
 
+_TASK_SORT_BYTES = 256 * 2**20
+
 
 def approx_node_counts(lines: DataFrame) -> DataFrame:
     """About how many distinct ``nodes`` each ``file_name`` of an edge list has.
@@ -94,18 +99,33 @@ def approx_supporters(graph: Graph, max_hops: int = 3) -> DataFrame:
     names = [str(hops) for hops in range(1, max_hops + 1)]
     estimate = F.hll_sketch_estimate("sketch")
     row_bytes = STATE_ROW_BYTES + 2**SUPPORTER_PRECISION
-    with graph.coded.forward_links(state_row_bytes=row_bytes) as links:
+    with graph.coded.split_forward_links(row_bytes, homes=True) as links:
+        tasks = int(graph.nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = max(1, math.ceil(graph.edge_rows * row_bytes / tasks / _TASK_SORT_BYTES))
         direct = [_sketch("src", SUPPORTER_PRECISION).alias("sketch")]
         state = links.send(graph.coded.vertices.select("id"), direct).withColumn(names[0], estimate)
         for done, name in enumerate(names[1:], start=1):
             kept = [own(earlier).alias(earlier) for earlier in names[:done]]
-            state = links.send(state, [F.hll_union_agg("sketch").alias("sketch"), *kept])
+            state = _unite_sketches(links, checkpoint(state), kept, slices)
             state = state.withColumn(name, F.greatest(estimate, names[done - 1]))
         state = checkpoint(state.drop("sketch"))
     counts = graph.codes.decode(state).unpivot("id", names, "hops", "supporters")
     return counts.withColumn("hops", F.col("hops").cast("int"))
 
 
+def _unite_sketches(
+    links: LinkTable, state: DataFrame, kept: list[Column], slices: int
+) -> DataFrame:
+    """Unite the sketches that reach each vertex, for one slice of the vertices at a time.
+
+    Spark sorts a copy of the sketch per link to do so, and would spill them if a task had all.
+    """
+    messages, number = links.along_links(state), F.pmod(F.xxhash64("dst"), F.lit(slices))
+    target, united = F.col("dst").alias("id"), F.hll_union_agg("sketch").alias("sketch")
+    parts = [messages.where(number == n).groupBy(target).agg(united, *kept) for n in range(slices)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _sketch(name: str, precision: int) -> Column:
     # Hashed first, because a sketch ignores empty text, and that is a valid id.
     return F.hll_sketch_agg(F.xxhash64(name), precision)
