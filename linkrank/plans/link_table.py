@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ STATE_ROW_BYTES = 64
 
 _MIN_TASK_ROWS = 20_000
 _USUAL_TASK_ROWS = 2_000_000
-_MAX_TASK_ROWS = 40_000_000
+_MAX_TASK_ROWS = 8_000_000
+_MAX_MERGED_ROWS = 2_000_000
 _MAX_TASK_STATE_BYTES = 128_000_000
 _TASKS_PER_CORE = 4
 
@@ -54,6 +56,11 @@ class LoopSize:
             math.ceil(self.state_rows * self.state_row_bytes / _MAX_TASK_STATE_BYTES),
         )
 
+    def merge_slices(self, cores: int) -> int:
+        """The number of slices to merge repeated links in. A task holds its slice in memory."""
+        rows = self.link_rows + self.state_rows
+        return max(1, math.ceil(rows / self.partitions(cores) / _MAX_MERGED_ROWS))
+
 
 class LinkTable:
     """Cached links, ready for repeated steps. Made by ``link_table``.
@@ -136,11 +143,33 @@ def link_table(
         if single_use:
             yield LinkTable(rows.withColumn("is_home", is_home), hot_sources)
         else:
-            pairs = rows.repartition(*key).groupBy(*key, "dst").agg(*sums)
-            with cached(pairs.withColumn("is_home", is_home)) as kept:
+            slices = size.merge_slices(links.sparkSession.sparkContext.defaultParallelism)
+            pairs = [
+                part.repartition(*key).groupBy(*key, "dst").agg(*sums)
+                for part in _sliced(rows, slices)
+            ]
+            with _cached_in_turn([part.withColumn("is_home", is_home) for part in pairs]) as kept:
                 yield LinkTable(kept, hot_sources)
 
 
+def _sliced(links: DataFrame, slices: int) -> list[DataFrame]:
+    if slices == 1:
+        return [links]
+    number = F.pmod(F.xxhash64("src"), F.lit(slices))
+    return [links.where(number == n) for n in range(slices)]
+
+
+@contextmanager
+def _cached_in_turn(parts: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """The union of ``parts``, each cached by a job of its own. It is partitioned as they are."""
+    with ExitStack() as stack:
+        for part in parts:
+            stack.enter_context(cached(part))
+            if len(parts) > 1:
+                part.count()
+        yield reduce(DataFrame.unionByName, parts)
+
+
 class _SplitLinkTable(LinkTable):
     """Links whose hot sources are kept apart. Made by ``split_link_table``."""
 
