@@ -7,6 +7,9 @@ links between sites. So each site has an ordered *list* of targets, and so has t
 No source is compared with all vertices. Its own targets and itself can rule out only so many
 entries, so the best ``count`` candidates lie within the first ``count + 1 + targets`` of its
 two lists. That is exact, and the work is linear in the number of edges.
+
+A source with few links picks from the heads of its lists within one row, so its candidates are
+never shuffled. Only the sources with more get a row per candidate.
 """
 
 from __future__ import annotations
@@ -20,7 +23,12 @@ from linkrank.operators.changes import ADD
 from linkrank.operators.graph import Graph, hot_nodes
 from linkrank.operators.hosts import with_hosts
 from linkrank.plans.lineage import stage, stage_measured
-from linkrank.plans.ordering import top_per_group, with_group_position, with_position
+from linkrank.plans.ordering import (
+    running_totals,
+    top_per_group,
+    with_group_position,
+    with_position,
+)
 from linkrank.plans.skew import HotKeys, lookup
 from linkrank.sources.tables import write_record, write_table
 
@@ -29,6 +37,7 @@ log = logging.getLogger(__name__)
 # How many links' worth of evidence the web-wide habit of linking inward counts for in a site.
 _PRIOR_LINKS = 20
 _BROADCAST_SLOTS = 10_000
+_FEW_LINKS = 200
 
 
 class LinkSuggester:
@@ -47,13 +56,16 @@ class LinkSuggester:
             F.when(~is_loop & is_inward, F.col("copies")).otherwise(0).alias("inward"),
             F.when(~is_loop & ~is_inward, F.col("copies")).otherwise(0).alias("outward"),
         )
+        numbered = running_totals(pairs, ["src"], ["dst"], {"links": F.lit(1)}, graph.hot_sources)
         self._pairs, totals = stage_measured(
-            with_group_position(pairs, ["src"], ["dst"], "link_number", graph.hot_sources),
+            numbered.withColumnRenamed("running_links", "link_number"),
             inward=F.sum("inward"),
             outward=F.sum("outward"),
         )
         self._outward = totals["outward"] or 1
         self._inward_habit = (totals["inward"] or 0) / ((totals["inward"] or 0) + self._outward)
+        has_few = F.col("total_links") <= _FEW_LINKS
+        self._few_pairs, self._many_pairs = self._pairs.where(has_few), self._pairs.where(~has_few)
 
     def suggest(self) -> DataFrame:
         """``src``, ``position`` from 1 and ``dst``, likeliest first."""
@@ -74,14 +86,25 @@ class LinkSuggester:
         site_scores = lookup(in_sites, site_scales, ["host"], "inner", hot).select(
             "host", "dst", (F.col("score") + F.col("inward") * F.col("scale")).alias("score")
         )
-        site_lists = with_group_position(site_scores, ["host"], _best_first(), "slot", hot)
+        site_lists = stage(with_group_position(site_scores, ["host"], _best_first(), "slot", hot))
+        web_list = self._web_list(popularity)
         from_site = _entries(self._slots(), site_lists, ["host", "slot"])
-        return self._best_unlinked(self._from_web(popularity).unionByName(from_site))
+        for_many = self._best_unlinked(self._from_web(web_list).unionByName(from_site))
+        sources = self._few_pairs.groupBy("src").agg(
+            F.max(F.when(F.col("link_number") == 1, F.col("host"))).alias("host"),
+            F.collect_list("dst").alias("targets"),
+        )
+        crowded = HotKeys.find(self._few_pairs.where(F.col("link_number") == 1), ["host"])
+        sources = lookup(sources, self._heads(site_lists, "host"), ["host"], "left", crowded)
+        return self._best_of_heads(sources, web_list).unionByName(for_many)
 
     def suggest_most_linked(self) -> DataFrame:
         """The baseline: ``suggest`` by nothing but the number of distinct linking nodes."""
         popularity = self._pairs.groupBy("dst").agg(F.count("*").cast("double").alias("score"))
-        return self._best_unlinked(self._from_web(popularity))
+        web_list = self._web_list(popularity)
+        sources = self._few_pairs.groupBy("src").agg(F.collect_list("dst").alias("targets"))
+        for_many = self._best_unlinked(self._from_web(web_list))
+        return self._best_of_heads(sources, web_list).unionByName(for_many)
 
     def new_links(self, changes: DataFrame) -> DataFrame:
         """The distinct added links of a feed that could have been suggested."""
@@ -93,6 +116,27 @@ class LinkSuggester:
         added = lookup(added, vertices.select(F.col("id").alias("dst")), ["dst"], "semi", hot)
         return added.join(self._pairs, ["src", "dst"], "anti")
 
+    def _heads(self, lists: DataFrame, *key: str) -> DataFrame:
+        """Each list's ``head``: as much of it as a source with few links can need, best first."""
+        entry = F.struct((-F.col("score")).alias("order"), "dst")
+        leading = lists.where(F.col("slot") <= _FEW_LINKS + self.count + 1)
+        return leading.groupBy(*key).agg(F.sort_array(F.collect_list(entry)).alias("head"))
+
+    def _best_of_heads(self, sources: DataFrame, web_list: DataFrame) -> DataFrame:
+        """Suggestions for ``sources``, which have ``targets`` and perhaps their site's ``head``."""
+        needed = F.size("targets") + self.count + 1
+        offered = F.slice("web_head", 1, needed)
+        if "head" in sources.columns:
+            merged = F.sort_array(F.concat(offered, F.slice("head", 1, needed)))
+            offered = F.coalesce(merged, offered)
+        # A target that is on both lists keeps its first place, which is its better one.
+        unlinked = F.array_except(offered["dst"], F.array_append("targets", F.col("src")))
+        return (
+            sources.crossJoin(F.broadcast(self._heads(web_list).toDF("web_head")))
+            .select("src", F.posexplode(F.slice(unlinked, 1, self.count)).alias("place", "dst"))
+            .select("src", (F.col("place") + 1).alias("position"), "dst")
+        )
+
     def _slots(self) -> DataFrame:
         """``src``, ``host`` and each ``slot`` of a list that the source must look at.
 
@@ -101,13 +145,17 @@ class LinkSuggester:
         """
         last = F.col("link_number") + self.count + 1
         first = F.when(F.col("link_number") == 1, 1).otherwise(last)
-        return self._pairs.select("src", "host", F.explode(F.sequence(first, last)).alias("slot"))
+        slot = F.explode(F.sequence(first, last)).alias("slot")
+        return self._many_pairs.select("src", "host", slot)
 
-    def _from_web(self, popularity: DataFrame) -> DataFrame:
-        """Each source's candidates from the list of all vertices by ``score``."""
+    def _web_list(self, popularity: DataFrame) -> DataFrame:
+        """All vertices as ``dst``, with their ``score`` and their ``slot`` by it."""
         everyone = self.graph.vertices.select(F.col("id").alias("dst"))
         scores = everyone.join(popularity.select("dst", "score"), "dst", "left").fillna(0.0)
-        web_list = with_position(scores, _best_first(), "slot")
+        return with_position(scores, _best_first(), "slot")
+
+    def _from_web(self, web_list: DataFrame) -> DataFrame:
+        """The candidates from the web's list, for each source with many links."""
         # Every source reads the head of the list; only those with very many links get past it.
         is_head = F.col("slot") <= _BROADCAST_SLOTS
         from_head = self._slots().join(F.broadcast(web_list.where(is_head)), "slot")
@@ -119,7 +167,7 @@ class LinkSuggester:
         offered = candidates.select("src", "dst", "score").where(F.col("src") != F.col("dst"))
         # Existing links join in without a score, so one grouping merges and excludes at once.
         unlinked = (
-            offered.unionByName(self._pairs.select("src", "dst"), allowMissingColumns=True)
+            offered.unionByName(self._many_pairs.select("src", "dst"), allowMissingColumns=True)
             .groupBy("src", "dst")
             .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("exists"))
             .where(~F.col("exists"))
