@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph, link_rows
 from linkrank.plans.lineage import checkpoint, release, stage_if_shuffled
-from linkrank.plans.link_table import STATE_ROW_BYTES, STEPS_PER_CHECKPOINT, LinkTable, own
+from linkrank.plans.link_table import (
+    STATE_ROW_BYTES,
+    STEPS_PER_CHECKPOINT,
+    LinkTable,
+    own,
+    side_by_side,
+)
 from linkrank.settings import DAMPING, NO_NODE, RankSettings
 
 # Rankings computed side by side. More would widen every shuffled row for little further gain.
@@ -77,6 +83,19 @@ def rank_update(
     return lambda state: links.send(state, received).withColumns(damped)
 
 
+def update_in_place(
+    messages: DataFrame, state: DataFrame, vectors: Sequence[RankVector]
+) -> DataFrame:
+    """Update a checkpointed ``state`` from the ``messages`` that ``along_links`` made of it.
+
+    Only sums of ranks are shuffled. The state's other columns stay where they are.
+    """
+    inflows = [vector.inflow().alias(vector.name) for vector in vectors]
+    arrivals = messages.groupBy(F.col("dst").alias("id")).agg(*inflows)
+    damped = {v.name: F.coalesce(v.name, F.lit(0.0)) * v.damping + v.teleport for v in vectors}
+    return side_by_side(state.drop(*damped), arrivals).withColumns(damped)
+
+
 def advance(
     links: LinkTable, state: DataFrame, vectors: Sequence[RankVector], steps: int
 ) -> DataFrame:

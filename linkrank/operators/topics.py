@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,12 +13,13 @@ from linkrank.operators.graph import Graph
 from linkrank.operators.power import (
     MAX_VECTORS,
     RankVector,
-    advance,
     power_iteration,
     stack_vectors,
     start_state,
+    update_in_place,
 )
-from linkrank.plans.lineage import stage
+from linkrank.plans.lineage import checkpoint, stage
+from linkrank.plans.link_table import STATE_ROW_BYTES, LinkTable
 from linkrank.settings import DAMPING, RankSettings
 
 TRUSTED_TOPIC = "trusted"
@@ -40,7 +42,7 @@ def rank_by_topic(
     """``topic``, ``id`` and ``rank`` for each vertex that a topic's rank has reached."""
     settings = RankSettings(iterations, damping)
     rankings = [roots.select("topic", "id", F.lit(0.0).alias("rank")).where(F.lit(False))]
-    with graph.coded.forward_links() as links:
+    with graph.coded.split_forward_links(STATE_ROW_BYTES + 8 * MAX_VECTORS) as links:
         for batch in _topic_batches(roots):
             # One bit per topic tells a vertex where it is a root, in a single column.
             bit = F.array_position(F.lit([row["topic"] for row in batch]), F.col("topic")) - 1
@@ -55,7 +57,7 @@ def rank_by_topic(
                 for i, row in enumerate(batch)
             ]
             start = graph.codes.encode(start_state(vertices, vectors))
-            ranks = graph.codes.decode(advance(links, start, vectors, iterations))
+            ranks = graph.codes.decode(_spread(links, start, vectors, iterations))
             labels = {vector.name: row["topic"] for vector, row in zip(vectors, batch)}
             rankings.append(stack_vectors(ranks, labels, "topic").where(F.col("rank") > 0))
     return reduce(DataFrame.unionByName, rankings)
@@ -79,6 +81,17 @@ def trust_ratio(
     return ranks.select("id", "rank", "trust", F.try_divide("trust", "rank").alias("ratio"))
 
 
+def _spread(
+    links: LinkTable, state: DataFrame, vectors: Sequence[RankVector], steps: int
+) -> DataFrame:
+    """``state`` after ``steps`` updates, in which only vertices that hold some rank send any."""
+    is_reached = reduce(or_, [F.col(vector.name) != 0 for vector in vectors])
+    for _ in range(steps):
+        messages = links.along_links(state.where(is_reached))
+        state = checkpoint(update_in_place(messages, state, vectors))
+    return state
+
+
 def _rooted(name: str, is_root: Column, root_count: int, settings: RankSettings) -> RankVector:
     start = F.when(is_root, 1 / root_count).otherwise(0.0)
     return RankVector(name, start, start * (1 - settings.damping), settings.damping)
