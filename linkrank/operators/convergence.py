@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
-from linkrank.operators.power import RankVector, rank_update, start_state
+from linkrank.operators.power import RankVector, start_state, update_in_place
 from linkrank.plans.lineage import checkpoint_measured
 from linkrank.plans.link_table import LinkTable
 from linkrank.settings import RankSettings
@@ -29,7 +29,7 @@ def rank_until_converged(
         ``id``, ``rank``, ``steps_run`` and ``converged``; and the change of each step.
     """
     changes = []
-    with graph.coded.forward_links() as links:
+    with graph.coded.split_forward_links() as links:
         for step, state, change in _measured_steps(graph.coded, links, settings):
             log.info("step %d changed the ranks by %.6g", step, change)
             changes.append(change)
@@ -45,7 +45,7 @@ def mass_audit(graph: Graph, settings: RankSettings) -> DataFrame:
 
     The rank at dead ends is what the next update loses.
     """
-    with graph.coded.forward_links() as links:
+    with graph.coded.split_forward_links() as links:
         states = [
             state.withColumn("iteration", F.lit(step))
             for step, state, _ in _measured_steps(graph.coded, links, settings)
@@ -70,11 +70,11 @@ def _measured_steps(
     if settings.iterations == 0:
         raise ValueError("measuring change takes at least one iteration")
     vectors = [RankVector.uniform(settings, graph.node_count)]
-    update = rank_update(links, vectors, ["out_degree", "previous"])
     change = F.abs(F.col("rank") - F.col("previous")).alias("change")
     state = start_state(graph.vertices.select("id", "out_degree"), vectors)
     for step in range(1, settings.iterations + 1):
-        state = update(state.withColumn("previous", F.col("rank")))
+        messages = links.along_links(state)
+        state = update_in_place(messages, state.withColumn("previous", F.col("rank")), vectors)
         state, sums = checkpoint_measured(
             state.select("id", "out_degree", "rank", change),
             relative_change=F.try_divide(F.sum("change"), F.sum("rank")),
