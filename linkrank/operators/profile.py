@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import in_sum, link_ends, link_rows, makes_vertex, out_sum
+from linkrank.plans.skew import HotKeys
+
+_TASK_PAIRS = 1_000_000
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
     """``id``, ``out_degree``, ``in_degree``, ``distinct_targets`` and ``distinct_sources``."""
-    pairs = link_rows(edges).groupBy("src", "dst").agg(F.sum("copies").alias("copies"))
+    pairs = _distinct_pairs(link_rows(edges).select("src", "dst", "copies"))
     return _degrees(pairs).where("is_vertex").drop("is_vertex")
 
 
@@ -63,6 +68,19 @@ def graph_profile(edges: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_pairs(rows: DataFrame) -> DataFrame:
+    """Merge repeated pairs, in tasks that have room for their pairs and for both ends of each."""
+    pair, copies = ["src", "dst"], F.sum("copies").alias("copies")
+    tasks = math.ceil(rows.count() / _TASK_PAIRS)
+    if tasks > 1:
+        if hot := HotKeys.find(rows, pair):
+            is_hot = hot.holds(pair)
+            rows = rows.where(~is_hot).unionByName(rows.where(is_hot).groupBy(*pair).agg(copies))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(max(tasks, cores), *pair)
+    return rows.groupBy(*pair).agg(copies)
+
+
 def _degrees(rows: DataFrame) -> DataFrame:
     """Each node's degrees. The distinct counts are right only if no pair repeats in ``rows``."""
     return (
