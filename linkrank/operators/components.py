@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.graph import Graph
 from linkrank.operators.reach import peel_dead_ends, surviving_pairs
 from linkrank.plans.lineage import checkpoint, checkpoint_measured, release, stage, staging_scope
-from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, own
+from linkrank.plans.link_table import STEPS_PER_CHECKPOINT, LinkTable, own, side_by_side
 from linkrank.plans.skew import HotKeys, lookup
 
 # Labels that still move after this many steps are on long paths, and start to jump. Later
@@ -117,7 +117,7 @@ def _strong_labels(graph: Graph) -> DataFrame:
     final_label = F.when(in_lowest, F.col("upstream")).otherwise(F.col("label"))
     settled, plain_steps = [], _STEPS_BEFORE_JUMPS
     while True:
-        with graph.two_way_links() as links:
+        with graph.two_way_links(split=True) as links:
             state, steps = _spread_both_ways(links, labelled, graph, plain_steps)
             settled.append(state.where(is_settled).select("id", final_label.alias("label")))
             unsettled = state.where(~is_settled)
@@ -139,26 +139,35 @@ def _spread_both_ways(
 
     Labels start to jump after ``plain_steps``. The same steps trim chains: a vertex whose
     in-degree or out-degree is 0 is on no cycle, so its neighbours stop counting edges with it.
+    Only the vertices with news send anything, and the rest of the state is not shuffled.
     """
-    is_home, just_trimmed = F.col("is_home"), F.col("just_trimmed")
+    just_trimmed = F.col("just_trimmed")
 
     def lowest(side: str, edges: str) -> Column:
-        return F.min(F.when(is_home | (F.col(edges) > 0), F.col(side)))
+        return F.min(F.when(F.col(edges) > 0, F.col(side))).alias(f"offered_{side}")
 
-    def untrimmed(degree: str, edges: str) -> Column:
-        return own(degree) - F.sum(F.when(just_trimmed & ~is_home, F.col(edges)).otherwise(0))
+    def lost(degree: str, edges: str) -> Column:
+        return F.sum(F.when(just_trimmed, F.col(edges))).alias(f"lost_{degree}")
+
+    def untrimmed(degree: str) -> Column:
+        return F.col(degree) - F.coalesce(f"lost_{degree}", F.lit(0))
 
-    upstream, downstream = lowest("upstream", "forward"), lowest("downstream", "backward")
-    in_degree, out_degree = untrimmed("in_degree", "forward"), untrimmed("out_degree", "backward")
-    was_whole = F.least(own("in_degree"), own("out_degree")) > 0
     received = [
-        own("label").alias("label"),
+        lowest("upstream", "forward"),
+        lowest("downstream", "backward"),
+        lost("in_degree", "forward"),
+        lost("out_degree", "backward"),
+    ]
+    upstream, downstream = (F.least(side, f"offered_{side}") for side in ("upstream", "downstream"))
+    in_degree, out_degree = untrimmed("in_degree"), untrimmed("out_degree")
+    was_whole = F.least("in_degree", "out_degree") > 0
+    updated = [
         upstream.alias("upstream"),
         downstream.alias("downstream"),
         in_degree.alias("in_degree"),
         out_degree.alias("out_degree"),
         (was_whole & (F.least(in_degree, out_degree) == 0)).alias("just_trimmed"),
-        ((upstream < own("upstream")) | (downstream < own("downstream"))).alias("moved"),
+        ((upstream < F.col("upstream")) | (downstream < F.col("downstream"))).alias("moved"),
     ]
     state = labelled.withColumns(
         {
@@ -172,13 +181,20 @@ def _spread_both_ways(
     steps = 0
     while True:
         earlier = state
-        state = links.send(earlier, received, senders=has_news, steps=STEPS_PER_CHECKPOINT)
-        state, progress = checkpoint_measured(state, moved=F.count_if("moved"))
+        news = links.along_links(state.where(has_news)).where(~F.col("is_home"))
+        arrivals = news.groupBy(F.col("dst").alias("id")).agg(*received)
+        state, progress = checkpoint_measured(
+            side_by_side(state, arrivals).select("id", "label", *updated),
+            moved=F.count_if("moved"),
+            news=F.count_if(has_news),
+        )
         release(earlier)
-        steps += STEPS_PER_CHECKPOINT
-        if not progress["moved"]:
+        steps += 1
+        # Trimming alone goes on only to the end of a stretch, since peeling is faster on chains.
+        ends_stretch = steps % STEPS_PER_CHECKPOINT == 0
+        if not progress["moved" if ends_stretch else "news"]:
             return state, steps
-        if steps > plain_steps:
+        if ends_stretch and steps > plain_steps:
             state = _jump(_jump(state, graph), graph)
 
 
