@@ -20,8 +20,10 @@ def test_only_vertices_that_moved_vote_again(either, monkeypatch, capsys):
     sent, add = [], communities._Tally.add
 
     def counted(tally, ballots):
-        sent.append(ballots.count())
         add(tally, ballots)
+        if ballots.sparkSession is not either:
+            return
+        sent.append(ballots.count())
         tally.latest_winners().explain()
         assert capsys.readouterr().out.count("Exchange") == bool(graph.hot_vertices)
 

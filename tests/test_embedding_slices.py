@@ -18,7 +18,8 @@ def test_sliced_embeddings_equal_the_matrix_product(strained, monkeypatch):
 
     def counted(rows):
         staged = stage(rows)
-        sizes.append(staged.count())
+        if rows.sparkSession is strained:
+            sizes.append(staged.count())
         return staged
 
     def vectors(steps: int) -> np.ndarray:

@@ -12,7 +12,8 @@ def test_sliced_sketches_count_every_supporter(strained, monkeypatch):
     used, unite = [], sketches._unite_sketches
 
     def noted(links, state, kept, slices):
-        used.append(slices)
+        if state.sparkSession is strained:
+            used.append(slices)
         return unite(links, state, kept, slices)
 
     monkeypatch.setattr(sketches, "_unite_sketches", noted)

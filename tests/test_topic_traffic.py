@@ -13,7 +13,8 @@ def test_unreached_vertices_send_nothing(spark, monkeypatch):
     sent = []
 
     def counted(messages, *rest):
-        sent.append(messages.count())
+        if messages.sparkSession is spark:
+            sent.append(messages.count())
         return power.update_in_place(messages, *rest)
 
     monkeypatch.setattr(topics, "update_in_place", counted)

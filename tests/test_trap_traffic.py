@@ -12,7 +12,8 @@ def test_settled_vertices_are_not_shuffled(spark, monkeypatch):
     reached = []
 
     def counted(state, arrivals):
-        reached.append(arrivals.count())
+        if state.sparkSession is spark:
+            reached.append(arrivals.count())
         return side_by_side(state, arrivals)
 
     monkeypatch.setattr(components, "side_by_side", counted)
